@@ -1,0 +1,51 @@
+"""Running NumPy on the bounded pieces that Spark cuts a job into."""
+
+import sys
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+from cohortlens.runtime import shuffle_width
+
+# Task functions travel with their job, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__package__])
+
+# Matrices of this many cells stay within the processor's cache.
+_CELLS_PER_STEP = 2**16
+
+
+def arrays(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """The named columns as NumPy arrays."""
+    return [rows[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def row_steps(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Slices in which to work through the rows of a large matrix."""
+    step = max(1, _CELLS_PER_STEP // max(n_columns, 1))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
+def squared_distances(x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray) -> np.ndarray:
+    """One row for each (x, y), one column for each of the others."""
+    return np.square(x[:, None] - other_x) + np.square(y[:, None] - other_y)
+
+
+def per_group_pair(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    task: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply `task` to the rows of both tables for each key.
+
+    The number of tasks is fixed, because Spark would otherwise merge groups that are few in bytes but slow to compute.
+    """
+    width = shuffle_width(left.sparkSession)
+    # Naming the columns anew tells the two sides apart when they come from the same table.
+    sides = (side.toDF(*side.columns) for side in (left, right))
+    left_groups, right_groups = (side.repartition(width, *keys).groupBy(*keys) for side in sides)
+    return left_groups.cogroup(right_groups).applyInArrow(task, schema)
