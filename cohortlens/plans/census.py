@@ -17,6 +17,11 @@ from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_CATEGORIES, CENSUS_
 _PEOPLE = f"row_id bigint, {CENSUS_RECORD}"
 
 
+def income_rates(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
+    """Save the high-income `rates` by sex and race among the people who gave every answer."""
+    return publish(spark, output, {"rates": census.complete_case_income_rates(read_source(spark, people, _PEOPLE))})
+
+
 def quality_audit(spark: SparkSession, lines: Source, output: str) -> dict[str, DataFrame]:
     """Audit census CSV text: what is missing, how dropping it shifts the population, and income by sex and race.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.names import columns
-from cohortlens.segmentation.points import nearest_centre, squared_distances_to
+from cohortlens.segmentation.points import with_nearest_centre
 from cohortlens.segmentation.profiles import segment_centroids
 from cohortlens.segmentation.projection import Projection, all_finite, load_parameters, save_parameters
 
@@ -48,8 +48,5 @@ class SegmentModel:
         """Add the `cluster` with the nearest centre and the `distance` to it; null for a row with unusable features."""
         usable = all_finite(self.projection.features)
         placed = df.withColumns({axis: F.when(usable, self.projection.score(i)) for i, axis in enumerate("xy")})
-        return placed.select(
-            *columns(df.columns),
-            F.get(F.lit(self.segments).cast("array<int>"), nearest_centre(self.centres)).alias("cluster"),
-            F.sqrt(F.array_min(squared_distances_to(self.centres))).alias("distance"),
-        )
+        segment = F.get(F.lit(self.segments).cast("array<int>"), "cluster").alias("cluster")
+        return with_nearest_centre(placed, self.centres).select(*columns(df.columns), segment, "distance")

@@ -208,12 +208,13 @@ def _sum_over_sources(leaves: DataFrame, interactions: DataFrame, square: _Squar
         source_x, source_y, sums = places.real.copy(), places.imag.copy(), np.empty((len(x), len(clusters)))
         for step in row_steps(len(x), len(places)):
             sums[step] = np.sqrt(squared_distances(x[step], y[step], source_x, source_y)) @ shares
-        keys = target.select(["target", "bundle"]).take(np.zeros(len(clusters), dtype=np.int64))
+        keys = target.select(["target", "bundle"]).flatten().take(np.zeros(len(clusters), dtype=np.int64))
         found = [pa.array(clusters), pa.array(list(sums.T), pa.list_(pa.float64()))]
-        return pa.table(keys.columns + found, ["cell", "bundle", "cluster", "sums"])
+        return pa.table(keys.columns + found, ["level", "cx", "cy", "bundle", "cluster", "sums"])
 
-    schema = f"cell {_CELL_TYPE}, bundle int, cluster bigint, sums array<double>"
-    return per_group_pair(targets, delivered, ["target", "part", "bundle"], measure, schema)
+    schema = "level int, cx bigint, cy bigint, bundle int, cluster bigint, sums array<double>"
+    measured = per_group_pair(targets, delivered, ["target", "part", "bundle"], measure, schema)
+    return measured.selectExpr("struct(level, cx, cy) AS cell", "bundle", "cluster", "sums")
 
 
 def _for_every_bundle(rows: DataFrame, n_clusters: int) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.missing import is_finite
-from cohortlens.functions.numbers import sql_number
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
 
 # The cluster of a point that belongs nowhere.
 NOISE = -1
 
+Centres = Sequence[Sequence[float]]
+
 _MIN_SITES_PER_TASK = 2000
 
 
@@ -49,19 +51,31 @@ class PointSet:
         return join_lookup(self.points, lookup, ["x", "y"], spread_by=["id"], at_most=self.n_sites)
 
 
-def squared_distances_to(centres: Sequence[Sequence[float]]) -> Column:
-    """The squared distances of a row's `x` and `y` from each of a few fixed centres, as a list."""
-    offsets = [(f"(x - {sql_number(x)})", f"(y - {sql_number(y)})") for x, y in centres]
-    return F.expr(f"array({', '.join(f'{dx} * {dx} + {dy} * {dy}' for dx, dy in offsets)})").cast("array<double>")
+def with_nearest_centre(df: DataFrame, centres: Centres) -> DataFrame:
+    """Add the position of the nearest centre as `cluster`, and the `distance` to it. The first centre wins a tie."""
+    return with_nearest_centres(df, {0: centres}).drop("labelling")
+
 
+def with_nearest_centres(df: DataFrame, centre_sets: Mapping[int, Centres]) -> DataFrame:
+    """`with_nearest_centre` for several sets of centres, repeating each row for every `labelling`.
 
-def nearest_centre(centres: Sequence[Sequence[float]]) -> Column:
-    """The position of the centre nearest to a row's `x` and `y`; the first wins a tie."""
-    distances = squared_distances_to(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    The centres are data rather than code, so the generated code stays short however many sets there are.
+    """
+    listed = json.dumps([{"labelling": key, "_centres": sum(map(list, own), [])} for key, own in centre_sets.items()])
+    sets = F.from_json(F.lit(listed), "array<struct<labelling: int, _centres: array<double>>>")
+    squared = ", ".join(
+        f"pow(x - get(_centres, {2 * i}), 2) + pow(y - get(_centres, {2 * i + 1}), 2)"
+        for i in range(max(1, *map(len, centre_sets.values())))
+    )
+    measured = df.select("*", F.inline(sets)).withColumn("_squared", F.expr(f"array({squared})"))
+    nearest = {
+        "cluster": F.expr("int(array_position(_squared, array_min(_squared)) - 1)"),
+        "distance": F.expr("sqrt(array_min(_squared))"),
+    }
+    return measured.withColumns(nearest).drop("_centres", "_squared")
 
 
-def stack_labellings(df: DataFrame, clusters: dict[int | str, Column]) -> DataFrame:
+def stack_labellings(df: DataFrame, clusters: Mapping[int, Column]) -> DataFrame:
     """Repeat each row for every `labelling`, with the `cluster` that its expression gives."""
     cells = [part for labelling, cluster in clusters.items() for part in (F.lit(labelling), cluster)]
     return df.select("*", F.stack(F.lit(len(clusters)), *cells).alias("labelling", "cluster"))

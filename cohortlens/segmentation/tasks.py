@@ -1,6 +1,5 @@
 """Running NumPy on the bounded pieces that Spark cuts a job into."""
 
-import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -8,10 +7,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+import cohortlens
 from cohortlens.runtime import shuffle_width
 
 # Task functions travel with their job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__package__])
+cloudpickle.register_pickle_by_value(cohortlens)
 
 # Matrices of this many cells stay within the processor's cache.
 _CELLS_PER_STEP = 2**16

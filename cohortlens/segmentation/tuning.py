@@ -14,7 +14,7 @@ from cohortlens.operators.ordering import sample_n
 from cohortlens.runtime import concurrently, materialize
 from cohortlens.segmentation.dbscan import DbscanFits
 from cohortlens.segmentation.kmeans import fit_kmeans
-from cohortlens.segmentation.points import PointSet, nearest_centre, stack_labellings
+from cohortlens.segmentation.points import PointSet, stack_labellings, with_nearest_centre, with_nearest_centres
 from cohortlens.segmentation.scores import Labellings, cluster_scores
 from cohortlens.segmentation.silhouette import mean_silhouettes
 from cohortlens.segmentation.ward import WardTree
@@ -52,21 +52,20 @@ def kmeans_sweep(
     spark, ks = points.sites.sparkSession, _feasible(ks, points)
     if not ks:
         return Tuning(from_records(spark, [], _KMEANS_TRIALS))
-    fits = fit_kmeans(points, ks, seed=seed)
-    clusters = {k: nearest_centre(fit.centres) for k, fit in fits.items()}
+    centres = {k: fit.centres for k, fit in fit_kmeans(points, ks, seed=seed).items()}
 
     def sampled_silhouettes() -> DataFrame:
         sample = sample_n(points.points, sample_size, "id", seed)
-        return mean_silhouettes(Labellings.of_points(stack_labellings(sample, clusters)))
+        return mean_silhouettes(Labellings.of_points(with_nearest_centres(sample, centres)))
 
     def full_scores() -> DataFrame:
-        return cluster_scores(Labellings.of(stack_labellings(points.sites, clusters)))
+        return cluster_scores(Labellings.of(with_nearest_centres(points.sites, centres)))
 
     scores = _figures(spark, sampled_silhouettes, full_scores)
-    trials = [scores[k] | {"k": k, "n_points": points.n_points, "centres": fits[k].centres} for k in ks]
+    trials = [scores[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _KMEANS_TRIALS)
-    return Tuning(table, best, lambda: points.sites.withColumn("cluster", clusters[best["k"]]))
+    return Tuning(table, best, lambda: with_nearest_centre(points.sites, best["centres"]))
 
 
 def ward_sweep(points: PointSet, ks: Sequence[int] = CLUSTER_COUNTS) -> Tuning:

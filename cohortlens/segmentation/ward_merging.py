@@ -83,6 +83,7 @@ def _cheapest_partners(
 
     def best_in(own: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         costs = _squared_height(size[own], block_size[block], x[own] - block_x[block], y[own] - block_y[block])
+        costs = _without_rounding_error(costs)
         costs[blocks[block] == own] = np.inf
         best = costs.argmin(axis=1)
         return blocks[block, best], costs[np.arange(len(block)), best]
@@ -93,7 +94,7 @@ def _cheapest_partners(
         dx, dy = x[own].clip(x_low, x_high) - x[own], y[own].clip(y_low, y_high) - y[own]
         at_least = _squared_height(size[own], smallest, dx, dy)
         _, at_most = best_in(own, at_least.argmin(axis=1))
-        row, block = np.nonzero(at_least <= at_most[:, None] * (1 + 1e-12))
+        row, block = np.nonzero(at_least <= at_most[:, None] * (1 + 1e-11))
         found, cost = best_in(own[row], block)
         ranked = np.lexsort((found, cost, row))
         winners = ranked[np.flatnonzero(np.diff(row, prepend=-1))]
@@ -110,5 +111,11 @@ def _compact_blocks(members: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.nda
     return np.sort(strips.reshape(per_side**2, -1), axis=1)
 
 
+def _without_rounding_error(values: np.ndarray) -> np.ndarray:
+    """The values to 40 significant bits (Dekker 1971), so that heights that are equal in exact arithmetic tie."""
+    scaled = values * (2**13 + 1)
+    return scaled - (scaled - values)
+
+
 def _squared_height(size: np.ndarray, other_size: np.ndarray, dx: np.ndarray, dy: np.ndarray) -> np.ndarray:
     return 2 * size * other_size / (size + other_size) * (dx * dx + dy * dy)

@@ -23,6 +23,9 @@ _CSV_DIALECT = {
 # A CSV file with line breaks inside fields can only be read by one task, so files are kept to a moderate size.
 _WRITE_OPTIONS = {"parquet": {}, "csv": {**_CSV_DIALECT, "maxRecordsPerFile": 1_000_000}}
 
+# Left at its default, `charToEscapeQuoteEscaping` makes the reader drop NUL characters from quoted text.
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Save `df` as a folder of 'parquet' or 'csv' files, and return the saved table.
@@ -44,7 +47,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str, file_fo
     reader = spark.read.format(file_format).schema(schema)
     if file_format == "csv":
         # Spark also reads quoted text that equals `nullValue` as null, so it is set to something no cell holds.
-        reader = reader.options(**_CSV_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+        reader = reader.options(**_CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex)
     return reader.load(path)
 
 

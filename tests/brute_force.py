@@ -93,7 +93,7 @@ def ward_merges(xy: np.ndarray) -> list[tuple[int, int, int, int, float]]:
     heights = distances(centres, centres)
     np.fill_diagonal(heights, np.inf)
     for _ in range(len(xy) - 1):
-        left, right = divmod(int(heights.argmin()), len(xy))
+        left, right = divmod(int((heights <= heights.min() * (1 + 1e-13)).argmax()), len(xy))
         merges.append((left, right, int(sizes[left]), int(sizes[right]), float(heights[left, right])))
         sizes[left] += sizes[right]
         centres[left] += (centres[right] - centres[left]) * (sizes[right] / sizes[left])

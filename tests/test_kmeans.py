@@ -32,7 +32,7 @@ def test_outliers_on_several_scales_do_not_hide_the_bulk(spark):
 
 def test_an_empty_cluster_moves_to_the_farthest_point(spark):
     points = prepared(spark, [[0, 0], [1, 0], [10, 0]])
-    (fit,) = kmeans.refine(points, [[[2, 0], [-500, 0]]])
+    (fit,) = kmeans.refine(points, [[[2, 0], [-500, 0]]]).values()
     assert fit.centres == [[0.5, 0], [10, 0]]
 
 
