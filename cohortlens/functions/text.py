@@ -16,9 +16,12 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def strip(text: Column, padding: str = WHITE_SPACE) -> Column:
-    """`text` without any of the `padding` characters at either end."""
-    return F.btrim(text, F.lit(padding))
+def strip(text: Column) -> Column:
+    """`text` without Unicode white space at either end."""
+    bare = F.trim(text)
+    # Most text is done once its blanks are gone, and checking that is cheaper than looking up every kind of space.
+    ends_in_plain_ascii = bare.between("!", "~") & F.substring(bare, -1, 1).between("!", "~")
+    return F.when(ends_in_plain_ascii, bare).otherwise(F.btrim(bare, F.lit(WHITE_SPACE)))
 
 
 def characters(text: Column) -> Column:
@@ -99,13 +102,11 @@ def before_first(text: Column, needle: str) -> Column:
     return F.substring_index(text, needle, 1)
 
 
-def parse_integer(text: Column, padding: str = WHITE_SPACE) -> Column:
-    """An optional sign and ASCII digits, amid `padding`, as a 64-bit integer; null for anything else."""
-    digits = strip(text, padding)
-    return F.when(digits.rlike(_INTEGER), digits.try_cast("long"))
+def parse_integer(text: Column) -> Column:
+    """An optional sign and ASCII digits as a 64-bit integer; null for anything else."""
+    return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
-def parse_decimal(text: Column, padding: str = WHITE_SPACE) -> Column:
-    """A decimal number with optional point and exponent, amid `padding`, as a double; null for anything else."""
-    digits = strip(text, padding)
-    return F.when(digits.rlike(_DECIMAL), digits.try_cast("double"))
+def parse_decimal(text: Column) -> Column:
+    """A decimal number with optional sign, point and exponent as a double; null for anything else."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))

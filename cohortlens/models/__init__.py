@@ -1 +1 @@
-"""Supervised models of census answers, built on MLlib."""
+"""Supervised models of census answers."""

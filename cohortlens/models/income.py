@@ -1,44 +1,83 @@
 """Predicting a high income from the other answers, and checking how the predictions treat different groups."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.models.features import encoding_stages, is_holdout
+from cohortlens.functions.literals import constant
+from cohortlens.models.features import Evidence, is_holdout, value_codes
 from cohortlens.operators.census import UNKNOWN, income_label
 from cohortlens.operators.reshape import stack_categories
 from cohortlens.operators.running import RunningSum, with_running_sums
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, on_all_cores
+from cohortlens.sources.parameters import load_parameters, save_parameters
 from cohortlens.sources.records import from_records
 from cohortlens.sources.tables import CENSUS_ANSWERS
 
 PREDICTORS = [name for name in CENSUS_ANSWERS if name != "income"]
 
 
-def fit_income_model(people: DataFrame) -> PipelineModel:
-    """A logistic regression on all people outside the holdout whose income class is known."""
-    known = people.where(~is_holdout()).select(*PREDICTORS, income_label().alias("label")).where("label IS NOT NULL")
-    # One imagined person of each class is Laplace's prior. It keeps the fit defined if a class has no members.
-    prior = from_records(people.sparkSession, {"label": [0, 1]}, "label int")
-    regression = LogisticRegression(regParam=0.002, maxIter=30, tol=1e-4, probabilityCol="_probabilities")
-    pipeline = Pipeline(stages=[*encoding_stages(PREDICTORS), regression])
-    return pipeline.fit(known.unionByName(prior.coalesce(1), allowMissingColumns=True))
-
-
-def score_incomes(model: PipelineModel, people: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Per person: `is_holdout`, the true `label`, the `probability` of a high income, and the `predicted` label."""
-    scored = model.transform(people).select(
-        "row_id",
-        *keep,
-        is_holdout().alias("is_holdout"),
-        income_label().alias("label"),
-        vector_to_array(F.col("_probabilities"))[1].alias("probability"),
-    )
-    return scored.withColumn("predicted", F.expr("int(probability >= 0.5)"))
+@dataclass(frozen=True)
+class IncomeModel:
+    """A scorecard: the log odds of a high income are `base_points` plus the `points` for the code of each answer.
+
+    Every answer's contribution can be read off, which is what an audit of the model needs.
+    """
+
+    known_values: dict[str, list[str]]
+    points: dict[str, list[float]]
+    base_points: float = 0.0
+
+    @classmethod
+    def fit(cls, people: DataFrame) -> IncomeModel:
+        """Learn from everyone outside the holdout whose income class is known.
+
+        Each answer first gets its weight of evidence. A logistic regression on these twelve numbers then scales down
+        answers that say the same thing, and converges in far fewer passes than one on indicator columns.
+        """
+        examples = people.where(~is_holdout()).withColumn("label", income_label()).where("label IS NOT NULL")
+        evidence = Evidence.count(examples, PREDICTORS, n_classes=2)
+        weights = {name: ratios[:, 1] - ratios[:, 0] for name, ratios in evidence.log_ratios.items()}
+        unscaled = cls(evidence.known_values, {name: weight.tolist() for name, weight in weights.items()})
+        encoded = on_all_cores(examples).select("label", F.array(unscaled._points()).alias("weights"))
+        # One imagined average person of each class is Laplace's prior. It keeps the fit defined if a class is empty.
+        prior = from_records(people.sparkSession, [(label, np.zeros(len(weights))) for label in (0, 1)], encoded.schema)
+        training = materialize(encoded.union(prior)).select("label", array_to_vector(F.col("weights")).alias("features"))
+        fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
+        points = {name: (scale * weights[name]).tolist() for name, scale in zip(weights, fitted.coefficients.toArray())}
+        return cls(evidence.known_values, points, fitted.intercept)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> IncomeModel:
+        """The model that `save` stored at `path`."""
+        return cls(**load_parameters(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the scorecard."""
+        save_parameters(spark, asdict(self), path)
+
+    def score(self, people: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Per person: `is_holdout`, the true `label`, the `probability` of a high income, and the `predicted` label."""
+        log_odds = sum(self._points(), F.lit(self.base_points))
+        scored = people.select(
+            "row_id",
+            *keep,
+            is_holdout().alias("is_holdout"),
+            income_label().alias("label"),
+            (1 / (1 + F.exp(-log_odds))).alias("probability"),
+        )
+        return scored.withColumn("predicted", F.expr("int(probability >= 0.5)"))
+
+    def _points(self) -> list[Column]:
+        tables = [constant(self.points[name], "array<double>") for name in self.known_values]
+        return [F.get(table, code.cast("int")) for table, code in zip(tables, value_codes(self.known_values))]
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.models.features import encoding_stages, is_holdout
+from cohortlens.functions.literals import constant
+from cohortlens.models.features import Evidence, is_holdout, value_codes
 from cohortlens.operators.census import UNKNOWN
 from cohortlens.sources.tables import CENSUS_ANSWERS
 
@@ -19,16 +19,22 @@ MAX_OCCUPATIONS = 128
 
 @dataclass(frozen=True)
 class OccupationModel:
-    """A naive Bayes classifier over `occupations`; with fewer than two of them there is nothing to learn."""
+    """A naive Bayes classifier whose classes are the `occupations`."""
 
     occupations: list[str]
-    classifier: PipelineModel | None
+    evidence: Evidence
 
-    def predict(self, people: DataFrame) -> DataFrame:
-        """Add `predicted_occupation`, which is null only if the model had nobody to learn from."""
-        scored = self.classifier.transform(people) if self.classifier else people.withColumn("prediction", F.lit(0))
-        occupation = F.get(F.lit(self.occupations).cast("array<string>"), F.col("prediction").cast("int"))
-        return scored.select(*people.columns, occupation.alias("predicted_occupation"))
+    def prediction(self) -> Column:
+        """A person's likeliest occupation; null only if the model had nobody to learn from."""
+        log_prior, log_ratios = self.evidence.log_prior, list(self.evidence.log_ratios.values())
+
+        @F.arrow_udf("bigint")
+        def likeliest(*codes: pa.Array) -> pa.Array:
+            scores = sum((table[code.to_numpy()] for table, code in zip(log_ratios, codes)), log_prior)
+            return pa.array(scores.argmax(axis=1))
+
+        chosen = likeliest(*value_codes(self.evidence.known_values))
+        return F.get(constant(self.occupations, "array<string>"), chosen.cast("int"))
 
 
 def row_role() -> Column:
@@ -42,9 +48,6 @@ def fit_occupation_model(people: DataFrame) -> OccupationModel:
     training = people.where(row_role() == "training")
     commonest = training.groupBy("occupation").count().orderBy(F.desc("count"), "occupation").take(MAX_OCCUPATIONS)
     occupations = [row.occupation for row in commonest]
-    if len(occupations) < 2:
-        return OccupationModel(occupations, None)
-    label = F.array_position(F.lit(occupations), F.col("occupation")) - 1
-    bayes = NaiveBayes(smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    examples = training.select(*PREDICTORS, label.alias("label")).where("label >= 0")
-    return OccupationModel(occupations, Pipeline(stages=[*encoding_stages(PREDICTORS), bayes]).fit(examples))
+    label = F.array_position(constant(occupations, "array<string>"), F.col("occupation")) - 1
+    examples = training.withColumn("label", label).where("label >= 0")
+    return OccupationModel(occupations, Evidence.count(examples, PREDICTORS, n_classes=max(len(occupations), 1)))

@@ -56,7 +56,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
         value, source = column(name), df.schema[name].dataType
         if isinstance(DataType.fromDDL(type_name), IntegralType):
             if isinstance(source, StringType):
-                value = text.parse_integer(value)
+                value = text.parse_integer(text.strip(value))
             elif isinstance(source, (DoubleType, FloatType)):
                 value = numbers.truncate(value)
         return value.try_cast(type_name)

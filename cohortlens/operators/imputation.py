@@ -6,26 +6,28 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.missing import any_null, count_true
+from cohortlens.functions.missing import any_null, count_true, finite
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.cleaning import nans_to_nulls
 from cohortlens.operators.joins import join_lookup
-from cohortlens.operators.quantiles import quantiles_of, value_frequencies
-from cohortlens.operators.reshape import finite_numbers
+from cohortlens.operators.quantiles import quantiles_of
+from cohortlens.operators.reshape import stack_numbers
 from cohortlens.runtime import materialize
 
+STRATEGIES = ("mean", "median", "mode")
+
 
 def impute(df: DataFrame, strategies: Mapping[str, str], id_col: str, by: Sequence[str] = ()) -> DataFrame:
     """Fill each named column with its 'mean', 'median' or 'mode', and count each row's `n_imputed` cells.
 
     The statistic is that of the row's group. Where the row is in no group, or its group has no value, the whole
     table's is used. Means and medians make the column a double; the smallest value wins a tie for the mode.
+    One scan gathers all statistics, and a second one fills the cells.
     """
-    unknown = set(strategies.values()) - set(_STATISTICS)
-    if unknown or not strategies:
-        raise ValueError(f"Give each column one of the strategies {list(_STATISTICS)}, not {sorted(unknown)}")
+    if not strategies or not set(strategies.values()) <= set(STRATEGIES):
+        raise ValueError(f"Give each column one of the strategies {STRATEGIES}")
     rows = nans_to_nulls(df)
-    fills = materialize(_fill_values(rows, strategies, by))
+    fills = materialize(_fill_values(_frequencies(rows, list(strategies), by), strategies, ["_overall", *by]))
     overall = fills.where("_overall").first()
     fallbacks = {
         name: [F.lit(overall[name] if overall else None).cast(fills.schema[name].dataType)] for name in strategies
@@ -35,40 +37,47 @@ def impute(df: DataFrame, strategies: Mapping[str, str], id_col: str, by: Sequen
         rows = join_lookup(rows, per_group, by, spread_by=[id_col], how="left")
         fallbacks = {name: [F.col("_fills")[name], *rest] for name, rest in fallbacks.items()}
 
-    filled = {name: F.coalesce(column(name), *values) for name, values in fallbacks.items()}
-    n_imputed = count_true(F.isnull(column(name)) & F.isnotnull(value) for name, value in filled.items())
-    return rows.withColumn("n_imputed", n_imputed).withColumns(filled).select(*columns(df.columns), "n_imputed")
-
+    def n_missing() -> Column:
+        return count_true(map(F.isnull, columns(strategies)))
 
-def _fill_values(df: DataFrame, strategies: Mapping[str, str], by: Sequence[str]) -> DataFrame:
-    """One row of statistics per group, and one marked `_overall` for the whole table."""
-    scopes = F.when(any_null(columns(by)), F.lit([True])).otherwise(F.lit([True, False])) if by else F.lit([True])
-    scoped = df.withColumn("_overall", F.explode(scopes)).withColumns(
-        {name: F.when(~F.col("_overall"), column(name)) for name in by}
+    filled = rows.withColumns(
+        {"_n_missing": n_missing(), **{name: F.coalesce(column(name), *values) for name, values in fallbacks.items()}}
     )
-    keys = ["_overall", *by]
-    parts = [_STATISTICS[strategy](scoped, keys, name) for name, strategy in strategies.items()]
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return stacked.groupBy(columns(keys)).agg(*[F.max(column(name)).alias(name) for name in strategies])
-
-
-def _means(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return finite_numbers(df, [name], keep=keys).groupBy(columns(keys)).agg(F.avg(column(name)).alias(name))
-
-
-def _medians(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    medians = quantiles_of(value_frequencies(df, [name], keys), [0.5], keys)
-    return medians.select(*columns(keys), F.col("quantile_value").alias(name))
-
-
-def _modes(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    counts = df.where(F.isnotnull(column(name))).groupBy(columns([*keys, name])).agg(F.count("*").alias("_n"))
-    return counts.groupBy(columns(keys)).agg(commonest(column(name), F.col("_n")).alias(name))
+    return filled.select(*columns(df.columns), (F.col("_n_missing") - n_missing()).alias("n_imputed"))
 
 
 def commonest(value: Column, count: Column) -> Column:
-    """Aggregate over counted values: the one with the highest count, and the smallest of those on a tie."""
-    return F.min(F.struct((-count).alias("rarity"), value.alias("value")))["value"]
-
-
-_STATISTICS = {"mean": _means, "median": _medians, "mode": _modes}
+    """Aggregate over counted values: the non-null one with the highest count, and the smallest of those on a tie."""
+    return F.min(F.when(F.isnotnull(value), F.struct((-count).alias("rarity"), value.alias("value"))))["value"]
+
+
+def _frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The `frequency` of every value in each group, and `_overall`. A row has a value in at most one of `cols`."""
+    keys = columns([*by, *cols])
+    counts = df.groupingSets([columns([*by, name]) for name in cols], *keys).agg(F.count("*").alias("frequency"))
+    if not by:
+        return materialize(counts.withColumn("_overall", F.lit(True)))
+    overall = counts.groupBy(columns(cols)).agg(F.sum("frequency").alias("frequency"), F.lit(True).alias("_overall"))
+    both = materialize(counts.withColumn("_overall", F.lit(False)).unionByName(overall, allowMissingColumns=True))
+    return both.where(F.col("_overall") | ~any_null(columns(by)))
+
+
+def _fill_values(frequencies: DataFrame, strategies: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
+    """One row per `keys`, with each column's statistic under the column's name."""
+    means, medians, modes = ([name for name in strategies if strategies[name] == kind] for kind in STRATEGIES)
+    frequency = F.col("frequency")
+
+    def mean(name: str) -> Column:
+        value = finite(column(name).cast("double"))
+        return (F.sum(value * frequency) / F.sum(F.when(F.isnotnull(value), frequency))).alias(name)
+
+    parts = []
+    if means or modes:
+        figures = [*map(mean, means), *(commonest(column(name), frequency).alias(name) for name in modes)]
+        parts.append(frequencies.groupBy(columns(keys)).agg(*figures))
+    if medians:
+        values = stack_numbers(frequencies, medians, keep=[*keys, "frequency"]).where("value IS NOT NULL")
+        own_column = [F.when(F.col("col_name") == name, F.col("quantile_value")).alias(name) for name in medians]
+        parts.append(quantiles_of(values, [0.5], keys).select(*columns(keys), *own_column))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(columns(keys)).agg(*[F.max(column(name)).alias(name) for name in strategies])

@@ -15,9 +15,10 @@ from cohortlens.runtime import shuffle_width
 
 RANGE = "_range"
 MAX_RANGES = 2**15
+MIN_RANGE_ROWS = 2048
 
-_RANGES_PER_TASK = 4
-_SAMPLED_KEYS_PER_RANGE = 16
+_SAMPLED_KEYS_PER_RANGE = 128
+_MAX_SAMPLED_KEYS = 2**19
 
 
 @dataclass(frozen=True)
@@ -63,10 +64,10 @@ class KeyRanges:
 
     @classmethod
     def fit(cls, df: DataFrame, order_by: Order, n_rows: int) -> KeyRanges:
-        """Choose cut points for `df`, which has about `n_rows` rows."""
+        """Choose about one range per task for `df`, which has `n_rows` rows."""
         keys = sort_keys(order_by)
-        depth = math.ceil(math.log2(min(MAX_RANGES, _RANGES_PER_TASK * shuffle_width(df.sparkSession))))
-        sample_size = _SAMPLED_KEYS_PER_RANGE << depth
+        depth = math.ceil(math.log2(min(MAX_RANGES, shuffle_width(df.sparkSession), 1 + n_rows // MIN_RANGE_ROWS)))
+        sample_size = min(_SAMPLED_KEYS_PER_RANGE << depth, _MAX_SAMPLED_KEYS)
         key_table = df.select(columns(dict.fromkeys(key.name for key in keys)))
         sample = (
             key_table.sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0)

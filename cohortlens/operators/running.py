@@ -56,7 +56,8 @@ def with_running_sums(df: DataFrame, *sums: RunningSum) -> DataFrame:
             continue
         ranges = KeyRanges.fit(df, [*running.by, *running.order_by], n_rows)
         carried = _carried_sums(ranges.assign(df), running)
-        rows = ranges.assign(result).withColumn("_part", _part(running)).join(F.broadcast(carried), "_part", "left")
+        rows = ranges.assign(result).repartitionById(2**ranges.depth, RANGE)
+        rows = rows.withColumn("_part", _part(running)).join(F.broadcast(carried), "_part", "left")
         result = _accumulate(rows, running, [*running.by, RANGE], F.col("_earlier"), F.col("_total"))
         result = result.drop(RANGE, "_part", "_earlier", "_total")
     return result

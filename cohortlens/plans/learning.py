@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.models import income, occupation
 from cohortlens.models.features import is_holdout
-from cohortlens.runtime import concurrently
-from cohortlens.sources.folders import list_names
 from cohortlens.sources.inputs import Source, read_source
-from cohortlens.sources.sinks import publish, write_table
+from cohortlens.sources.sinks import publish
 from cohortlens.sources.tables import CENSUS_RECORD
 
 _PEOPLE = f"row_id bigint, {CENSUS_RECORD}"
@@ -16,27 +14,19 @@ _AUDITED_ATTRIBUTES = ["sex", "race"]
 
 
 def classify_incomes(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
-    """Learn to predict a high income, and save everyone's `scores` and the model's `holdout_quality`.
-
-    Each run saves its model in the next numbered folder under `models`, for `PipelineModel.load`.
-    """
+    """Learn to predict a high income, and save the `model`, everyone's `scores` and the `holdout_quality`."""
     census = read_source(spark, people, _PEOPLE)
-    model = income.fit_income_model(census)
-    version = 1 + max(map(int, filter(str.isdigit, list_names(spark, f"{output}/models"))), default=0)
-
-    def save_scores() -> dict[str, DataFrame]:
-        scores = write_table(income.score_incomes(model, census), f"{output}/scores")
-        quality = write_table(income.prediction_quality(scores.where("is_holdout")), f"{output}/holdout_quality")
-        return {"scores": scores, "holdout_quality": quality}
-
-    steps = {"tables": save_scores, "model": lambda: model.save(f"{output}/models/{version}")}
-    return concurrently(spark, steps)["tables"]
+    model = income.IncomeModel.fit(census)
+    model.save(spark, f"{output}/model")
+    saved = publish(spark, output, {"scores": model.score(census)})
+    quality = income.prediction_quality(saved["scores"].where("is_holdout"))
+    return saved | publish(spark, output, {"holdout_quality": quality})
 
 
 def audit_income_model(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
     """Learn an income model, and save its predictions and errors on the holdout by sex and race as `group_gaps`."""
     census = read_source(spark, people, _PEOPLE)
-    scored = income.score_incomes(income.fit_income_model(census), census.where(is_holdout()), _AUDITED_ATTRIBUTES)
+    scored = income.IncomeModel.fit(census).score(census.where(is_holdout()), keep=_AUDITED_ATTRIBUTES)
     return publish(spark, output, {"group_gaps": income.group_gaps(scored, _AUDITED_ATTRIBUTES)})
 
 
@@ -48,7 +38,7 @@ def impute_occupations(spark: SparkSession, people: Source, output: str) -> dict
     census = read_source(spark, people, _PEOPLE).withColumn("row_role", occupation.row_role())
     model = occupation.fit_occupation_model(census)
     missing = F.col("row_role") == "missing"
-    guessed = model.predict(census.where("row_role != 'training'"))
+    guessed = census.where("row_role != 'training'").withColumn("predicted_occupation", model.prediction())
     filled = guessed.where(missing).withColumn("occupation", F.col("predicted_occupation")).select(census.columns)
     everyone = census.where(~missing).unionByName(filled)
     actual = F.when(~missing, F.col("occupation")).alias("actual_occupation")

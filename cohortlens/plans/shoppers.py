@@ -66,13 +66,12 @@ def segment_customers(
         "loadings": lambda: projection.biplot(customers),
     }
     first_steps = {
-        "tunings": lambda: tuning.tune_models(points),
+        "models": lambda: tuning.compare_models(points),
         "saved": lambda: publish(spark, output, groundwork),
         "projection": lambda: projection.save(spark, f"{output}/projection"),
     }
-    tunings, saved, _ = concurrently(spark, first_steps).values()
+    (comparison, tunings), saved, _ = concurrently(spark, first_steps).values()
 
-    comparison = tuning.compare_models(points, tunings)
     sites = comparison.label_sites() if comparison.best else points.sites.withColumn("cluster", F.lit(0))
     labelled = materialize(points.per_point(sites, "cluster"))
     winner = {name: F.lit((comparison.best or {}).get(name)).cast(kind) for name, kind in WINNER_COLUMNS.items()}

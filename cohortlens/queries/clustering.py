@@ -87,5 +87,5 @@ def dbscan_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the tuned k-means, Ward and DBSCAN segmentations, with the winner in place 1."""
-    points = _points(spark, data_dir)
-    return tuning.compare_models(points, tuning.tune_models(points)).trials
+    comparison, _ = tuning.compare_models(_points(spark, data_dir))
+    return comparison.trials

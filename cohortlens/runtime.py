@@ -48,6 +48,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """A stored table, spread out if Spark packed it into fewer tasks than there are cores. For heavy work per row."""
+    n_cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if 2 * df.rdd.getNumPartitions() > n_cores else df.repartition(n_cores)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent actions side by side, so that the small stages of one don't leave the cluster idle."""
     in_session = inheritable_thread_target(spark)

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.functions.missing import is_finite
 from cohortlens.operators.joins import join_lookup
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, on_all_cores
 
 # The cluster of a point that belongs nowhere.
 NOISE = -1
 
 Centres = Sequence[Sequence[float]]
 
-_MIN_SITES_PER_TASK = 2000
+_WORTH_SPREADING = 5000
 
 
 @dataclass(frozen=True)
@@ -39,10 +39,8 @@ class PointSet:
         n_points, n_sites, n_usable = sites.agg(F.sum("weight"), F.count("*"), n_finite).collect()[0]
         if n_usable < n_sites:
             raise ValueError("Points must have finite coordinates")
-        # Spark packs a table of few bytes into few tasks, but the models do much work per site.
-        n_tasks = min(points.sparkSession.sparkContext.defaultParallelism, n_sites // _MIN_SITES_PER_TASK)
-        if sites.rdd.getNumPartitions() < n_tasks:
-            sites = materialize(sites.repartition(n_tasks, "id"))
+        if n_sites >= _WORTH_SPREADING and (spread := on_all_cores(sites)) is not sites:
+            sites = materialize(spread)
         return cls(points, sites, n_points or 0, n_sites)
 
     def per_point(self, site_values: DataFrame, *names: str) -> DataFrame:
@@ -61,18 +59,16 @@ def with_nearest_centres(df: DataFrame, centre_sets: Mapping[int, Centres]) -> D
 
     The centres are data rather than code, so the generated code stays short however many sets there are.
     """
-    listed = json.dumps([{"labelling": key, "_centres": sum(map(list, own), [])} for key, own in centre_sets.items()])
-    sets = F.from_json(F.lit(listed), "array<struct<labelling: int, _centres: array<double>>>")
+    listed = [{"labelling": key, "_centres": sum(map(list, own), [])} for key, own in centre_sets.items()]
+    sets = constant(listed, "array<struct<labelling: int, _centres: array<double>>>")
     squared = ", ".join(
         f"pow(x - get(_centres, {2 * i}), 2) + pow(y - get(_centres, {2 * i + 1}), 2)"
         for i in range(max(1, *map(len, centre_sets.values())))
     )
     measured = df.select("*", F.inline(sets)).withColumn("_squared", F.expr(f"array({squared})"))
-    nearest = {
-        "cluster": F.expr("int(array_position(_squared, array_min(_squared)) - 1)"),
-        "distance": F.expr("sqrt(array_min(_squared))"),
-    }
-    return measured.withColumns(nearest).drop("_centres", "_squared")
+    nearest = "int(array_position(_squared, array_min(_squared)) - 1) AS cluster, sqrt(array_min(_squared)) AS distance"
+    # Coming out of a generator, the result is computed once instead of again in every later filter on it.
+    return measured.selectExpr("*", f"inline(array(struct({nearest})))").drop("_centres", "_squared")
 
 
 def stack_labellings(df: DataFrame, clusters: Mapping[int, Column]) -> DataFrame:

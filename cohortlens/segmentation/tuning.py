@@ -5,7 +5,7 @@ The tables here have one row per setting tried, so they are small whatever the d
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,7 @@ class Tuning:
     trials: DataFrame
     best: Mapping | None = None
     label_sites: Callable[[], DataFrame] | None = None
+    silhouette_is_sampled: bool = False
 
 
 def kmeans_sweep(
@@ -65,7 +66,7 @@ def kmeans_sweep(
     trials = [scores[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _KMEANS_TRIALS)
-    return Tuning(table, best, lambda: with_nearest_centre(points.sites, best["centres"]))
+    return Tuning(table, best, lambda: with_nearest_centre(points.sites, best["centres"]), silhouette_is_sampled=True)
 
 
 def ward_sweep(points: PointSet, ks: Sequence[int] = CLUSTER_COUNTS) -> Tuning:
@@ -93,10 +94,11 @@ def dbscan_grid(
     """Try every combination of the given values, scoring each without its noise. `dbscan_best` picks the winner."""
     spark, fits = points.sites.sparkSession, DbscanFits.fit(points, eps_values, min_samples_values)
     trials = [row.asDict() for row in sorted(fits.summary().collect())]
-    scorable = [t["labelling"] for t in trials if 2 <= t["n_clusters"] < points.n_points - t["n_noise"]]
-    if scorable:
-        for row in mean_silhouettes(Labellings.of(fits.clustered_sites(scorable))).collect():
-            trials[row.labelling]["silhouette"] = round(row.silhouette, _REPORTED_DECIMALS["silhouette"])
+    scorable = [trial for trial in trials if 2 <= trial["n_clusters"] < points.n_points - trial["n_noise"]]
+    if distinct := {trial["fingerprint"]: trial["labelling"] for trial in scorable}:
+        scores = _figures(spark, lambda: mean_silhouettes(Labellings.of(fits.clustered_sites([*distinct.values()]))))
+        for trial in scorable:
+            trial["silhouette"] = _reported("silhouette", scores[distinct[trial["fingerprint"]]])
     table, best = from_records(spark, trials, _DBSCAN_TRIALS), dbscan_best(trials, max_noise_pct)
     return Tuning(table, best, lambda: fits.site_labels(best["labelling"])) if best else Tuning(table)
 
@@ -107,39 +109,36 @@ def dbscan_best(trials: Sequence[Mapping], max_noise_pct: float = MAX_NOISE_PCT)
     return max(scored, key=lambda trial: (trial["noise_pct"] < max_noise_pct, trial["silhouette"]), default=None)
 
 
-def tune_models(points: PointSet) -> dict[str, Tuning]:
-    """Tune 'kmeans', 'ward' and 'dbscan' side by side with their default settings."""
-    sweeps = {
-        "kmeans": lambda: kmeans_sweep(points),
-        "ward": lambda: ward_sweep(points),
-        "dbscan": lambda: dbscan_grid(points),
-    }
-    return concurrently(points.sites.sparkSession, sweeps)
+def compare_models(points: PointSet) -> tuple[Tuning, dict[str, Tuning]]:
+    """Tune 'kmeans', 'ward' and 'dbscan' side by side, and rank their best settings by silhouette.
 
-
-def compare_models(points: PointSet, tunings: Mapping[str, Tuning]) -> Tuning:
-    """Score each model's best setting on all its points but noise. `place` 1 wins; ties go to the earlier model.
-
-    Leaving noise out can favour DBSCAN, so its count stands next to the scores.
+    Returns the comparison and each model's own tuning. `place` 1 wins, and a tie goes to the earlier model. Scores
+    cover all points but noise; as that can favour DBSCAN, the noise count stands next to them.
     """
     spark = points.sites.sparkSession
-    labelled = concurrently(spark, {model: tuning.label_sites for model, tuning in tunings.items() if tuning.best})
-    if not labelled:
-        return Tuning(from_records(spark, [], _COMPARISON))
-    named = [sites.select(F.lit(m).alias("labelling"), "x", "y", "weight", "cluster") for m, sites in labelled.items()]
-    candidates = materialize(reduce(DataFrame.unionByName, named))
-    labellings = Labellings.of(candidates)
-    indices = cluster_scores(labellings)
-    scores = _figures(spark, lambda: mean_silhouettes(labellings), lambda: indices)
-
-    def entry(model: str) -> dict:
-        shown = {name: round(scores[model][name], decimals) for name, decimals in _REPORTED_DECIMALS.items()}
-        return {**tunings[model].best, **scores[model], **shown, "model": model}
-
-    ranked = sorted(map(entry, labelled), key=lambda trial: -trial["silhouette"])
-    trials = [trial | {"place": place} for place, trial in enumerate(ranked, start=1)]
-    table = from_records(spark, trials, _COMPARISON)
-    return Tuning(table, trials[0], lambda: candidates.where(F.col("labelling") == trials[0]["model"]))
+    sweeps = {"kmeans": kmeans_sweep, "ward": ward_sweep, "dbscan": dbscan_grid}
+    tunings = concurrently(spark, {model: partial(_fully_scored, sweep, points) for model, sweep in sweeps.items()})
+    candidates = [{**tuned.best, "model": model} for model, tuned in tunings.items() if tuned.best]
+    ranked = sorted(candidates, key=lambda candidate: -candidate["silhouette"])
+    table = from_records(spark, [{**entry, "place": place} for place, entry in enumerate(ranked, 1)], _COMPARISON)
+    return Tuning(table, ranked[0], tunings[ranked[0]["model"]].label_sites) if ranked else Tuning(table), tunings
+
+
+def _fully_scored(sweep: Callable[[PointSet], Tuning], points: PointSet) -> Tuning:
+    """A model's tuning, with the reported scores of its best setting over all points."""
+    tuned = sweep(points)
+    if tuned.best is None:
+        return tuned
+    sites = materialize(tuned.label_sites().select("x", "y", "weight", "cluster"))
+    labellings = Labellings.of(sites)
+    scores = {**tuned.best, **cluster_scores(labellings).collect()[0].asDict()}
+    if tuned.silhouette_is_sampled:
+        scores["silhouette"] = mean_silhouettes(labellings).collect()[0].silhouette
+    return Tuning(tuned.trials, scores | {name: _reported(name, scores) for name in _REPORTED_DECIMALS}, lambda: sites)
+
+
+def _reported(name: str, scores: Mapping) -> float:
+    return round(scores[name], _REPORTED_DECIMALS[name])
 
 
 def _feasible(ks: Sequence[int], points: PointSet) -> list[int]:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.functions.numbers import interval_number
 from cohortlens.functions.predicates import first_match
 from cohortlens.operators.ranges import descending
@@ -93,7 +94,7 @@ class WardTree:
         """Every point with its `cluster` and `cluster_size` when `k` clusters are left, numbered by smallest id."""
         cut = self.cuts([k])[k]
         labelled = self.points.per_point(self.leaves, "position").withColumn("cluster", cut.cluster).drop("position")
-        return labelled.withColumn("cluster_size", F.get(F.lit(cut.sizes).cast("array<bigint>"), "cluster"))
+        return labelled.withColumn("cluster_size", F.get(constant(cut.sizes, "array<bigint>"), "cluster"))
 
     def cuts(self, ks: Sequence[int]) -> dict[int, Cut]:
         """The cuts into each number of clusters. Undoing a merge opens one gap in the leaf order."""
@@ -117,7 +118,7 @@ class WardTree:
         number = {name: rank for rank, name in enumerate(sorted(names), start=1)}
         stretches = sorted((starts[name], number[name]) for name in names if name in starts)
         gaps, numbers = [start for start, _ in stretches], [0, *(rank for _, rank in stretches)]
-        cluster = F.get(F.lit(numbers), interval_number("position", gaps))
+        cluster = F.get(constant(numbers, "array<int>"), interval_number("position", gaps))
         copies = [(F.col("id") == name, number[name]) for name in names if name not in starts]
         if copies:
             cluster = first_match(copies, cluster)

@@ -12,6 +12,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs write a checkpoint per pass; let Spark drop those that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs generate more distinct code than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a table of a few megabytes be read by more than one core; large tables are split as usual.
+    "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

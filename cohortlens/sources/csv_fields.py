@@ -15,7 +15,6 @@ from cohortlens.functions.text import parse_decimal, parse_integer
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
 
 _NARROWEST_FIRST = [LongType(), DoubleType(), StringType()]
-_BLANK = " "
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,7 @@ def infer_columns(
     Blanks around numbers are allowed, nothing is taken for a date, and a column without values is a double.
     """
     field = F.col("field")
-    kind = F.when(parse_integer(field, _BLANK).isNotNull(), 0).when(parse_decimal(field, _BLANK).isNotNull(), 1)
+    kind = F.when(parse_integer(F.trim(field)).isNotNull(), 0).when(parse_decimal(F.trim(field)).isNotNull(), 1)
     found = (
         records.select(F.posexplode("fields").alias("position", "field"))
         .where(_present(field, missing_marks).isNotNull())
@@ -59,7 +58,8 @@ def with_typed_record(
     records: DataFrame, schema: StructType, missing_marks: Sequence[str] = MISSING_MARKS
 ) -> DataFrame:
     """Add the struct `record` with the fields converted to `schema`, and the `problem` that prevents it, if any."""
-    texts = [_present(F.get("fields", position), missing_marks) for position in range(len(schema))]
+    present = records.withColumn("fields", F.transform("fields", lambda field: _present(field, missing_marks)))
+    texts = [F.get("fields", position) for position in range(len(schema))]
     record = F.struct(*[_converted(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)])
     n_fields = F.array_size("fields")
     problems = [
@@ -70,7 +70,7 @@ def with_typed_record(
         if not isinstance(field.dataType, StringType):
             lost = text.isNotNull() & F.col("record")[field.name].isNull()
             problems.append((lost, f"{field.name} is not a {field.dataType.simpleString()}"))
-    return records.withColumn("record", record).withColumn("problem", first_match(problems))
+    return present.withColumn("record", record).withColumn("problem", first_match(problems))
 
 
 def _present(field: Column, missing_marks: Sequence[str]) -> Column:
@@ -78,4 +78,4 @@ def _present(field: Column, missing_marks: Sequence[str]) -> Column:
 
 
 def _converted(text: Column, data_type: DataType) -> Column:
-    return (parse_integer(text, _BLANK) if isinstance(data_type, IntegralType) else text).try_cast(data_type)
+    return (parse_integer(F.trim(text)) if isinstance(data_type, IntegralType) else text).try_cast(data_type)

@@ -5,7 +5,7 @@ from cohortlens.operators import joins
 from cohortlens.segmentation import dbscan, density_grid
 from cohortlens.segmentation.components import connected_components
 from cohortlens.segmentation.points import PointSet
-from cohortlens.segmentation.tuning import dbscan_best
+from cohortlens.segmentation.tuning import dbscan_best, dbscan_grid
 from cohortlens.sources.records import from_records
 from tests import brute_force, shapes
 from tests.comparing import assert_same_rows
@@ -46,6 +46,14 @@ def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
     assert_every_setting_is_exact(spark, shapes.hot_spot(600), [0.2, 0.4], [3, 5])
 
 
+def test_scoring_merged_clouds_is_as_good_as_scoring_sites(spark, monkeypatch):
+    monkeypatch.setattr(dbscan, "MERGE_CLOUDS_ABOVE", 0)
+    xy = np.vstack([shapes.hot_spot(1000) / 100, shapes.blobs(1000) / 20 + [2, 0], shapes.line(1000) / 500 + [0, 2]])
+    (trial,) = dbscan_grid(PointSet.of(shapes.points_table(spark, xy)), [1.0], [3]).trials.collect()
+    expected = brute_force.silhouettes(xy, brute_force.dbscan_labels(xy, 1.0, 3)[0]).mean()
+    assert trial.silhouette == pytest.approx(expected, abs=1e-3)
+
+
 def test_a_border_point_between_two_clusters_joins_the_lower_numbered(spark):
     xy = [[x, 0] for x in (2.0, 2.1, 2.2, 2.3, 1.0, 0.0, -0.1, -0.2, -0.3, 9.0)]
     assert labels(spark, xy, 1.0, 4) == [(0, True)] * 4 + [(0, False)] + [(1, True)] * 4 + [(-1, False)]

@@ -2,7 +2,6 @@
 
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from cohortlens.models import income, occupation
@@ -39,8 +38,8 @@ def test_income_model(spark, request, tmp_path, folder):
     assert quality.accuracy >= (holdout.label == 0).mean()
     assert training.probability.mean() == pytest.approx(training.label.mean(), abs=0.005)
 
-    reloaded = PipelineModel.load(str(tmp_path / "models" / "1"))
-    assert_same_rows(income.score_incomes(reloaded, load_table(spark, data_dir, "census_people")), saved["scores"])
+    reloaded = income.IncomeModel.load(spark, str(tmp_path / "model"))
+    assert_same_rows(reloaded.score(load_table(spark, data_dir, "census_people")), saved["scores"])
 
 
 def test_holdout_answers_do_not_reach_the_models(spark, tiny_dir):
@@ -48,8 +47,9 @@ def test_holdout_answers_do_not_reach_the_models(spark, tiny_dir):
     # The altered answers are made up for the test.
     lies = {"income": " >50K", "occupation": " Lighthouse-keeper"}
     altered = people.withColumns({name: F.when(is_holdout(), lie).otherwise(F.col(name)) for name, lie in lies.items()})
-    assert_same_rows(*(income.score_incomes(income.fit_income_model(df), people) for df in (people, altered)))
-    assert_same_rows(*(occupation.fit_occupation_model(df).predict(people) for df in (people, altered)))
+    assert_same_rows(*(income.IncomeModel.fit(df).score(people) for df in (people, altered)))
+    guesses = [occupation.fit_occupation_model(df).prediction() for df in (people, altered)]
+    assert people.where(~guesses[0].eqNullSafe(guesses[1])).isEmpty()
 
 
 def test_group_gaps_add_up_under_both_attributes(spark, tiny_dir):
@@ -91,6 +91,6 @@ def test_models_cope_with_any_answers(spark, request, folder):
 
 def test_models_without_anything_to_learn_from(spark, awkward_dir):
     holdout = load_table(spark, awkward_dir, "census_people").where(is_holdout())
-    probabilities = income.score_incomes(income.fit_income_model(holdout), holdout).select("probability").distinct()
+    probabilities = income.IncomeModel.fit(holdout).score(holdout).select("probability").distinct()
     assert_same_rows(probabilities, [(0.5,)])
-    assert occupation.fit_occupation_model(holdout).predict(holdout).where("predicted_occupation IS NOT NULL").isEmpty()
+    assert holdout.where(occupation.fit_occupation_model(holdout).prediction().isNotNull()).isEmpty()

@@ -52,7 +52,8 @@ def in_id_order(df):
 
 def test_ranges_stay_even_when_one_key_dominates(table):
     ranged = KeyRanges.fit(table, [STORE, descending(AMOUNT), ID], N_ROWS).assign(table)
-    assert ranged.groupBy(RANGE).count().agg(F.max("count")).first()[0] < N_ROWS / 12
+    sizes = [size for _, size in ranged.groupBy(RANGE).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.5 * N_ROWS / 8
 
 
 def test_positions_follow_mixed_directions_with_nulls_last(table, frame):
