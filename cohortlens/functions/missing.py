@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def nan_to_null(value: Column) -> Column:
-    """Null in place of NaN. Spark can still push comparisons of the result down to the scan."""
+    """Null in place of NaN."""
     return F.when(F.isnan(value), None).otherwise(value)
 
 

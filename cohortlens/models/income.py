@@ -49,7 +49,7 @@ class IncomeModel:
         encoded = on_all_cores(examples).select("label", F.array(unscaled._points()).alias("weights"))
         # One imagined average person of each class is Laplace's prior. It keeps the fit defined if a class is empty.
         prior = from_records(people.sparkSession, [(label, np.zeros(len(weights))) for label in (0, 1)], encoded.schema)
-        training = materialize(encoded.union(prior)).select("label", array_to_vector(F.col("weights")).alias("features"))
+        training = materialize(encoded.union(prior)).withColumn("features", array_to_vector(F.col("weights")))
         fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
         points = {name: (scale * weights[name]).tolist() for name, scale in zip(weights, fitted.coefficients.toArray())}
         return cls(evidence.known_values, points, fitted.intercept)

@@ -50,7 +50,7 @@ def cleaning_shift(
 ) -> DataFrame:
     """Count and share of each column's `top` categories before and after incomplete rows are dropped."""
     cells = stack_categories(_with_completeness(df, required), cols, keep=["_complete"])
-    counts = (
+    counts = materialize(
         cells.where("category IS NOT NULL")
         .groupBy("col_name", "category")
         .agg(F.count("*").alias("n_before"), F.count_if("_complete").alias("n_after"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.predicates import holds
 from cohortlens.functions.text import strip
-from cohortlens.operators.bias import group_rate
 from cohortlens.operators.cleaning import drop_missing, fill_missing, replace_sentinel, strip_strings
 from cohortlens.operators.ordering import sample_n
 from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_CATEGORIES
@@ -44,8 +43,11 @@ def cleaned(people: DataFrame) -> DataFrame:
 def complete_case_income_rates(people: DataFrame) -> DataFrame:
     """Among people who gave every answer: `n_rows`, `n_high` and the high-income `rate` by sex and race."""
     complete = drop_missing(unknown_as_null(people), CENSUS_ANSWERS)
-    rates = group_rate(strip_strings(complete, ["sex", "race"]), ["sex", "race"], has_high_income())
-    return rates.withColumnRenamed("n_positive", "n_high")
+    # Counting the spellings first leaves a few hundred texts to strip instead of three per person.
+    spellings = strip_strings(complete.groupBy("sex", "race", "income").count())
+    n_high = F.sum(F.when(F.col("income") == HIGH_INCOME, F.col("count")).otherwise(0))
+    groups = spellings.groupBy("sex", "race").agg(F.sum("count").alias("n_rows"), n_high.alias("n_high"))
+    return groups.withColumn("rate", F.expr("n_high / n_rows"))
 
 
 def scatter_sample(people: DataFrame, n: int = 3000, seed: int = 42) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 from cohortlens.functions.missing import any_null, count_true, finite
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.cleaning import nans_to_nulls
+from cohortlens.operators.groups import mark_large_groups, small_groups
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.quantiles import quantiles_of
 from cohortlens.operators.reshape import stack_numbers
 from cohortlens.runtime import materialize
 
-STRATEGIES = ("mean", "median", "mode")
+_BUILT_IN = {
+    "mean": lambda value: F.avg(finite(value.cast("double"))),
+    "median": lambda value: F.median(finite(value.cast("double"))),
+    "mode": lambda value: F.mode(value, deterministic=True),
+}
+STRATEGIES = tuple(_BUILT_IN)
 
 
 def impute(df: DataFrame, strategies: Mapping[str, str], id_col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -22,12 +28,11 @@ def impute(df: DataFrame, strategies: Mapping[str, str], id_col: str, by: Sequen
 
     The statistic is that of the row's group. Where the row is in no group, or its group has no value, the whole
     table's is used. Means and medians make the column a double; the smallest value wins a tie for the mode.
-    One scan gathers all statistics, and a second one fills the cells.
     """
     if not strategies or not set(strategies.values()) <= set(STRATEGIES):
         raise ValueError(f"Give each column one of the strategies {STRATEGIES}")
     rows = nans_to_nulls(df)
-    fills = materialize(_fill_values(_frequencies(rows, list(strategies), by), strategies, ["_overall", *by]))
+    fills = materialize(_fill_values(rows, strategies, id_col, by))
     overall = fills.where("_overall").first()
     fallbacks = {
         name: [F.lit(overall[name] if overall else None).cast(fills.schema[name].dataType)] for name in strategies
@@ -51,6 +56,21 @@ def commonest(value: Column, count: Column) -> Column:
     return F.min(F.when(F.isnotnull(value), F.struct((-count).alias("rarity"), value.alias("value"))))["value"]
 
 
+def _fill_values(df: DataFrame, strategies: Mapping[str, str], id_col: str, by: Sequence[str]) -> DataFrame:
+    """One row per group and one `_overall`, with each column's statistic under the column's name.
+
+    Spark's own median and mode hold a group's values in memory, so they serve the small groups only. Large groups
+    and the whole table go through counts of their values.
+    """
+    if not by:
+        return _from_frequencies(_frequencies(df, list(strategies), by), strategies, ["_overall"])
+    marked = mark_large_groups(df, by, spread_by=[id_col])
+    only_large_keys = marked.withColumns({name: F.when(F.col("_large"), column(name)) for name in by})
+    counted = _from_frequencies(_frequencies(only_large_keys, list(strategies), by), strategies, ["_overall", *by])
+    built_in = [_BUILT_IN[strategy](column(name)).alias(name) for name, strategy in strategies.items()]
+    return counted.unionByName(small_groups(marked, by).agg(F.lit(False).alias("_overall"), *built_in))
+
+
 def _frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The `frequency` of every value in each group, and `_overall`. A row has a value in at most one of `cols`."""
     keys = columns([*by, *cols])
@@ -62,8 +82,7 @@ def _frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataF
     return both.where(F.col("_overall") | ~any_null(columns(by)))
 
 
-def _fill_values(frequencies: DataFrame, strategies: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
-    """One row per `keys`, with each column's statistic under the column's name."""
+def _from_frequencies(frequencies: DataFrame, strategies: Mapping[str, str], keys: Sequence[str]) -> DataFrame:
     means, medians, modes = ([name for name in strategies if strategies[name] == kind] for kind in STRATEGIES)
     frequency = F.col("frequency")
 

@@ -8,12 +8,13 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
-from cohortlens.functions.missing import any_null
 from cohortlens.functions.names import column, columns
 from cohortlens.functions.numbers import sql_number
+from cohortlens.operators.groups import mark_large_groups, small_groups
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.reshape import finite_numbers, per_column, stack_numbers
 from cohortlens.operators.running import RunningSum, with_running_sums
@@ -25,6 +26,8 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 # Probabilities are read as fractions with at most this denominator, which makes ranks exact integers.
 _MAX_DENOMINATOR = 10**6
 
+_IS_OUTLIER = "value < low_fence OR value > high_fence"
+
 
 def value_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each finite value occurs: the `by` columns, `col_name`, `value` and `frequency`, materialized."""
@@ -99,17 +102,41 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequenc
 
     The fences lie `k` interquartile ranges outside the quartiles, and outliers lie strictly beyond them.
     """
-    keys = [*by, "col_name"]
-    frequencies = value_frequencies(df.where(~any_null(columns(by))), cols, by)
+    if not by:
+        return _outliers_by_counting(df, cols, k, by)
+    marked = mark_large_groups(finite_numbers(df, cols, keep=by), by, spread_by=cols)
+    large = _outliers_by_counting(marked.where("_large"), cols, k, by)
+    return large.unionByName(_outliers_by_sorting(small_groups(marked, by), cols, k, by))
+
+
+def _with_fences(quartiles: DataFrame, k: float) -> DataFrame:
     margin = k * (F.col("q3") - F.col("q1"))
-    limits = {"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin}
-    fences = materialize(quartiles_of(frequencies, by).withColumns(limits))
-    beyond = F.expr("sum(if(value < low_fence OR value > high_fence, frequency, 0))")
-    return (
-        join_lookup(frequencies, fences, keys, spread_by=["value"])
-        .groupBy(columns(fences.columns))
-        .agg(beyond.alias("n_outliers"))
+    return quartiles.withColumns({"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin})
+
+
+def _outliers_by_counting(df: DataFrame, cols: Sequence[str], k: float, by: Sequence[str]) -> DataFrame:
+    frequencies = value_frequencies(df, cols, by)
+    fences = materialize(_with_fences(quartiles_of(frequencies, by), k))
+    judged = join_lookup(frequencies, fences, [*by, "col_name"], spread_by=["value"])
+    return judged.groupBy(columns(fences.columns)).agg(F.expr(f"sum(if({_IS_OUTLIER}, frequency, 0)) AS n_outliers"))
+
+
+def _outliers_by_sorting(groups: GroupedData, cols: Sequence[str], k: float, by: Sequence[str]) -> DataFrame:
+    """For small groups, whose values fit in one list per column. This takes one shuffle for all columns."""
+
+    def quantile(prob: float) -> Column:
+        position = prob * (F.col("n_values") - 1)
+        low, high = (F.get("_values", rank.cast("int")) for rank in (F.floor(position), F.ceil(position)))
+        return low + position % 1 * (high - low)
+
+    lists = (
+        groups.agg(*[F.sort_array(F.collect_list(column(name))).alias(name) for name in cols])
+        .unpivot(columns(by), columns(cols), "col_name", "_values")
+        .withColumn("n_values", F.array_size("_values").cast("long"))
+        .where("n_values > 0")
     )
+    fences = _with_fences(lists.withColumns({name: quantile(prob) for name, prob in QUARTILES.items()}), k)
+    return fences.selectExpr("* EXCEPT (_values)", f"bigint(size(filter(_values, value -> {_IS_OUTLIER}))) n_outliers")
 
 
 def _probability_list(probs: Sequence[float]) -> str:

@@ -1,6 +1,7 @@
 """Choosing rows and columns, and adding computed ones. NaN counts as missing and comes out as null."""
 
 import operator
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -16,6 +17,9 @@ from cohortlens.operators.cleaning import nans_to_nulls
 
 _COMPARISON_COLUMNS = {"is_eq": "==", "is_ne": "!=", "is_lt": "<", "is_le": "<=", "is_gt": ">", "is_ge": ">="}
 
+# The parts of SQL that can tell a null from a number: IS, CASE, null-safe equality, casts and function calls.
+_NOTICES_NULLS = re.compile(r"\b(is|case)\b|<=>|::|/\*|--|(\b(?!(and|or|not|in)\b)\w+|`)\s*\(", re.IGNORECASE)
+
 
 def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """The named columns, in that order."""
@@ -72,7 +76,9 @@ def arithmetic(df: DataFrame, a: str, b: str, exponent: int = 2) -> DataFrame:
 
 def filter_compare(df: DataFrame, col: str, op: str, value: Any) -> DataFrame:
     """The rows where `col op value` holds. A missing cell passes only `!=`."""
-    return filter_compound(df, all_of=[compare(column(col), op, value)])
+    condition = compare(column(col), op, value)
+    # Testing the stored values too lets Spark push the comparison down to the scan.
+    return filter_compound(df.where(condition), all_of=[condition])
 
 
 def filter_compound(
@@ -95,7 +101,9 @@ def filter_select(df: DataFrame, cond: Column, cols: Sequence[str]) -> DataFrame
 
 def filter_expr(df: DataFrame, text: str, cols: Sequence[str] | None = None) -> DataFrame:
     """The rows for which the Spark SQL condition `text` is true, optionally with only some columns."""
-    return filter_select(df, F.expr(text), df.columns if cols is None else cols)
+    # A plain condition that holds with a null also holds with NaN in its place, so it can go down to the scan as well.
+    candidates = df if _NOTICES_NULLS.search(text) else df.where(text)
+    return filter_select(candidates, F.expr(text), df.columns if cols is None else cols)
 
 
 def enumerate_elements(df: DataFrame, items: Column, position_name: str, element_name: str) -> DataFrame:

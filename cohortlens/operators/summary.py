@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from fractions import Fraction
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -104,7 +104,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     all_bins, bin_numbers = [], []
     for name, (lowest, highest) in zip(cols, extremes):
         edges = [] if lowest is None else _bin_edges(lowest, highest, bins)
-        all_bins += [(name, number, float(low), float(high)) for number, (low, high) in enumerate(zip(edges, edges[1:]))]
+        all_bins += [(name, number, *span) for number, span in enumerate(pairwise(map(float, edges)))]
         starts = [math.ceil(edge) if name in whole else float(edge) for edge in edges[1:-1] if edge <= highest]
         bin_numbers.append(interval_number(name, starts).alias(name))
 

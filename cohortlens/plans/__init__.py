@@ -1,4 +1,4 @@
 """Whole jobs. Each takes its inputs and an output location, saves its tables there, and returns them by name.
 
-Running a job again with the same output replaces its tables and never doubles them.
+Running a job again with the same output replaces its tables and never doubles them; see `cohortlens.sources.sinks`.
 """

@@ -48,5 +48,6 @@ def impute_occupations(spark: SparkSession, people: Source, output: str) -> dict
     }
     saved = publish(spark, output, tables)
     holdout = saved["predictions"].where("row_role = 'holdout'")
-    accuracy = holdout.selectExpr("count(*) AS n_rows", "avg(int(actual_occupation = predicted_occupation)) AS accuracy")
+    correct = F.expr("int(actual_occupation = predicted_occupation)")
+    accuracy = holdout.agg(F.count("*").alias("n_rows"), F.avg(correct).alias("accuracy"))
     return saved | publish(spark, output, {"holdout_accuracy": accuracy})

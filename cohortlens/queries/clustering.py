@@ -1,5 +1,7 @@
 """Finding customer segments with k-means, Ward and DBSCAN, and choosing between them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from cohortlens.runtime import new_run_folder
 from cohortlens.segmentation import dbscan as density
 from cohortlens.segmentation import kmeans as lloyd
 from cohortlens.segmentation import nested, tuning
-from cohortlens.segmentation.points import PointSet
+from cohortlens.segmentation.points import NOISE, PointSet
+from cohortlens.segmentation.silhouette import silhouette_profile
 from cohortlens.segmentation.ward import WardTree
 from cohortlens.sources.records import from_records
 from cohortlens.sources.tables import table_path
@@ -89,3 +92,33 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of the tuned k-means, Ward and DBSCAN segmentations, with the winner in place 1."""
     comparison, _ = tuning.compare_models(_points(spark, data_dir))
     return comparison.trials
+
+
+def model_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's place in the plane and cluster under all three tuned models, to plot them side by side."""
+    points = _points(spark, data_dir)
+    _, tunings = tuning.compare_models(points)
+    sites = points.sites.select("x", "y")
+    for model, tuned in tunings.items():
+        if tuned.best is None:
+            sites = sites.withColumn(f"{model}_cluster", F.lit(None).cast("int"))
+        else:
+            sites = sites.join(tuned.label_sites().selectExpr("x", "y", f"cluster AS {model}_cluster"), ["x", "y"])
+    clusters = sites.columns[2:]
+    return points.per_point(sites, *clusters).selectExpr("id AS shopper_id", "x AS pc1", "y AS pc2", *clusters)
+
+
+def ward_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's exact silhouette under the best Ward cut, ranked within its segment."""
+    return _tuned_silhouette_profile(_points(spark, data_dir), tuning.ward_sweep)
+
+
+def dbscan_silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact silhouette of each customer that the best DBSCAN setting places, ranked within its segment."""
+    return _tuned_silhouette_profile(_points(spark, data_dir), tuning.dbscan_grid)
+
+
+def _tuned_silhouette_profile(points: PointSet, sweep: Callable[[PointSet], tuning.Tuning]) -> DataFrame:
+    tuned = sweep(points)
+    sites = tuned.label_sites() if tuned.best else points.sites.withColumn("cluster", F.lit(NOISE))
+    return silhouette_profile(points.per_point(sites, "cluster")).withColumnRenamed("id", "shopper_id")

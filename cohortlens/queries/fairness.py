@@ -37,13 +37,14 @@ _SENSITIVE_CELLS = sql.stacked(
     "SELECT '{c}' AS col_name, {c} AS category, income, complete FROM records WHERE {c} IS NOT NULL",
     census.SENSITIVE_ANSWERS,
 )
+_MISSING_PCT = "SELECT 'missing_pct', '{c}', '', '', 100 * avg(({c} IS NULL)::INT) FROM records"
 CENSUS_QUALITY_AUDIT_SQL = f"""
 WITH records AS (SELECT *, {sql.COMPLETE} AS complete FROM (SELECT {sql.UNKNOWN_AS_NULL} FROM {sql.ACCEPTED_RECORDS})),
 cells AS ({_SENSITIVE_CELLS}),
 stages AS (SELECT 'share_before' AS stage, * FROM cells UNION ALL SELECT 'share_after', * FROM cells WHERE complete)
 SELECT 'rows' AS section, '' AS col_name, 'all' AS category, '' AS income, count(*)::DOUBLE AS figure FROM records
 UNION ALL SELECT 'rows', '', 'complete', '', count(*) FILTER (complete) FROM records
-UNION ALL {sql.stacked("SELECT 'missing_pct', '{c}', '', '', 100 * avg(({c} IS NULL)::INT) FROM records", CENSUS_ANSWERS)}
+UNION ALL {sql.stacked(_MISSING_PCT, CENSUS_ANSWERS)}
 UNION ALL SELECT stage, col_name, category, '', count(*) / sum(count(*)) OVER (PARTITION BY stage, col_name)
           FROM stages GROUP BY stage, col_name, category
           QUALIFY row_number() OVER (PARTITION BY stage, col_name ORDER BY count(*) DESC, category) <= 10
@@ -88,7 +89,8 @@ def cleaning_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANING_SHIFT_SQL = f"WITH people AS (SELECT *, {sql.COMPLETE} AS complete FROM {sql.KNOWN_PEOPLE}) " + sql.stacked(
     """SELECT '{c}' AS col_name, {c} AS category, row_number() OVER (ORDER BY count(*) DESC, {c})::INT AS place,
               count(*) AS n_before, count(*) FILTER (complete) AS n_after,
-              n_before / sum(n_before) OVER () AS share_before, n_after / nullif(sum(n_after) OVER (), 0) AS share_after,
+              n_before / sum(n_before) OVER () AS share_before,
+              n_after / nullif(sum(n_after) OVER (), 0) AS share_after,
               share_after - share_before AS share_change
        FROM people WHERE {c} IS NOT NULL GROUP BY {c} QUALIFY place <= 10""",
     census.SENSITIVE_ANSWERS,

@@ -34,6 +34,10 @@ def _labelled_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return shopper_points(spark, data_dir).join(labels, "id")
 
 
+def _points_with_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _labelled_points(spark, data_dir).withColumnRenamed("crm_segment", "cluster")
+
+
 def _points_under_every_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(_labelled_points(spark, data_dir)).unpivot(["x", "y"], LABEL_SCHEMES, "labelling", "cluster")
 
@@ -136,8 +140,7 @@ def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's exact silhouette, ranked within its CRM segment, to show who sits in the wrong one."""
-    profile = silhouette.silhouette_profile(_labelled_points(spark, data_dir).withColumn("cluster", F.col("crm_segment")))
-    return profile.selectExpr("id AS shopper_id", "cluster", "silhouette", "place", "cluster_size", "mean_silhouette")
+    return silhouette.silhouette_profile(_points_with_cluster(spark, data_dir)).withColumnRenamed("id", "shopper_id")
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,5 +179,5 @@ FROM (SELECT DISTINCT col_name, cluster FROM counts) JOIN (SELECT DISTINCT col_n
 
 def segment_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre of each CRM segment in the plane of the first two components."""
-    centres = profiles.segment_centroids(_labelled_points(spark, data_dir).withColumn("cluster", F.col("crm_segment")))
+    centres = profiles.segment_centroids(_points_with_cluster(spark, data_dir))
     return centres.toDF("cluster", "n_points", "centre_pc1", "centre_pc2")

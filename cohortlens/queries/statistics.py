@@ -17,7 +17,9 @@ _SALES_MEASURES = ["ventas", "unidades"]
 _FINITE_CELL = "SELECT '{c}' AS col_name, " + sql.finite("{c}") + " AS x FROM "
 _SALES_CELLS = sql.stacked(_FINITE_CELL + "store_sales", _SALES_MEASURES)
 _SHOPPER_CELLS = sql.stacked(_FINITE_CELL + "shoppers", SHOPPER_FEATURES)
-_CENSUS_CELLS = sql.stacked("SELECT district_id, '{c}' AS col_name, {c}::DOUBLE AS x FROM census_people", CENSUS_NUMBERS)
+_CENSUS_CELLS = sql.stacked(
+    "SELECT district_id, '{c}' AS col_name, {c}::DOUBLE AS x FROM census_people", CENSUS_NUMBERS
+)
 _PER_FEATURE = f"unnest({SHOPPER_FEATURES}) c(col_name) LEFT JOIN ({_SHOPPER_CELLS}) USING (col_name) GROUP BY col_name"
 _DESCRIPTION = f"""avg(x) AS mean_value, stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
     median(x) AS median_value, quantile_cont(x, 0.75) AS q3, max(x) AS max_value, {sql.skewness('x')} AS skewness"""

@@ -1,165 +1,54 @@
 """Every site's mean distance to each cluster, in near-linear time and to about twelve decimals.
 
-This is a black-box fast multipole method (Fong and Darve 2009) written as joins. A quadtree splits *crowded* cells
-until each leaf holds a bounded number of sites. Sites in touching cells are compared directly. Between cells with a
-gap, distance is a smooth function, so a crowded cell stands in for its sites with a fixed lattice of Chebyshev
-nodes: as a source, its weights are moved onto the nodes; as a target, the nodes' results are interpolated.
+This is a black-box fast multipole method (Fong and Darve 2009) written as joins on a `Quadtree`. Sites in touching
+cells are compared directly. Between cells with a gap, distance is a smooth function, so a crowded cell's nodes can
+stand in for any number of sites:
+
+1. each cluster's share of a crowded cell is moved onto the cell's nodes;
+2. every leaf's sites and every crowded cell's nodes add up their distances to the sources they meet;
+3. the sums at the nodes are interpolated at the sites below them.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.polynomial import chebyshev
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numbers import sql_number
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
+from cohortlens.segmentation.bundles import Bundles, over_all_bundles, own_and_rival
+from cohortlens.segmentation.quadtree import CELL_TYPE, NODES_PER_AXIS, Quadtree, with_ancestors
 from cohortlens.segmentation.tasks import arrays, per_group_pair, row_steps, squared_distances
 
-# What one task sees at a time is bounded by the sites per leaf, the leaves per source, and the clusters per bundle.
-LEAF_SITES = 512
-LEAVES_PER_PART = 16
-CLUSTERS_PER_BUNDLE = 256
-
-_DEPTHS = (8, 12, 18, 27, 40, 60)
-_NODES = chebyshev.chebpts1(16)
-_NODE_POLYNOMIALS = np.linalg.inv(chebyshev.chebvander(_NODES, len(_NODES) - 1))
-
-_CELL_TYPE = "struct<level: int, cx: bigint, cy: bigint>"
-_SITE = "cluster bigint, x double, y double"
-_PACKED = "collect_list(struct(cluster, x, y, share)) AS sites"
+# A leaf that touches a very crowded cell meets its sites in parts of about this many.
+SITES_PER_PART = 8192
 
 
 def mean_distances(sites: DataFrame, n_clusters: int) -> DataFrame:
-    """Add each site's mean distance to its `own` cluster and to the closest other one, its `rival`.
-
-    `sites` has `cluster`, `x`, `y` and the `share` of its cluster's points that lie there.
-    """
-    square = _Square.around(sites)
-    cells, depth = _quadtree(sites, square)
-    on_every_level = sites.selectExpr("*", f"{square.cell_sql(depth)} AS leaf").transform(_with_ancestors).drop("leaf")
-    in_leaves = join_lookup(on_every_level, cells.where("NOT crowded").select("cell"), ["cell"], spread_by=["x", "y"])
-    leaves = materialize(in_leaves.groupBy(F.col("cell").alias("leaf")).agg(F.expr(_PACKED)))
-
-    sums = materialize(_sum_over_sources(leaves, _interactions(cells), square, n_clusters))
-    inherited = join_lookup(_with_ancestors(leaves.select("leaf")), sums, ["cell"], spread_by=["leaf"])
-
-    def add_up(leaf: pa.Table, parts: pa.Table) -> pa.Table:
-        own_sites = _unpacked(leaf).drop_columns("share")
-        cluster, x, y = arrays(own_sites, "cluster", "x", "y")
-        clusters, position = np.unique(*arrays(parts, "cluster"), return_inverse=True)
-        means, bases = np.zeros((len(x), len(clusters))), {}
-        for cell, column, values in zip(parts["cell"].to_pylist(), position, *arrays(parts, "sums")):
-            if cell != leaf["leaf"][0].as_py():
-                if cell["level"] not in bases:
-                    bases[cell["level"]] = square.node_shares(cell, x, y)
-                along_x, along_y = bases[cell["level"]]
-                values = ((along_x @ values.reshape(len(_NODES), -1)) * along_y).sum(axis=1)
-            means[:, column] += values
-        return own_and_rival(own_sites, cluster, means, clusters)
-
-    schema = f"{_SITE}, own double, rival double"
-    partial = per_group_pair(_for_every_bundle(leaves, n_clusters), inherited, ["leaf", "bundle"], add_up, schema)
-    return partial.groupBy("cluster", "x", "y").agg(F.sum("own").alias("own"), F.min("rival").alias("rival"))
-
-
-def own_and_rival(rows: pa.Table, cluster: np.ndarray, means: np.ndarray, clusters: np.ndarray) -> pa.Table:
-    """Append `own` and `rival`, given each row's mean distance to some `clusters`; 0 and infinity if none applies."""
-    is_own = cluster[:, None] == clusters
-    own, rival = (means * is_own).sum(axis=1), np.where(is_own, np.inf, means).min(axis=1, initial=np.inf)
-    return rows.append_column("own", pa.array(own)).append_column("rival", pa.array(rival))
-
-
-@dataclass(frozen=True)
-class _Square:
-    """The root of the quadtree. Each `level` halves the cells, which are numbered `cx`, `cy` from its corner."""
-
-    corner: tuple[float, float]
-    side: float
-
-    @classmethod
-    def around(cls, sites: DataFrame) -> "_Square":
-        x, y, extent = sites.selectExpr("min(x)", "min(y)", "greatest(max(x) - min(x), max(y) - min(y))").collect()[0]
-        return cls((x, y), 1.001 * extent or 1.0)
-
-    def cell_sql(self, level: int) -> str:
-        step = sql_number(self.side / 2**level)
-        cx, cy = (f"floor(({axis} - {sql_number(low)}) / {step})" for axis, low in zip("xy", self.corner))
-        return f"struct({level} AS level, {cx} AS cx, {cy} AS cy)"
-
-    def nodes(self, cell: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-        """The coordinates of the cell's lattice."""
-        step = self.side / 2 ** cell["level"]
-        x, y = (low + step * (cell[f"c{axis}"] + (_NODES + 1) / 2) for axis, low in zip("xy", self.corner))
-        return np.repeat(x, len(y)), np.tile(y, len(x))
-
-    def node_shares(self, cell: dict[str, int], x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
-        """For each axis, the interpolation weight of every node at each of these places in the cell."""
-        step = self.side / 2 ** cell["level"]
-        inside = [(x - self.corner[0]) / step - cell["cx"], (y - self.corner[1]) / step - cell["cy"]]
-        return [chebyshev.chebvander(2 * offset - 1, len(_NODES) - 1) @ _NODE_POLYNOMIALS for offset in inside]
-
-
-def _quadtree(sites: DataFrame, square: _Square) -> tuple[DataFrame, int]:
-    """The `cell`s of the tree with their `n_sites` and whether they are `crowded`, and a level no leaf lies below."""
-    for depth in _DEPTHS:
-        finest = materialize(sites.groupBy(F.expr(square.cell_sql(depth)).alias("leaf")).count())
-        if finest.where(F.col("count") > LEAF_SITES).isEmpty():
-            break
-    counts = _with_ancestors(finest).groupBy("cell").agg(F.sum("count").alias("n_sites"))
-    siblings = Window.partitionBy("cell.level", F.shiftright("cell.cx", 1), F.shiftright("cell.cy", 1))
-    in_tree = counts.withColumn("in_parent", F.sum("n_sites").over(siblings)).where(
-        f"cell.level = 0 OR in_parent > {LEAF_SITES}"
-    )
-    crowded = f"n_sites > {LEAF_SITES} AND cell.level < {depth} AS crowded"
-    return materialize(in_tree.selectExpr("cell", "n_sites", crowded)), depth
-
-
-def _with_ancestors(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every `cell` from the root down to its `leaf`."""
-    cx, cy = (f"shiftright(leaf.c{axis}, leaf.level - level) AS c{axis}" for axis in "xy")
-    levels = rows.selectExpr("*", "explode(sequence(0, leaf.level)) AS level")
-    return levels.withColumn("cell", F.expr(f"struct(level, {cx}, {cy})")).drop("level")
+    """Each site's `cluster`, `x` and `y`, and its mean distance to its `own` cluster and to the closest `rival`.
 
-
-def _interactions(cells: DataFrame) -> DataFrame:
-    """The pairs of a `target` and a `source` cell that together cover each pair of sites exactly once.
-
-    Two cells of one level meet if their parents touch, unless they touch and are both crowded: then their children do.
+    `sites` is a stored table of `cluster` (a bigint), `x`, `y` and the `share` of the cluster's points that lie there.
     """
-    cx, cy = (f"(cell.c{axis} & -2) + d{axis} AS c{axis}" for axis in "xy")
-    reaching = (
-        cells.selectExpr("*", "explode(sequence(-2, 3)) AS dx")
-        .selectExpr("*", "explode(sequence(-2, 3)) AS dy")
-        .selectExpr("cell AS target", "crowded AS crowded_target", f"struct(cell.level, {cx}, {cy}) AS source")
-    )
-    pairs = reaching.join(cells.withColumnRenamed("cell", "source"), "source").selectExpr(
-        "*", "greatest(abs(target.cx - source.cx), abs(target.cy - source.cy)) > 1 AS apart"
-    )
-    return pairs.where("apart OR NOT (crowded AND crowded_target)").selectExpr(
-        "target",
-        "source",
-        "apart AND crowded_target AS to_nodes",
-        "apart AND crowded AS from_nodes",
-        f"int(if(apart, 1, ceil(n_sites / {LEAF_SITES * LEAVES_PER_PART}))) AS n_parts",
-    )
+    tree, bundles = Quadtree.build(sites.select("cluster", "x", "y", "share")), Bundles(n_clusters)
+    targets, sources = _deliveries(tree, _node_sources(tree), bundles)
+    sums = materialize(_sums_of_distances(tree, targets, sources))
+    return over_all_bundles(_handed_down(tree, sums, bundles), ["cluster", "x", "y"])
 
 
-def _node_sources(lineage: DataFrame, square: _Square) -> DataFrame:
-    """For each crowded cell and cluster, `sites` on the cell's nodes that look from afar like the real ones."""
+def _node_sources(tree: Quadtree) -> DataFrame:
+    """For each crowded `cell` and cluster, `sites` on the cell's nodes that look from afar like the real ones."""
+    square = tree.square
 
     def move_to_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, cell in enumerate(batch["cell"].to_pylist()):
                 cluster, x, y, share = arrays(_unpacked(batch.slice(row, 1)), "cluster", "x", "y", "share")
-                along_x, along_y = square.node_shares(cell, x, y)
-                clusters, (node_x, node_y) = np.unique(cluster), square.nodes(cell)
+                along_x, along_y = square.node_weights(cell, x, y)
+                node_x, node_y = square.nodes(cell)
+                clusters = np.unique(cluster)
                 shares = np.ravel([(along_x.T * (share * (cluster == one))) @ along_y for one in clusters])
                 yield pa.record_batch(
                     {
@@ -172,55 +61,93 @@ def _node_sources(lineage: DataFrame, square: _Square) -> DataFrame:
                 )
 
     # Cells of the first two levels all touch, so they are never seen from afar.
-    moved = lineage.where("cell.level >= 2 AND cell != leaf").mapInArrow(
-        move_to_nodes, f"cell {_CELL_TYPE}, {_SITE}, share double"
+    in_crowded_cells = with_ancestors(tree.leaves).where("cell.level >= 2 AND cell != leaf")
+    schema = f"cell {CELL_TYPE}, cluster bigint, x double, y double, share double"
+    return (
+        in_crowded_cells.mapInArrow(move_to_nodes, schema)
+        .groupBy("cell", "cluster", "x", "y")
+        .agg(F.sum("share").alias("share"))
+        .groupBy("cell", "cluster")
+        .agg(F.collect_list(F.struct("cluster", "x", "y", "share")).alias("sites"))
     )
-    nodes = moved.groupBy("cell", "cluster", "x", "y").agg(F.sum("share").alias("share"))
-    return nodes.groupBy("cell", "cluster").agg(F.expr(_PACKED))
-
-
-def _sum_over_sources(leaves: DataFrame, interactions: DataFrame, square: _Square, n_clusters: int) -> DataFrame:
-    """Per `cell` and source `cluster`: partial `sums` of distances, for the sites of a leaf or else for the nodes."""
-    lineage = _with_ancestors(leaves)
-    interactions = materialize(interactions)
-    to_leaves = interactions.where("NOT to_nodes").join(lineage.selectExpr("cell AS target", "leaf"), "target")
-    meetings = interactions.where("to_nodes").unionByName(to_leaves.withColumn("target", F.col("leaf")).drop("leaf"))
-    sources = lineage.selectExpr("cell AS source", "false AS from_nodes", "hash(leaf) AS lot", "sites").union(
-        _node_sources(lineage, square).selectExpr("cell", "true", "0", "sites")
+
+
+def _deliveries(tree: Quadtree, node_sources: DataFrame, bundles: Bundles) -> tuple[DataFrame, DataFrame]:
+    """For each `target` cell, `part` and `bundle`: one row with a leaf's own `sites`, and the source `sites`."""
+    under_cells = with_ancestors(tree.leaves)
+    n_parts = F.expr(f"int(if(from_nodes, 1, ceil(n_source_sites / {SITES_PER_PART})))")
+    meetings = materialize(tree.meetings().withColumn("n_parts", n_parts))
+
+    # A cell that cannot be represented by its nodes takes part through each of the leaves under it.
+    via_leaves = meetings.where("NOT to_nodes").join(under_cells.selectExpr("cell AS target", "leaf"), "target")
+    meetings = meetings.where("to_nodes").unionByName(via_leaves.withColumn("target", F.col("leaf")).drop("leaf"))
+    leaf_lists = under_cells.selectExpr("cell AS source", "false AS from_nodes", "hash(leaf) AS lot", "sites")
+    node_lists = node_sources.selectExpr("cell AS source", "true AS from_nodes", "0 AS lot", "sites")
+
+    sources = meetings.join(leaf_lists.unionByName(node_lists), ["source", "from_nodes"]).select(
+        "target", F.pmod("lot", "n_parts").alias("part"), bundles.each().alias("bundle"), "sites"
     )
-    delivered = meetings.join(sources, ["source", "from_nodes"]).selectExpr("target", "pmod(lot, n_parts) part", "sites")
-    n_bundles = math.ceil(n_clusters / CLUSTERS_PER_BUNDLE)
-    delivered = _for_every_bundle(delivered, n_clusters)
-    if n_bundles > 1:
-        in_bundle = f"filter(sites, site -> pmod(hash(site.cluster), {n_bundles}) = bundle)"
-        delivered = delivered.withColumn("sites", F.expr(in_bundle))
+    if bundles.count > 1:
+        in_bundle = F.filter("sites", lambda site: bundles.of(site["cluster"]) == F.col("bundle"))
+        sources = sources.withColumn("sites", in_bundle)
     parts = meetings.groupBy("target").agg(F.expr("explode(sequence(0, max(n_parts) - 1)) AS part"))
-    targets = _for_every_bundle(parts.join(leaves.withColumnRenamed("leaf", "target"), "target", "left"), n_clusters)
+    targets = parts.join(tree.leaves.withColumnRenamed("leaf", "target"), "target", "left")
+    return targets.withColumn("bundle", bundles.each()), sources
 
-    def measure(target: pa.Table, packs: pa.Table) -> pa.Table:
+
+def _sums_of_distances(tree: Quadtree, targets: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per target `cell` and source `cluster`: partial `sums` for the sites of a leaf, or else for the cell's nodes."""
+    square = tree.square
+
+    def measure(target: pa.Table, lists: pa.Table) -> pa.Table:
         is_leaf = target["sites"][0].is_valid
         x, y = arrays(_unpacked(target), "x", "y") if is_leaf else square.nodes(target["target"][0].as_py())
-        cluster, source_x, source_y, share = arrays(_unpacked(packs), "cluster", "x", "y", "share")
+
+        # All clusters of a cell share its nodes, so each place is measured once and weighted per cluster.
+        cluster, source_x, source_y, share = arrays(_unpacked(lists), "cluster", "x", "y", "share")
         places, row = np.unique(source_x + 1j * source_y, return_inverse=True)
         clusters, column = np.unique(cluster, return_inverse=True)
         shares = np.zeros((len(places), len(clusters)))
         np.add.at(shares, (row, column), share)
-        source_x, source_y, sums = places.real.copy(), places.imag.copy(), np.empty((len(x), len(clusters)))
-        for step in row_steps(len(x), len(places)):
-            sums[step] = np.sqrt(squared_distances(x[step], y[step], source_x, source_y)) @ shares
+
+        sums = np.zeros((len(clusters), len(x)))
+        for step in row_steps(len(places), len(x)):
+            squared = squared_distances(places.real[step], places.imag[step], x, y)
+            sums += shares[step].T @ np.sqrt(squared, out=squared)
         keys = target.select(["target", "bundle"]).flatten().take(np.zeros(len(clusters), dtype=np.int64))
-        found = [pa.array(clusters), pa.array(list(sums.T), pa.list_(pa.float64()))]
+        found = [pa.array(clusters), pa.array(list(sums), pa.list_(pa.float64()))]
         return pa.table(keys.columns + found, ["level", "cx", "cy", "bundle", "cluster", "sums"])
 
     schema = "level int, cx bigint, cy bigint, bundle int, cluster bigint, sums array<double>"
-    measured = per_group_pair(targets, delivered, ["target", "part", "bundle"], measure, schema)
+    measured = per_group_pair(targets, sources, ["target", "part", "bundle"], measure, schema)
     return measured.selectExpr("struct(level, cx, cy) AS cell", "bundle", "cluster", "sums")
 
 
-def _for_every_bundle(rows: DataFrame, n_clusters: int) -> DataFrame:
-    return rows.selectExpr("*", f"explode(sequence(0, {math.ceil(n_clusters / CLUSTERS_PER_BUNDLE) - 1})) AS bundle")
+def _handed_down(tree: Quadtree, sums: DataFrame, bundles: Bundles) -> DataFrame:
+    """Each site's `own` and `rival` per bundle, from the sums of its leaf and of all cells above it."""
+    square = tree.square
+
+    def add_up(leaf: pa.Table, inherited: pa.Table) -> pa.Table:
+        sites, leaf_cell = _unpacked(leaf).drop_columns("share"), leaf["leaf"][0].as_py()
+        cells = inherited["cell"].to_pylist()
+        ancestors = {cell["level"]: cell for cell in cells if cell != leaf_cell}
+        weights = {level: square.node_weights(cell, *arrays(sites, "x", "y")) for level, cell in ancestors.items()}
+        clusters, columns = np.unique(*arrays(inherited, "cluster"), return_inverse=True)
+        means = np.zeros((len(sites), len(clusters)))
+        for cell, column, values in zip(cells, columns, *arrays(inherited, "sums")):
+            if cell != leaf_cell:
+                along_x, along_y = weights[cell["level"]]
+                values = ((along_x @ values.reshape(NODES_PER_AXIS, NODES_PER_AXIS)) * along_y).sum(axis=1)
+            means[:, column] += values
+        return own_and_rival(sites, means, clusters)
+
+    inherited = join_lookup(with_ancestors(tree.leaves.select("leaf")), sums, ["cell"], spread_by=["leaf"])
+    leaves = tree.leaves.withColumn("bundle", bundles.each())
+    schema = "cluster bigint, x double, y double, own double, rival double"
+    return per_group_pair(leaves, inherited, ["leaf", "bundle"], add_up, schema)
 
 
-def _unpacked(packs: pa.Table | pa.RecordBatch) -> pa.Table:
-    sites = pc.list_flatten(packs["sites"])
+def _unpacked(rows: pa.Table | pa.RecordBatch) -> pa.Table:
+    """The elements of all the rows' `sites` lists, as a table."""
+    sites = pc.list_flatten(rows["sites"])
     return pa.Table.from_struct_array(sites.combine_chunks() if isinstance(sites, pa.ChunkedArray) else sites)

@@ -118,8 +118,8 @@ class Projection:
 
     def _z_scores(self) -> list[str]:
         return [
-            f"(({quoted(name)} - {sql_number(mean)}) / {sql_number(deviation)})" if deviation else "0D"
-            for name, mean, deviation in zip(self.features, self.means, self.deviations)
+            f"(({value} - {sql_number(mean)}) / {sql_number(deviation)})" if deviation else f"(0D * abs({value}))"
+            for value, mean, deviation in zip(map(quoted, self.features), self.means, self.deviations)
         ]
 
 

@@ -4,17 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-import cohortlens
 from cohortlens.runtime import shuffle_width
 
-# Task functions travel with their job, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(cohortlens)
-
-# Matrices of this many cells stay within the processor's cache.
-_CELLS_PER_STEP = 2**16
+# Matrices of this many cells stay within the processor's cache, and are cheap to allocate over and over.
+_CELLS_PER_STEP = 16_000
 
 
 def arrays(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -30,7 +25,8 @@ def row_steps(n_rows: int, n_columns: int) -> Iterator[slice]:
 
 def squared_distances(x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y: np.ndarray) -> np.ndarray:
     """One row for each (x, y), one column for each of the others."""
-    return np.square(x[:, None] - other_x) + np.square(y[:, None] - other_y)
+    dx, dy = x[:, None] - other_x, y[:, None] - other_y
+    return np.add(np.square(dx, out=dx), np.square(dy, out=dy), out=dx)
 
 
 def per_group_pair(

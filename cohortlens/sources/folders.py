@@ -3,16 +3,10 @@
 from pyspark.sql import SparkSession
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names of the entries of `folder`; none if it doesn't exist."""
-    file_system, path = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at `location`."""
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern, in order."""
+    file_system, path = _locate(spark, pattern)
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(path) or [])
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
@@ -21,11 +15,6 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job finished writing `folder`."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from cohortlens.functions.names import column
 from cohortlens.sources.csv_files import csv_headings, plain_name, read_csv
 from cohortlens.sources.records import Records, as_struct, from_records
+from cohortlens.sources.sinks import read_table
 
 
 @dataclass(frozen=True)
@@ -18,7 +19,7 @@ class CsvFiles:
     quarantine: str | None = None
 
 
-# A string is the location of Parquet files.
+# A string is the location of Parquet files, or of a table that another job saved.
 Source = DataFrame | str | CsvFiles | Records
 
 
@@ -28,7 +29,7 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | str) -
     CSV files without that id column get their records numbered in file order.
     """
     if isinstance(source, str):
-        return spark.read.schema(schema).parquet(source)
+        return read_table(spark, source, schema)
     struct = as_struct(schema)
     if isinstance(source, DataFrame):
         return source.select([column(field.name).cast(field.dataType) for field in struct])

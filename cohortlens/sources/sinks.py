@@ -1,4 +1,9 @@
-"""Saving tables so that they read back cell for cell."""
+"""Saving tables so that they read back cell for cell.
+
+A saved table is a folder of versions, `v000001`, `v000002` and so on, each an ordinary folder of Parquet or CSV
+files. Saving again adds a version, and the newest complete one is the table. A rerun thus replaces the table all at
+once, a failed run leaves the previous one in place, and nothing is ever deleted.
+"""
 
 import uuid
 from collections.abc import Callable, Mapping
@@ -8,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.runtime import concurrently
-from cohortlens.sources.folders import exists, is_complete, list_names
+from cohortlens.sources.folders import matching_paths
+
+_VERSION = "v" + "[0-9]" * 6
+COMPLETE_VERSION = f"{_VERSION}/_SUCCESS"
 
 _CSV_DIALECT = {
     "header": True,
@@ -28,27 +36,34 @@ _CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "mode": "FAILFAST", "cha
 
 
 def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Save `df` as a folder of 'parquet' or 'csv' files, and return the saved table.
+    """Save `df` as 'parquet' or 'csv' in place of the table at `path`, and return the saved table.
 
-    A table that Spark saved there earlier is replaced. A location that holds anything else is left untouched, and
-    the call fails. In CSV, null is an empty field and empty text is a pair of quotes.
+    In CSV, null is an empty field and empty text is a pair of quotes.
     """
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of {list(_WRITE_OPTIONS)}, not {file_format!r}")
     spark = df.sparkSession
-    if not (is_complete(spark, path) or exists(spark, f"{path}/_temporary") or not list_names(spark, path)):
-        raise FileExistsError(f"{path} holds something other than a saved table")
-    df.write.format(file_format).options(**_WRITE_OPTIONS[file_format]).mode("overwrite").save(path)
+    last = max((int(folder.rpartition("/v")[2]) for folder in matching_paths(spark, f"{path}/{_VERSION}")), default=0)
+    writer = df.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.options(**_WRITE_OPTIONS[file_format]).save(f"{path}/v{last + 1:06d}")
     return read_table(spark, path, df.schema, file_format)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet") -> DataFrame:
-    """A table that `write_table` saved."""
-    reader = spark.read.format(file_format).schema(schema)
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder with the files of the table saved at `path`; None if none has been saved completely."""
+    markers = matching_paths(spark, f"{path}/{COMPLETE_VERSION}")
+    return markers[-1].rpartition("/")[0] if markers else None
+
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
+) -> DataFrame:
+    """The table that `write_table` saved at `path`, or else the plain files there. CSV needs a `schema` for types."""
+    reader = spark.read
     if file_format == "csv":
         # Spark also reads quoted text that equals `nullValue` as null, so it is set to something no cell holds.
         reader = reader.options(**_CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex)
-    return reader.load(path)
+    return reader.load(current_version(spark, path) or path, file_format, schema)
 
 
 def publish(

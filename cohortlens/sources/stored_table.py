@@ -6,54 +6,56 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cohortlens.sources.folders import is_complete, list_names
+from cohortlens.sources.folders import matching_paths
 from cohortlens.sources.records import from_records
-from cohortlens.sources.sinks import write_table
+from cohortlens.sources.sinks import COMPLETE_VERSION, write_table
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Numbered batches of rows in one folder; the table is `merge` applied to all of them.
+    """Numbered batches of rows in one folder. The table is all their rows, reduced by `merge` if it is given.
 
-    A batch costs only its own size to store, except that every `snapshot_every`-th is merged with all before it,
-    which bounds the work of a read. A batch counts once it is completely written and is never written twice, so a
-    job may stop and repeat a batch at any point. Folders older than the latest snapshot are no longer read.
+    A batch counts once it is completely written and is never stored twice, so a job may stop and repeat a batch at
+    any point. Storing a batch costs only its own size, except that every `snapshot_every`-th is merged with all
+    before it, which bounds the work of a read. Folders older than the latest snapshot are no longer needed.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame] | None = None
     snapshot_every: int = 16
 
     def commit(self, rows: DataFrame, number: int | None = None) -> bool:
         """Store `rows` as the batch with this number, or as the next one. False if it had been stored already."""
-        folders = self._live_folders()
-        following = int(folders[0].partition("-")[0]) + 1 if folders else 0
+        batches = self._live_batches()
+        following = max(batches, default=-1) + 1
         number = following if number is None else number
         if number < following:
             return False
-        if len(folders) >= self.snapshot_every:
-            write_table(self.merge(rows.unionByName(self._rows(folders))), f"{self.path}/{number:010d}-snapshot")
+        if self.merge and len(batches) >= self.snapshot_every:
+            write_table(self.merge(rows.unionByName(self._rows(batches))), f"{self.path}/{number:010d}-snapshot")
         else:
             write_table(rows, f"{self.path}/{number:010d}-batch")
         return True
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        return self.merge(self._rows(self._live_folders()))
-
-    def _live_folders(self) -> list[str]:
-        """The complete folders from the newest back to the latest snapshot."""
-        live = []
-        for name in sorted(list_names(self.spark, self.path), reverse=True):
-            if is_complete(self.spark, f"{self.path}/{name}"):
-                live.append(name)
-                if name.endswith("-snapshot"):
-                    break
-        return live
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        if not folders:
+        rows = self._rows(self._live_batches())
+        return self.merge(rows) if self.merge else rows
+
+    def _live_batches(self) -> dict[int, str]:
+        """The folder of each complete batch, from the newest back to the latest snapshot."""
+        batches = {}
+        for marker in reversed(matching_paths(self.spark, f"{self.path}/*/{COMPLETE_VERSION}")):
+            *_, name, _version, _marker = marker.split("/")
+            number, kind = name.split("-")
+            batches.setdefault(int(number), marker.rpartition("/")[0])
+            if kind == "snapshot":
+                break
+        return batches
+
+    def _rows(self, batches: dict[int, str]) -> DataFrame:
+        if not batches:
             return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in folders])
+        return self.spark.read.schema(self.schema).parquet(*batches.values())

@@ -9,13 +9,12 @@ from cohortlens.functions.missing import any_null
 from cohortlens.functions.names import columns
 from cohortlens.operators.census import UNKNOWN, has_high_income, unknown_as_null
 from cohortlens.operators.ordering import latest_per_key
-from cohortlens.runtime import concurrently
 from cohortlens.sources import csv_lines
-from cohortlens.sources.sinks import write_table
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_RECORD, SCHEMAS
-from cohortlens.streaming.feed import Feed
+from cohortlens.streaming.feed import Feed, first_deliveries
 
+_REJECTED_LINES = "line_id bigint, file_name string, line_no bigint, reason string, raw_line string"
 _TALLY = "file_name string, n_lines bigint, n_accepted bigint, n_rejected bigint, n_skipped bigint"
 _DAILY_FIGURES = """interview_date date, sex string, n_rows bigint, n_incomplete bigint, n_high bigint,
                     loss_rate double, high_rate double"""
@@ -24,27 +23,24 @@ _DAILY_FIGURES = """interview_date date, sex string, n_rows bigint, n_incomplete
 def ingest_census_stream(spark: SparkSession, lines: Feed, output: str) -> dict[str, DataFrame]:
     """Load census CSV lines as they arrive, each exactly once, and keep a `file_tally`.
 
-    Accepted lines are appended to the Parquet table `records`, and malformed ones to `rejected_lines`.
+    Accepted lines are appended to the typed table `records`, and malformed ones to `rejected_lines`.
     """
-    tally = stored_file_tally(spark, output)
+    tables = stored_ingest_tables(spark, output)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = csv_lines.parse_lines(batch, CENSUS_RECORD).persist()
         try:
-            # Each batch owns one partition of the two tables, so a repeated batch replaces what it wrote before.
-            write_table(csv_lines.accepted_records(parsed), f"{output}/records/batch_id={batch_id}")
-            quarantine = f"{output}/rejected_lines/batch_id={batch_id}"
-            from_cache = {
-                "quarantine": lambda: write_table(csv_lines.rejected_lines(parsed), quarantine),
-                "tally": lambda: tally.commit(csv_lines.file_tally(parsed), batch_id),
-            }
-            concurrently(parsed.sparkSession, from_cache)
+            # Spark remembers a batch's line ids only if the batch is computed, also when it was stored before a stop.
+            parsed.count()
+            tables["records"].commit(csv_lines.accepted_records(parsed), batch_id)
+            tables["rejected_lines"].commit(csv_lines.rejected_lines(parsed), batch_id)
+            tables["file_tally"].commit(csv_lines.file_tally(parsed), batch_id)
         finally:
             parsed.unpersist()
 
-    first_deliveries = lines.read(spark, SCHEMAS["census_csv_lines"]).dropDuplicates(["line_id"])
-    lines.run(first_deliveries.writeStream.foreachBatch(store), output)
-    return {"file_tally": tally.read()}
+    new_lines = first_deliveries(lines.read(spark, SCHEMAS["census_csv_lines"]), "line_id")
+    lines.run(new_lines.writeStream.foreachBatch(store), output)
+    return {name: table.read() for name, table in tables.items()}
 
 
 def monitor_bias(spark: SparkSession, people: Feed, output: str) -> dict[str, DataFrame]:
@@ -68,9 +64,13 @@ def monitor_bias(spark: SparkSession, people: Feed, output: str) -> dict[str, Da
     return {"daily_figures": figures.read()}
 
 
-def stored_file_tally(spark: SparkSession, output: str) -> StoredTable:
-    """The table that `ingest_census_stream` keeps; it can be read while the job runs."""
-    return StoredTable(spark, f"{output}/file_tally", _TALLY, merge=_add_up)
+def stored_ingest_tables(spark: SparkSession, output: str) -> dict[str, StoredTable]:
+    """The tables that `ingest_census_stream` keeps; they can be read while the job runs."""
+    return {
+        "records": StoredTable(spark, f"{output}/records", f"line_id bigint, file_name string, {CENSUS_RECORD}"),
+        "rejected_lines": StoredTable(spark, f"{output}/rejected_lines", _REJECTED_LINES),
+        "file_tally": StoredTable(spark, f"{output}/file_tally", _TALLY, merge=_add_up),
+    }
 
 
 def stored_daily_figures(spark: SparkSession, output: str) -> StoredTable:

@@ -1,7 +1,10 @@
 """Reading a growing folder as a stream, and running a job over it."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -34,3 +37,17 @@ class Feed:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+def first_deliveries(stream: DataFrame, id_col: str) -> DataFrame:
+    """Each message once, however late or often it is delivered again.
+
+    Streaming de-duplication shuffles every row. Copies are therefore first dropped within each block of input rows,
+    so that a message delivered millions of times doesn't flood one task.
+    """
+
+    def without_neighbouring_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield block.take(np.unique(block[id_col].to_numpy(), return_index=True)[1])
+
+    return stream.mapInArrow(without_neighbouring_copies, stream.schema).dropDuplicates([id_col])

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from cohortlens.operators.cleaning import nans_to_nulls
 from cohortlens.operators.ordering import latest_per_key
 from cohortlens.segmentation.assignment import SegmentModel
-from cohortlens.sources.folders import is_complete
 from cohortlens.sources.inputs import Source, read_source
-from cohortlens.sources.sinks import read_table
+from cohortlens.sources.sinks import current_version, read_table
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.sources.tables import SCHEMAS, SHOPPER_CATEGORIES, SHOPPER_FEATURES
-from cohortlens.streaming.feed import Feed
+from cohortlens.streaming.feed import Feed, first_deliveries
 
 _latest_update = partial(latest_per_key, keys=["shopper_id"], version=["updated_at", "update_id"])
 
@@ -46,14 +45,14 @@ def score_updates(
     scored alike even if the customer table has changed in between.
     """
     model_path = f"{output}/model"
-    if not is_complete(spark, model_path):
+    if current_version(spark, model_path) is None:
         customers = read_source(spark, shoppers, SCHEMAS["shoppers"])
         segments = read_source(spark, labels, f"shopper_id bigint, {scheme} int").toDF("shopper_id", "cluster")
         SegmentModel.fit(customers, segments, "shopper_id", SHOPPER_FEATURES).save(spark, model_path)
     model = SegmentModel.load(spark, model_path)
 
     scored = model.assign(updates.read(spark, SCHEMAS["shopper_updates"]))
-    assignments = scored.select("update_id", "shopper_id", "cluster", "distance").dropDuplicates(["update_id"])
+    assignments = first_deliveries(scored.select("update_id", "shopper_id", "cluster", "distance"), "update_id")
     updates.run(assignments.writeStream.format("parquet").option("path", f"{output}/assignments"), output)
     return {"assignments": read_table(spark, f"{output}/assignments", assignments.schema)}
 

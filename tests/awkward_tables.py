@@ -16,8 +16,10 @@ from cohortlens.sources.records import as_struct
 from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_NUMBERS, SCHEMAS
 
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
-ODD_TEXT = [None, "", " ", " ?", "?", " ? ", "NA", "null", 'a,"b"', '""', "two\nlines", "cr\r\nlf", "\\", "Ñ\U0001f600", "\xa0x\t"]
-ODD_FIELDS = ["", "NA", " NA", "NaN", '"null"', '""', '"a,""b"""', 'a"b', ' "a"', '"open', "37.5", "1e3", "+7 ", "9" * 20]
+NEAR_MISSES = [None, "", " ", " ?", "?", " ? ", "NA", "null"]
+ODD_TEXT = [*NEAR_MISSES, 'a,"b"', '""', "two\nlines", "cr\r\nlf", "\\", "Ñ\U0001f600", "\xa0x\t"]
+ODD_QUOTING = ['"null"', '""', '"a,""b"""', 'a"b', ' "a"', '"open']
+ODD_FIELDS = ["", "NA", " NA", "NaN", *ODD_QUOTING, "37.5", "1e3", "+7 ", "9" * 20]
 
 
 def write_rows(rows: list[tuple], table: str, file: Path) -> None:
@@ -57,7 +59,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return mostly([" Female", " Male", "male"] if name == "sex" else [" A", " a", " B"], ODD_TEXT)
 
     def csv_line() -> str | None:
-        fields = [mostly([" 40", " 7"] if name in CENSUS_NUMBERS else [" A", " B"], ODD_FIELDS, 0.93) for name in header]
+        usual = [[" 40", " 7"] if name in CENSUS_NUMBERS else [" A", " B"] for name in CENSUS_ANSWERS]
+        fields = [mostly(choices, ODD_FIELDS, 0.93) for choices in usual]
         line = ",".join(mostly([field], [" ?"], 0.99) for field in fields)
         return mostly([line], [None, "", line + ",", line[:20], header_line, f'"{"x," * 6000}",{line}', " "])
 
@@ -68,7 +71,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return [*(mostly([value], NOT_FINITE, 0.98) for value in [*values, 0.1]), mostly(["F", "M"], ODD_TEXT), text()]
 
     def text() -> str | None:
-        return mostly(["ana", "Straße", "ÉRIC", "ǅx", "é"], ODD_TEXT, 0.6)
+        return mostly(["ana", "Straße", "ÉRIC", "ǅx", "e\u0301"], ODD_TEXT, 0.6)
 
     def label() -> int | None:
         return mostly([0, 0, 1, 2], [None, -1, -1], 0.8)
@@ -81,7 +84,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         return mostly([listed], [None, [None], [math.nan]])
 
     def essay() -> str | None:
-        pieces = ["banano", "BaNaNo", "banáno", "bananobanano", "ah", "H", " ", "\n", " ", "\xa0", "\U0001f600"]
+        pieces = ["banano", "BaNaNo", "banáno", "bananobanano", "ah", "H", " ", "\n", "\u2003", "\xa0", "\U0001f600"]
         return mostly(["".join(chance.choices(pieces, k=chance.randrange(30)))], ODD_TEXT)
 
     def book() -> dict | None:
@@ -90,8 +93,23 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     def code() -> str | None:
         return mostly([f"XX-{chance.randrange(100)}"], [None])
 
-    header = CENSUS_ANSWERS
-    header_line = ",".join(header).replace("_", "-")
+    def report(row_id: int) -> tuple:
+        place = mostly(stores, [f"S{row_id}"]), chance.choice(months)
+        return row_id, *place, amount(), amount(), mostly(["Bazar", "Hogar"], [None])
+
+    def student(student_id: int) -> tuple:
+        record = text(), mostly([19], [None, 2**63 - 1]), text()
+        return student_id, mostly([record], [None]), text(), chance.choice(cards)
+
+    def entry(entry_id: int) -> tuple:
+        course_id, student_id = mostly([1, 2, 3], [None, entry_id]), mostly(student_ids, [None, -1])
+        return entry_id, course_id, student_id, mostly([True, False], [None]), marks()
+
+    def change(change_id: int) -> tuple:
+        book_id, name = mostly([1, 1, 2, 3, 99], [None]), mostly(names, [None])
+        return change_id, book_id, name, mostly(["put", "delete"], ["PUT", None]), code(), moment()
+
+    header_line = ",".join(CENSUS_ANSWERS).replace("_", "-")
     names = ["kavo", "Kavo", "belu", "dofi", "é", "\U0001f600", "Ａ", ""]
     cards = ["42", " +007\xa0", "-5", "+", "12.0", "1e3", "½", "٣", "9" * 24, str(-(2**63)), *ODD_TEXT]
     months, stores = ["2025-01", "2025-02", "2025-2", None], ["A", "A", "A", "B", "C", "a", "NA", "", None]
@@ -109,24 +127,10 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "shopper_updates": redelivered(
             [(update_id, mostly(shopper_ids[:3], [-update_id]), moment(), *features()) for update_id in ids(120)]
         ),
-        "store_sales": [
-            (row_id, mostly(stores, [f"S{row_id}"]), chance.choice(months), amount(), amount(), mostly(["Bazar", "Hogar"], [None]))
-            for row_id in ids(400)
-        ],
-        "students": [
-            (student_id, mostly([(text(), mostly([19], [None, 2**63 - 1]), text())], [None]), text(), chance.choice(cards))
-            for student_id in student_ids
-        ],
-        "gradebooks": [
-            (entry_id, mostly([1, 2, 3], [None, entry_id]), mostly(student_ids, [None, -1]), mostly([True, False], [None]), marks())
-            for entry_id in ids(200)
-        ],
+        "store_sales": [report(row_id) for row_id in ids(400)],
+        "students": [student(student_id) for student_id in student_ids],
+        "gradebooks": [entry(entry_id) for entry_id in ids(200)],
         "essays": [(essay_id, None, essay()) for essay_id in ids(60)],
         "code_books": [(book_id, book()) for book_id in range(30)],
-        "code_changes": redelivered(
-            [
-                (change_id, mostly([1, 1, 2, 3, 99], [None]), mostly(names, [None]), mostly(["put", "delete"], ["PUT", None]), code(), moment())
-                for change_id in ids(150)
-            ]
-        ),
+        "code_changes": redelivered([change(change_id) for change_id in ids(150)]),
     }

@@ -13,6 +13,8 @@ from tests.awkward_tables import awkward_tables, write_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Makes any join without a condition fail, in whichever step of whichever test it occurs.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

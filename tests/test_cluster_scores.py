@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from cohortlens.segmentation import mean_distances, scores, silhouette
+from cohortlens.segmentation import bundles, mean_distances, quadtree, scores, silhouette
 from tests import brute_force, shapes
 
 FOUR_POINTS = np.array([[0, 0], [1, 0], [5, 0], [7, 0]])
@@ -30,7 +30,7 @@ def test_scores_of_four_points_on_a_line(spark):
 
 def test_scores_with_more_clusters_than_fit_one_list(spark, monkeypatch):
     monkeypatch.setattr(scores, "CLUSTERS_PER_LIST", 4)
-    monkeypatch.setattr(silhouette, "CLUSTERS_PER_BUNDLE", 4)
+    monkeypatch.setattr(bundles, "CLUSTERS_PER_BUNDLE", 4)
     xy = shapes.hot_spot(500)
     labels = rough_labels(xy, k=30)
     found = scored(spark, xy, labels)
@@ -69,9 +69,9 @@ def test_mean_silhouette_from_patches_is_close(spark, shape):
 
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES)
 def test_silhouettes_through_a_deep_quadtree_are_exact(spark, monkeypatch, shape):
-    monkeypatch.setattr(mean_distances, "LEAF_SITES", 40)
-    monkeypatch.setattr(mean_distances, "LEAVES_PER_PART", 2)
-    monkeypatch.setattr(mean_distances, "CLUSTERS_PER_BUNDLE", 3)
+    monkeypatch.setattr(quadtree, "LEAF_SITES", 40)
+    monkeypatch.setattr(mean_distances, "SITES_PER_PART", 80)
+    monkeypatch.setattr(bundles, "CLUSTERS_PER_BUNDLE", 3)
     xy = shape(1500)
     labels = rough_labels(xy)
     found = silhouette.silhouette_samples(shapes.points_table(spark, xy, labels)).toPandas().sort_values("id")

@@ -1,5 +1,6 @@
 """Whole jobs: their entry points, what they save, and running them again."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from cohortlens.queries import fairness, loading, statistics
 from cohortlens.segmentation.projection import Projection
 from cohortlens.sources.inputs import CsvFiles
 from cohortlens.sources.records import from_records
+from cohortlens.sources.sinks import read_table
 from cohortlens.sources.tables import CENSUS_ANSWERS, load_table, table_path
 from tests import brute_force, shapes
 from tests.comparing import assert_same_rows, run_sql
@@ -21,7 +23,8 @@ def test_the_audit_accounts_for_every_line_also_when_run_again(spark, tmp_path,
     census.quality_audit(spark, lines, str(tmp_path))
     saved = census.quality_audit(spark, lines, str(tmp_path))
     n_records = saved["records"].count()
-    assert n_records + saved["rejected_lines"].count() == lines.distinct().where("line_no > 1 AND raw_line != ''").count()
+    not_skipped = lines.distinct().where("line_no > 1 AND raw_line != ''")
+    assert n_records + saved["rejected_lines"].count() == not_skipped.count()
     assert saved["cleaned"].count() == saved["table_info"].first().n_rows == n_records
     assert_same_rows(saved["complete_records"], saved["cleaned"].dropna())
     assert {folder.name for folder in tmp_path.iterdir()} == set(saved)
@@ -37,11 +40,11 @@ def test_inferred_records_keep_the_names_as_written(spark, tmp_path, tiny_dir):
 def test_the_income_study_runs_from_the_command_line_on_csv_files(spark, tmp_path, tiny_dir):
     people = pd.read_parquet(table_path(tiny_dir, "census_people"))[CENSUS_ANSWERS].convert_dtypes()
     people.rename(columns=lambda name: name.replace("_", "-")).to_csv(tmp_path / "census.csv", index=False)
-    output = tmp_path / "out"
-    cli.main(["income-gaps", "--people", str(tmp_path / "census.csv"), "--csv", "people", "--output", str(output)], spark)
-    assert_same_rows(spark.read.parquet(str(output / "rates")), run_sql(fairness.CENSUS_INCOME_GAP_REPORT_SQL, tiny_dir))
-    sizes = {name: len(pd.read_parquet(output / name)) for name in ("histograms", "sample", "rejected_csv_people")}
-    assert sizes == {"histograms": 60, "sample": 3000, "rejected_csv_people": 0}
+    source, output = str(tmp_path / "census.csv"), str(tmp_path / "out")
+    cli.main(["income-gaps", "--people", source, "--csv", "people", "--output", output], spark)
+    assert_same_rows(read_table(spark, f"{output}/rates"), run_sql(fairness.CENSUS_INCOME_GAP_REPORT_SQL, tiny_dir))
+    sizes = {"histograms": 60, "sample": 3000, "rejected_csv_people": 0}
+    assert {name: read_table(spark, f"{output}/{name}").count() for name in sizes} == sizes
 
 
 @pytest.mark.parametrize("job", cli.JOBS)
@@ -83,7 +86,8 @@ def test_each_sparsity_limit_keeps_all_rows(spark, tmp_path, tiny_dir):
 
 def test_the_wide_form_is_saved_whenever_it_fits(spark, monkeypatch, tmp_path, awkward_dir):
     reports = table_path(awkward_dir, "store_sales")
-    assert sales.monthly_means(spark, reports, str(tmp_path))["wide"].columns == ["tienda", "2025-01", "2025-02", "2025-2"]
+    wide = sales.monthly_means(spark, reports, str(tmp_path))["wide"]
+    assert wide.columns == ["tienda", "2025-01", "2025-02", "2025-2"]
     monkeypatch.setattr(two_way, "MAX_WIDE_COLUMNS", 2)
     assert list(sales.monthly_means(spark, reports, str(tmp_path / "narrow"))) == ["long"]
 
@@ -100,10 +104,11 @@ def test_code_changes_may_arrive_in_any_order_and_again(spark, tmp_path, awkward
 
 
 def test_segmentation_recovers_planted_groups(spark, tmp_path):
-    planted = shapes.ids_of(range(300)) // 2**31 % 3
+    planted = np.arange(300) % 3
     xy = shapes.lattice(300) / 17 + [[[0, 0], [30, 0], [15, 26]][group] for group in planted]
     rows = [(n, x, y, x + y, f"kind {group}") for n, ((x, y), group) in enumerate(zip(xy, planted))]
-    customers = from_records(spark, [*rows, (300, None, 0, 0, None)], "n bigint, a double, b double, c double, kind string")
+    rows.append((300, None, 0, 0, None))
+    customers = from_records(spark, rows, "n bigint, a double, b double, c double, kind string")
     saved = shoppers.segment_customers(customers, "n", ["a", "b", "c"], ["kind"], str(tmp_path))
 
     clusters = [row.cluster for row in saved["segmented"].orderBy("n").collect()]

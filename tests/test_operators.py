@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import (
     bias,
     frequencies,
+    groups,
     imputation,
     joins,
     ordering,
@@ -46,6 +47,11 @@ def table(spark, frame):
     return from_records(spark, frame.to_dict("list"), schema).repartition(5).checkpoint()
 
 
+@pytest.fixture(autouse=True)
+def some_groups_count_as_large(monkeypatch):
+    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 24)
+
+
 def in_id_order(df):
     return df.toArrow().to_pandas().sort_values(ID).reset_index(drop=True)
 
@@ -107,7 +113,7 @@ def test_description_and_histogram_of_floats(table, frame):
 
 
 def test_statistics_of_constant_short_and_empty_columns(spark):
-    data = {"constant": [0.1] * 4, "short": [1, 2, None, None], "absent": [None] * 4, "wide": [-(2**63), 0, 0, 2**63 - 1]}
+    data = [(0.1, 1, None, -(2**63)), (0.1, 2, None, 0), (0.1, None, None, 0), (0.1, None, None, 2**63 - 1)]
     df = from_records(spark, data, "constant double, short bigint, absent bigint, wide bigint")
     skews = dict(summary.skewness(df, ["constant", "short", "absent"]).collect())
     assert skews == {"constant": 0, "short": None, "absent": None}
@@ -132,7 +138,8 @@ def test_group_figures_reach_their_rows_with_or_without_a_broadcast(monkeypatch,
 
 
 def test_the_size_check_counts_text_and_nested_values(spark):
-    df = from_records(spark, [("x" * 1000, [[1.0] * 500], {"k": "y" * 2000})], "a string, b array<array<double>>, c map<string, string>")
+    row = "x" * 1000, [[1.0] * 500], {"k": "y" * 2000}
+    df = from_records(spark, [row], "a string, b array<array<double>>, c map<string, string>")
     assert 7000 < joins.measured_bytes(df) < 7500
 
 
@@ -153,7 +160,8 @@ def test_reports_accept_any_column_name(table, frame):
     counts = frequencies.value_counts(table, [KIND]).orderBy("place").select("category", "n_rows").collect()
     assert list(map(tuple, counts)) == list(frame[KIND].value_counts().items())
     assert bias.cleaning_shift(table, [KIND]).agg(F.sum("n_after")).first()[0] == len(frame.dropna())
-    assert summary.correlation_matrix(table, [ID, AMOUNT]).agg(F.min("r")).first()[0] == pytest.approx(frame[ID].corr(frame[AMOUNT]))
+    correlations = summary.correlation_matrix(table, [ID, AMOUNT])
+    assert correlations.agg(F.min("r")).first()[0] == pytest.approx(frame[ID].corr(frame[AMOUNT]))
 
 
 def test_set_operations_treat_nulls_as_equal(spark):
@@ -203,5 +211,6 @@ def test_estimates_stay_within_their_error(spark, request, folder):
 
 def test_repeats_and_layout_do_not_change_a_distinct_estimate(spark):
     once = spark.range(0, 100_000, numPartitions=1)
-    estimates = [quality.approx_distinct_counts(df).first().n_distinct for df in (once, once.union(once).repartition(7))]
+    twice = once.union(once).repartition(7)
+    estimates = [quality.approx_distinct_counts(df).first().n_distinct for df in (once, twice)]
     assert estimates[0] == estimates[1]

@@ -183,6 +183,19 @@ def test_the_best_tuned_model_labels_the_customers(spark, data_dir, plane, merge
     assert customers.silhouette.unique() == pytest.approx([mean_silhouette(plane, labels)], abs=1e-3)
 
 
+def test_the_tuned_models_side_by_side_and_their_silhouettes(spark, awkward_dir):
+    plane = brute_force.Plane(awkward_dir)
+    models = by_shopper(clustering.model_labels(spark, awkward_dir))
+    assert models[["pc1", "pc2"]].to_numpy() == pytest.approx(plane.xy)
+    ward_cut = brute_force.ward_labels(brute_force.ward_merges(plane.xy), models.ward_cluster.nunique())
+    assert (models.ward_cluster == ward_cut).all() and models.kmeans_cluster.nunique() > 1
+
+    profiles = {"ward": clustering.ward_silhouette_profile, "dbscan": clustering.dbscan_silhouette_profile}
+    for model, profile in profiles.items():
+        expected = brute_force.silhouettes(plane.xy, models[f"{model}_cluster"].to_numpy())
+        assert by_shopper(profile(spark, awkward_dir)).silhouette.to_numpy() == pytest.approx(expected, abs=1e-11)
+
+
 def test_updates_are_scored_against_the_existing_segments(spark, data_dir, plane):
     updates = pd.read_parquet(f"{data_dir}/shopper_updates.parquet").drop_duplicates("update_id")
     features, labels = updates.sort_values("update_id")[SHOPPER_FEATURES].to_numpy(), plane.scheme("crm_segment")

@@ -10,7 +10,7 @@ from cohortlens.sources import csv_lines
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.inputs import CsvFiles, read_source
 from cohortlens.sources.records import from_records
-from cohortlens.sources.sinks import write_table
+from cohortlens.sources.sinks import read_table, write_table
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.sources.tables import SCHEMAS
 from tests.comparing import assert_same_rows
@@ -31,17 +31,20 @@ def test_literal_records_in_every_form(spark):
 def test_any_text_survives_a_save(spark, tmp_path, file_format):
     pieces = ["", " ", '"', ",", "\n", "\r", "\\", "#", "\0", "NA", "ñ\U0001f600"]
     texts = [None, *sorted({"".join(parts) for parts in itertools.product(pieces, repeat=3)})]
-    rows = [(text, number, datetime(2025, 3, 30, 2, 30, 0, number), 0.1 * number, text) for number, text in enumerate(texts)]
+    rows = [(text, n, datetime(2025, 3, 30, 2, 30, 0, n), 0.1 * n, text) for n, text in enumerate(texts)]
     table = from_records(spark, rows, "first string, n bigint, at timestamp_ntz, x double, last string")
     for _ in range(2):
         assert_same_rows(write_table(table, str(tmp_path / "saved"), file_format), rows)
 
 
-def test_a_save_never_replaces_other_files(spark, tmp_path):
+def test_a_failed_save_leaves_the_previous_table_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    for location in (tmp_path, tmp_path / "notes.txt"):
-        with pytest.raises(FileExistsError):
-            write_table(spark.range(3), str(location))
+    write_table(spark.range(3), str(tmp_path))
+    with pytest.raises(Exception, match="simulated crash"):
+        write_table(spark.range(5).selectExpr("if(id = 4, raise_error('simulated crash'), id) AS id"), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 3
+    write_table(spark.range(2), str(tmp_path))
+    assert read_source(spark, str(tmp_path), "id bigint").count() == 2
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
@@ -61,7 +64,7 @@ def test_malformed_csv_lines_fail_the_job_or_are_set_aside(spark, tmp_path):
     with pytest.raises(ValueError, match="hours_per_week is not a bigint"):
         read_source(spark, CsvFiles(path), schema)
     assert_same_rows(read_source(spark, CsvFiles(path, quarantine), schema), [(0, 1), (1, 5)])
-    assert_same_rows(spark.read.parquet(quarantine).select("raw_line"), [("b,many",), ("c",), ("d,4,extra",)])
+    assert_same_rows(read_table(spark, quarantine).select("raw_line"), [("b,many",), ("c",), ("d,4,extra",)])
 
 
 def test_rejected_lines_say_why(spark):
@@ -81,7 +84,7 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path):
 
     stored = StoredTable(spark, str(tmp_path), "id bigint", merge=total, snapshot_every=2)
     for number in range(5):
-        unfinished = tmp_path / f"{number:010d}-batch" / "_temporary"
+        unfinished = tmp_path / f"{number:010d}-batch" / "v000001" / "_temporary"
         unfinished.mkdir(parents=True)
         assert stored.commit(spark.range(10**number, 10**number + 1), number)
         assert not stored.commit(spark.range(5), number)

@@ -47,30 +47,28 @@ def run_interrupted(monkeypatch, deliver):
         feed = deliver(table, 1)
         crash(job, feed, after_storing=False)
         crash(job, feed, after_storing=True)
-        (result,) = job(deliver(table, 2, 3)).values()
-        return result
+        return job(deliver(table, 2, 3))
 
     return run
 
 
 def test_census_lines_are_loaded_once(spark, tmp_path, awkward_dir, run_interrupted):
     output = str(tmp_path / "out")
-    tally = run_interrupted("census_csv_lines", lambda feed: census.ingest_census_stream(spark, feed, output))
-    assert_same_rows(tally, run_sql(streams.STREAM_CENSUS_INGEST_SQL, awkward_dir))
-    records = spark.read.parquet(f"{output}/records").drop("batch_id")
-    assert_same_rows(records, run_sql(loading.CENSUS_CSV_INGEST_SQL, awkward_dir))
-    assert spark.read.parquet(f"{output}/rejected_lines").count() == sum(row.n_rejected for row in tally.collect())
+    saved = run_interrupted("census_csv_lines", lambda feed: census.ingest_census_stream(spark, feed, output))
+    assert_same_rows(saved["file_tally"], run_sql(streams.STREAM_CENSUS_INGEST_SQL, awkward_dir))
+    assert_same_rows(saved["records"], run_sql(loading.CENSUS_CSV_INGEST_SQL, awkward_dir))
+    assert saved["rejected_lines"].count() == sum(row.n_rejected for row in saved["file_tally"].collect())
 
 
 def test_late_interviews_count_once(spark, tmp_path, awkward_dir, run_interrupted):
-    figures = run_interrupted("census_people", lambda feed: census.monitor_bias(spark, feed, str(tmp_path / "out")))
-    assert_same_rows(figures, run_sql(streams.STREAM_BIAS_MONITOR_SQL, awkward_dir))
+    saved = run_interrupted("census_people", lambda feed: census.monitor_bias(spark, feed, str(tmp_path / "out")))
+    assert_same_rows(saved["daily_figures"], run_sql(streams.STREAM_BIAS_MONITOR_SQL, awkward_dir))
 
 
 def test_a_late_update_never_replaces_a_newer_one(spark, tmp_path, awkward_dir, run_interrupted):
     base, output = table_path(awkward_dir, "shoppers"), str(tmp_path / "out")
-    current = run_interrupted("shopper_updates", lambda feed: shoppers.upsert_shoppers(spark, base, feed, output))
-    assert_same_rows(current, run_sql(streams.STREAM_SHOPPER_UPSERT_SQL, awkward_dir))
+    saved = run_interrupted("shopper_updates", lambda feed: shoppers.upsert_shoppers(spark, base, feed, output))
+    assert_same_rows(saved["shoppers"], run_sql(streams.STREAM_SHOPPER_UPSERT_SQL, awkward_dir))
 
 
 def test_a_restarted_scorer_keeps_its_model(spark, tmp_path, awkward_dir, empty_dir, deliver):

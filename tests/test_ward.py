@@ -76,4 +76,4 @@ def test_nested_segments_are_about_as_tight_as_ward_cuts(spark, shape):
 def test_nested_segments_of_fewer_sites_than_clusters(spark, n_sites):
     xy = np.repeat([[site**3, 0.0] for site in range(n_sites)], 3, axis=0)
     found = ward_clusters_approx(shapes.points_table(spark, xy)).toPandas()
-    assert (len(found), found.coarse_cluster.nunique(), found.fine_cluster.nunique()) == (len(xy), min(n_sites, 3), n_sites)
+    assert found.nunique().tolist() == [len(xy), min(n_sites, 3), n_sites]
