@@ -51,14 +51,23 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         inputs[name] = CsvFiles(path, f"{args.output}/rejected_csv_{name}") if name in args.csv else path
     for name in _inputs(job, Feed):
         inputs[name] = Feed(getattr(args, name), args.files_per_batch, args.interval)
-    tables = job(spark or build_session(f"cohortlens {args.job}"), output=args.output, **inputs)
+    spark = spark or build_session(f"cohortlens {args.job}", settings=dict(args.conf))
+    tables = job(spark, output=args.output, **inputs)
     print(f"Tables in {args.output}: {', '.join(tables)}")
 
 
 def _inputs(job: Job, kind: object) -> list[str]:
+    """The job's parameters of this type; each becomes an option of its command."""
     return [name for name, parameter in inspect.signature(job).parameters.items() if parameter.annotation == kind]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortlens", description="Profile, audit and segment tables with Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
@@ -73,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
             command.add_argument("--interval", help="keep running and look for files this often, e.g. '1 minute'")
         command.add_argument("--output", required=True, help="folder to save the results in")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
         if tables := _inputs(job, Source):
             command.add_argument("--csv", nargs="+", choices=tables, help="tables that are CSV rather than Parquet")
     return parser

@@ -9,4 +9,4 @@ from pyspark.sql import functions as F
 
 def constant(value: Any, data_type: str) -> Column:
     """Nested lists and dictionaries as one constant of an SQL type. `lit` would take a call into Spark per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return F.from_json(F.lit(json.dumps(value, default=str)), data_type)

@@ -51,8 +51,10 @@ class IncomeModel:
         prior = from_records(people.sparkSession, [(label, np.zeros(len(weights))) for label in (0, 1)], encoded.schema)
         training = materialize(encoded.union(prior)).withColumn("features", array_to_vector(F.col("weights")))
         fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
-        points = {name: (scale * weights[name]).tolist() for name, scale in zip(weights, fitted.coefficients.toArray())}
-        return cls(evidence.known_values, points, fitted.intercept)
+        # The last digits depend on the order in which tasks finish; without them a rerun gives the very same model.
+        base_points, *scales = np.round([fitted.intercept, *fitted.coefficients.toArray()], 5).tolist()
+        points = {name: (scale * weights[name]).tolist() for name, scale in zip(weights, scales)}
+        return cls(evidence.known_values, points, base_points)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> IncomeModel:

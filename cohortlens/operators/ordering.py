@@ -1,11 +1,13 @@
 """Sorting, positional slices, best rows and fixed-size samples. NaN counts as missing, and missing sorts last."""
 
 import math
+from bisect import bisect_right
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.cleaning import drop_missing, nans_to_nulls
 from cohortlens.operators.ranges import RANGE, KeyRanges, Order, SortKey, descending, sort_columns
@@ -89,13 +91,9 @@ def _numbered(few_rows: DataFrame, order_by: Order, first_position: int) -> Data
 
 def _numbered_ranges(df: DataFrame, order_by: Order, n_rows: int, start: int, stop: int) -> DataFrame:
     """Count the rows of each key range, then shuffle and number only the ranges that the slice touches."""
-    rows = KeyRanges.fit(df, order_by, n_rows).assign(df)
-    sizes = rows.groupBy(RANGE).agg(F.count("*").alias("_size"))
-    touched = (
-        sizes.withColumn("_first", F.sum("_size").over(Window.orderBy(RANGE)) - F.col("_size"))
-        .where(f"_first < {stop} AND _first + _size > {start}")
-        .drop("_size")
-    )
+    ranges = KeyRanges.fit(df, order_by, n_rows)
+    first_positions = ranges.sums_before(df, F.lit(1))
+    first_range, last_range = (bisect_right(first_positions, position) - 1 for position in (start, stop - 1))
+    touched = ranges.assign(df).where(F.col(RANGE).between(first_range, last_range))
     number = F.row_number().over(Window.partitionBy(RANGE).orderBy(*sort_columns(order_by)))
-    # `touched` has at most MAX_RANGES rows.
-    return rows.join(F.broadcast(touched), RANGE).withColumn("row_position", F.col("_first") + number - 1)
+    return touched.withColumn("row_position", F.get(constant(first_positions, "array<bigint>"), RANGE) + number - 1)

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from cohortlens.functions.names import column, columns, quoted
+from cohortlens.functions.names import column, columns
+from cohortlens.functions.predicates import first_match
 from cohortlens.runtime import shuffle_width
 
 RANGE = "_range"
@@ -77,20 +79,37 @@ class KeyRanges:
         )
         return cls(keys, key_table.schema, depth, [row[0] for row in sample.collect()] or ["{}"])
 
+    @property
+    def count(self) -> int:
+        """How many ranges there are; they are numbered from 0."""
+        return 2**self.depth
+
     def assign(self, df: DataFrame) -> DataFrame:
-        """Add the column `RANGE`, which never falls along the sort order. Each step halves the row's range."""
-        upper_half = F.expr(f"2 * {RANGE} + int({self._at_or_after('_cut')})")
-        df = df.withColumn(RANGE, F.lit(0))
+        """Add the column `RANGE`, which never falls along the sort order.
+
+        It is found by bisection: step i has one cut point for each of the `2 ** i` ranges so far, and halves it.
+        """
+        steps = []
         for step in range(1, self.depth + 1):
             cuts = [self.sorted_sample[len(self.sorted_sample) * odd >> step] for odd in range(1, 2**step, 2)]
-            cut_list = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key_type))
-            df = df.withColumn("_cut", F.get(cut_list, RANGE)).withColumn(RANGE, upper_half)
-        return df.drop("_cut")
+            steps.append(f"[{','.join(cuts)}]")
+        cuts_by_step = F.from_json(F.lit(f"[{','.join(steps)}]"), ArrayType(ArrayType(self.key_type)))
+
+        def halved(number: Column, cuts: Column) -> Column:
+            return 2 * number + self._at_or_after(F.get(cuts, number)).cast("int")
+
+        return df.withColumn(RANGE, F.aggregate(cuts_by_step, F.lit(0), halved))
+
+    def sums_before(self, df: DataFrame, value: Column) -> list:
+        """For each range, the sum of `value` over the rows of all earlier ones; and last, the sum over all rows."""
+        sums = dict(self.assign(df).groupBy(RANGE).agg(F.sum(value)).collect())
+        return list(accumulate((sums.get(number) or 0 for number in range(self.count)), initial=0))
 
-    def _at_or_after(self, cut: str) -> str:
+    def _at_or_after(self, cut: Column) -> Column:
+        """The first key in which the row differs from the cut point decides."""
         branches = []
         for key in self.keys:
-            own = quoted(key.name)
-            later = f"{own} {'<' if key.descending else '>'} {cut}.{own}"
-            branches.append(f"WHEN NOT {own} <=> {cut}.{own} THEN coalesce({later}, {own} IS NULL)")
-        return f"CASE {' '.join(branches)} ELSE true END"
+            own, other = column(key.name), cut[key.name]
+            is_later = own < other if key.descending else own > other
+            branches.append((~own.eqNullSafe(other), F.coalesce(is_later, own.isNull())))
+        return first_match(branches, default=True)

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.functions.missing import any_null, is_finite
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.ranges import RANGE, KeyRanges, Order, sort_columns
@@ -55,11 +56,10 @@ def with_running_sums(df: DataFrame, *sums: RunningSum) -> DataFrame:
             result = _accumulate(result, running, running.by, F.lit(None), F.lit(None))
             continue
         ranges = KeyRanges.fit(df, [*running.by, *running.order_by], n_rows)
-        carried = _carried_sums(ranges.assign(df), running)
-        rows = ranges.assign(result).repartitionById(2**ranges.depth, RANGE)
-        rows = rows.withColumn("_part", _part(running)).join(F.broadcast(carried), "_part", "left")
+        rows = ranges.assign(result).repartitionById(ranges.count, RANGE)
+        rows = (_carry_within_groups if running.by else _carry_over_table)(rows, df, ranges, running)
         result = _accumulate(rows, running, [*running.by, RANGE], F.col("_earlier"), F.col("_total"))
-        result = result.drop(RANGE, "_part", "_earlier", "_total")
+        result = result.drop(RANGE, "_earlier", "_total")
     return result
 
 
@@ -87,26 +87,30 @@ def rank_within(df: DataFrame, by: Sequence[str], order_by: Order, top: int | No
     return ranked if top is None else ranked.where(F.col("place") <= top)
 
 
-def _part(running: RunningSum) -> Column:
-    """Identifies the rows of one group in one range. As a struct, it also matches on null group keys."""
-    return F.struct(*columns(running.by), RANGE)
+def _carry_over_table(rows: DataFrame, source: DataFrame, ranges: KeyRanges, running: RunningSum) -> DataFrame:
+    """Add `_earlier`, the sum over all ranges before the row's own, and the table's `_total`."""
+    sum_type = source.select(F.sum(running.value)).dtypes[0][1]
+    before = constant(ranges.sums_before(source, running.value), f"array<{sum_type}>")
+    return rows.withColumns({"_earlier": F.get(before, RANGE), "_total": F.get(before, ranges.count)})
 
 
-def _carried_sums(rows: DataFrame, running: RunningSum) -> DataFrame:
-    """For groups that span several ranges, the sum before each of their parts and their total.
+def _carry_within_groups(rows: DataFrame, source: DataFrame, ranges: KeyRanges, running: RunningSum) -> DataFrame:
+    """The same for each group that spans several ranges; other groups need nothing and get nulls.
 
-    Each cut point splits at most one group, so there are fewer than `2 * MAX_RANGES` rows at any table size.
+    Each cut point splits at most one group, so fewer than `2 * MAX_RANGES` rows are broadcast at any table size.
     """
-    parts = rows.groupBy(*columns(running.by), RANGE).agg(F.sum(running.value).alias("_sum"))
+    parts = ranges.assign(source).groupBy(*columns(running.by), RANGE).agg(F.sum(running.value).alias("_sum"))
     group = Window.partitionBy(*columns(running.by))
-    earlier = group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    # As a struct, the key also matches on a null group.
+    part = F.struct(*columns(running.by), RANGE)
     carried = parts.select(
-        _part(running).alias("_part"),
-        F.sum("_sum").over(earlier).alias("_earlier"),
+        part.alias("_part"),
+        F.sum("_sum").over(group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
         F.sum("_sum").over(group).alias("_total"),
         F.count("*").over(group).alias("_n_parts"),
     )
-    return carried.where("_n_parts > 1").drop("_n_parts")
+    spanning = F.broadcast(carried.where("_n_parts > 1").drop("_n_parts"))
+    return rows.withColumn("_part", part).join(spanning, "_part", "left").drop("_part")
 
 
 def _accumulate(rows: DataFrame, running: RunningSum, keys: Sequence[str], earlier: Column, total: Column) -> DataFrame:

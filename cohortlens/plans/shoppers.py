@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.predicates import holds
 from cohortlens.operators import frequencies, quality, summary, two_way
-from cohortlens.operators.joins import attach_labels
+from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ordering import top_k
 from cohortlens.operators.quantiles import QUARTILES, iqr_outliers
-from cohortlens.runtime import concurrently, materialize
+from cohortlens.runtime import concurrently
 from cohortlens.segmentation import profiles, tuning
 from cohortlens.segmentation.points import PointSet
 from cohortlens.segmentation.projection import Projection, all_finite
@@ -73,17 +73,19 @@ def segment_customers(
     (comparison, tunings), saved, _ = concurrently(spark, first_steps).values()
 
     sites = comparison.label_sites() if comparison.best else points.sites.withColumn("cluster", F.lit(0))
-    labelled = materialize(points.per_point(sites, "cluster"))
+    clusters = sites.selectExpr("x AS _x", "y AS _y", "cluster")
+    placed = projection.place(customers, "_x", "_y")
+    labelled = join_lookup(placed, clusters, ["_x", "_y"], spread_by=[id_col], how="left", at_most=points.n_sites)
     winner = {name: F.lit((comparison.best or {}).get(name)).cast(kind) for name, kind in WINNER_COLUMNS.items()}
-    segmented = attach_labels(customers, labelled.select(F.col("id").alias(id_col), "cluster"), id_col)
-    segmented = write_table(segmented.withColumns({"is_point": is_point, **winner}), f"{output}/segmented")
+    described = labelled.drop("_x", "_y").withColumns({"is_point": is_point, **winner})
+    segmented = write_table(described, f"{output}/segmented")
 
     reports = {
         **{f"{model}_trials": tuned.trials for model, tuned in tunings.items()},
         "model_comparison": comparison.trials,
         "segment_profile": lambda: profiles.segment_profile(segmented, features),
         "segment_composition": lambda: profiles.segment_composition(segmented, categories),
-        "segment_centroids": profiles.segment_centroids(labelled),
+        "segment_centroids": profiles.segment_centroids(sites),
     }
     return saved | {"segmented": segmented} | publish(spark, output, reports)
 

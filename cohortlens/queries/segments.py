@@ -38,8 +38,8 @@ def _points_with_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return _labelled_points(spark, data_dir).withColumnRenamed("crm_segment", "cluster")
 
 
-def _points_under_every_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(_labelled_points(spark, data_dir)).unpivot(["x", "y"], LABEL_SCHEMES, "labelling", "cluster")
+def _under_every_scheme(labelled_points: DataFrame) -> DataFrame:
+    return labelled_points.unpivot(["x", "y"], LABEL_SCHEMES, "labelling", "cluster")
 
 
 def _one_row_per_scheme(figures: DataFrame, counts: list[str]) -> DataFrame:
@@ -112,7 +112,7 @@ SELECT * FROM {_SHOPPERS} WHERE shopper_id IN (
 
 def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many segments each labelling scheme has, and how many customers it places nowhere."""
-    counts = scores.noise_summary(scores.Labellings.of(_points_under_every_scheme(spark, data_dir)))
+    counts = scores.noise_summary(scores.Labellings.of(_under_every_scheme(_labelled_points(spark, data_dir))))
     return _one_row_per_scheme(counts, ["n_labelled", "n_noise", "n_clusters"])
 
 
@@ -128,13 +128,15 @@ NOISE_SUMMARY_SQL = sql.stacked(
 
 def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noise, inertia, Davies-Bouldin and Calinski-Harabasz of each labelling scheme."""
-    found = scores.cluster_scores(scores.Labellings.of(_points_under_every_scheme(spark, data_dir)))
+    labelled = _under_every_scheme(materialize(_labelled_points(spark, data_dir)))
+    found = scores.cluster_scores(scores.Labellings.of(labelled))
     return _one_row_per_scheme(found.drop("noise_pct", "total_ss"), ["n_labelled", "n_noise", "n_clusters"])
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of each labelling scheme, over all its customers."""
-    found = silhouette.mean_silhouettes(scores.Labellings.of_points(_points_under_every_scheme(spark, data_dir)))
+    labelled = _under_every_scheme(_labelled_points(spark, data_dir))
+    found = silhouette.mean_silhouettes(scores.Labellings.of_points(labelled))
     return _one_row_per_scheme(found, ["n_points", "n_clusters"])
 
 

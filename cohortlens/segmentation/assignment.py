@@ -12,7 +12,7 @@ from cohortlens.functions.literals import constant
 from cohortlens.functions.names import columns
 from cohortlens.segmentation.points import with_nearest_centre
 from cohortlens.segmentation.profiles import segment_centroids
-from cohortlens.segmentation.projection import Projection, all_finite
+from cohortlens.segmentation.projection import Projection
 from cohortlens.sources.parameters import load_parameters, save_parameters
 
 MAX_SEGMENTS = 1000
@@ -48,7 +48,6 @@ class SegmentModel:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add the `cluster` with the nearest centre and the `distance` to it; null for a row with unusable features."""
-        usable = all_finite(self.projection.features)
-        placed = df.withColumns({axis: F.when(usable, self.projection.score(i)) for i, axis in enumerate("xy")})
+        placed = self.projection.place(df)
         segment = F.get(constant(self.segments, "array<int>"), "cluster").alias("cluster")
         return with_nearest_centre(placed, self.centres).select(*columns(df.columns), segment, "distance")

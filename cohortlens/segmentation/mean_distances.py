@@ -119,7 +119,7 @@ def _sums_of_distances(tree: Quadtree, targets: DataFrame, sources: DataFrame) -
         return pa.table(keys.columns + found, ["level", "cx", "cy", "bundle", "cluster", "sums"])
 
     schema = "level int, cx bigint, cy bigint, bundle int, cluster bigint, sums array<double>"
-    measured = per_group_pair(targets, sources, ["target", "part", "bundle"], measure, schema)
+    measured = per_group_pair(targets, sources, ["target", "part", "bundle"], measure, schema, tree.n_cells)
     return measured.selectExpr("struct(level, cx, cy) AS cell", "bundle", "cluster", "sums")
 
 
@@ -144,7 +144,7 @@ def _handed_down(tree: Quadtree, sums: DataFrame, bundles: Bundles) -> DataFrame
     inherited = join_lookup(with_ancestors(tree.leaves.select("leaf")), sums, ["cell"], spread_by=["leaf"])
     leaves = tree.leaves.withColumn("bundle", bundles.each())
     schema = "cluster bigint, x double, y double, own double, rival double"
-    return per_group_pair(leaves, inherited, ["leaf", "bundle"], add_up, schema)
+    return per_group_pair(leaves, inherited, ["leaf", "bundle"], add_up, schema, tree.n_cells)
 
 
 def _unpacked(rows: pa.Table | pa.RecordBatch) -> pa.Table:

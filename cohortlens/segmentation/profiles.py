@@ -41,7 +41,8 @@ def segment_composition(labelled: DataFrame, categories: Sequence[str]) -> DataF
     return crosstab(cells, "cluster", "category", by=["col_name"]).withColumnRenamed("row_pct", "pct")
 
 
-def segment_centroids(labelled_points: DataFrame) -> DataFrame:
-    """Per segment: its `n_points` and their mean, `centre_x` and `centre_y`."""
-    segments = in_segments(labelled_points).groupBy("cluster")
-    return segments.agg(F.count("*").alias("n_points"), F.avg("x").alias("centre_x"), F.avg("y").alias("centre_y"))
+def segment_centroids(labelled: DataFrame) -> DataFrame:
+    """Per segment of labelled points, or of sites with a `weight`: its `n_points`, `centre_x` and `centre_y`."""
+    weight = F.col("weight") if "weight" in labelled.columns else F.lit(1)
+    centre = [(F.sum(weight * F.col(axis)) / F.sum(weight)).alias(f"centre_{axis}") for axis in "xy"]
+    return in_segments(labelled).groupBy("cluster").agg(F.sum(weight).alias("n_points"), *centre)

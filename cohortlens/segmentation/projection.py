@@ -91,6 +91,11 @@ class Projection:
         """The usable rows as points in the plane of the first two components."""
         return self.project(df, id_col).toDF("id", "x", "y")
 
+    def place(self, df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
+        """All rows, with their place in that plane as two more columns; null for a row that is not usable."""
+        usable = all_finite(self.features)
+        return df.withColumns({x: F.when(usable, self.score(0)), y: F.when(usable, self.score(1))})
+
     def explained_variance(self, spark: SparkSession, threshold: float = 0.8) -> DataFrame:
         """Each component's share of the variance and the running total; no rows if nothing varies."""
         total = sum(self.variances)

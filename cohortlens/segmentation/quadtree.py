@@ -69,6 +69,7 @@ class Quadtree:
 
     square: Square
     cells: DataFrame
+    n_cells: int
     leaves: DataFrame
 
     @classmethod
@@ -91,7 +92,8 @@ class Quadtree:
         at_every_level = with_ancestors(sites.withColumn("leaf", square.cell_at(depth))).drop("leaf")
         in_leaves = join_lookup(at_every_level, cells.where("NOT crowded").select("cell"), ["cell"], ["x", "y"])
         packed = F.collect_list(F.struct(*sites.columns)).alias("sites")
-        return cls(square, cells, materialize(in_leaves.groupBy(F.col("cell").alias("leaf")).agg(packed)))
+        leaves = materialize(in_leaves.groupBy(F.col("cell").alias("leaf")).agg(packed))
+        return cls(square, cells, cells.count(), leaves)
 
     def meetings(self) -> DataFrame:
         """Pairs of a `target` and a `source` cell that between them cover every pair of sites exactly once.

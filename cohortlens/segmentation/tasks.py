@@ -35,12 +35,13 @@ def per_group_pair(
     keys: Sequence[str],
     task: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
+    n_keys: int,
 ) -> DataFrame:
-    """Apply `task` to the rows of both tables for each key.
+    """Apply `task` to the rows of both tables for each of about `n_keys` keys.
 
     The number of tasks is fixed, because Spark would otherwise merge groups that are few in bytes but slow to compute.
     """
-    width = shuffle_width(left.sparkSession)
+    width = min(shuffle_width(left.sparkSession), 2 * n_keys + 1)
     # Naming the columns anew tells the two sides apart when they come from the same table.
     sides = (side.toDF(*side.columns) for side in (left, right))
     left_groups, right_groups = (side.repartition(width, *keys).groupBy(*keys) for side in sides)

@@ -63,6 +63,10 @@ def kmeans_sweep(
         return cluster_scores(Labellings.of(with_nearest_centres(points.sites, centres)))
 
     scores = _figures(spark, sampled_silhouettes, full_scores)
+    # A sample can miss all clusters but one. Such a fit is scored on all points instead.
+    if missed := {k: centres[k] for k in ks if scores[k]["silhouette"] is None}:
+        for row in mean_silhouettes(Labellings.of(with_nearest_centres(points.sites, missed))).collect():
+            scores[row.labelling]["silhouette"] = row.silhouette
     trials = [scores[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _KMEANS_TRIALS)
@@ -157,7 +161,7 @@ def _figures(spark: SparkSession, *tables: Callable[[], DataFrame]) -> dict:
 
 def _mark_best(trials: list[dict]) -> dict:
     """Set `is_best` on the first trial with the highest silhouette, and return that trial."""
-    best = max(trials, key=lambda trial: (trial["silhouette"] is not None, trial["silhouette"] or 0))
+    best = max(trials, key=lambda trial: trial["silhouette"])
     for trial in trials:
         trial["is_best"] = trial is best
     return best

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -28,8 +27,14 @@ RECOMMENDED_SETTINGS = {
 def build_session(
     app_name: str = "cohortlens", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; without `master`, spark-submit decides where it runs."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**RECOMMENDED_SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session with the recommended settings, overridden by `settings`.
+
+    Without `master`, spark-submit decides where it runs. A local session shuffles into one partition per core
+    unless told otherwise.
+    """
+    builder = SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not context.getConf().contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark

@@ -11,7 +11,7 @@ from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
 from cohortlens.sources.csv_fields import MISSING_MARKS, infer_columns, inferred_schema, with_typed_record
 from cohortlens.sources.records import as_struct
-from cohortlens.sources.sinks import write_table
+from cohortlens.sources.sinks import current_version, write_table
 
 # What spreadsheets and data tools commonly write into a cell that has no value.
 COMMON_MISSING_MARKS = (*MISSING_MARKS, "n/a", "nan", "NULL", "None", "#N/A", "<NA>")
@@ -21,7 +21,7 @@ _DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOf
 
 def csv_headings(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of the files at `path`."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+    return spark.read.options(**_DIALECT).csv(current_version(spark, path) or path).columns
 
 
 def plain_name(heading: str) -> str:
@@ -47,21 +47,15 @@ def read_csv(
     """
     headings = csv_headings(spark, path)
     wanted = headings if schema is None else _matching_headings(as_struct(schema).names, headings)
-    as_text = StructType([StructField(name, StringType()) for name in [*headings, "_malformed"]])
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line).schema(as_text).csv(path)
-    records = rows.select(
-        F.when(F.isnull("_malformed"), F.array(columns(wanted))).alias("fields"),
-        F.coalesce("_malformed", F.array_join(F.array(columns(headings)), ",", "")).alias("raw_line"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_sequence"),
-    )
-    # Parsing once, with every column, also makes Spark check each line's number of fields.
-    records = materialize(records)
+    records = _text_records(spark, path, headings, multi_line)
+    picked = F.array([F.get("cells", headings.index(heading)) for heading in wanted])
+    records = records.withColumn("fields", F.when(F.isnull("_malformed"), picked))
 
     struct = inferred_schema(infer_columns(records, headings, na_values)) if schema is None else as_struct(schema)
     typed = with_typed_record(records, struct, na_values)
-    bad_lines = typed.where("problem IS NOT NULL").select("file_name", F.col("problem").alias("reason"), "raw_line")
+    bad_lines = typed.where("problem IS NOT NULL").selectExpr(
+        "file_name", "problem AS reason", "coalesce(_malformed, array_join(cells, ',', '')) AS raw_line"
+    )
     if quarantine:
         write_table(bad_lines, quarantine)
     elif bad := bad_lines.first():
@@ -74,6 +68,20 @@ def read_csv(
     return numbered.select(F.col("_position").alias(position_col), "record.*")
 
 
+def _text_records(spark: SparkSession, path: str, headings: Sequence[str], multi_line: bool) -> DataFrame:
+    """Each record's text `cells` and place. Parsing once, with every column, also makes Spark count its fields."""
+    as_text = StructType([StructField(name, StringType()) for name in [*headings, "_malformed"]])
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(current_version(spark, path) or path, as_text)
+    records = rows.select(
+        F.array(columns(headings)).alias("cells"),
+        "_malformed",
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_sequence"),
+    )
+    return materialize(records)
+
+
 def _matching_headings(names: Sequence[str], headings: Sequence[str]) -> list[str]:
     by_plain_name = {plain_name(heading): heading for heading in headings}
     absent = [name for name in names if plain_name(name) not in by_plain_name]

@@ -67,6 +67,13 @@ def test_mean_silhouette_from_patches_is_close(spark, shape):
     assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=5e-4)
 
 
+def test_mean_silhouette_of_one_wide_cluster_among_tiny_ones(spark):
+    xy = shapes.blobs(6000) + [[0, 0], [20, 0]] * 3000
+    labels = np.concatenate([np.arange(1, 31), np.zeros(5970, dtype=int)])
+    found = silhouette.silhouette_score(shapes.points_table(spark, xy, labels)).first()
+    assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=1e-3)
+
+
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES)
 def test_silhouettes_through_a_deep_quadtree_are_exact(spark, monkeypatch, shape):
     monkeypatch.setattr(quadtree, "LEAF_SITES", 40)

@@ -1,5 +1,7 @@
 """Whole jobs: their entry points, what they save, and running them again."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -126,6 +128,14 @@ def test_too_few_distinct_customers_form_one_segment(spark, tmp_path):
     assert_same_rows(segmented.select("cluster", "model").distinct(), [(0, None)])
 
 
+def test_intermediate_results_and_outputs_go_to_the_shared_folder(spark):
+    shared = Path(spark.conf.get(runtime.CHECKPOINT_SETTING))
+    before = set(shared.glob("*/rdd-*"))
+    stored = runtime.materialize(spark.range(5))
+    assert set(shared.glob("*/rdd-*")) - before and stored.count() == 5
+    assert Path(runtime.new_run_folder(spark, "job")).parent == shared
+
+
 def test_a_cluster_must_name_its_shared_folder():
     class ClusterSession:
         master, conf = "yarn", {}

@@ -4,6 +4,7 @@ import pytest
 from cohortlens.segmentation import kmeans
 from cohortlens.segmentation.grid_summary import GridSummary
 from cohortlens.segmentation.points import PointSet
+from cohortlens.segmentation.tuning import kmeans_sweep
 from tests import brute_force, shapes
 
 
@@ -36,6 +37,12 @@ def test_an_empty_cluster_moves_to_the_farthest_point(spark):
     assert fit.centres == [[0.5, 0], [10, 0]]
 
 
+def test_a_fit_whose_small_cluster_escapes_the_sample_is_still_scored(spark):
+    xy = np.vstack([shapes.blobs(999), [[1e4, 0]]])
+    (trial,) = kmeans_sweep(prepared(spark, xy), ks=[2], sample_size=20).trials.collect()
+    assert trial.silhouette == pytest.approx(brute_force.silhouettes(xy, np.arange(1000) // 999).mean(), abs=1e-4)
+
+
 def test_the_result_does_not_depend_on_partitioning(spark):
     table = shapes.points_table(spark, shapes.blobs(3000))
     first, second = (kmeans.kmeans(PointSet.of(table.repartition(n)), 6).select("id", "cluster") for n in (1, 7))

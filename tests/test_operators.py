@@ -14,6 +14,7 @@ from cohortlens.operators import (
     ordering,
     quality,
     quantiles,
+    ranges,
     rescaling,
     running,
     sets,
@@ -86,6 +87,13 @@ def test_slices_by_position(table, frame, start, stop):
     assert_same_rows(found, list(frame[ID][start:stop].items()))
 
 
+def test_plans_stay_small_with_as_many_ranges_as_a_cluster_has(monkeypatch, table, frame):
+    monkeypatch.setattr(ranges, "shuffle_width", lambda spark: 4096)
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
+    found = ordering.slice_rows(table, [KIND, ID], 5000, 5100, col_range=(0, 1))
+    assert_same_rows(found, enumerate(frame.sort_values([KIND, ID])[ID].tolist()[5000:5100], start=5000))
+
+
 def test_sorting_puts_missing_last_in_both_directions(table, frame):
     for ascending in (True, False):
         found = [row[ID] for row in ordering.sort_by(table, AMOUNT, ascending, tie_break=[ID]).collect()]

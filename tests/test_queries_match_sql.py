@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from cohortlens import queries
+from cohortlens.operators import groups, joins, ordering, ranges, running
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -23,3 +24,20 @@ def stated_queries():
 def test_query_matches_its_sql(spark, request, folder, query, statement):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(query(spark, data_dir), run_sql(statement, data_dir))
+
+
+SIZE_DEPENDENT = """census_income_gap_report crosstab_counts describe_columns distinct_values district_income_gaps
+    gradebook_course_summary impute_by_district iqr_outliers_by_district pivot_mean quantiles running_sum
+    segment_composition share_within_group slice_rows sort_by with_row_index""".split()
+
+
+@pytest.mark.parametrize("query, statement", [case for case in stated_queries() if case.id in SIZE_DEPENDENT])
+def test_the_plan_for_huge_tables_gives_the_same_rows(spark, monkeypatch, awkward_dir, query, statement):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 10)
+    monkeypatch.setattr(ordering, "SHALLOW_ROWS", 0)
+    monkeypatch.setattr(running, "PLAIN_WINDOW_ROWS", 0)
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
+    monkeypatch.setattr(ranges, "shuffle_width", lambda spark: 32)
+    assert_same_rows(query(spark, awkward_dir), run_sql(statement, awkward_dir))
