@@ -1,7 +1,8 @@
 """Quantiles and the outlier fences built on them.
 
-Spark's exact `percentile` gathers all values of a group in one buffer. Here equal values are counted first, the
-counts are accumulated range by range, and only the values at the wanted ranks are brought together.
+Spark's exact `percentile` gathers all values of a group in one buffer, which is safe only for a group known to be
+small. Otherwise equal values are counted first, the counts are accumulated range by range, and only the values at
+the wanted ranks are brought together.
 """
 
 import math
@@ -129,9 +130,12 @@ def _outliers_by_sorting(groups: GroupedData, cols: Sequence[str], k: float, by:
         low, high = (F.get("_values", rank.cast("int")) for rank in (F.floor(position), F.ceil(position)))
         return low + position % 1 * (high - low)
 
+    def sorted_values(name: str) -> Column:
+        return F.struct(F.lit(name).alias("col_name"), F.sort_array(F.collect_list(column(name))).alias("_values"))
+
     lists = (
-        groups.agg(*[F.sort_array(F.collect_list(column(name))).alias(name) for name in cols])
-        .unpivot(columns(by), columns(cols), "col_name", "_values")
+        groups.agg(F.array(*map(sorted_values, cols)).alias("_columns"))
+        .select(*columns(by), F.inline("_columns"))
         .withColumn("n_values", F.array_size("_values").cast("long"))
         .where("n_values > 0")
     )

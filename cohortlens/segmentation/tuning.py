@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import sample_n
@@ -55,19 +55,19 @@ def kmeans_sweep(
         return Tuning(from_records(spark, [], _KMEANS_TRIALS))
     centres = {k: fit.centres for k, fit in fit_kmeans(points, ks, seed=seed).items()}
 
-    def sampled_silhouettes() -> DataFrame:
+    def silhouettes() -> dict[int, dict]:
         sample = sample_n(points.points, sample_size, "id", seed)
-        return mean_silhouettes(Labellings.of_points(with_nearest_centres(sample, centres)))
+        found = _by_labelling(mean_silhouettes(Labellings.of_points(with_nearest_centres(sample, centres))))
+        # A sample can miss all clusters but one. Such a fit is scored on all points instead.
+        if missed := {k: centres[k] for k in ks if found[k]["silhouette"] is None}:
+            found |= _by_labelling(mean_silhouettes(Labellings.of(with_nearest_centres(points.sites, missed))))
+        return found
 
-    def full_scores() -> DataFrame:
-        return cluster_scores(Labellings.of(with_nearest_centres(points.sites, centres)))
+    def indices() -> dict[int, dict]:
+        return _by_labelling(cluster_scores(Labellings.of(with_nearest_centres(points.sites, centres))))
 
-    scores = _figures(spark, sampled_silhouettes, full_scores)
-    # A sample can miss all clusters but one. Such a fit is scored on all points instead.
-    if missed := {k: centres[k] for k in ks if scores[k]["silhouette"] is None}:
-        for row in mean_silhouettes(Labellings.of(with_nearest_centres(points.sites, missed))).collect():
-            scores[row.labelling]["silhouette"] = row.silhouette
-    trials = [scores[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
+    sampled, full = concurrently(spark, {"silhouettes": silhouettes, "indices": indices}).values()
+    trials = [sampled[k] | full[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _KMEANS_TRIALS)
     return Tuning(table, best, lambda: with_nearest_centre(points.sites, best["centres"]), silhouette_is_sampled=True)
@@ -81,9 +81,10 @@ def ward_sweep(points: PointSet, ks: Sequence[int] = CLUSTER_COUNTS) -> Tuning:
     tree = WardTree.fit(points)
     cuts = tree.cuts(ks)
     labellings = Labellings.of(stack_labellings(tree.leaves, {k: cut.cluster for k, cut in cuts.items()}))
-    inertias = labellings.shapes.groupBy("labelling").agg(F.sum("inertia").alias("inertia"))
-    scores = _figures(spark, lambda: mean_silhouettes(labellings), lambda: inertias)
-    trials = [scores[k] | {"k": k, "smallest_size": min(cuts[k].sizes), "largest_size": max(cuts[k].sizes)} for k in ks]
+    silhouettes = _by_labelling(mean_silhouettes(labellings))
+    figures = ["min(size) AS smallest_size", "max(size) AS largest_size", "sum(inertia) AS inertia"]
+    shapes = _by_labelling(labellings.shapes.groupBy("labelling").agg(*map(F.expr, figures)))
+    trials = [silhouettes[k] | shapes[k] | {"k": k} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _WARD_TRIALS)
     return Tuning(table, best, lambda: tree.leaves.withColumn("cluster", cuts[best["k"]].cluster))
@@ -100,7 +101,7 @@ def dbscan_grid(
     trials = [row.asDict() for row in sorted(fits.summary().collect())]
     scorable = [trial for trial in trials if 2 <= trial["n_clusters"] < points.n_points - trial["n_noise"]]
     if distinct := {trial["fingerprint"]: trial["labelling"] for trial in scorable}:
-        scores = _figures(spark, lambda: mean_silhouettes(Labellings.of(fits.clustered_sites([*distinct.values()]))))
+        scores = _by_labelling(mean_silhouettes(Labellings.of(fits.clustered_sites(list(distinct.values())))))
         for trial in scorable:
             trial["silhouette"] = _reported("silhouette", scores[distinct[trial["fingerprint"]]])
     table, best = from_records(spark, trials, _DBSCAN_TRIALS), dbscan_best(trials, max_noise_pct)
@@ -125,7 +126,9 @@ def compare_models(points: PointSet) -> tuple[Tuning, dict[str, Tuning]]:
     candidates = [{**tuned.best, "model": model} for model, tuned in tunings.items() if tuned.best]
     ranked = sorted(candidates, key=lambda candidate: -candidate["silhouette"])
     table = from_records(spark, [{**entry, "place": place} for place, entry in enumerate(ranked, 1)], _COMPARISON)
-    return Tuning(table, ranked[0], tunings[ranked[0]["model"]].label_sites) if ranked else Tuning(table), tunings
+    if not ranked:
+        return Tuning(table), tunings
+    return Tuning(table, ranked[0], tunings[ranked[0]["model"]].label_sites), tunings
 
 
 def _fully_scored(sweep: Callable[[PointSet], Tuning], points: PointSet) -> Tuning:
@@ -149,14 +152,9 @@ def _feasible(ks: Sequence[int], points: PointSet) -> list[int]:
     return sorted(k for k in set(ks) if 2 <= k < points.n_sites)
 
 
-def _figures(spark: SparkSession, *tables: Callable[[], DataFrame]) -> dict:
-    """Build tables with one row per labelling side by side, and merge their figures by labelling."""
-    actions = {str(number): lambda table=table: table().collect() for number, table in enumerate(tables)}
-    merged = {}
-    for rows in concurrently(spark, actions).values():
-        for row in rows:
-            merged.setdefault(row.labelling, {}).update(row.asDict())
-    return merged
+def _by_labelling(figures: DataFrame) -> dict[int, dict]:
+    """The rows of a table that has one per labelling."""
+    return {row.labelling: row.asDict() for row in figures.collect()}
 
 
 def _mark_best(trials: list[dict]) -> dict:

@@ -15,6 +15,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # Makes any join without a condition fail, in whichever step of whichever test it occurs.
         "spark.sql.crossJoin.enabled": "false",
+        # Makes a stage fail that would otherwise quietly run without generated code.
+        "spark.sql.codegen.fallback": "false",
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from cohortlens.operators import joins
-from cohortlens.segmentation import dbscan, density_grid
+from cohortlens.segmentation import cell_links, dbscan
 from cohortlens.segmentation.components import connected_components
 from cohortlens.segmentation.points import PointSet
 from cohortlens.segmentation.tuning import dbscan_best, dbscan_grid
@@ -35,9 +35,10 @@ def test_all_settings_equal_cluster_growing(spark, shape):
 
 
 def test_large_cells_are_subdivided_and_regions_joined(spark, monkeypatch):
-    monkeypatch.setattr(density_grid, "DIRECT_SITES", 2)
+    monkeypatch.setattr(cell_links, "DIRECT_COMPARISONS", 4)
     monkeypatch.setattr(dbscan, "REGION_CELLS", 2)
     assert_every_setting_is_exact(spark, shapes.rings(1200), [0.5, 0.999, 1.0], [3])
+    assert_every_setting_is_exact(spark, shapes.blobs(1200), [0.15, 0.3], [3, 6, 12])
 
 
 def test_nothing_needs_to_be_broadcast(spark, monkeypatch):

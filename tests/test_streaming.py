@@ -1,5 +1,9 @@
 """Streaming jobs give the batch answer however their input is cut up, ordered and interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,7 +24,9 @@ def deliver(tmp_path):
 
     def next_part(table: str, *parts: int) -> Feed:
         for part in parts:
-            write_rows(awkward_tables()[table][part::4], table, inbox / f"{part}.parquet")
+            # Spark ignores names that start with an underscore, so it never sees a half-written file.
+            write_rows(awkward_tables()[table][part::4], table, inbox / "_arriving")
+            (inbox / "_arriving").rename(inbox / f"{part}.parquet")
         return Feed(str(inbox), files_per_batch=1)
 
     return next_part
@@ -71,6 +77,24 @@ def test_a_late_update_never_replaces_a_newer_one(spark, tmp_path, awkward_dir,
     assert_same_rows(saved["shoppers"], run_sql(streams.STREAM_SHOPPER_UPSERT_SQL, awkward_dir))
 
 
+def test_a_job_with_an_interval_picks_up_files_as_they_arrive(spark, tmp_path, awkward_dir, deliver):
+    output = str(tmp_path / "out")
+    feed = replace(deliver("census_people", 0), interval="1 second")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        job = pool.submit(census.monitor_bias, spark, feed, output)
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("census_people", 1, 2, 3)
+            query.processAllAvailable()
+            while_running = census.stored_daily_figures(spark, output).read()
+        finally:
+            query.stop()
+    assert_same_rows(while_running, run_sql(streams.STREAM_BIAS_MONITOR_SQL, awkward_dir))
+
+
 def test_a_restarted_scorer_keeps_its_model(spark, tmp_path, awkward_dir, empty_dir, deliver):
     for data_dir, parts in ((awkward_dir, (0, 1)), (empty_dir, (2, 3))):
         tables = [table_path(data_dir, name) for name in ("shoppers", "shopper_labels")]
