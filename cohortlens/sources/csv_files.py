@@ -1,5 +1,6 @@
 """CSV files with a header."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ COMMON_MISSING_MARKS = (*MISSING_MARKS, "n/a", "nan", "NULL", "None", "#N/A", "<
 
 _DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
 
+_log = logging.getLogger(__name__)
+
 
 def csv_headings(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of the files at `path`."""
@@ -57,7 +60,8 @@ def read_csv(
         "file_name", "problem AS reason", "coalesce(_malformed, array_join(cells, ',', '')) AS raw_line"
     )
     if quarantine:
-        write_table(bad_lines, quarantine)
+        if n_bad := write_table(bad_lines, quarantine).count():
+            _log.warning("%d malformed lines of %s were set aside in %s", n_bad, path, quarantine)
     elif bad := bad_lines.first():
         raise ValueError(f"{bad.file_name}: {bad.reason}: {bad.raw_line[:200]!r}")
 

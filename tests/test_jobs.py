@@ -32,6 +32,14 @@ def test_the_audit_accounts_for_every_line_also_when_run_again(spark, tmp_path,
     assert {folder.name for folder in tmp_path.iterdir()} == set(saved)
 
 
+def test_both_copies_of_an_export_equal_the_source_also_when_run_again(spark, tmp_path, awkward_dir):
+    people = load_table(spark, awkward_dir, "census_people")
+    ingest.export_census(spark, people, str(tmp_path))
+    copies = ingest.export_census(spark, people, str(tmp_path))
+    assert_same_rows(copies["csv"], people)
+    assert_same_rows(copies["parquet"], people)
+
+
 def test_inferred_records_keep_the_names_as_written(spark, tmp_path, tiny_dir):
     saved = ingest.infer_csv_schema(spark, table_path(tiny_dir, "census_csv_lines"), str(tmp_path))
     columns = saved["columns"].orderBy("col_position").collect()
@@ -122,6 +130,14 @@ def test_segmentation_recovers_planted_groups(spark, tmp_path):
     assert Projection.load(spark, str(tmp_path / "projection")).means[:2] == pytest.approx(xy.mean(axis=0))
 
 
+def test_exploring_dbscan_saves_the_best_settings_and_a_heat_map(spark, tmp_path, tiny_dir):
+    saved = shoppers.explore_dbscan(spark, table_path(tiny_dir, "shoppers"), str(tmp_path))
+    trials = saved["trials"].toPandas()
+    assert saved["top_ten"].toPandas().sort_values("place").silhouette.tolist() == list(trials.silhouette.nlargest(10))
+    heat_map = saved["heat_map"].toPandas().set_index("min_samples").sort_index()
+    np.testing.assert_array_equal(heat_map, trials.pivot(index="min_samples", columns="eps", values="silhouette"))
+
+
 def test_too_few_distinct_customers_form_one_segment(spark, tmp_path):
     customers = from_records(spark, [(n, 1.0, 2.0, "x") for n in range(4)], "n bigint, a double, b double, kind string")
     segmented = shoppers.segment_customers(customers, "n", ["a", "b"], ["kind"], str(tmp_path))["segmented"]

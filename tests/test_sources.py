@@ -57,13 +57,14 @@ def test_csv_types_are_inferred_from_every_record(spark, tmp_path):
     assert_same_rows(table.distinct(), [(40, "2025-01", " ?", 1.0, None), (None, "2025-02", 'x, "y"', 25.0, None)])
 
 
-def test_malformed_csv_lines_fail_the_job_or_are_set_aside(spark, tmp_path):
+def test_malformed_csv_lines_fail_the_job_or_are_set_aside(spark, tmp_path, caplog):
     # The broken lines are made up for the test.
     (tmp_path / "in.csv").write_text("note,Hours-per-week\na,1\nb,many\nc\nd,4,extra\ne, 5\n")
     path, quarantine, schema = str(tmp_path / "in.csv"), str(tmp_path / "bad"), "row_id bigint, hours_per_week bigint"
     with pytest.raises(ValueError, match="hours_per_week is not a bigint"):
         read_source(spark, CsvFiles(path), schema)
     assert_same_rows(read_source(spark, CsvFiles(path, quarantine), schema), [(0, 1), (1, 5)])
+    assert "3 malformed lines" in caplog.text
     assert_same_rows(read_table(spark, quarantine).select("raw_line"), [("b,many",), ("c",), ("d,4,extra",)])
 
 
