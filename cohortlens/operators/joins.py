@@ -9,12 +9,15 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, MapT
 from cohortlens.functions.names import column, columns, quoted
 from cohortlens.runtime import materialize
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 ROWS_PER_SALT = 500_000
 
 # Only this many of the largest keys are split. Any other key holds under a ten-thousandth of the rows.
 _MAX_SPLIT_KEYS = 10_000
 
+# Large keys are found in a sample, which affects only how even the tasks are, never a result.
+_SAMPLED_ROWS_PER_SALT = 200
+
 
 def attach_labels(df: DataFrame, labels: DataFrame, id_col: str) -> DataFrame:
     """Put the columns of `labels` on the rows with the same unique id; rows without a label get nulls."""
@@ -70,7 +73,9 @@ def _size_sql(value: str, data_type: DataType) -> str:
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
-    sizes = rows.groupBy(columns(keys)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_n_salts"))
+    fraction = min(_SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT, 1.0)
+    sample = rows.select(columns(keys)).sample(fraction=fraction, seed=0)
+    sizes = sample.groupBy(columns(keys)).agg(F.ceil(F.count("*") / (ROWS_PER_SALT * fraction)).alias("_n_salts"))
     # A struct also matches on nulls, so a flood of rows without a key is spread as well.
     key = F.struct(*columns(keys))
     largest = sizes.where("_n_salts > 1").orderBy(F.desc("_n_salts")).limit(_MAX_SPLIT_KEYS)
