@@ -43,7 +43,8 @@ class Features:
         """The columns and values of the texts' sparse rows, and the offsets of each row among them.
 
         A value is the square root of the column's share of the text's n-grams, so rows have length 1 however long
-        their texts are. The bias is 1.
+        their texts are. The bias is 1. An n-gram that directly follows its own copy counts as a placeholder, one per
+        length, so that stuttering is recognised whichever words it repeats.
         """
         words, offsets = split_runs(texts, _BYTE_KINDS)
         coded = words.dictionary_encode()
@@ -56,8 +57,10 @@ class Features:
         for width in range(self.max_words):
             if width:
                 grams = (grams[:-1] * _HASH_MULTIPLIER ^ hashes[width:]) * _HASH_MULTIPLIER
-            keys = row_key[width:] | (grams >> np.uint64(64 - self.bits)).view(np.int64)
-            cells.append(keys[row_key[width:] == row_key[: len(grams)]])
+            columns, length = (grams >> np.uint64(64 - self.bits)).view(np.int64), width + 1
+            stutters = (grams[length:] == grams[:-length]) & _within_one_row(row_key, 2 * length)
+            columns[length:][stutters] = width
+            cells.append((row_key[width:] | columns)[_within_one_row(row_key, length)])
         keys, counts = np.unique(np.concatenate(cells), return_counts=True)
         bounds = np.searchsorted(keys, row_keys)
         n_grams = np.maximum(np.add.reduceat(counts, bounds[:-1]) - 1, 1)
@@ -70,14 +73,15 @@ class Features:
 class Ftrl:
     """Settings of FTRL-Proximal. Its state is two rows: `z`, and `n`, the sum of squared gradients, per column.
 
-    Learners make `epochs` passes over their shares of the examples, and average their states `averagings` times.
+    Learners go round their shares of the examples for at least `updates` steps, then average their states, and do so
+    `averagings` times.
     """
 
-    alpha: float = 0.5
-    beta: float = 0.1
-    l1: float = 0.05
-    l2: float = 0.1
-    epochs: int = 3
+    alpha: float = 8.0
+    beta: float = 1.0
+    l1: float = 0.3
+    l2: float = 0.02
+    updates: int = 4000
     averagings: int = 2
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -167,6 +171,12 @@ class QualityClassifier:
         return over_texts("text", dot_products, "double", _SLICE_BYTES)
 
 
+def _within_one_row(row_key: np.ndarray, n_words: int) -> np.ndarray:
+    """For each run of this many words, whether they all belong to the same text."""
+    last = row_key[n_words - 1 :]
+    return last == row_key[: len(last)]
+
+
 def _mean_change(examples: DataFrame, n_learners: int, features: Features, ftrl: Ftrl, state: np.ndarray) -> np.ndarray:
     start = per_worker(examples.sparkSession, np.asarray, state)
 
@@ -190,7 +200,7 @@ def _learn(features: Features, ftrl: Ftrl, start: np.ndarray, examples: pa.Table
         columns, values, offsets = features.of(texts[part])
         rows += [(columns[low:high], values[low:high]) for low, high in pairwise(offsets)]
     state = start.copy()
-    for _ in range(ftrl.epochs):
+    for _ in range(math.ceil(ftrl.updates / len(rows))):
         for (columns, values), label in zip(rows, labels):
             ftrl.update(state, columns.astype(np.intp), values.astype(float), label)
     change = state - start

@@ -61,6 +61,18 @@ def test_word_order_alone_can_be_learned_by_several_learners(spark, tmp_path, mo
     assert_same_rows(kept, [(doc_id, text, "extra") for doc_id, text, _, predicted in scored if predicted])
 
 
+def test_stuttering_is_recognised_in_words_never_seen(spark):
+    def stuttered(text):
+        return " ".join(word for word in text.split() for _ in range(3))
+
+    # Made-up junk: every word three times.
+    rows = [(n, prose(n, 60) if n % 4 else stuttered(prose(n, 20))) for n in range(200)]
+    labels = from_records(spark, [(n, min(n % 4, 1)) for n in range(200)], LABELS)
+    foreign = prose(0, 60, "bax dul fep gor hiz")
+    unseen = corpus(spark, [(0, stuttered(foreign)), (1, foreign)])
+    assert tuples(QualityClassifier.fit(corpus(spark, rows), labels).keep_accepted(unseen), "doc_id") == [(1,)]
+
+
 def test_empty_tables(spark):
     docs, no_labels = corpus(spark, odd_rows()), from_records(spark, [], LABELS)
     assert set(tuples(QualityClassifier.fit(docs, no_labels).classify(docs), "score", "predicted")) == {(0.5, 1)}
