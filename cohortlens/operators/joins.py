@@ -36,18 +36,21 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     at_most: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Inner or left join of `rows`, where one key may be very common, with a `lookup` of few rows per key.
 
     The lookup is measured first, so it should be cheap to read. A small one is broadcast. Otherwise the rows of
     each large key are split over several tasks by the hash of `spread_by`, columns that vary within a key.
-    `at_most`, a known bound on the rows of a lookup that holds only numbers, may spare the measuring.
+    `at_most`, a known bound on the rows of a lookup that holds only numbers, may spare the measuring, and so may
+    `max_bytes`, a known bound on the size of any lookup.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     fixed_width = all(isinstance(field.dataType, (NumericType, BooleanType)) for field in lookup.schema)
-    known_small = at_most is not None and fixed_width and at_most * 8 * (1 + len(lookup.columns)) <= BROADCAST_BYTES
-    if known_small or measured_bytes(lookup) <= BROADCAST_BYTES:
+    if at_most is not None and fixed_width:
+        max_bytes = at_most * 8 * (1 + len(lookup.columns))
+    if (max_bytes is not None and max_bytes <= BROADCAST_BYTES) or measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), spread_by, how)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import latest_per_key
+from cohortlens.runtime import materialize
 from cohortlens.sources.inputs import Source, read_source
-from cohortlens.sources.sinks import write_table
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.sources.tables import SCHEMAS
 
@@ -21,19 +21,35 @@ def merge_code_changes(spark: SparkSession, books: Source, changes: Source, outp
     """Merge a log of puts and deletes into the stored `entries`, setting unusable changes aside.
 
     The first run starts from `books`. The store keeps each entry's latest change, deletes too, so a change that
-    arrives late or twice, in this run or a later one, has no effect.
+    arrives late or twice, in this run or a later one, has no effect and is not stored.
     """
     log = read_source(spark, changes, SCHEMAS["code_changes"]).withColumn("reason", F.expr(_REJECTION_REASON))
     stored = StoredTable(spark, f"{output}/entries", SCHEMAS["code_changes"], merge=_last_change)
     stored.commit(_as_earliest_puts(read_source(spark, books, SCHEMAS["code_books"])), number=0)
-    stored.commit(_last_change(log.where("reason IS NULL").drop("reason")))
+    _commit_any(stored, _newer_than(stored.read(), _last_change(log.where("reason IS NULL").drop("reason"))))
+    rejected = StoredTable(spark, f"{output}/rejected_changes", log.schema)
+    _commit_any(rejected, log.where("reason IS NOT NULL").distinct().subtract(rejected.read()))
     present = stored.read().where("op = 'put'")
     return {
         "entries": present.select("book_id", "user_name", "code", F.col("change_id").alias("last_change_id")),
-        "rejected_changes": write_table(log.where("reason IS NOT NULL").distinct(), f"{output}/rejected_changes"),
+        "rejected_changes": rejected.read(),
     }
 
 
+def _newer_than(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that come after the known one for their entry. Both tables have one row per entry."""
+    version = F.struct("changed_at", "change_id")
+    versions = known.select("book_id", "user_name", version.alias("known"))
+    compared = changes.join(versions, ["book_id", "user_name"], "left")
+    return compared.where(F.isnull("known") | (version > F.col("known"))).select(changes.columns)
+
+
+def _commit_any(table: StoredTable, rows: DataFrame) -> None:
+    rows = materialize(rows)
+    if not rows.isEmpty():
+        table.commit(rows)
+
+
 def _as_earliest_puts(books: DataFrame) -> DataFrame:
     return books.select(
         F.lit(None).cast("bigint").alias("change_id"),

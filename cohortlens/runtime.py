@@ -5,6 +5,7 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,7 +21,7 @@ _folder_lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cohortlens-"))
+            context.setCheckpointDir(configured or _own_folder().name)
     return configured or context.getCheckpointDir()
 
 
@@ -60,3 +61,8 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         running = {name: pool.submit(in_session(action)) for name, action in actions.items()}
         return {name: future.result() for name, future in running.items()}
+
+
+@cache
+def _own_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="cohortlens-", ignore_cleanup_errors=True)

@@ -2,52 +2,77 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import constant
 from cohortlens.functions.names import columns
-from cohortlens.segmentation.points import with_nearest_centre
+from cohortlens.operators.joins import join_lookup
+from cohortlens.runtime import materialize
 from cohortlens.segmentation.profiles import segment_centroids
 from cohortlens.segmentation.projection import Projection
-from cohortlens.sources.parameters import load_parameters, save_parameters
+from cohortlens.sources.sinks import read_table, saved_files, write_table
 
-MAX_SEGMENTS = 1000
+# Rows meet the centres in lists of about this many, so no row grows with the number of segments.
+CENTRES_PER_LIST = 1024
+
+_CENTRES = "cluster int, n_points bigint, centre_x double, centre_y double"
+_BYTES_PER_CENTRE = 64
 
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """A projection into the plane, and the centre there of each of the rising `segments`."""
+    """A projection into the plane, and a table with the centre there of each segment."""
 
     projection: Projection
-    segments: list[int]
-    centres: list[list[float]]
+    centres: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, labels: DataFrame, id_col: str, features: Sequence[str]) -> SegmentModel:
         """Fit the projection on all of `df`, and find the centre of each `cluster` of `labels`."""
         projection = Projection.fit(df, features)
         labelled = projection.points(df, id_col).join(labels.withColumnRenamed(id_col, "id"), "id")
-        found = segment_centroids(labelled).orderBy("cluster").take(MAX_SEGMENTS + 1)
-        if len(found) > MAX_SEGMENTS:
-            raise ValueError(f"A segment model holds at most {MAX_SEGMENTS} segments")
-        return cls(projection, [row.cluster for row in found], [[row.centre_x, row.centre_y] for row in found])
+        return cls(projection, materialize(segment_centroids(labelled.withColumn("cluster", F.expr("int(cluster)")))))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
-        """The model that `save` stored at `path`."""
-        stored = load_parameters(spark, path)
-        return cls(Projection(**stored["projection"]), stored["segments"], stored["centres"])
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel | None:
+        """The model that `save` stored at `path`; None if none was stored completely."""
+        if not saved_files(spark, f"{path}/projection"):
+            return None
+        return cls(Projection.load(spark, f"{path}/projection"), read_table(spark, f"{path}/centres", _CENTRES))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scaling, the components and the centres."""
-        save_parameters(spark, asdict(self), path)
-
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the `cluster` with the nearest centre and the `distance` to it; null for a row with unusable features."""
-        placed = self.projection.place(df)
-        segment = F.get(constant(self.segments, "array<int>"), "cluster").alias("cluster")
-        return with_nearest_centre(placed, self.centres).select(*columns(df.columns), segment, "distance")
+        """Store the centres, then the scaling and the components."""
+        write_table(self.centres, f"{path}/centres")
+        self.projection.save(spark, f"{path}/projection")
+
+    def assign(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For each row's unique `keys`, the `cluster` with the nearest centre, the lowest on a tie, and its `distance`.
+
+        Both are null for a row with unusable features, and if there are no segments.
+        """
+        lists, n_lists, n_segments = self._lists
+        placed = self.projection.place(df, "_x", "_y").select(*columns(keys), "_x", "_y")
+        repeated = placed.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))))
+        met = join_lookup(repeated, lists, ["_list"], keys, how="left", max_bytes=n_segments * _BYTES_PER_CENTRE)
+
+        def measured(centre: Column) -> Column:
+            squared = (F.col("_x") - centre["centre_x"]) ** 2 + (F.col("_y") - centre["centre_y"]) ** 2
+            return F.struct(F.sqrt(squared).alias("distance"), centre["cluster"].alias("cluster"))
+
+        in_list = F.when(F.isnotnull("_x"), F.array_min(F.transform("_centres", measured)))
+        nearest = met.select(*columns(keys), in_list.alias("_nearest")).groupBy(columns(keys))
+        found = nearest.agg(F.min("_nearest").alias("_nearest"))
+        return found.select(*columns(keys), "_nearest.cluster", "_nearest.distance")
+
+    @cached_property
+    def _lists(self) -> tuple[DataFrame, int, int]:
+        n_segments = self.centres.count()
+        n_lists = max(1, math.ceil(n_segments / CENTRES_PER_LIST))
+        by_list = self.centres.groupBy(F.pmod(F.hash("cluster"), F.lit(n_lists)).alias("_list"))
+        lists = by_list.agg(F.collect_list(F.struct("cluster", "centre_x", "centre_y")).alias("_centres"))
+        return materialize(lists), n_lists, n_segments

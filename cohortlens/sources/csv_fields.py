@@ -14,6 +14,8 @@ from cohortlens.functions.text import parse_decimal, parse_integer
 # Fields that stand for "no value". They must match exactly: ' NA' and ' ?' are text.
 MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
 
+_NON_FINITE = r"(?i)\A(?:[+-]?inf(?:inity)?|nan)\z"
+
 _NARROWEST_FIRST = [LongType(), DoubleType(), StringType()]
 
 
@@ -27,14 +29,17 @@ class InferredColumn:
 
 
 def infer_columns(
-    records: DataFrame, headings: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS
+    records: DataFrame, headings: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS, non_finite: bool = False
 ) -> list[InferredColumn]:
     """Choose bigint, double or string for each column from all records, in one scan.
 
     Blanks around numbers are allowed, nothing is taken for a date, and a column without values is a double.
+    With `non_finite`, words such as 'inf', '-Infinity' and 'NaN' are doubles too.
     """
     field = F.col("field")
     kind = F.when(parse_integer(F.trim(field)).isNotNull(), 0).when(parse_decimal(F.trim(field)).isNotNull(), 1)
+    if non_finite:
+        kind = kind.when(F.trim(field).rlike(_NON_FINITE), 1)
     found = (
         records.select(F.posexplode("fields").alias("position", "field"))
         .where(_present(field, missing_marks).isNotNull())

@@ -12,7 +12,7 @@ from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
 from cohortlens.sources.csv_fields import MISSING_MARKS, infer_columns, inferred_schema, with_typed_record
 from cohortlens.sources.records import as_struct
-from cohortlens.sources.sinks import current_version, write_table
+from cohortlens.sources.sinks import saved_files, write_table
 
 # What spreadsheets and data tools commonly write into a cell that has no value.
 COMMON_MISSING_MARKS = (*MISSING_MARKS, "n/a", "nan", "NULL", "None", "#N/A", "<NA>")
@@ -24,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 def csv_headings(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of the files at `path`."""
-    return spark.read.options(**_DIALECT).csv(current_version(spark, path) or path).columns
+    return spark.read.options(**_DIALECT).csv(saved_files(spark, path) or path).columns
 
 
 def plain_name(heading: str) -> str:
@@ -43,8 +43,8 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that share one header. Text keeps its blanks, and `na_values` become null.
 
-    Without `schema`, types are inferred from all records. With it, its columns are found by `plain_name` and the
-    others are left out. `multi_line` allows line breaks inside quotes, at the price of one task per file.
+    Without `schema`, types are inferred from all records, and infinities are numbers. With it, its columns are found by
+    `plain_name` and the others are left out. `multi_line` allows line breaks inside quotes, but uses one task per file.
     `position_col` numbers the records in file order. A line with the wrong number of fields or a value of the wrong
     type fails the job, unless `quarantine` names a folder to set such lines aside in.
     """
@@ -54,8 +54,9 @@ def read_csv(
     picked = F.array([F.get("cells", headings.index(heading)) for heading in wanted])
     records = records.withColumn("fields", F.when(F.isnull("_malformed"), picked))
 
-    struct = inferred_schema(infer_columns(records, headings, na_values)) if schema is None else as_struct(schema)
-    typed = with_typed_record(records, struct, na_values)
+    if schema is None:
+        schema = inferred_schema(infer_columns(records, headings, na_values, non_finite=True))
+    typed = with_typed_record(records, as_struct(schema), na_values)
     bad_lines = typed.where("problem IS NOT NULL").selectExpr(
         "file_name", "problem AS reason", "coalesce(_malformed, array_join(cells, ',', '')) AS raw_line"
     )
@@ -75,7 +76,7 @@ def read_csv(
 def _text_records(spark: SparkSession, path: str, headings: Sequence[str], multi_line: bool) -> DataFrame:
     """Each record's text `cells` and place. Parsing once, with every column, also makes Spark count its fields."""
     as_text = StructType([StructField(name, StringType()) for name in [*headings, "_malformed"]])
-    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(current_version(spark, path) or path, as_text)
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(saved_files(spark, path) or path, as_text)
     records = rows.select(
         F.array(columns(headings)).alias("cells"),
         "_malformed",

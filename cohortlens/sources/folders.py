@@ -15,6 +15,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another location, which must be free."""
+    file_system, path = _locate(spark, target)
+    if file_system.exists(path) or not file_system.rename(_path(spark, source), path):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """`location` with its scheme and full path, as Spark understands it."""
     file_system, path = _locate(spark, location)
@@ -22,5 +29,9 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path(spark, location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _path(spark: SparkSession, location: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -1,22 +1,28 @@
 """The forms in which a job accepts a table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.names import column
-from cohortlens.sources.csv_files import csv_headings, plain_name, read_csv
+from cohortlens.sources.csv_files import COMMON_MISSING_MARKS, csv_headings, plain_name, read_csv
 from cohortlens.sources.records import Records, as_struct, from_records
 from cohortlens.sources.sinks import read_table
 
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """CSV files with a header. Malformed lines go to the folder `quarantine`; without one they fail the job."""
+    """CSV files with a header. Malformed lines go to the folder `quarantine`; without one they fail the job.
+
+    Turn `multi_line` off if no field holds a line break; a large file is then read by many tasks.
+    """
 
     path: str
     quarantine: str | None = None
+    na_values: Sequence[str] = COMMON_MISSING_MARKS
+    multi_line: bool = True
 
 
 # A string is the location of Parquet files, or of a table that another job saved.
@@ -36,8 +42,7 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | str) -
     if not isinstance(source, CsvFiles):
         return from_records(spark, source, struct)
     id_field, *other_fields = struct
+    options = {"na_values": source.na_values, "multi_line": source.multi_line, "quarantine": source.quarantine}
     if id_field.name in map(plain_name, csv_headings(spark, source.path)):
-        return read_csv(spark, source.path, struct, quarantine=source.quarantine)
-    return read_csv(
-        spark, source.path, StructType(other_fields), position_col=id_field.name, quarantine=source.quarantine
-    )
+        return read_csv(spark, source.path, struct, **options)
+    return read_csv(spark, source.path, StructType(other_fields), position_col=id_field.name, **options)

@@ -1,8 +1,9 @@
 """Saving tables so that they read back cell for cell.
 
-A saved table is a folder of versions, `v000001`, `v000002` and so on, each an ordinary folder of Parquet or CSV
-files. Saving again adds a version, and the newest complete one is the table. A rerun thus replaces the table all at
-once, a failed run leaves the previous one in place, and nothing is ever deleted.
+A saved table is an ordinary folder of Parquet or CSV files, which any tool can read. Every save is first written as a
+version of its own under `_versions`, a folder that such tools skip. Once it is complete, its files change places with
+those of the version before. A rerun thus replaces the table, a failed run leaves the previous one in place, files of
+other origin are never touched, and nothing is ever deleted.
 """
 
 import uuid
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.runtime import concurrently
-from cohortlens.sources.folders import matching_paths
+from cohortlens.sources.folders import matching_paths, move
 
 _VERSION = "v" + "[0-9]" * 6
-COMPLETE_VERSION = f"{_VERSION}/_SUCCESS"
+COMPLETE_VERSION = f"_versions/{_VERSION}/_SUCCESS"
 
 _CSV_DIALECT = {
     "header": True,
@@ -43,16 +44,30 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataF
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of {list(_WRITE_OPTIONS)}, not {file_format!r}")
     spark = df.sparkSession
-    last = max((int(folder.rpartition("/v")[2]) for folder in matching_paths(spark, f"{path}/{_VERSION}")), default=0)
+    earlier = [_name(folder) for folder in matching_paths(spark, f"{path}/_versions/{_VERSION}")]
+    version = f"v{int(earlier[-1][1:]) + 1 if earlier else 1:06d}"
     writer = df.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**_WRITE_OPTIONS[file_format]).save(f"{path}/v{last + 1:06d}")
+    writer.options(**_WRITE_OPTIONS[file_format]).save(f"{path}/_versions/{version}")
+
+    for file in matching_paths(spark, f"{path}/{_VERSION}-part-*"):
+        its_version, _, own_name = _name(file).partition("-")
+        if its_version in earlier:
+            move(spark, file, f"{path}/_versions/{its_version}/{own_name}")
+    for file in matching_paths(spark, f"{path}/_versions/{version}/part-*"):
+        move(spark, file, f"{path}/{version}-{_name(file)}")
     return read_table(spark, path, df.schema, file_format)
 
 
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """The folder with the files of the table saved at `path`; None if none has been saved completely."""
+def saved_files(spark: SparkSession, path: str) -> str | None:
+    """A pattern for the files of the table saved at `path`; None if none has been saved completely.
+
+    It also finds them if a run stopped while they were changing places.
+    """
     markers = matching_paths(spark, f"{path}/{COMPLETE_VERSION}")
-    return markers[-1].rpartition("/")[0] if markers else None
+    if not markers:
+        return None
+    version = markers[-1].split("/")[-2]
+    return f"{path}/{{{version}-,_versions/{version}/}}part-*"
 
 
 def read_table(
@@ -63,7 +78,7 @@ def read_table(
     if file_format == "csv":
         # Spark also reads quoted text that equals `nullValue` as null, so it is set to something no cell holds.
         reader = reader.options(**_CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex)
-    return reader.load(current_version(spark, path) or path, file_format, schema)
+    return reader.load(saved_files(spark, path) or path, file_format, schema)
 
 
 def publish(
@@ -79,3 +94,7 @@ def publish(
         return write_table(table if isinstance(table, DataFrame) else table(), f"{output}/{name}")
 
     return concurrently(spark, {name: partial(save, name) for name in tables})
+
+
+def _name(location: str) -> str:
+    return location.rpartition("/")[2]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.sources.folders import matching_paths
 from cohortlens.sources.records import from_records
-from cohortlens.sources.sinks import COMPLETE_VERSION, write_table
+from cohortlens.sources.sinks import COMPLETE_VERSION, saved_files, write_table
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,9 @@ class StoredTable:
         """The folder of each complete batch, from the newest back to the latest snapshot."""
         batches = {}
         for marker in reversed(matching_paths(self.spark, f"{self.path}/*/{COMPLETE_VERSION}")):
-            *_, name, _version, _marker = marker.split("/")
+            name = marker.split("/")[-4]
             number, kind = name.split("-")
-            batches.setdefault(int(number), marker.rpartition("/")[0])
+            batches.setdefault(int(number), f"{self.path}/{name}")
             if kind == "snapshot":
                 break
         return batches
@@ -58,4 +58,5 @@ class StoredTable:
     def _rows(self, batches: dict[int, str]) -> DataFrame:
         if not batches:
             return from_records(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*batches.values())
+        files = (saved_files(self.spark, folder) for folder in batches.values())
+        return self.spark.read.schema(self.schema).parquet(*files)

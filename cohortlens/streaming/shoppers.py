@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cleaning import nans_to_nulls
 from cohortlens.operators.ordering import latest_per_key
+from cohortlens.runtime import materialize
 from cohortlens.segmentation.assignment import SegmentModel
 from cohortlens.sources.inputs import Source, read_source
-from cohortlens.sources.sinks import current_version, read_table
 from cohortlens.sources.stored_table import StoredTable
 from cohortlens.sources.tables import SCHEMAS, SHOPPER_CATEGORIES, SHOPPER_FEATURES
 from cohortlens.streaming.feed import Feed, first_deliveries
 
+_ASSIGNMENTS = "update_id bigint, shopper_id bigint, cluster int, distance double"
+
 _latest_update = partial(latest_per_key, keys=["shopper_id"], version=["updated_at", "update_id"])
 
 
@@ -44,17 +46,26 @@ def score_updates(
     The first run fits the model on `shoppers` and their labels and saves it. Later runs load it, so all updates are
     scored alike even if the customer table has changed in between.
     """
-    model_path = f"{output}/model"
-    if current_version(spark, model_path) is None:
+    model = SegmentModel.load(spark, f"{output}/model")
+    if model is None:
         customers = read_source(spark, shoppers, SCHEMAS["shoppers"])
         segments = read_source(spark, labels, f"shopper_id bigint, {scheme} int").toDF("shopper_id", "cluster")
-        SegmentModel.fit(customers, segments, "shopper_id", SHOPPER_FEATURES).save(spark, model_path)
-    model = SegmentModel.load(spark, model_path)
+        model = SegmentModel.fit(customers, segments, "shopper_id", SHOPPER_FEATURES)
+        model.save(spark, f"{output}/model")
+    assignments = stored_assignments(spark, output)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Spark remembers a batch's ids only if the batch is computed, also when it was stored before a stop.
+        assignments.commit(model.assign(materialize(batch), ["update_id", "shopper_id"]), batch_id)
+
+    arriving = updates.read(spark, SCHEMAS["shopper_updates"]).select("update_id", "shopper_id", *SHOPPER_FEATURES)
+    updates.run(first_deliveries(arriving, "update_id").writeStream.foreachBatch(store), output)
+    return {"assignments": assignments.read()}
+
 
-    scored = model.assign(updates.read(spark, SCHEMAS["shopper_updates"]))
-    assignments = first_deliveries(scored.select("update_id", "shopper_id", "cluster", "distance"), "update_id")
-    updates.run(assignments.writeStream.format("parquet").option("path", f"{output}/assignments"), output)
-    return {"assignments": read_table(spark, f"{output}/assignments", assignments.schema)}
+def stored_assignments(spark: SparkSession, output: str) -> StoredTable:
+    """The table that `score_updates` keeps; it can be read while the job runs."""
+    return StoredTable(spark, f"{output}/assignments", _ASSIGNMENTS)
 
 
 def _stored_shoppers(spark: SparkSession, output: str) -> StoredTable:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from cohortlens.sources import csv_lines
+from cohortlens.sources import csv_lines, sinks
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.inputs import CsvFiles, read_source
 from cohortlens.sources.records import from_records
@@ -48,6 +48,32 @@ def test_a_failed_save_leaves_the_previous_table_and_other_files_alone(spark, tm
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_save_that_stops_while_files_change_places_loses_nothing(spark, tmp_path, monkeypatch):
+    write_table(spark.range(0, 3, numPartitions=2), str(tmp_path))
+    move, allowed = sinks.move, iter(range(3))
+
+    def failing_move(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("simulated crash")
+        move(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(sinks, "move", failing_move)
+        write_table(spark.range(0, 8, numPartitions=4), str(tmp_path))
+    assert read_table(spark, str(tmp_path)).count() == 8
+    write_table(spark.range(5), str(tmp_path))
+    folders = (tmp_path, tmp_path / "_versions/v000001", tmp_path / "_versions/v000002")
+    assert [spark.read.parquet(str(folder)).count() for folder in folders] == [5, 3, 8]
+
+
+def test_infinities_and_quoted_line_breaks_are_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('n,x,note\n1,inf,"two\nlines"\n2,-Infinity,NA\n3, 1.5,-\n')
+    rows = [(1, math.inf, "two\nlines"), (2, -math.inf, "NA"), (3, 1.5, None)]
+    assert_same_rows(read_csv(spark, str(tmp_path), na_values=["-"], multi_line=True), rows)
+    files = CsvFiles(str(tmp_path), na_values=["-"])
+    assert_same_rows(read_source(spark, files, "n bigint, x double, note string"), rows)
+
+
 def test_csv_types_are_inferred_from_every_record(spark, tmp_path):
     (tmp_path / "a.csv").write_text("age,mes,work-class,rate,none\n" + " 40,2025-01, ?,1,\n" * 500)
     (tmp_path / "b.csv").write_text('age,mes,work-class,rate,none\nNA,2025-02,"x, ""y""",2.5e1,NaN\n')
@@ -85,7 +111,7 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path):
 
     stored = StoredTable(spark, str(tmp_path), "id bigint", merge=total, snapshot_every=2)
     for number in range(5):
-        unfinished = tmp_path / f"{number:010d}-batch" / "v000001" / "_temporary"
+        unfinished = tmp_path / f"{number:010d}-batch" / "_versions" / "v000001" / "_temporary"
         unfinished.mkdir(parents=True)
         assert stored.commit(spark.range(10**number, 10**number + 1), number)
         assert not stored.commit(spark.range(5), number)

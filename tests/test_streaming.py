@@ -3,7 +3,9 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -100,3 +102,13 @@ def test_a_restarted_scorer_keeps_its_model(spark, tmp_path, awkward_dir, empty_
         tables = [table_path(data_dir, name) for name in ("shoppers", "shopper_labels")]
         saved = shoppers.score_updates(spark, *tables, deliver("shopper_updates", *parts), str(tmp_path / "out"))
     assert_same_rows(saved["assignments"], streams.stream_segment_scoring(spark, awkward_dir))
+
+
+def test_updates_are_scored_against_any_number_of_segments(spark, tmp_path):
+    features = np.random.default_rng(0).normal(size=(2500, 6)).tolist()
+    customers = [(n, *own, None, None) for n, own in enumerate(features)]
+    updates = [(n, n, datetime(2025, 1, 1), *own, None, None) for n, own in enumerate(features)]
+    write_rows(updates[::5], "shopper_updates", tmp_path / "updates.parquet")
+    labels, feed = [(n, 7 * n) for n in range(2500)], Feed(str(tmp_path / "updates.parquet"))
+    saved = shoppers.score_updates(spark, customers, labels, feed, str(tmp_path / "out"))
+    assert_same_rows(saved["assignments"], [(n, n, 7 * n, 0.0) for n in range(0, 2500, 5)])
