@@ -1,8 +1,8 @@
 """Sorting, positional slices, best rows and fixed-size samples. NaN counts as missing, and missing sorts last."""
 
 import math
-from bisect import bisect_right
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,18 +40,35 @@ def slice_rows(
 
     Negative bounds count from the end. `col_range` keeps only the columns in that half-open range of positions.
     """
-    rows = nans_to_nulls(df)
     if start >= 0 and stop is not None and 0 <= stop <= SHALLOW_ROWS:
-        numbered = _numbered(head(rows, order_by, stop), order_by, 0)
+        number = F.row_number().over(Window.orderBy(*sort_columns(order_by))).cast("long")
+        numbered = head(df, order_by, stop).withColumn("row_position", number - 1).where(f"row_position >= {start:d}")
     else:
-        n_rows = rows.count()
-        start, stop, _ = slice(start, stop).indices(n_rows)
-        if n_rows - start <= SHALLOW_ROWS:
-            numbered = _numbered(tail(rows, order_by, n_rows - start), order_by, start)
-        else:
-            numbered = _numbered_ranges(rows, order_by, n_rows, start, stop)
+        numbered = named_slices(df, order_by, {"": (start, stop)})
     kept = df.columns[slice(*col_range)] if col_range else df.columns
-    return numbered.where(F.col("row_position").between(start, stop - 1)).select("row_position", *columns(kept))
+    return numbered.select("row_position", *columns(kept))
+
+
+def named_slices(
+    df: DataFrame, order_by: Order, bounds: Mapping[str, tuple[int, int | None]], n_rows: int | None = None
+) -> DataFrame:
+    """Several slices in one pass: the rows of each with its `slice_name` and their `row_position`.
+
+    The rows of each key range are counted, and only the ranges that a slice touches are shuffled and numbered.
+    `n_rows` spares counting the table.
+    """
+    rows, n_rows = nans_to_nulls(df), n_rows or df.count()
+    spans = {name: range(n_rows)[start:stop] for name, (start, stop) in bounds.items()}
+    ranges = KeyRanges.fit(rows, order_by, n_rows)
+    ranged = ranges.assign(rows)
+    firsts = ranges.sums_before(ranged.groupBy(RANGE).count())
+    needed = [any(span.start < high and low < span.stop for span in spans.values()) for low, high in pairwise(firsts)]
+    touched = ranged.where(F.get(constant(needed, "array<boolean>"), RANGE))
+    number = F.row_number().over(Window.partitionBy(RANGE).orderBy(*sort_columns(order_by)))
+    numbered = touched.withColumn("row_position", F.get(constant(firsts, "array<bigint>"), RANGE) + number - 1)
+    names = [F.when(F.col("row_position").between(span.start, span.stop - 1), name) for name, span in spans.items()]
+    named = numbered.select(F.explode(F.array(names)).alias("slice_name"), "row_position", *columns(df.columns))
+    return named.where("slice_name IS NOT NULL")
 
 
 def top_k(df: DataFrame, col: str, k: int, tie_break: Order) -> DataFrame:
@@ -69,31 +86,17 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     return rank_within(df, keys, [descending(name) for name in version], top=1).drop("place")
 
 
-def sample_n(df: DataFrame, n: int, id_col: str, seed: int = 42) -> DataFrame:
+def sample_n(df: DataFrame, n: int, id_col: str, seed: int = 42, n_rows: int | None = None) -> DataFrame:
     """Exactly `n` different rows, or all if there are fewer, each equally likely.
 
     The rows are those with the lowest seeded hash of their unique id, so the file layout has no influence.
+    `n_rows` spares counting the table.
     """
     ticket = F.xxhash64(F.lit(seed), column(id_col))
     # Without a threshold, every task of a large scan would hand in `n` candidates.
-    share = (n + 8 * math.sqrt(n) + 32) / max(df.count(), 1)
+    share = (n + 8 * math.sqrt(n) + 32) / max(n_rows or df.count(), 1)
     if share < 1:
         likely = df.where(ticket < int(share * 2**64) - 2**63)
         if likely.count() >= n:
             df = likely
     return df.orderBy(ticket, column(id_col)).limit(n)
-
-
-def _numbered(few_rows: DataFrame, order_by: Order, first_position: int) -> DataFrame:
-    number = F.row_number().over(Window.orderBy(*sort_columns(order_by)))
-    return few_rows.withColumn("row_position", number.cast("long") + (first_position - 1))
-
-
-def _numbered_ranges(df: DataFrame, order_by: Order, n_rows: int, start: int, stop: int) -> DataFrame:
-    """Count the rows of each key range, then shuffle and number only the ranges that the slice touches."""
-    ranges = KeyRanges.fit(df, order_by, n_rows)
-    first_positions = ranges.sums_before(df, F.lit(1))
-    first_range, last_range = (bisect_right(first_positions, position) - 1 for position in (start, stop - 1))
-    touched = ranges.assign(df).where(F.col(RANGE).between(first_range, last_range))
-    number = F.row_number().over(Window.partitionBy(RANGE).orderBy(*sort_columns(order_by)))
-    return touched.withColumn("row_position", F.get(constant(first_positions, "array<bigint>"), RANGE) + number - 1)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from cohortlens.functions.names import column, columns
-from cohortlens.functions.numbers import sql_number
+from cohortlens.functions.numbers import interval_number, sql_number
 from cohortlens.operators.groups import mark_large_groups, small_groups
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.reshape import finite_numbers, per_column, stack_numbers
@@ -45,7 +45,14 @@ def quantiles_of(frequencies: DataFrame, probs: Sequence[float], by: Sequence[st
     counted = with_running_sums(
         frequencies, RunningSum("_upto", F.col("frequency"), ["value"], keys, total_name="n_values")
     )
-    positions = counted.select("*", F.inline(F.expr(_probability_list(probs)))).withColumns(
+    exact = _as_fractions(probs)
+    # A value takes part only in the quantiles that lie less than one rank beside it, which for most values is none.
+    last_rank, thresholds = "greatest(n_values - 1, 1)", [float(prob) for prob in exact.values()]
+    reach = {"_from": f"(_upto - frequency - 1.5D) / {last_rank}", "_to": f"(_upto + 0.5D) / {last_rank}"}
+    placed = counted.withColumns({name: F.expr(share) for name, share in reach.items()})
+    numbered = placed.withColumns({name: interval_number(name, thresholds) for name in reach})
+    nearby = f"inline(slice({_probability_list(exact)}, _from + 1, _to - _from))"
+    positions = numbered.selectExpr("*", nearby).withColumns(
         {
             "_rank": F.expr("(n_values - 1) * _numerator div _denominator"),
             "_fraction": F.expr("(n_values - 1) * _numerator % _denominator / _denominator"),
@@ -143,10 +150,13 @@ def _outliers_by_sorting(groups: GroupedData, cols: Sequence[str], k: float, by:
     return fences.selectExpr("* EXCEPT (_values)", f"bigint(size(filter(_values, value -> {_IS_OUTLIER}))) n_outliers")
 
 
-def _probability_list(probs: Sequence[float]) -> str:
+def _as_fractions(probs: Sequence[float]) -> dict[float, Fraction]:
     if not probs or not all(0 <= prob <= 1 for prob in probs):
         raise ValueError("Give at least one probability, each from 0 to 1")
-    exact = {float(prob): Fraction(prob).limit_denominator(_MAX_DENOMINATOR) for prob in probs}
+    return {float(prob): Fraction(prob).limit_denominator(_MAX_DENOMINATOR) for prob in sorted(probs)}
+
+
+def _probability_list(exact: dict[float, Fraction]) -> str:
     entries = [
         f"named_struct('prob', {sql_number(prob)}, '_numerator', {p.numerator}, '_denominator', {p.denominator})"
         for prob, p in exact.items()

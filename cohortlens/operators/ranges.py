@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from cohortlens.functions.names import column, columns
+from cohortlens.functions.names import column, columns, names_of_type
 from cohortlens.functions.predicates import first_match
-from cohortlens.runtime import shuffle_width
+from cohortlens.runtime import materialize, shuffle_width
 
 RANGE = "_range"
 MAX_RANGES = 2**15
@@ -22,6 +22,9 @@ MIN_RANGE_ROWS = 2048
 _SAMPLED_KEYS_PER_RANGE = 128
 _MAX_SAMPLED_KEYS = 2**19
 
+# A cut point need not be a whole key, so long texts in the sample are shortened. That bounds its size in bytes.
+_CUT_CHARACTERS = 128
+
 
 @dataclass(frozen=True)
 class SortKey:
@@ -67,42 +70,48 @@ class KeyRanges:
     @classmethod
     def fit(cls, df: DataFrame, order_by: Order, n_rows: int) -> KeyRanges:
         """Choose about one range per task for `df`, which has `n_rows` rows."""
-        keys = sort_keys(order_by)
+        return cls.fit_all(df, [order_by], n_rows)[0]
+
+    @classmethod
+    def fit_all(cls, df: DataFrame, orders: Sequence[Order], n_rows: int) -> list[KeyRanges]:
+        """`fit` for several orders, from one sample."""
         depth = math.ceil(math.log2(min(MAX_RANGES, shuffle_width(df.sparkSession), 1 + n_rows // MIN_RANGE_ROWS)))
         sample_size = min(_SAMPLED_KEYS_PER_RANGE << depth, _MAX_SAMPLED_KEYS)
-        key_table = df.select(columns(dict.fromkeys(key.name for key in keys)))
-        sample = (
-            key_table.sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0)
-            .orderBy(sort_columns(keys))
-            .limit(2 * sample_size)
-            .select(F.to_json(F.struct("*")))
-        )
-        return cls(keys, key_table.schema, depth, [row[0] for row in sample.collect()] or ["{}"])
+        key_table = df.select(_key_columns(key for order_by in orders for key in order_by))
+        shortened = {name: column(name).substr(1, _CUT_CHARACTERS) for name in names_of_type(key_table, StringType)}
+        sample = key_table.sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0).withColumns(shortened)
+        if len(orders) > 1:
+            sample = materialize(sample)
+
+        def fitted(keys: list[SortKey]) -> KeyRanges:
+            own = sample.select(_key_columns(keys))
+            listed = own.orderBy(sort_columns(keys)).limit(2 * sample_size).select(F.to_json(F.struct("*")))
+            return cls(keys, own.schema, depth, [row[0] for row in listed.collect()] or ["{}"])
+
+        return [fitted(sort_keys(order_by)) for order_by in orders]
 
     @property
     def count(self) -> int:
         """How many ranges there are; they are numbered from 0."""
         return 2**self.depth
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Add the column `RANGE`, which never falls along the sort order.
+    def assign(self, df: DataFrame, name: str = RANGE) -> DataFrame:
+        """Add the number of each row's range, which never falls along the sort order.
 
         It is found by bisection: step i has one cut point for each of the `2 ** i` ranges so far, and halves it.
         """
-        steps = []
+        rows = df.withColumn("_half", F.lit(0))
+        halved = 2 * F.col("_half") + self._at_or_after(F.col("_cut")).cast("int")
         for step in range(1, self.depth + 1):
             cuts = [self.sorted_sample[len(self.sorted_sample) * odd >> step] for odd in range(1, 2**step, 2)]
-            steps.append(f"[{','.join(cuts)}]")
-        cuts_by_step = F.from_json(F.lit(f"[{','.join(steps)}]"), ArrayType(ArrayType(self.key_type)))
-
-        def halved(number: Column, cuts: Column) -> Column:
-            return 2 * number + self._at_or_after(F.get(cuts, number)).cast("int")
-
-        return df.withColumn(RANGE, F.aggregate(cuts_by_step, F.lit(0), halved))
-
-    def sums_before(self, df: DataFrame, value: Column) -> list:
-        """For each range, the sum of `value` over the rows of all earlier ones; and last, the sum over all rows."""
-        sums = dict(self.assign(df).groupBy(RANGE).agg(F.sum(value)).collect())
+            cut = F.get(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key_type)), "_half")
+            rows = rows.withColumn("_cut", cut).withColumn("_half", halved)
+        # Coming out of a generator, the number is computed once instead of being spelled out in every filter on it.
+        return rows.withColumn(name, F.explode(F.array("_half"))).drop("_cut", "_half")
+
+    def sums_before(self, per_range: DataFrame) -> list:
+        """From a table of (range, sum): for each range the sum over all earlier ones, and last the sum over all."""
+        sums = dict(per_range.collect())
         return list(accumulate((sums.get(number) or 0 for number in range(self.count)), initial=0))
 
     def _at_or_after(self, cut: Column) -> Column:
@@ -113,3 +122,7 @@ class KeyRanges:
             is_later = own < other if key.descending else own > other
             branches.append((~own.eqNullSafe(other), F.coalesce(is_later, own.isNull())))
         return first_match(branches, default=True)
+
+
+def _key_columns(keys: Iterable[str | SortKey]) -> list[Column]:
+    return columns(dict.fromkeys(key.name for key in sort_keys(list(keys))))

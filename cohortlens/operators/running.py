@@ -14,6 +14,7 @@ from cohortlens.functions.literals import constant
 from cohortlens.functions.missing import any_null, is_finite
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.ranges import RANGE, KeyRanges, Order, sort_columns
+from cohortlens.runtime import materialize
 
 # Up to this many rows, cutting the order into ranges costs more than one plain window.
 PLAIN_WINDOW_ROWS = 4096
@@ -48,16 +49,19 @@ def cumulative(name: str, col: str, order_by: Order, by: Sequence[str] = ()) ->
 
 
 def with_running_sums(df: DataFrame, *sums: RunningSum) -> DataFrame:
-    """Add running sums, with one shuffle of the rows for each. `df` is read several times; materialize a costly one."""
-    n_rows = df.count()
-    result = df
-    for running in sums:
-        if n_rows <= PLAIN_WINDOW_ROWS:
+    """Add running sums, with one shuffle of the rows for each.
+
+    However many there are, `df` is counted, sampled, summed by range and read once; materialize a costly one.
+    """
+    n_rows, result = df.count(), df
+    if n_rows <= PLAIN_WINDOW_ROWS:
+        for running in sums:
             result = _accumulate(result, running, running.by, F.lit(None), F.lit(None))
-            continue
-        ranges = KeyRanges.fit(df, [*running.by, *running.order_by], n_rows)
+        return result
+    all_ranges = KeyRanges.fit_all(df, [[*running.by, *running.order_by] for running in sums], n_rows)
+    for running, ranges, parts in zip(sums, all_ranges, _sums_by_range(df, sums, all_ranges)):
         rows = ranges.assign(result).repartitionById(ranges.count, RANGE)
-        rows = (_carry_within_groups if running.by else _carry_over_table)(rows, df, ranges, running)
+        rows = _carry_within_groups(rows, parts, running.by) if running.by else _carry_over_table(rows, parts, ranges)
         result = _accumulate(rows, running, [*running.by, RANGE], F.col("_earlier"), F.col("_total"))
         result = result.drop(RANGE, "_earlier", "_total")
     return result
@@ -87,22 +91,37 @@ def rank_within(df: DataFrame, by: Sequence[str], order_by: Order, top: int | No
     return ranked if top is None else ranked.where(F.col("place") <= top)
 
 
-def _carry_over_table(rows: DataFrame, source: DataFrame, ranges: KeyRanges, running: RunningSum) -> DataFrame:
+def _sums_by_range(df: DataFrame, sums: Sequence[RunningSum], all_ranges: Sequence[KeyRanges]) -> list[DataFrame]:
+    """From one scan, for each running sum: the `_sum` of its value by group and `RANGE`."""
+    names = [f"{RANGE}_{number}" for number in range(len(sums))]
+    for name, ranges in zip(names, all_ranges):
+        df = ranges.assign(df, name)
+    sets = [columns([*running.by, name]) for running, name in zip(sums, names)]
+    keys = columns(dict.fromkeys([*(key for running in sums for key in running.by), *names]))
+    totals = [F.sum(running.value).alias(f"{name}_sum") for running, name in zip(sums, names)]
+    parts = df.groupingSets(sets, *keys).agg(*totals)
+    if len(sums) > 1:
+        parts = materialize(parts)
+    return [
+        parts.where(F.isnotnull(name)).select(*own_keys, f"{name}_sum").toDF(*running.by, RANGE, "_sum")
+        for running, name, own_keys in zip(sums, names, sets)
+    ]
+
+
+def _carry_over_table(rows: DataFrame, parts: DataFrame, ranges: KeyRanges) -> DataFrame:
     """Add `_earlier`, the sum over all ranges before the row's own, and the table's `_total`."""
-    sum_type = source.select(F.sum(running.value)).dtypes[0][1]
-    before = constant(ranges.sums_before(source, running.value), f"array<{sum_type}>")
+    before = constant(ranges.sums_before(parts), f"array<{parts.dtypes[-1][1]}>")
     return rows.withColumns({"_earlier": F.get(before, RANGE), "_total": F.get(before, ranges.count)})
 
 
-def _carry_within_groups(rows: DataFrame, source: DataFrame, ranges: KeyRanges, running: RunningSum) -> DataFrame:
+def _carry_within_groups(rows: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataFrame:
     """The same for each group that spans several ranges; other groups need nothing and get nulls.
 
     Each cut point splits at most one group, so fewer than `2 * MAX_RANGES` rows are broadcast at any table size.
     """
-    parts = ranges.assign(source).groupBy(*columns(running.by), RANGE).agg(F.sum(running.value).alias("_sum"))
-    group = Window.partitionBy(*columns(running.by))
+    group = Window.partitionBy(*columns(by))
     # As a struct, the key also matches on a null group.
-    part = F.struct(*columns(running.by), RANGE)
+    part = F.struct(*columns(by), RANGE)
     carried = parts.select(
         part.alias("_part"),
         F.sum("_sum").over(group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),

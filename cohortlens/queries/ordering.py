@@ -1,9 +1,6 @@
 """Results that depend on an order of the rows."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens.operators import ordering, running
 from cohortlens.operators.census import scatter_sample
@@ -84,13 +81,9 @@ TAIL_SQL = f"SELECT * FROM {sql.SALES} ORDER BY row_id DESC LIMIT 5"
 def slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month and amount of the first and last reports, of a few near the start, and of 1,000 from the middle on."""
     sales = _sales(spark, data_dir).select("row_id", "mes", "ventas")
-    middle = sales.count() // 2
-    bounds = {"head": (0, 5), "tail": (-2, None), "near": (1, 4), "deep": (middle, middle + 1000)}
-    slices = [
-        ordering.slice_rows(sales, _SOURCE_ORDER, start, stop).select(F.lit(name).alias("slice_name"), "*")
-        for name, (start, stop) in bounds.items()
-    ]
-    return reduce(DataFrame.unionByName, slices)
+    n_rows = sales.count()
+    bounds = {"head": (0, 5), "tail": (-2, None), "near": (1, 4), "deep": (n_rows // 2, n_rows // 2 + 1000)}
+    return ordering.named_slices(sales, _SOURCE_ORDER, bounds, n_rows)
 
 
 SLICE_ROWS_SQL = f"""
