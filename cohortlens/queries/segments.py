@@ -112,7 +112,9 @@ SELECT * FROM {_SHOPPERS} WHERE shopper_id IN (
 
 def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many segments each labelling scheme has, and how many customers it places nowhere."""
-    counts = scores.noise_summary(scores.Labellings.of(_under_every_scheme(_labelled_points(spark, data_dir))))
+    shoppers, labels = load_table(spark, data_dir, "shoppers"), load_table(spark, data_dir, "shopper_labels")
+    labelled = labels.join(shoppers, "shopper_id", "left_semi").unpivot([], LABEL_SCHEMES, "labelling", "cluster")
+    counts = scores.noise_summary(labelled.groupBy("labelling", "cluster").agg(F.count("*").alias("size")))
     return _one_row_per_scheme(counts, ["n_labelled", "n_noise", "n_clusters"])
 
 
@@ -120,8 +122,7 @@ NOISE_SUMMARY_SQL = sql.stacked(
     """SELECT '{c}' AS scheme, count({c}) AS n_labelled, count(*) FILTER ({c} = -1) AS n_noise,
               count(DISTINCT nullif({c}, -1))::INT AS n_clusters,
               round_even(1000 * n_noise / nullif(n_labelled, 0), 0) / 10 AS noise_pct
-       FROM shoppers JOIN shopper_labels USING (shopper_id) WHERE """
-    + sql.each("isfinite({c})", SHOPPER_FEATURES, " AND "),
+       FROM shoppers JOIN shopper_labels USING (shopper_id)""",
     LABEL_SCHEMES,
 )
 

@@ -1,19 +1,33 @@
 """Coarse segments and the fine segments within them, from a few scans and no shuffle of the points.
 
 The Ward tree of a `GridSummary` is cut at both levels. Cells then move between segments for as long as that
-tightens the two levels together, which more than makes up for the summary's coarseness.
+tightens the two levels together. The summary is refined until what its cells hide is a small part of the result.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
+from cohortlens.operators.joins import join_lookup
+from cohortlens.runtime import materialize
 from cohortlens.segmentation.grid_summary import GridSummary
-from cohortlens.segmentation.tasks import arrays, squared_distances
-from cohortlens.segmentation.ward_merging import merge_mutual_partners
+from cohortlens.segmentation.points import PointSet
+from cohortlens.segmentation.tasks import arrays
+from cohortlens.segmentation.ward import WardTree
+
+# The cells may hide this share of the fine segments' inertia.
+HIDDEN_SHARE = 0.02
 
-_MAX_MOVES = 200
+# Cells stop moving once a step lowers the inertias by less than this share.
+_TOLERANCE = 0.001
+
+_CELL = ["cell", "id", "x", "y", "weight"]
+_OPTION = {"fine": "int", "coarse": "int", **dict.fromkeys(["near_x", "near_y", "coarse_x", "coarse_y"], "double")}
 
 
 def ward_clusters_approx(points: DataFrame, n_coarse: int = 3, n_fine: int = 12) -> DataFrame:
@@ -21,50 +35,84 @@ def ward_clusters_approx(points: DataFrame, n_coarse: int = 3, n_fine: int = 12)
     if not 1 <= n_coarse <= n_fine:
         raise ValueError("There must be at least one coarse cluster, and no fewer fine ones")
     summary = GridSummary.of(points.withColumn("weight", F.lit(1)), min_cells=max(256, 8 * n_fine))
-    cells = summary.cells.sort_by("id")
-    tree = merge_mutual_partners(cells, np.zeros(len(cells), dtype=bool), lambda x, *_: np.full(x.shape, np.inf))
-    coarse, fine = _cut(cells, tree, n_coarse), _cut(cells, tree, n_fine)
-    if len(cells) > n_fine:
-        coarse, fine = _tighten(*arrays(cells, "x", "y", "weight"), coarse, fine)
-    labels = pa.table({"cell": cells["cell"], "coarse_cluster": _renumbered(coarse), "fine_cluster": _renumbered(fine)})
-    # `labels` has one row per cell of the summary.
-    labelled = summary.located.join(F.broadcast(points.sparkSession.createDataFrame(labels)), "cell")
+    if not len(summary.cells):
+        return points.selectExpr("id", "0 AS coarse_cluster", "0 AS fine_cluster")
+    segments = _tight_segments(summary, n_coarse, n_fine)
+    while summary.hidden_squares().sum() > HIDDEN_SHARE * segments.inertias[1]:
+        while summary.hidden_squares().sum() > HIDDEN_SHARE * segments.inertias[1] / 2:
+            summary = summary.refined()
+        segments = _tight_segments(summary, n_coarse, n_fine)
+    labelled = join_lookup(summary.located, segments.numbered(), ["cell"], ["id"], at_most=len(summary.cells))
     return labelled.select("id", "coarse_cluster", "fine_cluster")
 
 
-def _cut(cells: pa.Table, tree: pa.Table, k: int) -> np.ndarray:
-    """Each cell's cluster after undoing the last `k - 1` merges. The first cell is the root."""
-    (ids,), (left_id, height) = arrays(cells, "id"), arrays(tree.slice(1), "left_id", "height")
-    parent = np.arange(len(ids))
-    kept = np.lexsort((left_id, height))[: max(len(ids) - k, 0)]
-    parent[kept + 1] = ids.searchsorted(left_id[kept])
-    while (parent[parent] != parent).any():
-        parent = parent[parent]
-    return np.unique(parent, return_inverse=True)[1]
-
-
-def _tighten(
-    x: np.ndarray, y: np.ndarray, weight: np.ndarray, coarse: np.ndarray, fine: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iterations on the sum of both levels' inertias, each relative to its value at the Ward cut."""
-
-    def to_centres(cluster: np.ndarray) -> np.ndarray:
-        sizes = np.bincount(cluster, weight)
-        return squared_distances(x, y, *(np.bincount(cluster, weight * axis) / sizes for axis in (x, y)))
-
-    coarse_of = np.empty(fine.max() + 1, dtype=np.int64)
-    coarse_of[fine] = coarse
-    coarse_inertia, fine_inertia = (weight @ to_centres(level)[np.arange(len(x)), level] for level in (coarse, fine))
-    for _ in range(_MAX_MOVES):
-        costs = to_centres(fine) * coarse_inertia + to_centres(coarse_of[fine])[:, coarse_of] * fine_inertia
-        moved = costs.argmin(axis=1)
-        if np.array_equal(moved, fine) or len(np.unique(moved)) < len(coarse_of):
-            break
-        fine = moved
-    return coarse_of[fine], fine
+@dataclass(frozen=True)
+class _Segments:
+    """Cells with their `fine` segment. The arrays have a row per fine segment; `inertias` are coarse, then fine."""
+
+    cells: DataFrame
+    coarse_of: np.ndarray
+    first_ids: np.ndarray
+    fine_centres: np.ndarray
+    coarse_centres: np.ndarray
+    inertias: np.ndarray
 
+    @classmethod
+    def measure(cls, cells: DataFrame) -> _Segments:
+        """From cells that also have their `coarse` segment, and a place (`near_x`, `near_y`) near their fine one."""
+        figures = [
+            *(f"sum(weight * ({axis} - near_{axis})) / sum(weight) AS d{axis}" for axis in "xy"),
+            "sum(weight * (pow(x - near_x, 2) + pow(y - near_y, 2))) AS squares",
+            "sum(weight) AS weight",
+            "min(id) AS id",
+        ]
+        sums = cells.groupBy("fine", "coarse", "near_x", "near_y").agg(*map(F.expr, figures)).toArrow().sort_by("fine")
+        coarse_of, first_ids, weight, squares = arrays(sums, "coarse", "id", "weight", "squares")
+        shifts = np.column_stack(arrays(sums, "dx", "dy"))
+        fine_centres = np.column_stack(arrays(sums, "near_x", "near_y")) + shifts
+        siblings = (coarse_of[:, None] == coarse_of) * weight
+        coarse_centres = siblings @ fine_centres / siblings.sum(axis=1, keepdims=True)
+        fine = (squares - weight * np.square(shifts).sum(axis=1)).clip(min=0).sum()
+        between = weight @ np.square(fine_centres - coarse_centres).sum(axis=1)
+        return cls(cells, coarse_of, first_ids, fine_centres, coarse_centres, np.array([fine + between, fine]))
 
-def _renumbered(cluster: np.ndarray) -> np.ndarray:
-    """The clusters numbered in order of first appearance."""
-    _, first, position = np.unique(cluster, return_index=True, return_inverse=True)
-    return np.argsort(np.argsort(first))[position].astype(np.int32)
+    def moved(self, weights: np.ndarray) -> _Segments:
+        """One of Lloyd's iterations on the weighted sum of both levels' inertias."""
+        rows = zip(range(len(self.coarse_of)), self.coarse_of.tolist(), *self.fine_centres.T, *self.coarse_centres.T)
+        fields = ", ".join(f"{name} {data_type}" for name, data_type in _OPTION.items())
+        options = constant([dict(zip(_OPTION, row)) for row in rows], f"array<struct<{fields}>>")
+
+        def priced(option: Column) -> Column:
+            terms = zip(weights.tolist(), ("coarse", "near"))
+            cost = sum(weight * (F.col(axis) - option[f"{to}_{axis}"]) ** 2 for weight, to in terms for axis in "xy")
+            return F.struct(cost.alias("cost"), option.alias("option"))
+
+        chosen = self.cells.select(*_CELL, F.array_min(F.transform(options, priced)).alias("best"))
+        return _Segments.measure(chosen.select(*_CELL, "best.option.*"))
+
+    def numbered(self) -> DataFrame:
+        """Each `cell` with both its segments, numbered by smallest id."""
+        coarse_firsts = [self.first_ids[self.coarse_of == coarse].min() for coarse in self.coarse_of]
+        numbers = (np.unique(firsts, return_inverse=True)[1].tolist() for firsts in (coarse_firsts, self.first_ids))
+        coarse, fine = (F.get(constant(own, "array<int>"), "fine") for own in numbers)
+        return self.cells.select("cell", coarse.alias("coarse_cluster"), fine.alias("fine_cluster"))
+
+
+def _tight_segments(summary: GridSummary, n_coarse: int, n_fine: int) -> _Segments:
+    spark, n_cells = summary.located.sparkSession, len(summary.cells)
+    cells = materialize(spark.createDataFrame(summary.cells.select(_CELL)))
+    tree = WardTree.fit(PointSet(cells, cells, int(arrays(summary.cells, "weight")[0].sum()), n_cells))
+    ks = [min(n_coarse, n_cells), min(n_fine, n_cells)]
+    cuts = tree.cuts(ks)
+    cut = tree.leaves.withColumns({"coarse": cuts[ks[0]].cluster, "fine": cuts[ks[1]].cluster})
+    places = cut.groupBy("fine").agg(F.min("x").alias("near_x"), F.min("y").alias("near_y"))
+    # `places` has one row per fine segment.
+    segments = _Segments.measure(materialize(cut.join(F.broadcast(places), "fine").join(cells["id", "cell"], "id")))
+    if not segments.inertias.all():
+        return segments
+    weights = 0.5 / segments.inertias
+    while len((moved := segments.moved(weights)).coarse_of) == ks[1]:
+        gain, segments = weights @ (segments.inertias - moved.inertias), moved
+        if gain < _TOLERANCE:
+            break
+    return segments

@@ -3,15 +3,15 @@
 The tables here have one row per setting tried, so they are small whatever the data.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens.operators.ordering import sample_n
-from cohortlens.runtime import concurrently, materialize
+from cohortlens.runtime import concurrently
 from cohortlens.segmentation.dbscan import DbscanFits
 from cohortlens.segmentation.kmeans import fit_kmeans
 from cohortlens.segmentation.points import PointSet, stack_labellings, with_nearest_centre, with_nearest_centres
@@ -38,12 +38,17 @@ _REPORTED_DECIMALS = {"silhouette": 4, "davies_bouldin": 4, "calinski_harabasz":
 
 @dataclass(frozen=True)
 class Tuning:
-    """A model's `trials`, and if any qualifies the `best` one and a function that labels the sites with it."""
+    """A model's `trials`, and if any qualifies the `best` one and a function that labels the sites with it.
+
+    `measured` is that labelling as the sweep measured it, and `tree` the Ward tree if one was fitted.
+    """
 
     trials: DataFrame
     best: Mapping | None = None
     label_sites: Callable[[], DataFrame] | None = None
+    measured: Labellings | None = None
     silhouette_is_sampled: bool = False
+    tree: WardTree | None = None
 
 
 def kmeans_sweep(
@@ -56,38 +61,47 @@ def kmeans_sweep(
     centres = {k: fit.centres for k, fit in fit_kmeans(points, ks, seed=seed).items()}
 
     def silhouettes() -> dict[int, dict]:
-        sample = sample_n(points.points, sample_size, "id", seed)
-        found = _by_labelling(mean_silhouettes(Labellings.of_points(with_nearest_centres(sample, centres))))
-        # A sample can miss all clusters but one. Such a fit is scored on all points instead.
-        if missed := {k: centres[k] for k in ks if found[k]["silhouette"] is None}:
-            found |= _by_labelling(mean_silhouettes(Labellings.of(with_nearest_centres(points.sites, missed))))
-        return found
-
-    def indices() -> dict[int, dict]:
-        return _by_labelling(cluster_scores(Labellings.of(with_nearest_centres(points.sites, centres))))
-
-    sampled, full = concurrently(spark, {"silhouettes": silhouettes, "indices": indices}).values()
+        sample = sample_n(points.points, sample_size, "id", seed, n_rows=points.n_points)
+        return _by_labelling(mean_silhouettes(Labellings.of_points(with_nearest_centres(sample, centres), sum(ks))))
+
+    def indices() -> tuple[Labellings, dict[int, dict]]:
+        measured = Labellings.of(with_nearest_centres(points.sites, centres), sum(ks))
+        return measured, _by_labelling(cluster_scores(measured))
+
+    sampled, (labellings, full) = concurrently(spark, {"silhouettes": silhouettes, "indices": indices}).values()
+    # A sample can miss all clusters but one. Such a fit is scored on all points instead.
+    for k in ks:
+        if sampled[k]["silhouette"] is None:
+            sampled |= _by_labelling(mean_silhouettes(labellings.only(k)))
     trials = [sampled[k] | full[k] | {"k": k, "n_points": points.n_points, "centres": centres[k]} for k in ks]
     best = _mark_best(trials)
     table = from_records(spark, trials, _KMEANS_TRIALS)
-    return Tuning(table, best, lambda: with_nearest_centre(points.sites, best["centres"]), silhouette_is_sampled=True)
+    label_sites = partial(with_nearest_centre, points.sites, best["centres"])
+    return Tuning(table, best, label_sites, labellings.only(best["k"]), silhouette_is_sampled=True)
 
 
 def ward_sweep(points: PointSet, ks: Sequence[int] = CLUSTER_COUNTS) -> Tuning:
     """Cut one Ward tree at every k below the number of sites. The highest silhouette wins."""
-    spark, ks = points.sites.sparkSession, _feasible(ks, points)
+    spark, ks, tree = points.sites.sparkSession, _feasible(ks, points), WardTree.fit(points)
     if not ks:
-        return Tuning(from_records(spark, [], _WARD_TRIALS))
-    tree = WardTree.fit(points)
+        return Tuning(from_records(spark, [], _WARD_TRIALS), tree=tree)
     cuts = tree.cuts(ks)
-    labellings = Labellings.of(stack_labellings(tree.leaves, {k: cut.cluster for k, cut in cuts.items()}))
+    labellings = Labellings.of(stack_labellings(tree.leaves, {k: cut.cluster for k, cut in cuts.items()}), sum(ks))
     silhouettes = _by_labelling(mean_silhouettes(labellings))
-    figures = ["min(size) AS smallest_size", "max(size) AS largest_size", "sum(inertia) AS inertia"]
-    shapes = _by_labelling(labellings.shapes.groupBy("labelling").agg(*map(F.expr, figures)))
-    trials = [silhouettes[k] | shapes[k] | {"k": k} for k in ks]
+    inertias = labellings.shapes.select("labelling", "inertia").collect()
+    trials = [
+        {
+            "k": k,
+            "smallest_size": min(cuts[k].sizes),
+            "largest_size": max(cuts[k].sizes),
+            "inertia": math.fsum(inertia for labelling, inertia in inertias if labelling == k),
+            "silhouette": silhouettes[k]["silhouette"],
+        }
+        for k in ks
+    ]
     best = _mark_best(trials)
-    table = from_records(spark, trials, _WARD_TRIALS)
-    return Tuning(table, best, lambda: tree.leaves.withColumn("cluster", cuts[best["k"]].cluster))
+    label_sites = partial(tree.leaves.withColumn, "cluster", cuts[best["k"]].cluster)
+    return Tuning(from_records(spark, trials, _WARD_TRIALS), best, label_sites, labellings.only(best["k"]), tree=tree)
 
 
 def dbscan_grid(
@@ -100,12 +114,17 @@ def dbscan_grid(
     spark, fits = points.sites.sparkSession, DbscanFits.fit(points, eps_values, min_samples_values)
     trials = [row.asDict() for row in sorted(fits.summary().collect())]
     scorable = [trial for trial in trials if 2 <= trial["n_clusters"] < points.n_points - trial["n_noise"]]
-    if distinct := {trial["fingerprint"]: trial["labelling"] for trial in scorable}:
-        scores = _by_labelling(mean_silhouettes(Labellings.of(fits.clustered_sites(list(distinct.values())))))
-        for trial in scorable:
-            trial["silhouette"] = _reported("silhouette", scores[distinct[trial["fingerprint"]]])
+    if not scorable:
+        return Tuning(from_records(spark, trials, _DBSCAN_TRIALS))
+    distinct = {trial["fingerprint"]: trial["labelling"] for trial in scorable}
+    n_clusters = sum(trial["n_clusters"] for trial in scorable)
+    labellings = Labellings.of(fits.clustered_sites(list(distinct.values())), n_clusters)
+    scores = _by_labelling(mean_silhouettes(labellings))
+    for trial in scorable:
+        trial["silhouette"] = _reported("silhouette", scores[distinct[trial["fingerprint"]]])
     table, best = from_records(spark, trials, _DBSCAN_TRIALS), dbscan_best(trials, max_noise_pct)
-    return Tuning(table, best, lambda: fits.site_labels(best["labelling"])) if best else Tuning(table)
+    label_sites = partial(fits.site_labels, best["labelling"])
+    return Tuning(table, best, label_sites, labellings.only(distinct[best["fingerprint"]]))
 
 
 def dbscan_best(trials: Sequence[Mapping], max_noise_pct: float = MAX_NOISE_PCT) -> Mapping | None:
@@ -136,12 +155,12 @@ def _fully_scored(sweep: Callable[[PointSet], Tuning], points: PointSet) -> Tuni
     tuned = sweep(points)
     if tuned.best is None:
         return tuned
-    sites = materialize(tuned.label_sites().select("x", "y", "weight", "cluster"))
-    labellings = Labellings.of(sites)
-    scores = {**tuned.best, **cluster_scores(labellings).collect()[0].asDict()}
+    scores = dict(tuned.best)
+    if "davies_bouldin" not in scores:
+        scores |= cluster_scores(tuned.measured).collect()[0].asDict()
     if tuned.silhouette_is_sampled:
-        scores["silhouette"] = mean_silhouettes(labellings).collect()[0].silhouette
-    return Tuning(tuned.trials, scores | {name: _reported(name, scores) for name in _REPORTED_DECIMALS}, lambda: sites)
+        scores["silhouette"] = mean_silhouettes(tuned.measured).collect()[0].silhouette
+    return replace(tuned, best=scores | {name: _reported(name, scores) for name in _REPORTED_DECIMALS})
 
 
 def _reported(name: str, scores: Mapping) -> float:

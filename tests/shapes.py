@@ -40,6 +40,11 @@ def rings(n: int, seed: int = 4) -> np.ndarray:
     return np.column_stack([radius * np.cos(angle), radius * np.sin(angle)])
 
 
+def far_outliers(n: int, seed: int = 5) -> np.ndarray:
+    """The loose groups, and a few points that are from ten to thousands of times as far out as those are wide."""
+    return np.vstack([blobs(n - 5, seed), [[40, -30], [45, -35], [-150, 90], [300, 310], [-2000, -1500]]])
+
+
 ALL_SHAPES = [blobs, hot_spot, lattice, line, rings]
 
 

@@ -1,8 +1,11 @@
 import numpy as np
 import pytest
 
+from cohortlens.queries.segments import noise_summary
 from cohortlens.segmentation import bundles, mean_distances, quadtree, scores, silhouette
 from tests import brute_force, shapes
+from tests.awkward_tables import write_tables
+from tests.comparing import assert_same_rows
 
 FOUR_POINTS = np.array([[0, 0], [1, 0], [5, 0], [7, 0]])
 
@@ -30,7 +33,7 @@ def test_scores_of_four_points_on_a_line(spark):
 
 def test_scores_with_more_clusters_than_fit_one_list(spark, monkeypatch):
     monkeypatch.setattr(scores, "CLUSTERS_PER_LIST", 4)
-    monkeypatch.setattr(bundles, "CLUSTERS_PER_BUNDLE", 4)
+    monkeypatch.setattr(silhouette, "PATCHES_PER_TASK", 40)
     xy = shapes.hot_spot(500)
     labels = rough_labels(xy, k=30)
     found = scored(spark, xy, labels)
@@ -74,6 +77,36 @@ def test_mean_silhouette_of_one_wide_cluster_among_tiny_ones(spark):
     assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=1e-3)
 
 
+def test_many_small_clusters_are_spread_and_meet_only_their_neighbours(spark, monkeypatch):
+    labels = np.arange(100 * 40) % 100
+    xy = np.column_stack(np.divmod(labels, 10)) + np.random.default_rng(0).normal(0, 0.1, (len(labels), 2))
+    n_distances, n_groups = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    mean_distance, own_and_rival = silhouette._mean_distance, silhouette._own_and_rival
+
+    def counting_distances(x, y, patches):
+        n_distances.add(len(x) * patches.shape[1])
+        return mean_distance(x, y, patches)
+
+    def counting_groups(probes, patches):
+        n_groups.add(1)
+        return own_and_rival(probes, patches)
+
+    monkeypatch.setattr(silhouette, "_mean_distance", counting_distances)
+    monkeypatch.setattr(silhouette, "_own_and_rival", counting_groups)
+    monkeypatch.setattr(silhouette, "MIN_PATCHES_PER_BLOCK", 1)
+    found = silhouette.silhouette_score(shapes.points_table(spark, xy, labels)).first()
+    assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=1e-9)
+    assert n_groups.value >= spark.sparkContext.defaultParallelism and n_distances.value < 5 * 40 * len(xy)
+
+
+def test_the_noise_summary_counts_customers_whatever_their_features(spark, tmp_path):
+    customers = [(n, *[None if n == 1 else 1.0 * n] * 6, None, None) for n in range(1, 5)]
+    labels = [(1, -1, 0, None), (2, -1, 1, None), (3, 5, -1, None), (99, -1, -1, 3)]
+    folder = write_tables({"shoppers": customers, "shopper_labels": labels}, tmp_path)
+    expected = [("crm_segment", 3, 2, 1, 66.7), ("agency_segment", 3, 1, 2, 33.3), ("branch_segment", 0, 0, 0, None)]
+    assert_same_rows(noise_summary(spark, folder), expected)
+
+
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES)
 def test_silhouettes_through_a_deep_quadtree_are_exact(spark, monkeypatch, shape):
     monkeypatch.setattr(quadtree, "LEAF_SITES", 40)

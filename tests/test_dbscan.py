@@ -47,14 +47,23 @@ def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
     assert_every_setting_is_exact(spark, shapes.hot_spot(600), [0.2, 0.4], [3, 5])
 
 
-def test_scoring_merged_clouds_is_as_good_as_scoring_sites(spark, monkeypatch):
-    monkeypatch.setattr(dbscan, "MERGE_CLOUDS_ABOVE", 0)
+def test_clusters_far_smaller_than_eps_are_scored_closely(spark):
     xy = np.vstack([shapes.hot_spot(1000) / 100, shapes.blobs(1000) / 20 + [2, 0], shapes.line(1000) / 500 + [0, 2]])
     (trial,) = dbscan_grid(PointSet.of(shapes.points_table(spark, xy)), [1.0], [3]).trials.collect()
     expected = brute_force.silhouettes(xy, brute_force.dbscan_labels(xy, 1.0, 3)[0]).mean()
     assert trial.silhouette == pytest.approx(expected, abs=1e-3)
 
 
+def test_tight_clusters_score_the_same_in_a_table_of_any_size(spark):
+    places = np.repeat([[0, 0], [0.006, 0], [0.112, 0], [0.118, 0]], [90, 10, 90, 10], axis=0)
+    expected = brute_force.silhouettes(places, np.arange(200) // 100).mean()
+    for n_points in (200, 600_000):
+        x = "if(id % 200 < 100, 0, 0.112) + if(id % 100 < 90, 0, 0.006) + id * 1e-14D AS x"
+        points = PointSet.of(spark.range(n_points).selectExpr("id", x, "0D AS y"))
+        (trial,) = dbscan_grid(points, [0.1], [3]).trials.collect()
+        assert points.n_sites == n_points and trial.silhouette == pytest.approx(expected, abs=5e-4)
+
+
 def test_a_border_point_between_two_clusters_joins_the_lower_numbered(spark):
     xy = [[x, 0] for x in (2.0, 2.1, 2.2, 2.3, 1.0, 0.0, -0.1, -0.2, -0.3, 9.0)]
     assert labels(spark, xy, 1.0, 4) == [(0, True)] * 4 + [(0, False)] + [(1, True)] * 4 + [(-1, False)]

@@ -31,6 +31,18 @@ def test_outliers_on_several_scales_do_not_hide_the_bulk(spark):
     assert kmeans.fit_kmeans(prepared(spark, xy), [5])[5].inertia <= 1.01 * brute_force.kmeans_inertia(xy, 5)
 
 
+def test_fits_stay_tight_on_far_more_points_than_the_summary_has_cells(spark):
+    xy = shapes.far_outliers(100_000)
+    for k, fit in kmeans.fit_kmeans(prepared(spark, xy), [3, 7]).items():
+        assert fit.inertia <= 1.01 * brute_force.kmeans_inertia(xy, k)
+
+
+def test_a_start_that_begins_worse_but_ends_better_wins(spark):
+    points = prepared(spark, [[0, 0], [0, 1], [10, 0], [10, 1]])
+    (fit,) = kmeans.refine(points, [[[5, 0], [5, 1]], [[-20, 0], [30, 0]]]).values()
+    assert (fit.centres, fit.inertia) == ([[0, 0.5], [10, 0.5]], 1)
+
+
 def test_an_empty_cluster_moves_to_the_farthest_point(spark):
     points = prepared(spark, [[0, 0], [1, 0], [10, 0]])
     (fit,) = kmeans.refine(points, [[[2, 0], [-500, 0]]]).values()

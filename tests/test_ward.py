@@ -72,6 +72,14 @@ def test_nested_segments_are_about_as_tight_as_ward_cuts(spark, shape):
     assert (found.groupby([xy[:, 0], xy[:, 1]]).fine_cluster.nunique() == 1).all()
 
 
+def test_nested_segments_of_far_more_points_than_the_summary_has_cells(spark):
+    xy = shapes.far_outliers(100_000)
+    found, tree = ward_clusters_approx(shapes.points_table(spark, xy)).toPandas().sort_values("id"), fit(spark, xy)
+    for labels, k in ((found.coarse_cluster.to_numpy(), 3), (found.fine_cluster.to_numpy(), 12)):
+        exact = tree.clusters(k).toPandas().sort_values("id").cluster.to_numpy()
+        assert labels.max() == k - 1 and brute_force.inertia(xy, labels) <= 1.1 * brute_force.inertia(xy, exact)
+
+
 @pytest.mark.parametrize("n_sites", [0, 1, 2, 5])
 def test_nested_segments_of_fewer_sites_than_clusters(spark, n_sites):
     xy = np.repeat([[site**3, 0.0] for site in range(n_sites)], 3, axis=0)
