@@ -1,22 +1,8 @@
-"""Census answers as model input: how often each answer occurs in each class."""
+"""Census answers as model input. Answers are free text, so models keep what they learn of them in tables."""
 
-from __future__ import annotations
-
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import constant
-from cohortlens.operators.ranges import descending
-from cohortlens.operators.running import rank_within
-
-# Answers are free text. A model knows this many of the commonest values of each, which bounds its size;
-# a rarer or unseen value counts neither for nor against any class.
-MAX_VALUES = 256
-
 # Numbers become bands, which lets an additive model bend and keeps typing errors from pulling it.
 _BANDS = {
     "age": "floor(age / 5)",
@@ -25,56 +11,17 @@ _BANDS = {
     "hours_per_week": "floor(hours_per_week / 8)",
 }
 
-# Every value is blended with this many people of the overall class mix, so that rare ones say little.
-_PRIOR_PEOPLE = 20
-
 
 def is_holdout() -> Column:
     """True for the fifth of all rows that models never learn from, so that they can be tested on it."""
     return F.col("row_id") % 5 == 0
 
 
-def value_codes(known_values: Mapping[str, Sequence[str]]) -> list[Column]:
-    """For each answer, the position from 1 of the row's value among the known ones; 0 for any other."""
-    return [F.array_position(constant(values, "array<string>"), _value(name)) for name, values in known_values.items()]
-
-
-@dataclass(frozen=True)
-class Evidence:
-    """What each answer says about a person's class.
-
-    `log_ratios[answer][code, class]` is the log of how much likelier the class is given the value with that code
-    than it is overall, where it has the share `exp(log_prior[class])`.
-    """
-
-    known_values: dict[str, list[str]]
-    log_prior: np.ndarray
-    log_ratios: dict[str, np.ndarray]
-
-    @classmethod
-    def count(cls, examples: DataFrame, answers: Sequence[str], n_classes: int) -> Evidence:
-        """Count in one scan over `examples`, whose `label` is a class from 0."""
-        cells = examples.select("label", *[_value(name).alias(name) for name in answers])
-        per_class = cells.unpivot("label", list(answers), "answer", "value").groupBy("answer", "value", "label").count()
-        per_value = per_class.groupBy("answer", "value").agg(
-            F.sum("count").alias("n_rows"), F.collect_list(F.struct("label", "count")).alias("classes")
-        )
-        known_values = {name: [] for name in answers}
-        counts = {name: np.zeros((MAX_VALUES + 1, n_classes)) for name in answers}
-        commonest = rank_within(per_value, ["answer"], [descending("n_rows"), "value"], top=MAX_VALUES)
-        for row in sorted(commonest.collect(), key=lambda row: row.place):
-            known_values[row.answer].append(row.value)
-            for label, count in row.classes:
-                counts[row.answer][row.place, label] = count
-
-        class_sizes = np.max([table.sum(axis=0) for table in counts.values()], axis=0) + 1
-        prior = class_sizes / class_sizes.sum()
-        log_ratios = {}
-        for name, values in known_values.items():
-            blended = counts[name][: len(values) + 1] + _PRIOR_PEOPLE * prior
-            log_ratios[name] = np.log(blended / blended.sum(axis=1, keepdims=True) / prior)
-        return cls(known_values, np.log(prior), log_ratios)
+def answer_value(answer: str) -> Column:
+    """An answer, or the band of a numeric one, as text. A missing answer is a value too."""
+    return F.expr(f"coalesce(string({_BANDS.get(answer, answer)}), '(missing)')")
 
 
-def _value(answer: str) -> Column:
-    return F.expr(f"coalesce(string({_BANDS.get(answer, answer)}), '(missing)')")
+def value_code(answer: Column, value: Column) -> Column:
+    """A 64-bit hash that stands for a value of an answer, however long its text."""
+    return F.xxhash64(answer, value)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -12,63 +12,75 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
-from cohortlens.models.features import Evidence, is_holdout, value_codes
+from cohortlens.models.features import answer_value, is_holdout, value_code
 from cohortlens.operators.census import UNKNOWN, income_label
+from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.reshape import stack_categories
 from cohortlens.operators.running import RunningSum, with_running_sums
-from cohortlens.runtime import materialize, on_all_cores
+from cohortlens.runtime import materialize
 from cohortlens.sources.parameters import load_parameters, save_parameters
 from cohortlens.sources.records import from_records
+from cohortlens.sources.sinks import read_table, write_table
 from cohortlens.sources.tables import CENSUS_ANSWERS
 
 PREDICTORS = [name for name in CENSUS_ANSWERS if name != "income"]
 
+# Every value is blended with this many people of the overall class mix, so that rare ones say little.
+_PRIOR_PEOPLE = 20
+
+_SCORECARD = "answer string, value string, points double"
+_POINTS = [f"_{name}_points" for name in PREDICTORS]
+
 
 @dataclass(frozen=True)
 class IncomeModel:
-    """A scorecard: the log odds of a high income are `base_points` plus the `points` for the code of each answer.
+    """A scorecard: the log odds of a high income are `base_points` plus the points for the value of each answer.
 
-    Every answer's contribution can be read off, which is what an audit of the model needs.
+    `scorecard` is a table of `n_values` rows, with the `points` of every `answer` and `value` that was seen. Every
+    answer's contribution can be read off, which is what an audit of the model needs. An unseen value has no points.
     """
 
-    known_values: dict[str, list[str]]
-    points: dict[str, list[float]]
+    scorecard: DataFrame
+    n_values: int
     base_points: float = 0.0
 
     @classmethod
     def fit(cls, people: DataFrame) -> IncomeModel:
-        """Learn from everyone outside the holdout whose income class is known.
+        """Learn from everyone outside the holdout whose income class is known, in one scan of the people.
 
         Each answer first gets its weight of evidence. A logistic regression on these twelve numbers then scales down
-        answers that say the same thing, and converges in far fewer passes than one on indicator columns.
+        answers that say the same thing, and converges in far fewer passes than one on indicator columns. People who
+        answer alike are one weighted example.
         """
-        examples = people.where(~is_holdout()).withColumn("label", income_label()).where("label IS NOT NULL")
-        evidence = Evidence.count(examples, PREDICTORS, n_classes=2)
-        weights = {name: ratios[:, 1] - ratios[:, 0] for name, ratios in evidence.log_ratios.items()}
-        unscaled = cls(evidence.known_values, {name: weight.tolist() for name, weight in weights.items()})
-        encoded = on_all_cores(examples).select("label", F.array(unscaled._points()).alias("weights"))
+        answers = [answer_value(name).alias(name) for name in PREDICTORS]
+        labelled = people.where(~is_holdout()).select(income_label().alias("label"), *answers).dropna(subset="label")
+        examples = materialize(labelled.groupBy(labelled.columns).agg(F.count("*").alias("n_rows")))
+        unscaled = cls(*_weights_of_evidence(examples))
+        encoded = unscaled._with_points(examples, F.col, PREDICTORS).select("label", "n_rows", F.array(_POINTS))
         # One imagined average person of each class is Laplace's prior. It keeps the fit defined if a class is empty.
-        prior = from_records(people.sparkSession, [(label, np.zeros(len(weights))) for label in (0, 1)], encoded.schema)
-        training = materialize(encoded.union(prior)).withColumn("features", array_to_vector(F.col("weights")))
-        fitted = LogisticRegression(regParam=0.001, tol=1e-5).fit(training)
+        imagined = [(label, 1, np.zeros(len(PREDICTORS))) for label in (0, 1)]
+        prior = from_records(people.sparkSession, imagined, "label int, n_rows bigint, weights array<double>")
+        training = materialize(prior.union(encoded)).withColumn("features", array_to_vector(F.col("weights")))
+        fitted = LogisticRegression(regParam=0.001, tol=1e-5, weightCol="n_rows").fit(training)
         # The last digits depend on the order in which tasks finish; without them a rerun gives the very same model.
         base_points, *scales = np.round([fitted.intercept, *fitted.coefficients.toArray()], 5).tolist()
-        points = {name: (scale * weights[name]).tolist() for name, scale in zip(weights, scales)}
-        return cls(evidence.known_values, points, base_points)
+        scale = constant(dict(zip(PREDICTORS, scales)), "map<string, double>")[F.col("answer")]
+        return cls(unscaled.scorecard.withColumn("points", scale * F.col("points")), unscaled.n_values, base_points)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> IncomeModel:
         """The model that `save` stored at `path`."""
-        return cls(**load_parameters(spark, path))
+        return cls(read_table(spark, f"{path}/scorecard", _SCORECARD), **load_parameters(spark, f"{path}/parameters"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the scorecard."""
-        save_parameters(spark, asdict(self), path)
+        """Store the scorecard as a Parquet table, and the numbers that go with it."""
+        write_table(self.scorecard, f"{path}/scorecard")
+        save_parameters(spark, {"n_values": self.n_values, "base_points": self.base_points}, f"{path}/parameters")
 
     def score(self, people: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Per person: `is_holdout`, the true `label`, the `probability` of a high income, and the `predicted` label."""
-        log_odds = sum(self._points(), F.lit(self.base_points))
-        scored = people.select(
+        log_odds = sum(map(F.col, _POINTS), F.lit(self.base_points))
+        scored = self._with_points(people, answer_value, ["row_id"]).select(
             "row_id",
             *keep,
             is_holdout().alias("is_holdout"),
@@ -77,9 +89,13 @@ class IncomeModel:
         )
         return scored.withColumn("predicted", F.expr("int(probability >= 0.5)"))
 
-    def _points(self) -> list[Column]:
-        tables = [constant(self.points[name], "array<double>") for name in self.known_values]
-        return [F.get(table, code.cast("int")) for table, code in zip(tables, value_codes(self.known_values))]
+    def _with_points(self, rows: DataFrame, value: Callable[[str], Column], spread_by: Sequence[str]) -> DataFrame:
+        lookup = self.scorecard.select(value_code(F.col("answer"), F.col("value")), "points")
+        rows = rows.withColumns({f"_{name}_code": value_code(F.lit(name), value(name)) for name in PREDICTORS})
+        for name, points in zip(PREDICTORS, _POINTS):
+            code = f"_{name}_code"
+            rows = join_lookup(rows, lookup.toDF(code, points), [code], spread_by, how="left", at_most=self.n_values)
+        return rows.fillna(0.0, _POINTS)
 
 
 def prediction_quality(scored: DataFrame) -> DataFrame:
@@ -120,3 +136,15 @@ def group_gaps(scored: DataFrame, attributes: Sequence[str]) -> DataFrame:
         "try_divide(n_correct_high, n_high) AS true_positive_rate",
         "try_divide(n_predicted - n_correct_high, n_rows - n_high) AS false_positive_rate",
     )
+
+
+def _weights_of_evidence(examples: DataFrame) -> tuple[DataFrame, int]:
+    """For every value of every answer, by how much it raises the log odds of a high income; and how many there are."""
+    cells = examples.unpivot(["label", "n_rows"], PREDICTORS, "answer", "value")
+    sums = [F.expr("sum(label * n_rows) AS n_high"), F.expr("sum((1 - label) * n_rows) AS n_low")]
+    counts = materialize(cells.groupBy("answer", "value").agg(*sums))
+    n_values, *totals = counts.agg(F.count("*"), F.sum("n_high"), F.sum("n_low")).first()
+    n_high, n_low = ((total or 0) / len(PREDICTORS) + 1 for total in totals)
+    imagined_high, imagined_low = (_PRIOR_PEOPLE * size / (n_high + n_low) for size in (n_high, n_low))
+    points = F.log1p(F.col("n_high") / imagined_high) - F.log1p(F.col("n_low") / imagined_low)
+    return counts.select("answer", "value", points.alias("points")), n_values

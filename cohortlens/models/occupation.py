@@ -2,39 +2,59 @@
 
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import constant
-from cohortlens.models.features import Evidence, is_holdout, value_codes
+from cohortlens.models.features import answer_value, is_holdout, value_code
 from cohortlens.operators.census import UNKNOWN
+from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.ranges import descending
+from cohortlens.operators.running import rank_within
+from cohortlens.runtime import materialize
 from cohortlens.sources.tables import CENSUS_ANSWERS
 
 PREDICTORS = [name for name in CENSUS_ANSWERS if name != "occupation"]
 
-# Occupations are free text. The model chooses among this many of the commonest, which bounds its size.
-MAX_OCCUPATIONS = 128
-
 
 @dataclass(frozen=True)
 class OccupationModel:
-    """A naive Bayes classifier whose classes are the `occupations`."""
+    """A naive Bayes classifier, kept as sparse tables that hold every occupation and every value of every answer.
+
+    A value that c people of an occupation gave, where independence would lead one to expect e, multiplies the
+    occupation's odds by (1 + s c) / (1 + s e). The strength s of an answer is estimated from how much its counts
+    scatter beyond chance, so an answer that says nothing about occupations adds no noise, however small they are.
+    """
 
-    occupations: list[str]
-    evidence: Evidence
+    occupations: DataFrame
+    values: DataFrame
+    pairs: DataFrame
+    n_pairs: int
 
-    def prediction(self) -> Column:
-        """A person's likeliest occupation; null only if the model had nobody to learn from."""
-        log_prior, log_ratios = self.evidence.log_prior, list(self.evidence.log_ratios.values())
+    def predict(self, people: DataFrame) -> DataFrame:
+        """Add `predicted_occupation`, which is null only if the model had nobody to learn from.
 
-        @F.arrow_udf("bigint")
-        def likeliest(*codes: pa.Array) -> pa.Array:
-            scores = sum((table[code.to_numpy()] for table, code in zip(log_ratios, codes)), log_prior)
-            return pa.array(scores.argmax(axis=1))
+        Each of a person's answers nominates the occupations that are commonest with it, and the likeliest nominee
+        given all the answers wins. People who answer alike are judged once.
+        """
+        coded = people.withColumn("_codes", _codes())
+        patterns = coded.select("_codes").distinct().select(F.xxhash64("_codes").alias("pattern"), F.explode("_codes"))
+        known = join_lookup(patterns.toDF("pattern", "code"), self.values, ["code"], spread_by=["pattern"])
+        ballots = known.groupBy("pattern").agg(
+            F.sort_array(F.collect_list(F.struct("code", "rate"))).alias("answers"),
+            F.array_distinct(F.flatten(F.collect_list("nominees"))).alias("nominees"),
+        )
+        terms = ballots.select("pattern", "answers", F.inline("nominees")).selectExpr("*", "inline(answers)")
+        weighed = join_lookup(terms, self.pairs, ["code", "job"], ["pattern"], how="left", at_most=self.n_pairs)
+        log_odds = F.expr("log(job_rows) + sum(coalesce(support, 0) - log1p(rate * job_rows)) AS log_odds")
+        ranked = weighed.groupBy("pattern", "job", "job_rows").agg(log_odds)
+        best = rank_within(ranked, ["pattern"], [descending("log_odds"), "job"], top=1)
+        winners = materialize(best.select("pattern", "job"))
 
-        chosen = likeliest(*value_codes(self.evidence.known_values))
-        return F.get(constant(self.occupations, "array<string>"), chosen.cast("int"))
+        keyed = coded.withColumn("pattern", F.xxhash64("_codes"))
+        guessed = join_lookup(keyed, winners, ["pattern"], spread_by=["row_id"], how="left")
+        names = self.occupations.selectExpr("job", "occupation AS predicted_occupation")
+        named = join_lookup(guessed, names, ["job"], spread_by=["row_id"], how="left")
+        return named.select(*people.columns, "predicted_occupation")
 
 
 def row_role() -> Column:
@@ -43,11 +63,36 @@ def row_role() -> Column:
     return F.when(missing, "missing").when(is_holdout(), "holdout").otherwise("training")
 
 
-def fit_occupation_model(people: DataFrame) -> OccupationModel:
-    """Learn from the training rows. Naive Bayes needs only counts, so this takes two scans at any size."""
-    training = people.where(row_role() == "training")
-    commonest = training.groupBy("occupation").count().orderBy(F.desc("count"), "occupation").take(MAX_OCCUPATIONS)
-    occupations = [row.occupation for row in commonest]
-    label = F.array_position(constant(occupations, "array<string>"), F.col("occupation")) - 1
-    examples = training.withColumn("label", label).where("label >= 0")
-    return OccupationModel(occupations, Evidence.count(examples, PREDICTORS, n_classes=max(len(occupations), 1)))
+def fit_occupation_model(people: DataFrame, nominees_per_answer: int = 2) -> OccupationModel:
+    """Learn from all training rows. Naive Bayes needs only counts, so this takes two scans at any size."""
+    training = people.where(row_role() == "training").withColumn("job", F.xxhash64("occupation"))
+    occupations = materialize(training.groupBy("job", "occupation").agg(F.count("*").alias("job_rows")))
+    n_jobs, n_rows = occupations.agg(F.count("*"), F.coalesce(F.sum("job_rows"), F.lit(1))).first()
+    cells = training.select("job", F.posexplode(_codes()).alias("answer", "code"))
+    counts = materialize(cells.groupBy("answer", "code", "job").agg(F.count("*").alias("n_rows")))
+    n_pairs = counts.count()
+
+    sized = join_lookup(counts, occupations.drop("occupation"), ["job"], spread_by=["code"], at_most=n_jobs)
+    coincidences = F.expr("sum(n_rows / job_rows * (n_rows - 1)) / sum(n_rows)") * n_rows
+    totals = sized.groupBy("answer", "code").agg(F.sum("n_rows").alias("value_rows"), coincidences.alias("found"))
+    # One imagined coincidence keeps the estimate defined when every value or occupation occurs only once.
+    by_chance = (n_rows - F.count("*")) * ((n_rows - n_jobs) / max(n_rows - 1, 1))
+    strength = F.greatest((F.sum("found") + F.count("*")) / (by_chance + 1) - 1, F.lit(0.0))
+    strengths = totals.groupBy("answer").agg(strength.alias("strength"))
+
+    commonest = rank_within(sized, ["code"], [descending("n_rows"), descending("job_rows"), "job"], nominees_per_answer)
+    nominees = commonest.groupBy("code").agg(F.collect_list(F.struct("job", "job_rows")).alias("nominees"))
+    # `strengths` has one row per answer.
+    values = materialize(totals.join(F.broadcast(strengths), "answer").join(nominees, "code"))
+    weighted = join_lookup(counts, values["code", "strength"], ["code"], spread_by=["job"], at_most=n_pairs)
+    return OccupationModel(
+        occupations,
+        values.select("code", (F.col("strength") * F.col("value_rows") / n_rows).alias("rate"), "nominees"),
+        weighted.selectExpr("code", "job", "log1p(strength * n_rows) AS support"),
+        n_pairs,
+    )
+
+
+def _codes() -> Column:
+    """The codes of a person's answers, and one that everybody has, which nominates the commonest occupations."""
+    return F.array(*(value_code(F.lit(name), answer_value(name)) for name in PREDICTORS), F.lit(0))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.models import income, occupation
 from cohortlens.models.features import is_holdout
+from cohortlens.operators import joins
 from cohortlens.plans.learning import classify_incomes, impute_occupations
 from cohortlens.queries import learning
 from cohortlens.sources.tables import load_table, table_path
@@ -48,8 +49,28 @@ def test_holdout_answers_do_not_reach_the_models(spark, tiny_dir):
     lies = {"income": " >50K", "occupation": " Lighthouse-keeper"}
     altered = people.withColumns({name: F.when(is_holdout(), lie).otherwise(F.col(name)) for name, lie in lies.items()})
     assert_same_rows(*(income.IncomeModel.fit(df).score(people) for df in (people, altered)))
-    guesses = [occupation.fit_occupation_model(df).prediction() for df in (people, altered)]
-    assert people.where(~guesses[0].eqNullSafe(guesses[1])).isEmpty()
+    assert_same_rows(*(occupation.fit_occupation_model(df).predict(people) for df in (people, altered)))
+
+
+def with_many_educations(spark, data_dir, n_educations):
+    """The census with made-up educations, of which each fixes the occupation and the income."""
+    level = F.pmod(F.xxhash64("row_id"), F.lit(n_educations))
+    answers = {"education": F.format_string(" School %d", level), "occupation": F.format_string(" Trade %d", level)}
+    high = F.when(level % 3 == 0, " >50K").otherwise(" <=50K")
+    return load_table(spark, data_dir, "census_people").withColumns({**answers, "income": high})
+
+
+@pytest.mark.parametrize("n_occupations", [200, 2000])
+def test_every_occupation_can_be_predicted(spark, monkeypatch, tmp_path, small_dir, n_occupations):
+    if n_occupations == 2000:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    saved = impute_occupations(spark, with_many_educations(spark, small_dir, n_occupations), str(tmp_path))
+    assert saved["holdout_accuracy"].first().accuracy == 1
+
+
+def test_every_education_counts(spark, tmp_path, small_dir):
+    saved = classify_incomes(spark, with_many_educations(spark, small_dir, 600), str(tmp_path))
+    assert saved["holdout_quality"].first().area_under_roc == 1
 
 
 def test_group_gaps_add_up_under_both_attributes(spark, tiny_dir):
@@ -93,4 +114,4 @@ def test_models_without_anything_to_learn_from(spark, awkward_dir):
     holdout = load_table(spark, awkward_dir, "census_people").where(is_holdout())
     probabilities = income.IncomeModel.fit(holdout).score(holdout).select("probability").distinct()
     assert_same_rows(probabilities, [(0.5,)])
-    assert holdout.where(occupation.fit_occupation_model(holdout).prediction().isNotNull()).isEmpty()
+    assert occupation.fit_occupation_model(holdout).predict(holdout).where("predicted_occupation IS NOT NULL").isEmpty()
