@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import census, code_books, gradebooks, ingest, learning, sales, shoppers
+from cohortlens.plans import census, code_books, gradebooks, ingest, learning, sales, shoppers, two_way
 from cohortlens.session import build_session
 from cohortlens.sources.inputs import CsvFiles, Source
 from cohortlens.streaming.census import ingest_census_stream, monitor_bias
@@ -25,6 +25,7 @@ JOBS: dict[str, Job] = {
     "drop-sparse-answers": census.drop_sparse_answers,
     "income-gaps": census.income_gap_report,
     "education-by-district": census.education_by_district,
+    "percent-tables": two_way.percent_tables,
     "classify-incomes": learning.classify_incomes,
     "audit-income-model": learning.audit_income_model,
     "impute-occupations": learning.impute_occupations,
@@ -47,8 +48,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     job, inputs = JOBS[args.job], {}
     for name in _inputs(job, Source):
-        path = getattr(args, name)
-        inputs[name] = CsvFiles(path, f"{args.output}/rejected_csv_{name}") if name in args.csv else path
+        inputs[name] = getattr(args, name)
+        if name in args.csv:
+            quarantine = f"{args.output}/rejected_csv_{name}"
+            inputs[name] = CsvFiles(inputs[name], quarantine, args.na_values, args.multi_line)
     for name in _inputs(job, Feed):
         inputs[name] = Feed(getattr(args, name), args.files_per_batch, args.interval)
     spark = spark or build_session(f"cohortlens {args.job}", settings=dict(args.conf))
@@ -85,4 +88,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE")
         if tables := _inputs(job, Source):
             command.add_argument("--csv", nargs="+", choices=tables, help="tables that are CSV rather than Parquet")
+            command.add_argument("--na-values", nargs="+", default=CsvFiles.na_values, help="CSV marks for no value")
+            command.add_argument(
+                "--multi-line",
+                action=argparse.BooleanOptionalAction,
+                default=CsvFiles.multi_line,
+                help="whether quoted CSV fields may hold line breaks; if not, large files are read in parallel",
+            )
     return parser

@@ -1,12 +1,14 @@
 """The conventions of the census: how it writes an unknown answer and a high income."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.functions.predicates import holds
 from cohortlens.functions.text import strip
 from cohortlens.operators.cleaning import drop_missing, fill_missing, replace_sentinel, strip_strings
 from cohortlens.operators.ordering import sample_n
+from cohortlens.operators.summary import with_bin_numbers
 from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_CATEGORIES
 
 # Answers start with a blank, also the mark for an unknown one. The two income classes are given without padding.
@@ -50,6 +52,32 @@ def complete_case_income_rates(people: DataFrame) -> DataFrame:
     return groups.withColumn("rate", F.expr("n_high / n_rows"))
 
 
+def age_hours_map(people: DataFrame, bins: int = 30) -> DataFrame:
+    """Per sex and occupied cell of a grid of age against weekly hours: its people, high incomes and capital gains.
+
+    This is the scatter plot of the whole census. People who lack an age, hours or sex are left out.
+    """
+    axes = {"age": "age", "hours_per_week": "hours"}
+    placed = drop_missing(people, [*axes, "sex"])
+    binned, edges = with_bin_numbers(placed, list(axes), bins, keep=["sex", "income", "capital_gain"])
+    cells = binned.groupBy("sex", *axes).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(has_high_income().cast("int")).alias("high_rate"),
+        F.avg(F.coalesce("capital_gain", F.lit(0))).alias("mean_capital_gain"),
+    )
+    # The window sees at most `bins ** 2` cells.
+    share = F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("sex"))
+    return cells.select(
+        "sex",
+        *(F.col(name).alias(f"{short}_bin") for name, short in axes.items()),
+        *(F.get(constant(edges[name], "array<double>"), name).alias(f"{short}_low") for name, short in axes.items()),
+        "n_rows",
+        share.alias("share_of_sex"),
+        "high_rate",
+        "mean_capital_gain",
+    )
+
+
 def scatter_sample(people: DataFrame, n: int = 3000, seed: int = 42) -> DataFrame:
     """A repeatable sample to plot age against hours, coloured by sex and sized by capital gain."""
     plotted = people.select("row_id", "age", "hours_per_week", "sex", "capital_gain")

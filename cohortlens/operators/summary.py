@@ -95,28 +95,35 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 30) -> DataFrame:
     A bin holds the `n_values` from its `low_edge` up to but excluding its `high_edge`; the last also holds the
     maximum. A constant column spans half a unit to either side, and a column without values has no bins.
     """
+    binned, edges = with_bin_numbers(df, cols, bins)
+    all_bins = [(name, number, *span) for name in cols for number, span in enumerate(pairwise(edges[name]))]
+    counts = (
+        binned.unpivot([], columns(cols), "col_name", "bin_no")
+        .groupBy("col_name", "bin_no")
+        .agg(F.count("*").alias("n_values"))
+    )
+    frame = from_records(df.sparkSession, all_bins, "col_name string, bin_no int, low_edge double, high_edge double")
+    # `counts` has at most `bins + 1` rows per column.
+    return frame.join(F.broadcast(counts), ["col_name", "bin_no"], "left").fillna({"n_values": 0})
+
+
+def with_bin_numbers(
+    df: DataFrame, cols: Sequence[str], bins: int, keep: Sequence[str] = ()
+) -> tuple[DataFrame, dict[str, list[float]]]:
+    """The `keep` columns and, in place of each of `cols`, the number of its `histogram` bin; and the bins' edges."""
     if bins < 1:
         raise ValueError("bins must be at least 1")
     whole = [name for name in cols if name in names_of_type(df, IntegralType)]
-    values = finite_numbers(df, [name for name in cols if name not in whole], keep=whole)
+    values = finite_numbers(df, [name for name in cols if name not in whole], keep=[*keep, *whole])
     extremes = values.agg(*[F.array(F.min(value), F.max(value)) for value in columns(cols)]).collect()[0]
 
-    all_bins, bin_numbers = [], []
+    all_edges, bin_numbers = {}, []
     for name, (lowest, highest) in zip(cols, extremes):
         edges = [] if lowest is None else _bin_edges(lowest, highest, bins)
-        all_bins += [(name, number, *span) for number, span in enumerate(pairwise(map(float, edges)))]
+        all_edges[name] = [float(edge) for edge in edges]
         starts = [math.ceil(edge) if name in whole else float(edge) for edge in edges[1:-1] if edge <= highest]
         bin_numbers.append(interval_number(name, starts).alias(name))
-
-    counts = (
-        values.select(bin_numbers)
-        .unpivot([], columns(cols), "col_name", "bin_no")
-        .groupBy("col_name", "bin_no")
-        .agg(F.count("*").alias("n_values"))
-    )
-    frame = from_records(df.sparkSession, all_bins, "col_name string, bin_no int, low_edge double, high_edge double")
-    # `counts` has at most `bins + 1` rows per column.
-    return frame.join(F.broadcast(counts), ["col_name", "bin_no"], "left").fillna({"n_values": 0})
+    return values.select(*columns(keep), *bin_numbers), all_edges
 
 
 def _bin_edges(lowest: float, highest: float, bins: int) -> list[Fraction]:

@@ -6,10 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.missing import any_null
+from cohortlens.functions.names import columns
 from cohortlens.operators import bias, census, frequencies, quality, summary, two_way
 from cohortlens.operators.cleaning import drop_missing, replace_sentinel, strip_strings
+from cohortlens.operators.ranges import descending
+from cohortlens.operators.running import rank_within
 from cohortlens.plans.ingest import ingest_census
 from cohortlens.plans.two_way import publish_two_way
+from cohortlens.runtime import materialize
 from cohortlens.sources.inputs import Source, read_source
 from cohortlens.sources.sinks import publish
 from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_CATEGORIES, CENSUS_NUMBERS, CENSUS_RECORD
@@ -39,7 +44,7 @@ def quality_audit(spark: SparkSession, lines: Source, output: str) -> dict[str,
         "unknown_counts": lambda: quality.sentinel_counts(answers.select(CENSUS_CATEGORIES), census.UNKNOWN),
         "cleaned": cleaned,
         "complete_records": complete,
-        "findings": lambda: _findings(cleaned.select(CENSUS_ANSWERS), complete),
+        "findings": lambda: _findings(cleaned.select(CENSUS_ANSWERS)),
     }
     return loaded | publish(spark, output, tables)
 
@@ -98,23 +103,35 @@ def education_by_district(spark: SparkSession, people: Source, output: str) -> d
     return publish_two_way(cells, "district_id", "education", "n_rows", output)
 
 
-def _findings(cleaned: DataFrame, complete: DataFrame) -> DataFrame:
+def _findings(cleaned: DataFrame) -> DataFrame:
+    """All figures from two scans: one wide aggregate, and one count of the sensitive answers."""
+
     def section(name: str, table: DataFrame, figure: str, **labels: str) -> DataFrame:
         described = [F.expr(labels.get(label, "''")).alias(label) for label in ("col_name", "category", "income")]
-        return table.select(F.lit(name).alias("section"), *described, F.expr(figure).cast("double").alias("figure"))
-
-    def shares(name: str, table: DataFrame) -> DataFrame:
-        main = frequencies.value_shares(table, census.SENSITIVE_ANSWERS, top=10)
-        return section(name, main, "share", col_name="col_name", category="category")
+        return table.select(F.expr(name).alias("section"), *described, F.expr(figure).cast("double").alias("figure"))
 
-    groups = complete.unpivot(["income"], ["sex", "race"], "col_name", "category")
-    incomes = two_way.crosstab(groups, "category", "income", by=["col_name"])
+    records = cleaned.withColumn("complete", ~any_null(columns(CENSUS_ANSWERS)))
+    figures = [
+        "'rows', '', 'all', double(count(*))",
+        "'rows', '', 'complete', double(count_if(complete))",
+        *(f"'missing_pct', '{name}', '', 100 * avg(int({name} IS NULL))" for name in CENSUS_ANSWERS),
+    ]
+    totals = records.selectExpr(f"stack({len(figures)}, {', '.join(figures)}) AS (name, col_name, category, figure)")
+
+    cells = records.unpivot(["complete", "income"], census.SENSITIVE_ANSWERS, "col_name", "category")
+    counts = materialize(cells.where("category IS NOT NULL").groupBy(cells.columns).agg(F.count("*").alias("n_rows")))
+    stage = F.expr("explode(if(complete, array('share_before', 'share_after'), array('share_before'))) AS name")
+    sizes = counts.select("*", stage).groupBy("name", "col_name", "category").agg(F.sum("n_rows").alias("n_rows"))
+    wholes = sizes.groupBy("name", "col_name").agg(F.sum("n_rows").alias("whole"))
+    main = rank_within(sizes, ["name", "col_name"], [descending("n_rows"), "category"], top=10)
+    # `wholes` has at most two rows per sensitive answer.
+    shares = main.join(F.broadcast(wholes), ["name", "col_name"])
+
+    groups = counts.where("complete AND col_name IN ('sex', 'race')")
+    incomes = two_way.crosstab(groups, "category", "income", by=["col_name"], weight="n_rows")
     sections = [
-        section("rows", cleaned, "count(*)", category="'all'"),
-        section("rows", complete, "count(*)", category="'complete'"),
-        section("missing_pct", quality.missing_report(cleaned), "missing_pct", col_name="col_name"),
-        shares("share_before", cleaned),
-        shares("share_after", complete),
-        section("income_pct", incomes, "row_pct", col_name="col_name", category="category", income="income"),
+        section("name", totals, "figure", col_name="col_name", category="category"),
+        section("name", shares, "n_rows / whole", col_name="col_name", category="category"),
+        section("'income_pct'", incomes, "row_pct", col_name="col_name", category="category", income="income"),
     ]
     return reduce(DataFrame.unionByName, sections)

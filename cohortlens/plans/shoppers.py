@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.names import columns
 from cohortlens.functions.predicates import holds
 from cohortlens.operators import frequencies, quality, summary, two_way
 from cohortlens.operators.joins import join_lookup
@@ -52,9 +53,9 @@ def segment_customers(
 ) -> dict[str, DataFrame]:
     """Scale, project, tune three clustering models, label every customer with the winner and describe the segments.
 
-    `segmented` has every customer with its `cluster` and the `WINNER_COLUMNS`. Customers with unusable features are
-    no point, have no cluster, and are also saved as `set_aside`. If there are too few distinct customers for any
-    model, they form one segment.
+    `segmented` has every customer with its scores `pc1` and `pc2`, its `cluster` and the `WINNER_COLUMNS`, and
+    `dendrogram` the last 29 merges of the Ward tree. Customers with unusable features are no point, have no cluster,
+    and are also saved as `set_aside`. If there are too few distinct customers for any model, they form one segment.
     """
     spark = customers.sparkSession
     projection = Projection.fit(customers, features)
@@ -73,19 +74,20 @@ def segment_customers(
     (comparison, tunings), saved, _ = concurrently(spark, first_steps).values()
 
     sites = comparison.label_sites() if comparison.best else points.sites.withColumn("cluster", F.lit(0))
-    clusters = sites.selectExpr("x AS _x", "y AS _y", "cluster")
-    placed = projection.place(customers, "_x", "_y")
-    labelled = join_lookup(placed, clusters, ["_x", "_y"], spread_by=[id_col], how="left", at_most=points.n_sites)
+    clusters = sites.selectExpr("x AS pc1", "y AS pc2", "cluster")
+    placed = projection.place(customers, "pc1", "pc2")
+    labelled = join_lookup(placed, clusters, ["pc1", "pc2"], spread_by=[id_col], how="left", at_most=points.n_sites)
     winner = {name: F.lit((comparison.best or {}).get(name)).cast(kind) for name, kind in WINNER_COLUMNS.items()}
-    described = labelled.drop("_x", "_y").withColumns({"is_point": is_point, **winner})
+    described = labelled.select(*columns(placed.columns), "cluster").withColumns({"is_point": is_point, **winner})
     segmented = write_table(described, f"{output}/segmented")
 
     reports = {
         **{f"{model}_trials": tuned.trials for model, tuned in tunings.items()},
         "model_comparison": comparison.trials,
+        "dendrogram": tunings["ward"].tree.dendrogram,
         "segment_profile": lambda: profiles.segment_profile(segmented, features),
         "segment_composition": lambda: profiles.segment_composition(segmented, categories),
-        "segment_centroids": profiles.segment_centroids(sites),
+        "segment_centroids": profiles.segment_centroids(segmented.selectExpr("cluster", "pc1 AS x", "pc2 AS y")),
     }
     return saved | {"segmented": segmented} | publish(spark, output, reports)
 

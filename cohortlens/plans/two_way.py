@@ -1,20 +1,48 @@
-"""Saving a two-way table in both of its forms."""
+"""Saving two-way tables in both of their forms."""
 
-import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.operators.two_way import TooManyColumns, spread
-from cohortlens.sources.sinks import write_table
-
-_log = logging.getLogger(__name__)
+from cohortlens.operators import census, two_way
+from cohortlens.operators.cleaning import drop_missing
+from cohortlens.segmentation.profiles import in_segments
+from cohortlens.sources.inputs import Source, read_source
+from cohortlens.sources.sinks import publish, write_table
+from cohortlens.sources.tables import CENSUS_ANSWERS, CENSUS_RECORD
 
 
 def publish_two_way(cells: DataFrame, row: str, col: str, value: str, output: str) -> dict[str, DataFrame]:
-    """Save `cells` as `long`, which always holds everything, and as `wide` if its headings fit into columns."""
-    tables = {"long": write_table(cells, f"{output}/long")}
-    try:
-        tables["wide"] = write_table(spread(tables["long"], row, col, value), f"{output}/wide")
-    except TooManyColumns as error:
-        _log.warning("No wide table was saved: %s", error)
-    return tables
+    """Save `cells` as `long`, and as `wide` with a column for every heading."""
+    long = write_table(cells, f"{output}/long")
+    return {"long": long, "wide": write_table(two_way.spread(long, row, col, value), f"{output}/wide")}
+
+
+def percent_tables(
+    spark: SparkSession, people: Source, shoppers: Source, labels: Source, output: str, scheme: str = "crm_segment"
+) -> dict[str, DataFrame]:
+    """Save four wide tables of row percents, ready for stacked bar charts.
+
+    `income_by_sex` and `income_by_race` cover the people who gave every answer, and `gender_by_segment` and
+    `category_by_segment` the customers in a segment. `long` has the cells of all four, and `rows` their rows as lists.
+    """
+    answers = census.unknown_as_null(read_source(spark, people, f"row_id bigint, {CENSUS_RECORD}"))
+    customers = read_source(spark, shoppers, "shopper_id bigint, gender string, preferred_category string")
+    segments = in_segments(read_source(spark, labels, f"shopper_id bigint, {scheme} int").toDF("shopper_id", "cluster"))
+    incomes = drop_missing(answers, CENSUS_ANSWERS).selectExpr(
+        "stack(2, 'income_by_sex', sex, 'income_by_race', race) AS (table_name, row_label)", "income AS heading"
+    )
+    tastes = customers.join(segments, "shopper_id").selectExpr(
+        "stack(2, 'gender_by_segment', gender, 'category_by_segment', preferred_category) AS (table_name, heading)",
+        "string(cluster) AS row_label",
+    )
+    counted = two_way.crosstab(incomes.unionByName(tastes), "row_label", "heading", by=["table_name"])
+    cells = write_table(counted, f"{output}/long")
+
+    def wide(name: str) -> DataFrame:
+        return two_way.spread(cells.where(F.col("table_name") == name), "row_label", "heading", "row_pct")
+
+    names = ("income_by_sex", "income_by_race", "gender_by_segment", "category_by_segment")
+    rows = two_way.row_lists(cells, "row_label", "heading", by=["table_name"])
+    return {"long": cells} | publish(spark, output, {"rows": rows, **{name: partial(wide, name) for name in names}})

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.text import strip
 from cohortlens.operators import bias, census
 from cohortlens.plans.census import income_gap_report, quality_audit
+from cohortlens.plans.two_way import percent_tables
 from cohortlens.queries import sql_parts as sql
 from cohortlens.runtime import new_run_folder
 from cohortlens.sources.tables import CENSUS_ANSWERS, load_table, table_path
@@ -149,3 +150,46 @@ SELECT district_id, count(*) AS n_rows, sum(high) / n_rows AS rate, avg(high) FI
 FROM (SELECT district_id, {sql.stripped('sex')} AS sex, {sql.HIGH_INCOME}::INT AS high FROM census_people)
 WHERE district_id IS NOT NULL GROUP BY district_id
 """
+
+
+def wide_percent_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the income tables by sex and race, and of the segments' make-up, with a percent for every heading."""
+    tables = (table_path(data_dir, name) for name in ("census_people", "shoppers", "shopper_labels"))
+    return percent_tables(spark, *tables, new_run_folder(spark, "percent-tables"))["rows"]
+
+
+WIDE_PERCENT_TABLES_SQL = f"""
+WITH people AS (SELECT * FROM {sql.KNOWN_PEOPLE} WHERE {sql.COMPLETE}),
+members AS (SELECT * FROM shoppers JOIN shopper_labels USING (shopper_id) WHERE crm_segment <> -1),
+covered AS (SELECT 'income_by_sex' AS table_name, sex AS row_label, income AS heading FROM people
+            UNION ALL SELECT 'income_by_race', race, income FROM people
+            UNION ALL SELECT 'gender_by_segment', crm_segment::VARCHAR, gender FROM members
+            UNION ALL SELECT 'category_by_segment', crm_segment::VARCHAR, preferred_category FROM members),
+counts AS (SELECT *, count(*) AS n FROM covered WHERE heading IS NOT NULL GROUP BY ALL),
+totals AS (SELECT table_name, row_label, sum(n)::BIGINT AS n_rows FROM counts GROUP BY ALL)
+SELECT table_name, row_label, n_rows, list(heading ORDER BY heading) AS headings,
+       list(100 * coalesce(n, 0) / n_rows ORDER BY heading) AS percents
+FROM totals JOIN (SELECT DISTINCT table_name, heading FROM counts) USING (table_name)
+     LEFT JOIN counts USING (table_name, row_label, heading)
+GROUP BY table_name, row_label, n_rows
+"""
+
+
+def age_hours_income_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where high incomes and capital gains concentrate across age and weekly hours, for each sex."""
+    return census.age_hours_map(load_table(spark, data_dir, "census_people"))
+
+
+_AXIS = """min({c}) OVER () - if(min({c}) OVER () = max({c}) OVER (), 0.5, 0) AS {c}_from,
+           greatest(max({c}) OVER () - min({c}) OVER (), 1) AS {c}_span"""
+_BIN = "least((30 * ({c} - {c}_from))::HUGEINT // {c}_span, 29)::INT AS {c}_bin"
+AGE_HOURS_INCOME_MAP_SQL = f"""
+WITH people AS (SELECT sex, age::HUGEINT AS age, hours_per_week::HUGEINT AS hours, income, capital_gain
+                FROM census_people WHERE age IS NOT NULL AND hours_per_week IS NOT NULL AND sex IS NOT NULL),
+spanned AS (SELECT *, {sql.each(_AXIS, ['age', 'hours'])} FROM people),
+binned AS (SELECT *, {sql.each(_BIN, ['age', 'hours'])} FROM spanned)
+SELECT sex, age_bin, hours_bin, {sql.each('min({c}_from + {c}_bin * {c}_span / 30) AS {c}_low', ['age', 'hours'])},
+       count(*) AS n_rows, n_rows / sum(n_rows) OVER (PARTITION BY sex) AS share_of_sex,
+       avg({sql.HIGH_INCOME}::INT) AS high_rate, avg(coalesce(capital_gain, 0)) AS mean_capital_gain
+FROM binned GROUP BY sex, age_bin, hours_bin
+"""

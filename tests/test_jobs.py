@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import cli, runtime
-from cohortlens.operators import two_way
 from cohortlens.plans import census, code_books, ingest, sales, shoppers
 from cohortlens.queries import fairness, loading, statistics
 from cohortlens.segmentation.projection import Projection
@@ -38,6 +37,9 @@ def test_both_copies_of_an_export_equal_the_source_also_when_run_again(spark, tm
     copies = ingest.export_census(spark, people, str(tmp_path))
     assert_same_rows(copies["csv"], people)
     assert_same_rows(copies["parquet"], people)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "parquet")), people)
+    as_text = spark.read.csv(str(tmp_path / "csv"), header=True, multiLine=True, escape='"')
+    assert len(pd.read_parquet(tmp_path / "parquet")) == as_text.count() == people.count()
 
 
 def test_inferred_records_keep_the_names_as_written(spark, tmp_path, tiny_dir):
@@ -94,12 +96,14 @@ def test_each_sparsity_limit_keeps_all_rows(spark, tmp_path, tiny_dir):
     assert saved["within_0_pct"].count() == saved["within_5_pct"].count() == people.count()
 
 
-def test_the_wide_form_is_saved_whenever_it_fits(spark, monkeypatch, tmp_path, awkward_dir):
-    reports = table_path(awkward_dir, "store_sales")
-    wide = sales.monthly_means(spark, reports, str(tmp_path))["wide"]
+def test_the_wide_form_has_every_heading_and_replaces_the_last_one(spark, tmp_path, awkward_dir):
+    wide = sales.monthly_means(spark, table_path(awkward_dir, "store_sales"), str(tmp_path))["wide"]
     assert wide.columns == ["tienda", "2025-01", "2025-02", "2025-2"]
-    monkeypatch.setattr(two_way, "MAX_WIDE_COLUMNS", 2)
-    assert list(sales.monthly_means(spark, reports, str(tmp_path / "narrow"))) == ["long"]
+    reports = [(n, "AB"[n % 2], f"month {n:04d}", float(n), 1.0, None) for n in range(2001)]
+    sales.monthly_means(spark, reports, str(tmp_path))
+    wide = pd.read_parquet(tmp_path / "wide").set_index("tienda")
+    assert wide.shape == (2, 2001)
+    assert wide.stack().to_dict() == {(store, month): amount for _, store, month, amount, *_ in reports}
 
 
 def test_code_changes_may_arrive_in_any_order_and_again(spark, tmp_path, awkward_dir):
@@ -111,6 +115,9 @@ def test_code_changes_may_arrive_in_any_order_and_again(spark, tmp_path, awkward
         assert_same_rows(saved["entries"], run_sql(loading.CODE_BOOK_UPSERT_SQL, awkward_dir))
     usable = changes.distinct().where("op IN ('put', 'delete')").dropna(subset=["book_id", "user_name"])
     assert saved["rejected_changes"].count() == changes.distinct().count() - usable.count()
+    stored = set(tmp_path.rglob("*"))
+    code_books.merge_code_changes(spark, books, changes, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == stored
 
 
 def test_segmentation_recovers_planted_groups(spark, tmp_path):

@@ -156,9 +156,8 @@ def test_two_way_tables_in_long_and_wide_form(monkeypatch, table, frame):
     wide = two_way.spread(two_way.crosstab(table, STORE, KIND), STORE, KIND, "n_rows")
     assert wide.columns == [STORE, "_", "A", "a_", "é"]
     assert_same_rows(wide, pd.crosstab(frame[STORE], frame[KIND]).itertuples())
-    monkeypatch.setattr(two_way, "MAX_WIDE_COLUMNS", 100)
-    with pytest.raises(two_way.TooManyColumns):
-        two_way.spread(two_way.crosstab(table, KIND, STORE), KIND, STORE, "n_rows")
+    turned = two_way.spread(two_way.crosstab(table, KIND, STORE), KIND, STORE, "n_rows")
+    assert_same_rows(turned, pd.crosstab(frame[KIND], frame[STORE]).itertuples())
 
 
 def test_reports_accept_any_column_name(table, frame):
