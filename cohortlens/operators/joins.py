@@ -57,8 +57,13 @@ def join_lookup(
 
 def measured_bytes(df: DataFrame) -> int:
     """The approximate size of the rows of `df` in memory, text and lists included."""
+    return measured_size(df)[1]
+
+
+def measured_size(df: DataFrame) -> tuple[int, int]:
+    """The number of rows and `measured_bytes`, from one pass."""
     cells = " + ".join(_size_sql(quoted(field.name), field.dataType) for field in df.schema)
-    return df.selectExpr(f"coalesce(sum(8L + {cells}), 0L)").collect()[0][0]
+    return tuple(df.selectExpr("count(*)", f"coalesce(sum(8L + {cells}), 0L)").collect()[0])
 
 
 def _size_sql(value: str, data_type: DataType) -> str:

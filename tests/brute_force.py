@@ -81,8 +81,9 @@ def kmeans_inertia(xy: np.ndarray, k: int, n_starts: int = 20) -> float:
             pull = distances(xy, centres).min(axis=1) ** 2
             centres = np.vstack([centres, xy[chance.choice(len(xy), p=pull / pull.sum())]])
         labels = None
-        while not np.array_equal(labels, labels := distances(xy, centres).argmin(axis=1)):
-            centres = np.array([xy[labels == c].mean(axis=0) for c in np.unique(labels)])
+        while not np.array_equal(labels, labels := distances(centres, xy).argmin(axis=0)):
+            sizes, *sums = (np.bincount(labels, values) for values in (None, *xy.T))
+            centres = np.column_stack(sums)[sizes > 0] / sizes[sizes > 0, None]
         best = min(best, inertia(xy, labels))
     return best
 

@@ -38,6 +38,7 @@ def test_large_cells_are_subdivided_and_regions_joined(spark, monkeypatch):
     monkeypatch.setattr(cell_links, "DIRECT_COMPARISONS", 4)
     monkeypatch.setattr(dbscan, "REGION_CELLS", 2)
     assert_every_setting_is_exact(spark, shapes.rings(1200), [0.5, 0.999, 1.0], [3])
+    monkeypatch.setattr(dbscan, "WORTH_NARROWING", 0)
     assert_every_setting_is_exact(spark, shapes.blobs(1200), [0.15, 0.3], [3, 6, 12])
 
 

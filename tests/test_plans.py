@@ -87,6 +87,19 @@ def test_running_sums_shuffle_rows_by_range_rather_than_by_store(spark, small_di
     assert len(windows_over_amounts) == 2 and all("_range" in window for window in windows_over_amounts)
 
 
+@pytest.mark.parametrize("query", [ordering.running_sum, ordering.sort_by, ordering.slice_rows])
+def test_ordered_queries_read_their_table_at_most_four_times(spark, small_dir, monkeypatch, query):
+    table_class, plans = type(spark.range(0)), []
+
+    def recorded(action):
+        return lambda df: plans.append(plan_of(df)) or action(df)
+
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(table_class, name, recorded(getattr(table_class, name)))
+    query(spark, small_dir).collect()
+    assert "".join(plans).count("FileScan") <= 4
+
+
 def test_a_lookup_beyond_the_size_limit_is_salted_instead_of_broadcast(spark, small_dir, monkeypatch):
     assert not shuffles(statistics.share_within_group(spark, small_dir))
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
