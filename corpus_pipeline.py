@@ -5,6 +5,8 @@ filtering stages return rows of `docs` with all their columns unchanged, whateve
 as an empty one, texts are processed whole, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.decontamination import drop_contaminated
@@ -13,6 +15,7 @@ from cohortlens.llm.sentence_pieces import encode_pieces
 from cohortlens.llm.simhash import drop_near_duplicates
 from cohortlens.llm.tables import SENTENCE_PIECE_MODEL, load_table, tokenizer_path
 from cohortlens.runtime import new_run_folder
+from cohortlens.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    encoded = run(build_session("corpus pipeline"), args.data_dir, args.output)
+    print(f"{encoded.count()} documents are encoded in {args.output}/{STAGES[-1][0]}")
+
+
+if __name__ == "__main__":
+    main()
