@@ -4,15 +4,22 @@ import json
 import os
 import string
 from collections.abc import Callable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cohortlens.llm.batches import per_worker, unpack
-from cohortlens.llm.fragments import FragmentEncoder
+from cohortlens.llm.batches import offsets_of, per_worker, unpack
+from cohortlens.llm.fragments import FragmentEncoder, flattened
+
+# Texts are best encoded this many bytes at a time: the more at once, the fewer fragments are looked up.
+TEXT_BYTES_PER_SLICE = 8 * 2**20
+
+_WORDS_PER_STRING = 64
 
 # The bytes with which a white-space character can begin in UTF-8, besides the ASCII controls and the space.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -38,10 +45,14 @@ class BytePairEncoder:
         letters = set(string.ascii_letters.encode())
         visible = set(range(0x21, 0x100)) - set(_WIDE_SPACE_LEADS) - {token[0] for token in added}
         stops = set(range(0x80)) - letters - set(b"".join(added))
-        can_cut = _splits_at_words(settings)
+        self._can_cut = _splits_at_words(settings)
         self._is_letter, self._is_stop, self._is_visible = (
-            bytes(can_cut and value in members for value in range(256)) for members in (letters, stops, visible)
+            bytes(self._can_cut and value in members for value in range(256)) for members in (letters, stops, visible)
         )
+        # A byte-level token is spelled with one character per byte.
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all UTF-8 texts, and the offsets of each text's ids among them."""
@@ -56,9 +67,20 @@ class BytePairEncoder:
         cut_after[:-1] |= opens_word
         return self._fragments.encode(data, offsets, cut_after)
 
-    def _encode_all(self, fragments: list[bytes]) -> list[list[int]]:
+    def _encode_all(self, fragments: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Fragments that open a word are strung onto the one before, as the tokenizer is faster on long texts."""
         texts = [fragment.decode(errors="replace") for fragment in fragments]
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if not self._can_cut:
+            return self._tokenized(texts)
+        data, offsets = unpack(pa.array(texts, pa.large_string()))
+        data, starts, visible = np.append(data, 0), offsets[:-1], np.frombuffer(self._is_visible, bool)
+        opens_word = (data[starts] == ord(" ")) & visible[data[starts + 1]] & (np.diff(offsets) > 1)
+        firsts = np.flatnonzero(~opens_word | (np.arange(len(texts)) % _WORDS_PER_STRING == 0))
+        ids, _ = self._tokenized(["".join(texts[low:high]) for low, high in pairwise([*firsts.tolist(), len(texts)])])
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _tokenized(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
 
 
 def shipped_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], BytePairEncoder]:
@@ -73,4 +95,8 @@ def _splits_at_words(settings: dict) -> bool:
         for token in settings["added_tokens"]
     )
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    return byte_level and not splitter["add_prefix_space"] and plain_added and settings["normalizer"] is None
+    if not byte_level or splitter["add_prefix_space"] or not plain_added or settings["normalizer"] is not None:
+        return False
+    model = settings["model"]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    return not has_affixes and all(byte in model["vocab"] for byte in ByteLevel.alphabet())

@@ -1,26 +1,29 @@
 """Encoding texts fragment by fragment, so that a tokenizer sees each common word only once."""
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cohortlens.llm.batches import pack, unpack
+from cohortlens.llm.batches import offsets_of, pack, slices, unpack
 
-# Bounds on what is remembered between batches. Any other fragment is encoded again in each batch that holds it.
-_REMEMBERED_FRAGMENTS = 340_000
-_REMEMBERED_BYTES = 32
+# Fragments are remembered until they and their ids fill this much memory. Later ones are encoded once per batch.
+REMEMBERED_BYTES = 48 * 2**20
 
-_FRAGMENTS_PER_CALL = 2048
+_BYTES_PER_CALL = 2**16
+
+# The ids of all fragments, and the offsets of each fragment's ids among them.
+EncodeAll = Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
 
 
 class FragmentEncoder:
     """Puts the ids of whole texts together from those of fragments that no token reaches across."""
 
-    def __init__(self, encode_all: Callable[[list[bytes]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_all: EncodeAll):
         self._encode_all = encode_all
-        self._remembered: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.large_binary())
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, cut_after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in `data`, and the offsets of each text's ids among them.
@@ -32,18 +35,26 @@ class FragmentEncoder:
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         fragments = pack(data, bounds).dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, id_bounds = unpack(pa.array(self._packed_ids(distinct), pa.large_binary()).take(fragments.indices))
+        ids, id_bounds = unpack(self._packed_ids(fragments.dictionary).take(fragments.indices))
         return ids.view(np.int32), id_bounds[np.searchsorted(bounds, offsets)] // 4
 
-    def _packed_ids(self, fragments: list[bytes]) -> list[bytes]:
-        packed = list(map(self._remembered.get, fragments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(missing), _FRAGMENTS_PER_CALL):
-            places = missing[start : start + _FRAGMENTS_PER_CALL]
-            for place, ids in zip(places, self._encode_all([fragments[place] for place in places])):
-                packed[place] = array("i", ids).tobytes()
-        for place in missing[: _REMEMBERED_FRAGMENTS - len(self._remembered)]:
-            if len(fragments[place]) <= _REMEMBERED_BYTES:
-                self._remembered[fragments[place]] = packed[place]
-        return packed
+    def _packed_ids(self, fragments: pa.Array) -> pa.Array:
+        """The ids of each of the distinct fragments, as the bytes of 32-bit integers."""
+        places = pc.index_in(self._known, fragments).fill_null(-1).to_numpy()
+        entry, present = np.full(len(fragments), -1), np.flatnonzero(places >= 0)
+        entry[places[present]] = present
+        missing = np.flatnonzero(entry < 0)
+        entry[missing] = len(self._known) + np.arange(len(missing))
+
+        new = fragments.take(missing)
+        calls = (new[rows].to_numpy(zero_copy_only=False).tolist() for rows in slices(unpack(new)[1], _BYTES_PER_CALL))
+        encoded = (pack(ids, 4 * offsets) for ids, offsets in map(self._encode_all, calls))
+        all_ids = pa.concat_arrays([self._known_ids, *encoded])
+        if self._known.nbytes + new.nbytes + all_ids.nbytes <= REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), all_ids
+        return all_ids.take(entry)
+
+
+def flattened(id_lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids in the form that `EncodeAll` returns."""
+    return np.fromiter(chain.from_iterable(id_lists), np.int32), offsets_of(list(map(len, id_lists)))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from cohortlens.llm.batches import lists, offsets_of, over_texts, per_worker, record, slices, unpack, with_fields
-from cohortlens.llm.fragments import FragmentEncoder
+from cohortlens.llm.fragments import FragmentEncoder, flattened
 from cohortlens.llm.normalizer import ESCAPED_BYTE, REPLACEMENT, SPACE_MARK, CharacterMap, Normalizer
 from cohortlens.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, PieceModel, with_normalization
 
-_SLICE_BYTES = 2**20
+_SLICE_BYTES = 2**22
 _IDS_PER_SLICE = 2**19
 
 
@@ -56,7 +56,7 @@ class PieceEncoder:
         rules = CharacterMap(model.character_map)
         self._normalize = Normalizer(rules, model.add_dummy_prefix, model.remove_extra_spaces)
         merger = SentencePieceProcessor(model_proto=with_normalization(serialized))
-        self._fragments = FragmentEncoder(lambda fragments: merger.encode(fragments, num_threads=1))
+        self._fragments = FragmentEncoder(lambda fragments: flattened(merger.encode(fragments, num_threads=1)))
 
         surfaces = _surfaces(model)
         self._piece_bytes = np.array([len(surface) for surface in surfaces], np.int32)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
 from cohortlens.llm.batches import over_texts
-from cohortlens.llm.byte_pairs import shipped_encoder
+from cohortlens.llm.byte_pairs import TEXT_BYTES_PER_SLICE, shipped_encoder
 from cohortlens.operators.ranges import descending
 from cohortlens.operators.running import RunningSum, with_running_sums
 from cohortlens.runtime import materialize
@@ -38,7 +38,11 @@ class LengthHistogram:
         has no rows and totals of 0.
         """
         encoder = shipped_encoder(docs.sparkSession, tokenizer_file)
-        length = over_texts("text", lambda texts: pa.array(np.diff(encoder().encode(texts)[1])), "bigint")
+
+        def lengths(texts: pa.Array) -> pa.Array:
+            return pa.array(np.diff(encoder().encode(texts)[1]))
+
+        length = over_texts("text", lengths, "bigint", TEXT_BYTES_PER_SLICE)
         return cls.of_lengths(docs.select(length.alias("n_tokens")))
 
     @classmethod

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
-from cohortlens.llm.batches import SLICE_BYTES, lists, slices, unpack, utf8
-from cohortlens.llm.byte_pairs import BytePairEncoder, shipped_encoder
+from cohortlens.llm.batches import lists, slices, unpack, utf8
+from cohortlens.llm.byte_pairs import TEXT_BYTES_PER_SLICE, BytePairEncoder, shipped_encoder
 from cohortlens.operators.ranges import RANGE, KeyRanges
 
 _FILE_SCHEMA = "doc_id bigint, shard int, shard_start bigint, shard_stop bigint, ids array<int>"
@@ -137,7 +137,7 @@ def _encode_shard(
 ) -> Iterator[pa.RecordBatch]:
     written = 0
     for batch in batches:
-        for part in slices(unpack(batch["text"])[1], SLICE_BYTES):
+        for part in slices(unpack(batch["text"])[1], TEXT_BYTES_PER_SLICE):
             rows = batch[part]
             ids, offsets = encoder().encode(rows["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))

@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from cohortlens.llm import fragments
 from cohortlens.llm.byte_pairs import BytePairEncoder
 from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, tokenizer_path
 from cohortlens.llm.token_counts import LengthHistogram
@@ -40,6 +41,13 @@ def test_cutting_texts_into_fragments_changes_no_id(texts):
     assert encoded(ENCODER, texts) == [ids_of(text) for text in texts]
 
 
+def test_a_full_memory_of_fragments_changes_no_id(monkeypatch):
+    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 9000)
+    encoder = BytePairEncoder(TOKENIZER.to_str())
+    for seed in range(6):
+        assert encoded(encoder, [prose(seed, 200)]) == [ids_of(prose(seed, 200))]
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     other, texts = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json")), ODD_TEXTS[1:]
     wanted = [other.encode(text, add_special_tokens=False).ids for text in texts]
