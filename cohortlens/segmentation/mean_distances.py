@@ -6,7 +6,7 @@ stand in for any number of sites:
 
 1. each cluster's share of a crowded cell is moved onto the cell's nodes;
 2. every leaf's sites and every crowded cell's nodes add up their distances to the sources they meet;
-3. the sums at the nodes are interpolated at the sites below them.
+3. the sums at the nodes are interpolated at the sites below them, for those clusters that can matter there.
 """
 
 from collections.abc import Iterator
@@ -26,6 +26,9 @@ from cohortlens.segmentation.tasks import arrays, per_group_pair, row_steps, squ
 # A leaf that touches a very crowded cell meets its sites in parts of about this many.
 SITES_PER_PART = 8192
 
+# Up to this many clusters, finding out which of them matter to a leaf costs more than handing it all of them.
+FEW_CLUSTERS = 16
+
 
 def mean_distances(sites: DataFrame, n_clusters: int) -> DataFrame:
     """Each site's `cluster`, `x` and `y`, and its mean distance to its `own` cluster and to the closest `rival`.
@@ -35,7 +38,32 @@ def mean_distances(sites: DataFrame, n_clusters: int) -> DataFrame:
     tree, bundles = Quadtree.build(sites.select("cluster", "x", "y", "share")), Bundles(n_clusters)
     targets, sources = _deliveries(tree, _node_sources(tree), bundles)
     sums = materialize(_sums_of_distances(tree, targets, sources))
-    return over_all_bundles(_handed_down(tree, sums, bundles), ["cluster", "x", "y"])
+    wanted = tree.leaves.select("leaf") if n_clusters <= FEW_CLUSTERS else _clusters_that_matter(tree, sites, bundles)
+    return over_all_bundles(_handed_down(tree, sums, wanted, bundles), ["cluster", "x", "y"])
+
+
+def _clusters_that_matter(tree: Quadtree, sites: DataFrame, bundles: Bundles) -> DataFrame:
+    """Each `leaf` with every `cluster` that one of its sites belongs to or could have as its rival.
+
+    The mean distance to a cluster is at least the distance to its centre, and at most that plus its diameter. Of any
+    two clusters, one is not a site's own, so the second lowest such upper bound rules out all that lie beyond it.
+    """
+    figures = ["sum(share * x) AS x", "sum(share * y) AS y", "hypot(max(x) - min(x), max(y) - min(y)) AS diameter"]
+    clusters = sites.groupBy("cluster").agg(*map(F.expr, figures))
+    by_bundle = clusters.groupBy(bundles.of(F.col("cluster")).alias("bundle"))
+    lists = materialize(by_bundle.agg(F.collect_list(F.struct(*clusters.columns)).alias("clusters")))
+    leaves = tree.leaves.selectExpr(
+        "leaf",
+        "sites[0] AS site",
+        "hypot(array_max(sites.x) - array_min(sites.x), array_max(sites.y) - array_min(sites.y)) AS extent",
+        "array_distinct(sites.cluster) AS own",
+    )
+    gap = "hypot(other.x - site.x, other.y - site.y)"
+    bound = f"get(sort_array(transform(clusters, other -> {gap} + other.diameter)), 1) + 2 * extent"
+    matters = f"other -> bound IS NULL OR {gap} <= bound OR array_contains(own, other.cluster)"
+    met = join_lookup(leaves.withColumn("bundle", bundles.each()), lists, ["bundle"], spread_by=["leaf"])
+    bounded = met.selectExpr("*", f"{bound} AS bound")
+    return bounded.selectExpr("leaf", f"explode(filter(clusters, {matters}).cluster) AS cluster")
 
 
 def _node_sources(tree: Quadtree) -> DataFrame:
@@ -123,8 +151,8 @@ def _sums_of_distances(tree: Quadtree, targets: DataFrame, sources: DataFrame) -
     return measured.selectExpr("struct(level, cx, cy) AS cell", "bundle", "cluster", "sums")
 
 
-def _handed_down(tree: Quadtree, sums: DataFrame, bundles: Bundles) -> DataFrame:
-    """Each site's `own` and `rival` per bundle, from the sums of its leaf and of all cells above it."""
+def _handed_down(tree: Quadtree, sums: DataFrame, wanted: DataFrame, bundles: Bundles) -> DataFrame:
+    """Each site's `own` and `rival` per bundle, from the `wanted` sums of its leaf and of all cells above it."""
     square = tree.square
 
     def add_up(leaf: pa.Table, inherited: pa.Table) -> pa.Table:
@@ -141,7 +169,7 @@ def _handed_down(tree: Quadtree, sums: DataFrame, bundles: Bundles) -> DataFrame
             means[:, column] += values
         return own_and_rival(sites, means, clusters)
 
-    inherited = join_lookup(with_ancestors(tree.leaves.select("leaf")), sums, ["cell"], spread_by=["leaf"])
+    inherited = join_lookup(with_ancestors(wanted), sums, ["cell", *wanted.drop("leaf").columns], spread_by=["leaf"])
     leaves = tree.leaves.withColumn("bundle", bundles.each())
     schema = "cluster bigint, x double, y double, own double, rival double"
     return per_group_pair(leaves, inherited, ["leaf", "bundle"], add_up, schema, tree.n_cells)

@@ -118,6 +118,16 @@ def test_silhouettes_through_a_deep_quadtree_are_exact(spark, monkeypatch, shape
     assert found.silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(xy, labels), abs=1e-11)
 
 
+def test_silhouettes_among_many_clusters_are_exact_although_far_ones_are_left_out(spark, monkeypatch):
+    monkeypatch.setattr(quadtree, "LEAF_SITES", 40)
+    monkeypatch.setattr(bundles, "CLUSTERS_PER_BUNDLE", 50)
+    xy = shapes.hot_spot(1500)
+    labels = brute_force.distances(xy, xy[:150]).argmin(axis=1)
+    labels[::50] = 1000
+    found = silhouette.silhouette_samples(shapes.points_table(spark, xy, labels)).toPandas().sort_values("id")
+    assert found.silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(xy, labels), abs=1e-9)
+
+
 def test_a_sampled_silhouette_uses_only_the_sample(spark):
     xy = shapes.blobs(2000)
     labels = rough_labels(xy)
