@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import arrays
 from cohortlens.functions.missing import finite, is_finite
 from cohortlens.functions.predicates import holds
-from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.joins import salted_join
 from cohortlens.runtime import materialize
 
 # Marks run from 0 to 5: the mark for attending, the lowest pass, and the level above which a student scores high.
@@ -45,4 +45,4 @@ def course_summary(
     )
     names = students.select("student_id", F.col("student.nombre").alias("first_failed_name"))
     # Every course in which nobody failed has the same null student, so this join is skewed.
-    return join_lookup(materialize(courses), names, ["student_id"], ["course_id"], how="left").drop("student_id")
+    return salted_join(materialize(courses), names, ["student_id"], ["course_id"], how="left").drop("student_id")

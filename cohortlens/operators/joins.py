@@ -52,7 +52,7 @@ def join_lookup(
         max_bytes = at_most * 8 * (1 + len(lookup.columns))
     if (max_bytes is not None and max_bytes <= BROADCAST_BYTES) or measured_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), spread_by, how)
+    return salted_join(rows, lookup, list(keys), spread_by, how)
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -80,7 +80,8 @@ def _size_sql(value: str, data_type: DataType) -> str:
     return "8L"
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: Sequence[str], how: str) -> DataFrame:
+    """`join_lookup` for a lookup that is known to grow with the data, and so is not worth measuring."""
     fraction = min(_SAMPLED_ROWS_PER_SALT / ROWS_PER_SALT, 1.0)
     sample = rows.select(columns(keys)).sample(fraction=fraction, seed=0)
     sizes = sample.groupBy(columns(keys)).agg(F.ceil(F.count("*") / (ROWS_PER_SALT * fraction)).alias("_n_salts"))
