@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def file_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file."""
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file another location, which must be free."""
     file_system, path = _locate(spark, target)
