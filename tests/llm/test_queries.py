@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -12,7 +13,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlens.llm import queries
-from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, SENTENCE_PIECE_MODEL, tokenizer_path
+from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, SCHEMAS, SENTENCE_PIECE_MODEL, tokenizer_path
+from cohortlens.runtime import concurrently
+from cohortlens.sources.records import from_records
+from cohortlens.sources.tables import table_path
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, tuples
@@ -116,6 +120,22 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, tmp_p
     assert sorted(tuples(result, "doc_id", "ids")) == [(doc_id, PIECES.encode(text)) for doc_id, text in clean]
 
 
+@pytest.mark.parametrize("n_rows", [0, 3])
+def test_queries_on_tables_without_rows_or_with_nothing_but_ids(spark, tmp_path, n_rows):
+    for name, schema in SCHEMAS.items():
+        rows = [{schema.split()[0]: number} for number in range(n_rows)]
+        from_records(spark, rows, schema).coalesce(1).write.parquet(table_path(str(tmp_path), name))
+    per_row = """token_files simhash_duplicates balanced_shards web_archive_round_trip benchmark_contamination
+        quality_scores sentence_piece_round_trip language_model_scores embedding_duplicates""".split()
+
+    def ids(name):
+        return sorted(row[0] for row in getattr(queries, name)(spark, str(tmp_path)).collect())
+
+    found = concurrently(spark, {name: partial(ids, name) for name in per_row})
+    assert found == dict.fromkeys(per_row, list(range(n_rows)))
+    assert tuples(queries.token_counts(spark, str(tmp_path)), "n_tokens", "n_docs") == [(0, n_rows)][:n_rows]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_empty_input(spark, tiny_dir, rows, name, stage):

@@ -80,8 +80,12 @@ def test_layout_of_the_files(spark, tmp_path, encoding, name):
     assert name in ids.encodings and "DELTA_BINARY_PACKED" in doc_id.encodings
     assert ids.has_offset_index and doc_id.has_column_index
 
-    scan = stored.documents().where("doc_id = 7").select("n_tokens")._jdf.queryExecution().executedPlan().toString()
-    assert "EqualTo(doc_id,7)" in scan and "ids#" not in scan
+    lengths, tokens = stored.documents().where("doc_id = 7").select("n_tokens"), stored.token_range(50_000, 50_001)
+    assert "ids#" not in lengths._jdf.queryExecution().executedPlan().toString()
+    for wanted in (lengths, tokens):
+        assert len(wanted.collect()) == 1
+        scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= layout.page_documents
 
 
 def test_histogram_answers_everything_exactly(spark, many_ranges):
