@@ -8,6 +8,7 @@ at a time. The state passes from each window to the next, and is cleared only at
 import heapq
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -20,6 +21,9 @@ _MAX_LANES = 256
 _MIN_UPDATES = 128
 _TOKENS_PER_SCORING_WINDOW = 8192
 
+# Scores are held within this bound, far beyond any that training gives, so that their exponentials stay finite.
+_MAX_SCORE = 40
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -87,8 +91,12 @@ class Network:
         return totals
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of a window's negative log-likelihood, and the state after it. Rows are steps, columns lanes."""
-        grad, size = Network(self.architecture, self.n_units, np.zeros_like(self.weights)), self.architecture.hidden
+        """The gradient of a window's negative log-likelihood, valid until the next call, and the state after it.
+
+        The rows of `inputs` and `targets` are steps, and their columns lanes.
+        """
+        grad, size = self._gradients, self.architecture.hidden
+        grad.weights[:] = 0
         states, embedded, carries, before, recalled, gates = self._forward(inputs, state)
         _, d_states = self._predict(states, targets, np.arange(targets.size), grad)
 
@@ -111,15 +119,18 @@ class Network:
         np.multiply(by_proposal, d_states, out=d_gates[:, 2 * size :])
         grad.from_input[:] = (d_gates @ embedded).sum(axis=0)
         grad.gate_bias[:, 0] = d_gates.sum(axis=0).sum(axis=1)
-        read, d_embedded = inputs.ravel().astype(np.intp), self.from_input.T @ d_gates
-        for cell in range(size):
-            grad.embedding[:, cell] = np.bincount(read, d_embedded[:, cell].ravel(), self.n_units)
+        cells = inputs.astype(np.intp)[:, None] * size + np.arange(size)[:, None]
+        np.add.at(grad.embedding.ravel(), cells.ravel(), (self.from_input.T @ d_gates).ravel())
         return grad.weights, states[-1]
 
     def blank_state(self, n_lanes: int) -> np.ndarray:
         """The state of lanes that have read nothing."""
         return np.zeros((self.architecture.hidden, n_lanes), self.weights.dtype)
 
+    @cached_property
+    def _gradients(self) -> "Network":
+        return Network(self.architecture, self.n_units, np.zeros_like(self.weights))
+
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after every step, by (step, cell, lane), followed by what backpropagation needs."""
         size = self.architecture.hidden
@@ -152,6 +163,7 @@ class Network:
         With `grad`, also fills in the gradients of the output matrices and returns those of the states.
         """
         n_steps, size, n_lanes = states.shape
+        d_to_class, d_to_unit = (grad.to_class, grad.to_unit) if grad else (None, None)
         every = np.ones((n_steps, n_lanes, size + 1), states.dtype)
         every[:, :, :size] = states.transpose(0, 2, 1)
         every = every.reshape(-1, size + 1)
@@ -159,20 +171,20 @@ class Network:
         rows, wanted = every.take(order, axis=0), targets.ravel()[order].astype(np.intp)
         classes = self.class_of[wanted].astype(np.intp)
 
-        log_p, d_rows = _softmax(self.to_class, rows, classes, grad and grad.to_class)
-        row_bounds = np.searchsorted(classes, np.arange(len(self.class_bounds))).tolist()
-        for (low, high), (first, last) in zip(pairwise(self.class_bounds.tolist()), pairwise(row_bounds)):
-            if high - low > 1 and first < last:
-                own, d_matrix = slice(first, last), grad and grad.to_unit[low:high]
-                within, d_within = _softmax(self.to_unit[low:high], rows[own], wanted[own] - low, d_matrix)
-                log_p[own] += within
-                if grad:
-                    d_rows[own] += d_within
+        log_p, d_rows = _softmax(self.to_class, rows, classes, [(0, len(rows), 0, len(self.to_class))], d_to_class)
+        # The first class is the pool of rare words alone, so its rows have nothing more to choose.
+        row_bounds = np.searchsorted(classes, np.arange(1, len(self.class_bounds)))
+        rest, unit_bounds = slice(row_bounds[0], None), pairwise(self.class_bounds[1:].tolist())
+        blocks = [(*own, *units) for own, units in zip(pairwise((row_bounds - rest.start).tolist()), unit_bounds)]
+        places = wanted[rest] - self.class_bounds[classes[rest]]
+        within, d_within = _softmax(self.to_unit, rows[rest], places, blocks, d_to_unit)
+        log_p[rest] += within
 
         log_probabilities = np.zeros(targets.size)
         log_probabilities[order] = log_p
         if not grad:
             return log_probabilities, None
+        d_rows[rest] += d_within
         every[order] = d_rows
         return log_probabilities, every.reshape(n_steps, n_lanes, -1)[:, :, :size].transpose(0, 2, 1).copy()
 
@@ -202,28 +214,49 @@ class Learner:
         self._n_updates += 1
         # The tiny constant keeps the moments of unused weights from decaying into slow subnormal numbers.
         gradient += 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self.learning_rate * math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
-        self.network.weights -= rate * self._mean / (np.sqrt(self._square) + 0.1)
+        self._mean *= 0.9
+        self._mean += gradient
+        self._square *= 0.99
+        self._square += np.square(gradient, out=gradient)
+        # The moments are kept as decaying sums, which are 10 and 100 times the means.
+        step = np.sqrt(self._square, out=gradient)
+        step += 1
+        np.divide(self._mean, step, out=step)
+        step *= self.learning_rate * math.sqrt(1 - 0.99**self._n_updates) / (1 - 0.9**self._n_updates)
+        self.network.weights -= step
 
 
 def _softmax(
-    matrix: np.ndarray, rows: np.ndarray, wanted: np.ndarray, d_matrix: np.ndarray | None
+    matrix: np.ndarray, rows: np.ndarray, wanted: np.ndarray, blocks: list[tuple], d_matrix: np.ndarray | None
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """Each row's log-probability of its wanted outcome. Given `d_matrix`, fills it and returns the rows' gradient."""
-    scores = matrix @ rows.T
-    scores -= scores.max(axis=0)
-    chosen = wanted * len(rows) + np.arange(len(rows))
-    log_p = scores.take(chosen)
-    totals = np.exp(scores, out=scores).sum(axis=0)
+    """Each row's log-probability of its wanted outcome. Given `d_matrix`, fills it and returns the rows' gradient.
+
+    A block (first, last, low, high) says that `rows[first:last]` choose among the outcomes `matrix[low:high]`. The
+    scores of all blocks lie end to end, so that only the matrix products are made block by block.
+    """
+    firsts, lasts, lows, highs = np.array(blocks).T
+    starts = offsets_of(np.repeat(highs - lows, lasts - firsts))
+    scores = np.empty(starts[-1], rows.dtype)
+    tables = [
+        (scores[starts[first] : starts[last]].reshape(last - first, -1), slice(first, last), slice(low, high))
+        for first, last, low, high in blocks
+        if first < last
+    ]
+    for table, own, outcomes in tables:
+        np.dot(rows[own], matrix[outcomes].T.copy(), out=table)
+    chosen = starts[:-1] + wanted
+    log_p = scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)[chosen]
+    totals = np.add.reduceat(np.exp(scores, out=scores), starts[:-1])
     log_p -= np.log(totals)
     if d_matrix is None:
         return log_p, None
-    scores *= 1 / totals
-    scores.ravel()[chosen] -= 1
-    np.dot(scores, rows, out=d_matrix)
-    return log_p, scores.T @ matrix
+    scores[chosen] -= totals
+    scores *= np.repeat(1 / totals, np.diff(starts))
+    d_rows = np.empty_like(rows)
+    for table, own, outcomes in tables:
+        np.dot(table.T, rows[own], out=d_matrix[outcomes])
+        np.dot(table, matrix[outcomes], out=d_rows[own])
+    return log_p, d_rows
 
 
 def _whole_documents_in_lanes(units: np.ndarray, offsets: np.ndarray, n_lanes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import lists, over_texts, pack, per_worker, record, slices, split_runs, unpack, utf8
+from cohortlens.llm.batches import lists, offsets_of, over_texts, pack, per_worker, slices, split_runs, unpack, utf8
 from cohortlens.llm.gru import END, FIRST_WORD, RARE, Architecture, Learner, Network
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
@@ -34,6 +34,7 @@ BROADCAST_WORD_BYTES = 48
 _BYTE_KINDS = bytes(chr(value) not in string.whitespace for value in range(256))
 _LOWER_CASE = bytes(range(256)).lower()
 _SLICE_BYTES = 6 * 2**20
+_NETWORK_SLICE_BYTES = 30 * 2**20
 _WEIGHT_BLOCKS = 64
 
 
@@ -108,8 +109,8 @@ class LanguageModel:
         their own text, and other columns are ignored. Of the texts, only the rare words are shuffled.
         """
         model = per_worker(docs.sparkSession, partial, _score_texts, self.network, self.vocabulary)
-        fields = "n_tokens bigint, n_known bigint, base_score double, gain double, rare_words array<binary>"
-        found = over_texts("text", lambda texts: model()(texts), f"struct<{fields}>", _SLICE_BYTES)
+        fields = "n_tokens bigint, n_known bigint, base_score double, rare_words array<binary>, gain double"
+        found = over_texts("text", lambda texts: model()(texts), f"struct<{fields}>", _NETWORK_SLICE_BYTES)
         scored = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
@@ -138,12 +139,12 @@ def _ranks(words: pa.Array, known: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts per slice of texts. The empty word stands for the end of a document."""
+    """Counts per batch of texts. The empty word stands for the end of a document."""
     for batch in batches:
+        parts = (_words(batch["text"][rows])[0] for rows in slices(unpack(batch["text"])[1], _SLICE_BYTES))
+        words = pa.chunked_array([part.cast(pa.binary()) for part in parts], pa.binary())
+        yield pa.record_batch(words.value_counts().flatten(), ["word", "count"])
         yield pa.record_batch({"word": [b""], "count": [len(batch)]})
-        for rows in slices(unpack(batch["text"])[1], _SLICE_BYTES):
-            words, counts = _words(batch["text"][rows])[0].value_counts().flatten()
-            yield pa.record_batch({"word": words.cast(pa.binary()), "count": counts})
 
 
 def _split_counts(counts: DataFrame, max_units: int) -> tuple[Vocabulary, DataFrame]:
@@ -205,7 +206,18 @@ def _average(results: pa.Table) -> pa.Table:
 
 
 def _score_texts(network: Network, vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """`gain` is by how much the network's log10 probability of the units exceeds their unigram one."""
+    """`gain` is by how much the network's log10 probability of the units exceeds their unigram one.
+
+    Texts are looked up slice by slice, but go through the network all together, which then has more lanes to fill.
+    """
+    parts = [_look_up(vocabulary, texts[rows]) for rows in slices(unpack(texts)[1], _SLICE_BYTES)]
+    units, found = np.concatenate([units for units, _ in parts]), pa.concat_batches([found for _, found in parts])
+    recurrent = network.log_likelihoods(units, offsets_of(found["n_tokens"].to_numpy())) / math.log(10)
+    gain = recurrent - found["unit_score"].to_numpy()
+    return found.drop_columns("unit_score").append_column("gain", pa.array(gain)).to_struct_array()
+
+
+def _look_up(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
     words, offsets = _words(texts)
     ranks = _ranks(words, vocabulary.words)
     units, unit_offsets = vocabulary.units(ranks, offsets)
@@ -217,11 +229,11 @@ def _score_texts(network: Network, vocabulary: Vocabulary, texts: pa.Array) -> p
     log_shares = vocabulary.log10_share(np.append(vocabulary.counts, [vocabulary.n_docs, 0]))
     rare = np.flatnonzero(ranks < 0)
     rare_offsets = np.searchsorted(rare, offsets)
-    gain = network.log_likelihoods(units, unit_offsets) - per_text(np.log(vocabulary.unit_shares())[units])
-    return record(
-        n_tokens=np.diff(unit_offsets),
-        n_known=np.diff(offsets - rare_offsets) + (vocabulary.n_docs > 0),
-        base_score=per_text(log_shares[np.insert(ranks, offsets[1:], -2)]),
-        gain=gain / math.log(10),
-        rare_words=lists(words.take(rare).cast(pa.binary()), rare_offsets),
-    )
+    figures = {
+        "n_tokens": np.diff(unit_offsets),
+        "n_known": np.diff(offsets - rare_offsets) + (vocabulary.n_docs > 0),
+        "base_score": per_text(log_shares[np.insert(ranks, offsets[1:], -2)]),
+        "unit_score": per_text(np.log10(vocabulary.unit_shares())[units]),
+        "rare_words": lists(words.take(rare).cast(pa.binary()), rare_offsets),
+    }
+    return units, pa.record_batch(figures)
