@@ -57,9 +57,11 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
 
 
 def write_shards(docs: DataFrame, path: str, n_shards: int) -> None:
-    """Store each shard as one Parquet file in slot order, at `shard=<number>` in the new folder `path`."""
-    shards = assign_shards(docs, n_shards).repartitionById(n_shards, "shard").sortWithinPartitions("shard", "slot")
-    shards.write.partitionBy("shard").parquet(path)
+    """Store each shard at `shard=<number>` in the new folder `path`, as Parquet files whose names are in slot order.
+
+    Each partition writes its own part of a shard, so a few large shards keep as many tasks busy as many small ones.
+    """
+    assign_shards(docs, n_shards).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _prefix(value: Column, before_range: list[int]) -> Column:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -32,7 +33,8 @@ def test_odd_rows_and_clashing_columns(spark, many_ranges, n_shards):
 def test_written_shards_are_contiguous_and_balanced_despite_copies(spark, tmp_path, many_ranges):
     rows = [(number, "a third are this" if number % 3 else prose(number, number % 50)) for number in range(3000)]
     write_shards(corpus(spark, rows), str(tmp_path / "shards"), 7)
-    files = [pq.read_table(*(tmp_path / f"shards/shard={shard}").glob("*.parquet")) for shard in range(7)]
+    parts = [sorted((tmp_path / f"shards/shard={shard}").glob("*.parquet")) for shard in range(7)]
+    files = [pa.concat_tables(map(pq.read_table, own)) for own in parts]
     assert [doc_id for table in files for doc_id in table["doc_id"].to_pylist()] == list(range(3000))
     sizes = [table["size"].to_pylist() for table in files]
     assert all(abs(sum(own) - sum(map(sum, sizes)) / 7) <= max(map(max, sizes)) for own in sizes)
