@@ -16,8 +16,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 from cohortlens.llm.batches import offsets_of, per_worker, unpack
 from cohortlens.llm.fragments import FragmentEncoder, flattened
 
-# Texts are best encoded this many bytes at a time: the more at once, the fewer fragments are looked up.
-TEXT_BYTES_PER_SLICE = 8 * 2**20
+# Texts are best encoded this many bytes at a time. More at once means fewer lookups, but takes more memory.
+TEXT_BYTES_PER_SLICE = 4 * 2**20
 
 _WORDS_PER_STRING = 64
 

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from cohortlens.llm.batches import offsets_of, pack, slices, unpack
 
 # Fragments are remembered until they and their ids fill this much memory. Later ones are encoded once per batch.
-REMEMBERED_BYTES = 48 * 2**20
+REMEMBERED_BYTES = 32 * 2**20
 
 _BYTES_PER_CALL = 2**16
 
@@ -30,6 +30,8 @@ class FragmentEncoder:
 
         `cut_after` says for every byte but the last whether a fragment may end with it.
         """
+        # The tables of the last call were of other sizes, so their memory would not be reused.
+        pa.default_memory_pool().release_unused()
         is_bound = np.empty(len(data) + 1, bool)
         is_bound[1:-1] = cut_after
         is_bound[offsets] = True
