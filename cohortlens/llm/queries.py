@@ -127,16 +127,13 @@ def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    model_file = tokenizer_path(SENTENCE_PIECE_MODEL)
-    encoded = sentence_pieces.encode_pieces(load_table(spark, data_dir, "documents"), model_file).select(
-        "doc_id", "ids", (F.element_at("byte_offsets", -1) - F.get("byte_offsets", 0)).alias("bytes_covered")
-    )
-    return sentence_pieces.decode_pieces(encoded, model_file).select(
+    docs = load_table(spark, data_dir, "documents")
+    return sentence_pieces.round_trip(docs, tokenizer_path(SENTENCE_PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
-        "bytes_covered",
+        (F.element_at("byte_offsets", -1) - F.get("byte_offsets", 0)).alias("bytes_covered"),
     )
 
 

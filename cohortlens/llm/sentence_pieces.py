@@ -15,7 +15,7 @@ from cohortlens.llm.fragments import FragmentEncoder, flattened
 from cohortlens.llm.normalizer import ESCAPED_BYTE, REPLACEMENT, SPACE_MARK, CharacterMap, Normalizer
 from cohortlens.llm.piece_model import BYTE, CONTROL, NORMAL, UNKNOWN, UNUSED, PieceModel, with_normalization
 
-_SLICE_BYTES = 2**22
+_ENCODED = "ids array<int>, byte_offsets array<int>"
 _IDS_PER_SLICE = 2**19
 
 
@@ -28,8 +28,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     shuffle. The new columns replace any of their names. Executors don't need the model file.
     """
     encoder = per_worker(docs.sparkSession, PieceEncoder, _read_model(model_file))
-    result_type = "struct<ids array<int>, byte_offsets array<int>>"
-    return with_fields(docs, over_texts("text", lambda texts: encoder()(texts), result_type, _SLICE_BYTES))
+    return with_fields(docs, over_texts("text", lambda texts: encoder()(texts), f"struct<{_ENCODED}>"))
 
 
 def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
@@ -48,6 +47,18 @@ def decode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.withColumn("decoded", decoded("ids"))
 
 
+def round_trip(docs: DataFrame, model_file: str) -> DataFrame:
+    """`encode_pieces` and `decode_pieces` in one step, which shows what a model would lose of the texts."""
+    serialized = _read_model(model_file)
+    encoder, decoder = (per_worker(docs.sparkSession, codec, serialized) for codec in (PieceEncoder, PieceDecoder))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids, byte_offsets = encoder()(texts).flatten()
+        return record(ids=ids, byte_offsets=byte_offsets, decoded=decoder()(ids))
+
+    return with_fields(docs, over_texts("text", there_and_back, f"struct<{_ENCODED}, decoded string>"))
+
+
 class PieceEncoder:
     """Normalises texts, has the library merge each distinct fragment, and projects the pieces onto the sources."""
 

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cohortlens.llm.piece_model import with_normalization
-from cohortlens.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces
+from cohortlens.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_pieces, encode_pieces, round_trip
 from cohortlens.llm.tables import SENTENCE_PIECE_MODEL, tokenizer_path
 from cohortlens.sources.records import from_records
 from tests.llm.corpora import corpus, odd_rows, tuples
@@ -68,6 +68,7 @@ def test_odd_rows_round_trip(spark):
     encoded = encode_pieces(corpus(spark, odd_rows(), "ids byte_offsets decoded"), FILE)
     rows = tuples(decode_pieces(encoded, FILE), "text", "ids", "byte_offsets", "decoded")
     assert len(rows) == len(odd_rows())
+    assert tuples(round_trip(encoded, FILE), "text", "ids", "byte_offsets", "decoded") == rows
     for text, ids, offsets, decoded in rows:
         assert ids == library.encode(text or "") and decoded == library.decode(ids)
         assert (len(offsets), offsets[0], offsets[-1]) == (len(ids) + 1, 0, len((text or "").encode()))
