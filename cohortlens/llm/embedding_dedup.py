@@ -65,6 +65,7 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
     compare = partial(_compare_tiles, hashing, threshold)
     found = by_tile.mapInArrow(compare, "node bigint, n_links bigint, root bigint")
     members = placed.where(F.col("crowd") != _NO_CROWD)
+    # There are at most `MAX_CROWDS` crowds.
     crowd_sizes = F.broadcast(members.groupBy("crowd").agg(F.sum("weight").alias("n_members")))
     implied = members.join(crowd_sizes, "crowd").selectExpr("node", "n_members - weight AS n_links", "crowd AS root")
     links = materialize(found.union(implied))

@@ -1,4 +1,4 @@
-"""Linking 64-bit fingerprints that differ in few bits, by their distances to reference fingerprints.
+"""Linking 64-bit fingerprints that differ in few bits, by their distances to fixed fingerprints, the pivots.
 
 By the triangle inequality, two fingerprints within d bits of each other differ by at most d in their distance to any
 pivot. Each task tabulates those distances for its fingerprints, discards the pairs whose rows differ by more in some

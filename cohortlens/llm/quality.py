@@ -73,7 +73,7 @@ class Features:
 class Ftrl:
     """Settings of FTRL-Proximal. Its state is two rows: `z`, and `n`, the sum of squared gradients, per column.
 
-    Learners go round their shares of the examples for at least `updates` steps, then average their states, and do so
+    Learners pass over their shares of the examples for at least `updates` steps, then average their states, and do so
     `averagings` times.
     """
 

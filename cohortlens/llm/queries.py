@@ -12,7 +12,14 @@ from cohortlens.llm.batches import utf8
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.language_model import LanguageModel
 from cohortlens.llm.quality import QualityClassifier
-from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, SENTENCE_PIECE_MODEL, in_fold, load_table, tokenizer_path
+from cohortlens.llm.tables import (
+    BYTE_PAIR_TOKENIZER,
+    SENTENCE_PIECE_MODEL,
+    in_fold,
+    load_documents,
+    load_table,
+    tokenizer_path,
+)
 from cohortlens.llm.token_counts import LengthHistogram
 from cohortlens.llm.token_files import TokenFiles
 from cohortlens.runtime import new_run_folder
@@ -33,13 +40,12 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of every encoded length, with totals, quantiles, and what that length keeps as a context limit."""
-    docs = load_table(spark, data_dir, "documents")
-    return LengthHistogram.of_texts(docs, tokenizer_path(BYTE_PAIR_TOKENIZER)).report()
+    return LengthHistogram.of_texts(load_documents(spark, data_dir), tokenizer_path(BYTE_PAIR_TOKENIZER)).report()
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of at most two differing bits."""
-    groups = simhash.near_duplicates(load_table(spark, data_dir, "documents"), shingle_words=3, max_distance=2)
+    groups = simhash.near_duplicates(load_documents(spark, data_dir), shingle_words=3, max_distance=2)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -114,7 +120,7 @@ FROM split LEFT JOIN found USING (id) WHERE NOT is_item
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a classifier that never saw the labels of the held-out fifth."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_documents(spark, data_dir)
     scored = fit_quality_classifier(docs, data_dir).classify(docs)
     return scored.select("doc_id", in_fold(QUALITY_TEST_FOLD).alias("held_out"), "score", "predicted")
 
@@ -127,8 +133,7 @@ def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    docs = load_table(spark, data_dir, "documents")
-    return sentence_pieces.round_trip(docs, tokenizer_path(SENTENCE_PIECE_MODEL)).select(
+    return sentence_pieces.round_trip(load_documents(spark, data_dir), tokenizer_path(SENTENCE_PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _sha256_of_list(F.col("ids").cast("array<string>")).alias("ids_sha256"),
@@ -139,7 +144,7 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under unigram counts and a recurrent model, both from four fifths of them."""
-    docs, held_out = load_table(spark, data_dir, "documents"), in_fold(LANGUAGE_MODEL_TEST_FOLD)
+    docs, held_out = load_documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
     model = LanguageModel.fit(docs.where(~held_out))
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
     scored = model.score(docs).withColumn("held_out", held_out)

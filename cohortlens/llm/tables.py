@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sources.folders import file_bytes, is_file
 from cohortlens.sources.tables import table_path
 
 SCHEMAS = {
@@ -20,12 +21,21 @@ SENTENCE_PIECE_MODEL = "piece_bpe_32k.model"
 
 N_FOLDS = 5
 
+_WORTH_DEALING_BYTES = range(4 * 2**20, 128 * 2**20)
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` of a data folder. It has at least the columns in `SCHEMAS`."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for heavy work per row. A lone small file is often one row group, so it is dealt to all cores."""
+    docs, path = load_table(spark, data_dir, "documents"), table_path(data_dir, "documents")
+    is_one_task = is_file(spark, path) and file_bytes(spark, path) in _WORTH_DEALING_BYTES
+    return docs.repartition(spark.sparkContext.defaultParallelism) if is_one_task else docs
+
+
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
     """A tokenizer file in `folder`, by default the one that the environment variable TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
