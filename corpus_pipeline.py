@@ -13,7 +13,7 @@ from cohortlens.llm.decontamination import drop_contaminated
 from cohortlens.llm.queries import fit_quality_classifier
 from cohortlens.llm.sentence_pieces import encode_pieces
 from cohortlens.llm.simhash import drop_near_duplicates
-from cohortlens.llm.tables import SENTENCE_PIECE_MODEL, load_table, tokenizer_path
+from cohortlens.llm.tables import SENTENCE_PIECE_MODEL, load_documents, load_table, tokenizer_path
 from cohortlens.runtime import new_run_folder
 from cohortlens.session import build_session
 
@@ -54,7 +54,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     new folder, by default in the shared one.
     """
     output = output or new_run_folder(spark, "corpus")
-    docs = load_table(spark, sf_dir, "documents")
+    docs = load_documents(spark, sf_dir)
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
