@@ -45,14 +45,7 @@ def quantiles_of(frequencies: DataFrame, probs: Sequence[float], by: Sequence[st
     counted = with_running_sums(
         frequencies, RunningSum("_upto", F.col("frequency"), ["value"], keys, total_name="n_values")
     )
-    exact = _as_fractions(probs)
-    # A value takes part only in the quantiles that lie less than one rank beside it, which for most values is none.
-    last_rank, thresholds = "greatest(n_values - 1, 1)", [float(prob) for prob in exact.values()]
-    reach = {"_from": f"(_upto - frequency - 1.5D) / {last_rank}", "_to": f"(_upto + 0.5D) / {last_rank}"}
-    placed = counted.withColumns({name: F.expr(share) for name, share in reach.items()})
-    numbered = placed.withColumns({name: interval_number(name, thresholds) for name in reach})
-    nearby = f"inline(slice({_probability_list(exact)}, _from + 1, _to - _from))"
-    positions = numbered.selectExpr("*", nearby).withColumns(
+    positions = _with_nearby_probabilities(counted, probs).withColumns(
         {
             "_rank": F.expr("(n_values - 1) * _numerator div _denominator"),
             "_fraction": F.expr("(n_values - 1) * _numerator % _denominator / _denominator"),
@@ -150,15 +143,18 @@ def _outliers_by_sorting(groups: GroupedData, cols: Sequence[str], k: float, by:
     return fences.selectExpr("* EXCEPT (_values)", f"bigint(size(filter(_values, value -> {_IS_OUTLIER}))) n_outliers")
 
 
-def _as_fractions(probs: Sequence[float]) -> dict[float, Fraction]:
+def _with_nearby_probabilities(counted: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """Repeat each value for at least those probabilities whose position is less than one rank beside it."""
     if not probs or not all(0 <= prob <= 1 for prob in probs):
         raise ValueError("Give at least one probability, each from 0 to 1")
-    return {float(prob): Fraction(prob).limit_denominator(_MAX_DENOMINATOR) for prob in sorted(probs)}
-
-
-def _probability_list(exact: dict[float, Fraction]) -> str:
-    entries = [
+    exact = {float(prob): Fraction(prob).limit_denominator(_MAX_DENOMINATOR) for prob in sorted(probs)}
+    entries = ", ".join(
         f"named_struct('prob', {sql_number(prob)}, '_numerator', {p.numerator}, '_denominator', {p.denominator})"
         for prob, p in exact.items()
-    ]
-    return f"array({', '.join(entries)})"
+    )
+    if len(exact) <= len(QUARTILES):
+        return counted.selectExpr("*", f"inline(array({entries}))")
+    ranks = {"_from": "_upto - frequency - 1.5D", "_to": "_upto + 0.5D"}
+    placed = counted.selectExpr("*", *(f"({rank}) / greatest(n_values - 1, 1) {name}" for name, rank in ranks.items()))
+    numbered = placed.withColumns({name: interval_number(name, list(map(float, exact.values()))) for name in ranks})
+    return numbered.selectExpr("*", f"inline(slice(array({entries}), _from + 1, _to - _from))")

@@ -99,9 +99,9 @@ def _sums_by_range(df: DataFrame, sums: Sequence[RunningSum], all_ranges: Sequen
     sets = [columns([*running.by, name]) for running, name in zip(sums, names)]
     keys = columns(dict.fromkeys([*(key for running in sums for key in running.by), *names]))
     totals = [F.sum(running.value).alias(f"{name}_sum") for running, name in zip(sums, names)]
-    parts = df.groupingSets(sets, *keys).agg(*totals)
-    if len(sums) > 1:
-        parts = materialize(parts)
+    if len(sums) == 1:
+        return [df.groupBy(keys).agg(*totals).toDF(*sums[0].by, RANGE, "_sum")]
+    parts = materialize(df.groupingSets(sets, *keys).agg(*totals))
     return [
         parts.where(F.isnotnull(name)).select(*own_keys, f"{name}_sum").toDF(*running.by, RANGE, "_sum")
         for running, name, own_keys in zip(sums, names, sets)
