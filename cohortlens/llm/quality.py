@@ -12,12 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import over_texts, per_worker, slices, split_runs, unpack, utf8
+from cohortlens.operators.joins import measured_size
 from cohortlens.runtime import materialize
 from cohortlens.sources.parameters import load_parameters, save_parameters
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
+
+# A learner holds its share of the examples in memory. There are enough learners for both limits.
 ROWS_PER_LEARNER = 2_000
+BYTES_PER_LEARNER = 32 * 2**20
 
 # Runs of ASCII punctuation are words of their own, and case is kept: both tell prose from junk.
 _BYTE_KINDS = bytes(
@@ -127,7 +131,8 @@ class QualityClassifier:
         texts = docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
         examples = materialize(texts.groupBy("rank", "label").agg(F.min("text").alias("text")))
 
-        n_learners = math.ceil(examples.count() / ROWS_PER_LEARNER)
+        n_rows, n_bytes = measured_size(examples)
+        n_learners = math.ceil(max(n_rows / ROWS_PER_LEARNER, n_bytes / BYTES_PER_LEARNER))
         state = np.zeros((2, features.size))
         for _ in range(ftrl.averagings if n_learners else 0):
             state = state + _mean_change(examples, n_learners, features, ftrl, state)

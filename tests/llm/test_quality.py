@@ -61,6 +61,22 @@ def test_word_order_alone_can_be_learned_by_several_learners(spark, tmp_path, mo
     assert_same_rows(kept, [(doc_id, text, "extra") for doc_id, text, _, predicted in scored if predicted])
 
 
+def test_few_long_texts_are_shared_among_learners_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(quality, "BYTES_PER_LEARNER", 50_000)
+    learn = quality._learn
+
+    def learn_within_memory(features, ftrl, start, examples):
+        if examples["text"].nbytes > 100_000:
+            raise MemoryError
+        return learn(features, ftrl, start, examples)
+
+    monkeypatch.setattr(quality, "_learn", learn_within_memory)
+    # Made-up junk: long texts of nonsense words.
+    docs = corpus(spark, [(n, prose(n, 1000) if n % 2 else prose(n, 1000, "bax dul fep gor")) for n in range(80)])
+    model = QualityClassifier.fit(docs, from_records(spark, [(n, n % 2) for n in range(60)], LABELS))
+    assert sorted(tuples(model.keep_accepted(docs), "doc_id")) == [(n,) for n in range(1, 80, 2)]
+
+
 def test_stuttering_is_recognised_in_words_never_seen(spark):
     def stuttered(text):
         return " ".join(word for word in text.split() for _ in range(3))
