@@ -8,19 +8,21 @@ probabilities of all training words, the end and one unknown word thus add up to
 import math
 import string
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import lists, offsets_of, over_texts, pack, per_worker, slices, split_runs, unpack, utf8
 from cohortlens.llm.gru import END, FIRST_WORD, RARE, Architecture, Learner, Network
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
+from cohortlens.sources.parameters import load_parameters, save_parameters
+from cohortlens.sources.records import from_records
 
 SMOOTHING = 0.5
 N_AVERAGINGS = 4
@@ -36,6 +38,8 @@ _LOWER_CASE = bytes(range(256)).lower()
 _SLICE_BYTES = 6 * 2**20
 _NETWORK_SLICE_BYTES = 30 * 2**20
 _WEIGHT_BLOCKS = 64
+_COUNTS = "word binary, count bigint"
+_TOTALS = ("n_units", "n_docs", "n_tokens", "n_distinct")
 
 
 @dataclass(frozen=True)
@@ -87,7 +91,7 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         texts = docs.select(utf8("text").alias("text"))
-        partial_counts = texts.mapInArrow(_count_words, "word binary, count bigint")
+        partial_counts = texts.mapInArrow(_count_words, _COUNTS)
         counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         vocabulary, rare_counts = _split_counts(counts, architecture.max_units)
 
@@ -129,6 +133,28 @@ class LanguageModel:
             (base_score + F.col("gain")).alias("score"),
         )
 
+    def save(self, path: str) -> None:
+        """Store the model in the new folder `path`. The weights come last, so a model that loads is complete."""
+        spark, vocabulary = self.rare_counts.sparkSession, self.vocabulary
+        common = from_records(spark, {"word": vocabulary.words.to_pylist(), "count": vocabulary.counts}, _COUNTS)
+        common.write.parquet(f"{path}/common_counts")
+        self.rare_counts.write.parquet(f"{path}/rare_counts")
+        stored = {
+            "architecture": asdict(self.network.architecture),
+            "totals": {name: getattr(vocabulary, name) for name in _TOTALS},
+            "weights": self.network.weights.tolist(),
+        }
+        save_parameters(spark, stored, f"{path}/network")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that `save` stored, to score other corpora without training again."""
+        stored = load_parameters(spark, f"{path}/network")
+        common, rare = (spark.read.schema(_COUNTS).parquet(f"{path}/{kind}_counts") for kind in ("common", "rare"))
+        vocabulary = Vocabulary(*_by_falling_count(common), **stored["totals"])
+        weights = np.array(stored["weights"], np.float32)
+        return cls(Network(Architecture(**stored["architecture"]), vocabulary.n_units, weights), vocabulary, rare)
+
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_runs(texts, _BYTE_KINDS, _LOWER_CASE)
@@ -157,14 +183,19 @@ def _split_counts(counts: DataFrame, max_units: int) -> tuple[Vocabulary, DataFr
     too_common = levels[np.cumsum(levels[:, 1]) > BROADCAST_WORDS, 0]
     is_common = level > int(too_common.max(initial=-1))
 
-    common = counts.where(is_common).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    words = common["word"].combine_chunks().cast(pa.large_binary())
+    words, common_counts = _by_falling_count(counts.where(is_common))
     n_distinct, n_tokens, n_docs = levels[:, 1:].sum(axis=0).tolist()
     n_units = min(max_units, FIRST_WORD + len(words))
-    vocabulary = Vocabulary(words, common["count"].to_numpy(), n_units, n_docs, n_tokens, n_distinct)
+    vocabulary = Vocabulary(words, common_counts, n_units, n_docs, n_tokens, n_distinct)
     return vocabulary, counts.where(~is_common)
 
 
+def _by_falling_count(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The words and counts of a table of at most `BROADCAST_WORDS` rows."""
+    ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    return ranked["word"].combine_chunks().cast(pa.large_binary()), ranked["count"].to_numpy()
+
+
 def _packed_units(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     words, offsets = _words(texts)
     units, offsets = vocabulary.units(_ranks(words, vocabulary.words[: vocabulary.n_units - FIRST_WORD]), offsets)

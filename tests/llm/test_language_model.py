@@ -93,8 +93,17 @@ def test_averaged_learners_pick_up_word_order(spark, monkeypatch):
     assert good.score > 0.55 * good.base_score and bad.score < bad.base_score
 
 
-def test_empty_tables(spark):
-    model = LanguageModel.fit(corpus(spark, []))
+def test_a_saved_model_gives_the_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 20)
+    docs = corpus(spark, [(n, f"{prose(n, 40)} ñ{n % 30}") for n in range(60)] + [(60, None)])
+    model = LanguageModel.fit(docs.where("doc_id < 45"), SMALL)
+    model.save(str(tmp_path))
+    assert_same_rows(LanguageModel.load(spark, str(tmp_path)).score(docs), model.score(docs))
+
+
+def test_empty_tables(spark, tmp_path):
+    LanguageModel.fit(corpus(spark, [])).save(str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
     assert model.score(corpus(spark, [])).collect() == []
     (row,) = model.score(corpus(spark, [(1, "two words")])).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and row.score == pytest.approx(0, abs=1e-6)
