@@ -83,4 +83,8 @@ def _present(field: Column, missing_marks: Sequence[str]) -> Column:
 
 
 def _converted(text: Column, data_type: DataType) -> Column:
-    return (parse_integer(F.trim(text)) if isinstance(data_type, IntegralType) else text).try_cast(data_type)
+    """Numbers are checked first, because a plain cast would read '5d' and '0x5p0' as 5."""
+    bare = F.trim(text)
+    if isinstance(data_type, DoubleType):
+        return F.coalesce(parse_decimal(bare), F.when(bare.rlike(_NON_FINITE), bare.try_cast(data_type)))
+    return (parse_integer(bare) if isinstance(data_type, IntegralType) else text).try_cast(data_type)
