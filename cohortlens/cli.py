@@ -19,6 +19,8 @@ JOBS: dict[str, Job] = {
     "income-rates": census.income_rates,
     "ingest-census": ingest.ingest_census,
     "infer-csv-schema": ingest.infer_csv_schema,
+    "ingest-shoppers": ingest.ingest_shoppers,
+    "infer-file-schema": ingest.infer_file_schema,
     "export-census": ingest.export_census,
     "audit-census": census.quality_audit,
     "clean-census": census.clean_census,

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.runtime import concurrently, materialize
-from cohortlens.sources import csv_lines
+from cohortlens.sources import csv_lines, csv_texts
+from cohortlens.sources.csv_fields import InferredColumn
 from cohortlens.sources.inputs import Source, read_source
 from cohortlens.sources.records import from_records
 from cohortlens.sources.sinks import publish, write_table
-from cohortlens.sources.tables import CENSUS_RECORD, SCHEMAS
+from cohortlens.sources.tables import CENSUS_RECORD, SCHEMAS, SHOPPER_FILE_RECORD
 
 
 def ingest_census(spark: SparkSession, lines: Source, output: str) -> dict[str, DataFrame]:
@@ -21,11 +22,31 @@ def ingest_census(spark: SparkSession, lines: Source, output: str) -> dict[str,
 def infer_csv_schema(spark: SparkSession, lines: Source, output: str) -> dict[str, DataFrame]:
     """Infer the `columns` of CSV lines from every record, and load the `records` with those names and types."""
     inferred, records = csv_lines.infer_table(read_source(spark, lines, SCHEMAS["census_csv_lines"]))
-    rows = [(position, c.heading, c.data_type.simpleString(), c.n_present) for position, c in enumerate(inferred)]
-    found = from_records(spark, rows, "col_position int, col_name string, data_type string, n_present bigint")
+    found = _column_table(spark, inferred)
     return publish(spark, output, {"columns": found} if records is None else {"columns": found, "records": records})
 
 
+def ingest_shoppers(spark: SparkSession, files: Source, output: str) -> dict[str, DataFrame]:
+    """Load a table of whole customer CSV files into the typed table `records`, ready for segmentation.
+
+    Malformed records, and those of files that lack a column, go to `rejected_records`; `file_tally` counts both.
+    """
+    delivered = read_source(spark, files, SCHEMAS["shopper_csv_files"])
+    parsed = materialize(csv_texts.parse_files(delivered, SHOPPER_FILE_RECORD))
+    tables = {
+        "records": parsed.where("problem IS NULL").select("file_id", "record_no", "record.*"),
+        "rejected_records": parsed.where("problem IS NOT NULL").drop("record").withColumnRenamed("problem", "reason"),
+        "file_tally": csv_texts.file_tally(delivered, parsed),
+    }
+    return publish(spark, output, tables)
+
+
+def infer_file_schema(spark: SparkSession, files: Source, output: str) -> dict[str, DataFrame]:
+    """Infer the `columns` of a table of whole CSV files from every record under their commonest header."""
+    inferred = csv_texts.infer_file_columns(read_source(spark, files, SCHEMAS["shopper_csv_files"]))
+    return publish(spark, output, {"columns": _column_table(spark, inferred)})
+
+
 def export_census(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
     """Save the census as `csv` and as `parquet`, each of which reads back without any loss."""
     census = read_source(spark, people, SCHEMAS["census_people"])
@@ -34,3 +55,8 @@ def export_census(spark: SparkSession, people: Source, output: str) -> dict[str,
         "parquet": lambda: write_table(census, f"{output}/parquet", "parquet"),
     }
     return concurrently(spark, copies)
+
+
+def _column_table(spark: SparkSession, inferred: list[InferredColumn]) -> DataFrame:
+    rows = [(position, c.heading, c.data_type.simpleString(), c.n_present) for position, c in enumerate(inferred)]
+    return from_records(spark, rows, "col_position int, col_name string, data_type string, n_present bigint")

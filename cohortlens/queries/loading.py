@@ -41,6 +41,18 @@ FROM names LEFT JOIN (SELECT * FROM cells WHERE f IS NOT NULL) USING (i) GROUP B
 """
 
 
+def shopper_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed records of the customers' CSV files as a typed table; the others are quarantined."""
+    output = new_run_folder(spark, "shopper-ingest")
+    return ingest.ingest_shoppers(spark, table_path(data_dir, "shopper_csv_files"), output)["records"]
+
+
+def shopper_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, narrowest type and number of values of each column of the customers' CSV files."""
+    output = new_run_folder(spark, "file-schema")
+    return ingest.infer_file_schema(spark, table_path(data_dir, "shopper_csv_files"), output)["columns"]
+
+
 def write_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census after saving it as Parquet and as CSV, read back from the CSV files."""
     output = new_run_folder(spark, "census-export")

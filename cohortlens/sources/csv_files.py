@@ -1,6 +1,7 @@
 """CSV files with a header."""
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,13 @@ from cohortlens.sources.records import as_struct
 from cohortlens.sources.sinks import saved_files, write_table
 
 # What spreadsheets and data tools commonly write into a cell that has no value.
-COMMON_MISSING_MARKS = (*MISSING_MARKS, "n/a", "nan", "NULL", "None", "#N/A", "<NA>")
+COMMON_MISSING_MARKS = (
+    *MISSING_MARKS,
+    *("n/a", "nan", "NULL", "None", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("-nan", "-NaN", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+NAME_SEPARATORS = "[-. ]"
 
 _DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
 
@@ -29,7 +36,7 @@ def csv_headings(spark: SparkSession, path: str) -> list[str]:
 
 def plain_name(heading: str) -> str:
     """A heading such as 'Hours-per-week' as the column name `hours_per_week`."""
-    return heading.strip().lower().replace("-", "_").replace(" ", "_")
+    return re.sub(NAME_SEPARATORS, "_", heading.strip().lower())
 
 
 def read_csv(
@@ -44,9 +51,10 @@ def read_csv(
     """Read CSV files that share one header. Text keeps its blanks, and `na_values` become null.
 
     Without `schema`, types are inferred from all records, and infinities are numbers. With it, its columns are found by
-    `plain_name` and the others are left out. `multi_line` allows line breaks inside quotes, but uses one task per file.
-    `position_col` numbers the records in file order. A line with the wrong number of fields or a value of the wrong
-    type fails the job, unless `quarantine` names a folder to set such lines aside in.
+    `plain_name` and the others are left out. `multi_line` allows line breaks inside quotes, but uses one task per file;
+    there, Spark turns a quoted break of the kind that ends the file's lines into LF. `position_col` numbers the records
+    in file order. A line with the wrong number of fields or a value of the wrong type fails the job, unless
+    `quarantine` names a folder to set such lines aside in.
     """
     headings = csv_headings(spark, path)
     wanted = headings if schema is None else _matching_headings(as_struct(schema).names, headings)

@@ -15,22 +15,25 @@ from cohortlens.sources.csv_fields import InferredColumn, infer_columns, inferre
 from cohortlens.sources.records import as_struct
 
 # Possessive quantifiers keep the regular expression off the stack on very long lines.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_FORMED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+_STRICT_FIELD = rf'{QUOTED_FIELD}|[^",]*+'
 
 _STATUSES = ("accepted", "rejected", "skipped")
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line with their quotes unwrapped; null if a double quote stands anywhere else."""
+def split_fields(line: Column, pattern: str = _STRICT_FIELD) -> Column:
+    """The fields of a line with their quotes unwrapped; null unless all match `pattern`.
+
+    By default, a double quote may stand only around a field, or doubled within such a field.
+    """
 
     def unwrapped(field: Column) -> Column:
         inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inside).otherwise(field)
 
-    wrapped_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    wrapped_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({pattern})"), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_FORMED_LINE), F.transform(wrapped_fields, unwrapped)
+        line.rlike(rf"\A(?:{pattern})(?:,(?:{pattern}))*+\z"), F.transform(wrapped_fields, unwrapped)
     )
 
 

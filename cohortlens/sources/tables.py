@@ -28,12 +28,17 @@ SHOPPER_CATEGORIES = ["gender", "preferred_category"]
 SHOPPER_RECORD = ", ".join(
     [*(f"{name} double" for name in SHOPPER_FEATURES), *(f"{name} string" for name in SHOPPER_CATEGORIES)]
 )
+# Card numbers and postal codes are text, so that they keep their leading zeros.
+SHOPPER_FILE_RECORD = (
+    f"shopper_id bigint, {SHOPPER_RECORD}, note string, `mes_de_afiliación` string, card_no string, postal_code string"
+)
 LABEL_SCHEMES = ["crm_segment", "agency_segment", "branch_segment"]
 
 SCHEMAS = {
     "census_people": f"row_id bigint, district_id bigint, interviewed_at timestamp_ntz, {CENSUS_RECORD}",
     "census_csv_lines": "line_id bigint, file_name string, line_no bigint, raw_line string",
     "shoppers": f"shopper_id bigint, {SHOPPER_RECORD}",
+    "shopper_csv_files": "file_id bigint, content string",
     "shopper_labels": "shopper_id bigint, crm_segment int, agency_segment int, branch_segment int",
     "shopper_updates": f"update_id bigint, shopper_id bigint, updated_at timestamp_ntz, {SHOPPER_RECORD}",
     "store_sales": "row_id bigint, tienda string, mes string, ventas double, unidades double, categoria string",

@@ -117,3 +117,11 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path):
         assert not stored.commit(spark.range(5), number)
         assert stored.read().first().id == int("1" * (number + 1))
     assert len(stored.read().inputFiles()) == 1
+
+
+def test_quoted_line_breaks_in_a_folder_of_mixed_line_endings(spark, tmp_path):
+    records = ["n,note", '1,"a\r\nb"', '2,"c\nd"', "3,e", '4,""', "", "5,", '6,"f"']
+    for name, ending in {"unix": "\n", "windows": "\r\n"}.items():
+        (tmp_path / f"{name}.csv").write_bytes((ending.join(records) + ending).encode())
+    alike = [(2, "c\nd"), (3, "e"), (4, None), (5, None), (6, "f")]
+    assert_same_rows(read_csv(spark, str(tmp_path), multi_line=True), [(1, "a\r\nb"), (1, "a\nb"), *alike, *alike])
