@@ -153,17 +153,7 @@ def _tiles(placed: DataFrame, hashing: LatticeHash) -> DataFrame:
     of no crowd. Cells that are nobody's home or hold a single node have none, so most vectors are sent nowhere.
     """
     entries = placed.select("node", "crowd", F.posexplode("cells").alias("probe", "cell"))
-    parts = entries.groupBy("cell", "crowd").agg(
-        F.count("*").alias("n_nodes"), F.max(F.col("probe") % (1 + hashing.n_probes) == 0).alias("is_home")
-    )
-    n_blocks = F.ceil(F.col("n_nodes") / TILE_ROWS)
-    cells = parts.groupBy("cell").agg(
-        F.map_from_entries(F.collect_list(F.struct("crowd", n_blocks))).alias("blocks"),
-        F.sum(F.when(F.col("crowd") == _NO_CROWD, F.col("n_nodes")).otherwise(1)).alias("n_parties"),
-        F.max("is_home").alias("is_home"),
-    )
-    busy = materialize(cells.where("is_home AND n_parties > 1").select("cell", "blocks"))
-
+    busy = materialize(_busy_cells(entries, hashing))
     own_block = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), F.col("blocks")[F.col("crowd")]))
     visits = join_lookup(entries.drop("probe"), busy, ["cell"], spread_by=["node"]).select(
         "node", "cell", "crowd", own_block.alias("block"), F.explode("blocks").alias("other_crowd", "n_blocks")
@@ -175,6 +165,24 @@ def _tiles(placed: DataFrame, hashing: LatticeHash) -> DataFrame:
     return paired.select("node", "cell", "block", tile.alias("tile"), (sides[0] == sides[1]).alias("is_single"))
 
 
+def _busy_cells(entries: DataFrame, hashing: LatticeHash) -> DataFrame:
+    """Each `cell` in which something is to be compared, and as `blocks` how many blocks each crowd fills there.
+
+    Nearly all cells are idle. Fixed-width sums rule them out, so lists are built only for the rest and for crowds.
+    """
+    is_loose = F.col("crowd") == _NO_CROWD
+    is_home = F.max(F.col("probe") % (1 + hashing.n_probes) == 0)
+    has_strangers = (F.count_if(is_loose) > 1) | (F.min("crowd") != F.max("crowd"))
+    cells = entries.groupBy("cell").agg(F.count_if(is_loose).alias("n_nodes"), (is_home & has_strangers).alias("busy"))
+    loose = cells.where("busy").withColumn("crowd", F.lit(_NO_CROWD))
+    crowds = entries.where(~is_loose).groupBy("cell", "crowd").agg(F.count("*").alias("n_nodes"))
+
+    entry = F.when(F.col("n_nodes") > 0, F.struct("crowd", F.ceil(F.col("n_nodes") / TILE_ROWS)))
+    parts = loose.unionByName(crowds, allowMissingColumns=True).groupBy("cell")
+    listed = parts.agg(F.map_from_entries(F.collect_list(entry)).alias("blocks"), F.max("busy").alias("busy"))
+    return listed.where("busy").select("cell", "blocks")
+
+
 def _compare_tiles(
     hashing: LatticeHash, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
