@@ -2,6 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import TypeVar
@@ -16,6 +17,29 @@ T = TypeVar("T")
 
 SLICE_BYTES = 2**21
 
+_DOCUMENTS_PER_READ = 128
+
+
+@contextmanager
+def small_batches(spark: SparkSession, batch_bytes: int = SLICE_BYTES) -> Iterator[None]:
+    """While it lasts, the session's actions read few documents at a time and hand Python about `batch_bytes`.
+
+    Spark's default batches of thousands of rows suit short rows. With whole documents, each takes hundreds of
+    megabytes on the heap, beside it, and again in Python. The earlier settings are restored afterwards.
+    """
+    settings = {
+        "spark.sql.parquet.columnarReaderBatchSize": _DOCUMENTS_PER_READ,
+        "spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes,
+    }
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *args) -> Callable[[], T]:
     """Broadcast `args`, which must be of bounded size, and give tasks a way to get `build(*args)`.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, sentence_pieces, sharding, simhash, web_archives
-from cohortlens.llm.batches import utf8
+from cohortlens.llm.batches import small_batches, utf8
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.language_model import LanguageModel
 from cohortlens.llm.quality import QualityClassifier
@@ -22,7 +22,7 @@ from cohortlens.llm.tables import (
 )
 from cohortlens.llm.token_counts import LengthHistogram
 from cohortlens.llm.token_files import TokenFiles
-from cohortlens.runtime import new_run_folder
+from cohortlens.runtime import materialize, new_run_folder
 
 END_ID = 0
 N_SHARDS = 40
@@ -35,7 +35,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents")
     stored = TokenFiles.write(docs, new_run_folder(spark, "tokens"), tokenizer_path(BYTE_PAIR_TOKENIZER), END_ID)
     checksum = F.arrow_udf(_crc32_of_ids, "bigint")
-    return stored.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    with small_batches(spark):
+        return materialize(stored.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")))
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

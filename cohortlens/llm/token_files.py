@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
-from cohortlens.llm.batches import lists, slices, unpack, utf8
+from cohortlens.llm.batches import lists, slices, small_batches, unpack, utf8
 from cohortlens.llm.byte_pairs import TEXT_BYTES_PER_SLICE, BytePairEncoder, shipped_encoder
 from cohortlens.operators.ranges import RANGE, KeyRanges
 
@@ -78,7 +78,8 @@ class TokenFiles:
             F.asc_nulls_last("doc_id"), "text"
         )
         rows = ordered.mapInArrow(partial(_encode_shard, shipped_encoder(spark, tokenizer_file), end_id), _FILE_SCHEMA)
-        rows.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
+        with small_batches(spark, TEXT_BYTES_PER_SLICE):
+            rows.write.options(**layout.writer_options()).parquet(f"{path}/tokens")
 
         manifest = _stored_rows(spark, path).groupBy("shard").agg(
             F.min("doc_id").alias("first_doc_id"),
@@ -105,6 +106,7 @@ class TokenFiles:
         """`doc_id`, `start` (the ids before it), `n_tokens` and `ids` of every document.
 
         The ids are read only if they are selected, and a filter on `doc_id` skips row groups and pages.
+        Read them within `small_batches` where executors have little memory.
         """
         return self._placed(_stored_rows(self.spark, self.path))
 
