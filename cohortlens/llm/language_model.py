@@ -17,7 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import lists, offsets_of, over_texts, pack, per_worker, slices, split_runs, unpack, utf8
+from cohortlens.llm.batches import (
+    lists,
+    offsets_of,
+    over_texts,
+    pack,
+    per_worker,
+    slices,
+    small_batches,
+    split_runs,
+    unpack,
+    utf8,
+)
 from cohortlens.llm.gru import END, FIRST_WORD, RARE, Architecture, Learner, Network
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
@@ -36,6 +47,7 @@ BROADCAST_WORD_BYTES = 48
 _BYTE_KINDS = bytes(chr(value) not in string.whitespace for value in range(256))
 _LOWER_CASE = bytes(range(256)).lower()
 _SLICE_BYTES = 6 * 2**20
+_COUNTING_BATCH_BYTES = 15 * 2**20
 _NETWORK_SLICE_BYTES = 30 * 2**20
 _WEIGHT_BLOCKS = 64
 _COUNTS = "word binary, count bigint"
@@ -92,12 +104,14 @@ class LanguageModel:
         spark = docs.sparkSession
         texts = docs.select(utf8("text").alias("text"))
         partial_counts = texts.mapInArrow(_count_words, _COUNTS)
-        counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+        with small_batches(spark, _COUNTING_BATCH_BYTES):
+            counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         vocabulary, rare_counts = _split_counts(counts, architecture.max_units)
 
         shipped = per_worker(spark, lambda: vocabulary)
         units = over_texts("text", lambda batch: _packed_units(shipped(), batch), "binary").alias("units")
-        encoded = materialize(docs.select(F.xxhash64("doc_id", "text").alias("rank"), units))
+        with small_batches(spark):
+            encoded = materialize(docs.select(F.xxhash64("doc_id", "text").alias("rank"), units))
         n_learners = min(max(math.ceil(vocabulary.n_tokens / N_AVERAGINGS / TOKENS_PER_LEARNER), 1), MAX_LEARNERS)
         network = Network.initial(architecture, vocabulary.unit_shares())
         for phase in range(N_AVERAGINGS):
@@ -116,7 +130,8 @@ class LanguageModel:
         fields = "n_tokens bigint, n_known bigint, base_score double, rare_words array<binary>, gain double"
         found = over_texts("text", lambda texts: model()(texts), f"struct<{fields}>", _NETWORK_SLICE_BYTES)
         scored = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
-        scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+        with small_batches(docs.sparkSession, _NETWORK_SLICE_BYTES):
+            scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
 
         # So far, every word outside the vocabulary has been taken for an unknown one.
         mentions = scored.select("row", F.explode("rare_words").alias("word"))
