@@ -1,20 +1,28 @@
 """Predicting an occupation from the other answers, so that people who lack one need not be dropped."""
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.models.features import answer_value, is_holdout, value_code
 from cohortlens.operators.census import UNKNOWN
 from cohortlens.operators.joins import join_lookup
-from cohortlens.operators.ranges import descending
-from cohortlens.operators.running import rank_within
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, shuffle_width
 from cohortlens.sources.tables import CENSUS_ANSWERS
 
 PREDICTORS = [name for name in CENSUS_ANSWERS if name != "occupation"]
 
+# About this many patterns of answers meet this many occupations at a time. They bound memory, and change no result.
+PATTERNS_PER_BATCH = 4096
+OCCUPATIONS_PER_BLOCK = 128
+
+_BEST = pa.schema({"pattern": pa.int64(), "job": pa.int64(), "log_odds": pa.float64()})
+
 
 @dataclass(frozen=True)
 class OccupationModel:
@@ -28,27 +36,18 @@ class OccupationModel:
     occupations: DataFrame
     values: DataFrame
     pairs: DataFrame
+    n_jobs: int
     n_pairs: int
 
     def predict(self, people: DataFrame) -> DataFrame:
         """Add `predicted_occupation`, which is null only if the model had nobody to learn from.
 
-        Each of a person's answers nominates the occupations that are commonest with it, and the likeliest nominee
-        given all the answers wins. People who answer alike are judged once.
+        The likeliest of all occupations given all the answers wins. People who answer alike are judged once.
         """
         coded = people.withColumn("_codes", _codes())
-        patterns = coded.select("_codes").distinct().select(F.xxhash64("_codes").alias("pattern"), F.explode("_codes"))
-        known = join_lookup(patterns.toDF("pattern", "code"), self.values, ["code"], spread_by=["pattern"])
-        ballots = known.groupBy("pattern").agg(
-            F.sort_array(F.collect_list(F.struct("code", "rate"))).alias("answers"),
-            F.array_distinct(F.flatten(F.collect_list("nominees"))).alias("nominees"),
-        )
-        terms = ballots.select("pattern", "answers", F.inline("nominees")).selectExpr("*", "inline(answers)")
-        weighed = join_lookup(terms, self.pairs, ["code", "job"], ["pattern"], how="left", at_most=self.n_pairs)
-        log_odds = F.expr("log(job_rows) + sum(coalesce(support, 0) - log1p(rate * job_rows)) AS log_odds")
-        ranked = weighed.groupBy("pattern", "job", "job_rows").agg(log_odds)
-        best = rank_within(ranked, ["pattern"], [descending("log_odds"), "job"], top=1)
-        winners = materialize(best.select("pattern", "job"))
+        best = self._best_of_each_block(materialize(coded.select("_codes").distinct()))
+        winner = F.min_by("job", F.struct(-F.col("log_odds"), "job")).alias("job")
+        winners = materialize(best.groupBy("pattern").agg(winner))
 
         keyed = coded.withColumn("pattern", F.xxhash64("_codes"))
         guessed = join_lookup(keyed, winners, ["pattern"], spread_by=["row_id"], how="left")
@@ -56,6 +55,25 @@ class OccupationModel:
         named = join_lookup(guessed, names, ["job"], spread_by=["row_id"], how="left")
         return named.select(*people.columns, "predicted_occupation")
 
+    def _best_of_each_block(self, patterns: DataFrame) -> DataFrame:
+        """Every batch of patterns meets every block of occupations, with the part of the model that the two need."""
+        n_batches = max(math.ceil(patterns.count() / PATTERNS_PER_BATCH), 1)
+        n_blocks = max(math.ceil(self.n_jobs / OCCUPATIONS_PER_BLOCK), 1)
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        pattern = F.xxhash64("_codes")
+        batch = F.pmod(pattern, F.lit(n_batches)).alias("batch")
+        asked = patterns.select(batch, pattern.alias("pattern"), "_codes").withColumn("block", every_block)
+
+        given = patterns.select(batch, F.explode("_codes").alias("code")).distinct()
+        known = join_lookup(given, self.values, ["code"], ["batch"], at_most=self.n_pairs)
+        needed = known.withColumn("block", every_block)
+        pairs = self.pairs.withColumn("block", F.pmod("job", F.lit(n_blocks)).cast("int"))
+        terms = join_lookup(needed, pairs, ["code", "block"], ["batch"], how="left", at_most=self.n_pairs)
+
+        tile, width = ["batch", "block"], shuffle_width(patterns.sparkSession)
+        asked, terms = (side.repartition(width, *tile).groupBy(*tile) for side in (asked, terms))
+        return asked.cogroup(terms).applyInArrow(_likeliest, "pattern bigint, job bigint, log_odds double")
+
 
 def row_role() -> Column:
     """'missing' for a person without an occupation; otherwise 'holdout' or 'training'."""
@@ -63,7 +81,7 @@ def row_role() -> Column:
     return F.when(missing, "missing").when(is_holdout(), "holdout").otherwise("training")
 
 
-def fit_occupation_model(people: DataFrame, nominees_per_answer: int = 2) -> OccupationModel:
+def fit_occupation_model(people: DataFrame) -> OccupationModel:
     """Learn from all training rows. Naive Bayes needs only counts, so this takes two scans at any size."""
     training = people.where(row_role() == "training").withColumn("job", F.xxhash64("occupation"))
     occupations = materialize(training.groupBy("job", "occupation").agg(F.count("*").alias("job_rows")))
@@ -80,19 +98,35 @@ def fit_occupation_model(people: DataFrame, nominees_per_answer: int = 2) -> Occ
     strength = F.greatest((F.sum("found") + F.count("*")) / (by_chance + 1) - 1, F.lit(0.0))
     strengths = totals.groupBy("answer").agg(strength.alias("strength"))
 
-    commonest = rank_within(sized, ["code"], [descending("n_rows"), descending("job_rows"), "job"], nominees_per_answer)
-    nominees = commonest.groupBy("code").agg(F.collect_list(F.struct("job", "job_rows")).alias("nominees"))
     # `strengths` has one row per answer.
-    values = materialize(totals.join(F.broadcast(strengths), "answer").join(nominees, "code"))
-    weighted = join_lookup(counts, values["code", "strength"], ["code"], spread_by=["job"], at_most=n_pairs)
+    values = materialize(totals.join(F.broadcast(strengths), "answer"))
+    weighted = join_lookup(sized, values["code", "strength"], ["code"], spread_by=["job"], at_most=n_pairs)
     return OccupationModel(
         occupations,
-        values.select("code", (F.col("strength") * F.col("value_rows") / n_rows).alias("rate"), "nominees"),
-        weighted.selectExpr("code", "job", "log1p(strength * n_rows) AS support"),
+        values.select("code", (F.col("strength") * F.col("value_rows") / n_rows).alias("rate")),
+        weighted.selectExpr("code", "job", "job_rows", "log1p(strength * n_rows) AS support"),
+        n_jobs,
         n_pairs,
     )
 
 
+def _likeliest(asked: pa.Table, terms: pa.Table) -> pa.Table:
+    """Each pattern's likeliest occupation among those of `terms`; of equally likely ones, the smallest `job`."""
+    pairs = terms.drop_null()
+    if not len(pairs):
+        return _BEST.empty_table()
+    codes, code_firsts = np.unique(terms["code"].to_numpy(), return_index=True)
+    jobs, job_firsts, job_places = np.unique(pairs["job"].to_numpy(), return_index=True, return_inverse=True)
+    job_rows = pairs["job_rows"].to_numpy()[job_firsts]
+    # The last row is for values that nobody gave in training, which say nothing.
+    weights = -np.log1p(np.outer(np.append(terms["rate"].to_numpy()[code_firsts], 0), job_rows))
+    weights[np.searchsorted(codes, pairs["code"].to_numpy()), job_places] += pairs["support"].to_numpy()
+
+    places = pc.index_in(pc.list_flatten(asked["_codes"]), pa.array(codes)).fill_null(-1).to_numpy()
+    log_odds = np.log(job_rows) + sum(weights[answer] for answer in places.reshape(len(asked), -1).T)
+    return pa.table([asked["pattern"], jobs[log_odds.argmax(axis=1)], log_odds.max(axis=1)], schema=_BEST)
+
+
 def _codes() -> Column:
-    """The codes of a person's answers, and one that everybody has, which nominates the commonest occupations."""
+    """The codes of a person's answers, and one that everybody has, which is thus paired with every occupation."""
     return F.array(*(value_code(F.lit(name), answer_value(name)) for name in PREDICTORS), F.lit(0))

@@ -68,6 +68,28 @@ def test_every_occupation_can_be_predicted(spark, monkeypatch, tmp_path, small_d
     assert saved["holdout_accuracy"].first().accuracy == 1
 
 
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_an_occupation_that_follows_only_from_two_answers_together(spark, monkeypatch, tiny_dir, in_pieces):
+    if in_pieces:
+        monkeypatch.setattr(occupation, "PATTERNS_PER_BATCH", 2)
+        monkeypatch.setattr(occupation, "OCCUPATIONS_PER_BLOCK", 1)
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    # People made up for the test. Pilots are only the third commonest with their education and with their workclass.
+    kinds = [
+        ("Academy", "Hangar", "Mechanic", 60),
+        ("Academy", "Tower", "Controller", 60),
+        ("College", "Airline", "Steward", 60),
+        ("School", "Airline", "Loader", 60),
+        ("Academy", "Airline", "Pilot", 40),
+    ]
+    rows = [(row_id, *kind) for row_id, kind in enumerate(kind[:3] for kind in kinds for _ in range(kind[3]))]
+    varied = spark.createDataFrame(rows, "row_id bigint, education string, workclass string, occupation string")
+    others = load_table(spark, tiny_dir, "census_people").drop(*varied.columns).schema
+    people = varied.withColumns({field.name: F.lit(None).cast(field.dataType) for field in others})
+    guessed = occupation.fit_occupation_model(people).predict(people.withColumn("race", F.lit("Never seen")))
+    assert_same_rows(guessed.select("row_id", "predicted_occupation"), [(row[0], row[3]) for row in rows])
+
+
 def test_every_education_counts(spark, tmp_path, small_dir):
     saved = classify_incomes(spark, with_many_educations(spark, small_dir, 600), str(tmp_path))
     assert saved["holdout_quality"].first().area_under_roc == 1
