@@ -1,8 +1,9 @@
 """A gated recurrent network (Cho et al. 2014) with a class-factored softmax (Goodman 2001), in NumPy.
 
-The network reads and predicts units: `RARE`, which stands for all words outside its vocabulary, `END`, and the
-commonest words by falling frequency. Documents are laid end to end in lanes that advance together, one window of steps
-at a time. The state passes from each window to the next, and is cleared only at the start of a document.
+The network reads and predicts units: `RARE`, `END`, and all words by falling frequency. The first `n_units` have their
+own weights. Each later one is read and predicted as `RARE` together with its own binary code, and `RARE` alone is an
+unknown word. Documents are laid end to end in lanes that advance together, one window of steps at a time. The state
+passes from each window to the next, and is cleared only at the start of a document.
 """
 
 import heapq
@@ -14,6 +15,7 @@ from itertools import pairwise
 import numpy as np
 
 from cohortlens.llm.batches import offsets_of
+from cohortlens.llm.word_codes import NO_CODES, WordCodes
 
 RARE, END, FIRST_WORD = 0, 1, 2
 
@@ -41,13 +43,15 @@ class Architecture:
 
 
 class Network:
-    """The matrices of a network with `n_units` units, as views of one vector of `weights`.
+    """The matrices of a network with `n_units` units and `codes` for all others, as views of one vector of `weights`.
 
     The last column of an output matrix is its bias. Classes are ranges of units, the smaller the commoner their words.
     """
 
-    def __init__(self, architecture: Architecture, n_units: int, weights: np.ndarray | None = None):
-        self.architecture, self.n_units, hidden = architecture, n_units, architecture.hidden
+    def __init__(
+        self, architecture: Architecture, n_units: int, weights: np.ndarray | None = None, codes: WordCodes = NO_CODES
+    ):
+        self.architecture, self.n_units, self.codes, hidden = architecture, n_units, codes, architecture.hidden
         cuts = 1 + np.ceil((n_units - 1) * np.linspace(0, 1, architecture.n_classes) ** 2).astype(int)
         self.class_bounds = np.unique([0, *cuts])
         n_classes = len(self.class_bounds) - 1
@@ -55,15 +59,17 @@ class Network:
 
         gates = [(3 * hidden, hidden), (3 * hidden, hidden), (3 * hidden, 1)]
         shapes = [(n_units, hidden), *gates, (n_classes, hidden + 1), (n_units, hidden + 1)]
+        shapes += [(codes.n_bits, hidden), (codes.n_bits, hidden + 1)]
         offsets = offsets_of([math.prod(shape) for shape in shapes])
         self.weights = np.zeros(offsets[-1], np.float32) if weights is None else weights
-        matrices = (self.weights[low:high].reshape(shape) for shape, (low, high) in zip(shapes, pairwise(offsets)))
-        self.embedding, self.from_input, self.from_state, self.gate_bias, self.to_class, self.to_unit = matrices
+        matrices = [self.weights[low:high].reshape(shape) for shape, (low, high) in zip(shapes, pairwise(offsets))]
+        self.embedding, self.from_input, self.from_state, self.gate_bias, self.to_class, self.to_unit = matrices[:-2]
+        self.from_bits, self.to_bits = matrices[-2:]
 
     @classmethod
-    def initial(cls, architecture: Architecture, shares: np.ndarray) -> "Network":
+    def initial(cls, architecture: Architecture, shares: np.ndarray, codes: WordCodes = NO_CODES) -> "Network":
         """A network that predicts every unit with its share, whatever came before."""
-        network, random = cls(architecture, len(shares)), np.random.default_rng(0)
+        network, random = cls(architecture, len(shares), codes=codes), np.random.default_rng(0)
         for matrix in (network.embedding, network.from_input, network.from_state):
             matrix[:] = random.normal(0, 0.5 / math.sqrt(architecture.hidden), matrix.shape)
         # From quick to slow: the cells start out remembering over different spans.
@@ -73,8 +79,15 @@ class Network:
         network.to_unit[:, -1] = np.log(shares / class_shares[network.class_of])
         return network
 
+    def with_weights(self, weights: np.ndarray) -> "Network":
+        """A network of the same shape."""
+        return Network(self.architecture, self.n_units, weights, self.codes)
+
     def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural log of the probability of each whole document. Every document ends with `END`."""
+        """The natural log of the probability of each whole document. Every document ends with `END`.
+
+        The fixed share that each rare word has of `RARE` is a further factor, which is left to the caller.
+        """
         lengths = np.diff(offsets)
         n_lanes = min(_MAX_LANES, len(units) // lengths.max())
         targets, owners = _whole_documents_in_lanes(units, offsets, n_lanes)
@@ -119,8 +132,11 @@ class Network:
         np.multiply(by_proposal, d_states, out=d_gates[:, 2 * size :])
         grad.from_input[:] = (d_gates @ embedded).sum(axis=0)
         grad.gate_bias[:, 0] = d_gates.sum(axis=0).sum(axis=1)
-        cells = inputs.astype(np.intp)[:, None] * size + np.arange(size)[:, None]
-        np.add.at(grad.embedding.ravel(), cells.ravel(), (self.from_input.T @ d_gates).ravel())
+        d_embedded = self.from_input.T @ d_gates
+        own, coded, numbers = self._split(inputs)
+        cells = own.astype(np.intp)[:, None] * size + np.arange(size)[:, None]
+        np.add.at(grad.embedding.ravel(), cells.ravel(), d_embedded.ravel())
+        grad.from_bits[:] = self._read_bits(numbers).T @ d_embedded.transpose(0, 2, 1)[coded]
         return grad.weights, states[-1]
 
     def blank_state(self, n_lanes: int) -> np.ndarray:
@@ -129,12 +145,23 @@ class Network:
 
     @cached_property
     def _gradients(self) -> "Network":
-        return Network(self.architecture, self.n_units, np.zeros_like(self.weights))
+        return self.with_weights(np.zeros_like(self.weights))
+
+    def _split(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The units with `RARE` for those that have a code, a mask of these, and their numbers in `codes`."""
+        coded = units >= self.n_units
+        return np.where(coded, RARE, units), coded, units[coded].astype(np.int64) - self.n_units
+
+    def _read_bits(self, numbers: np.ndarray) -> np.ndarray:
+        """Codes as vectors of length 1, so that long ones don't outweigh the embeddings."""
+        return self.codes.signs(numbers) / math.sqrt(max(self.codes.n_bits, 1))
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The state after every step, by (step, cell, lane), followed by what backpropagation needs."""
         size = self.architecture.hidden
-        embedded = self.embedding.take(inputs, axis=0)
+        own, coded, numbers = self._split(inputs)
+        embedded = self.embedding.take(own, axis=0)
+        embedded[coded] += self._read_bits(numbers) @ self.from_bits
         gates = self.from_input @ embedded.transpose(0, 2, 1)
         gates += self.gate_bias
         carries = (inputs != END).astype(gates.dtype)
@@ -158,7 +185,7 @@ class Network:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, used: np.ndarray, grad: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """log P(class) + log P(unit | class) of the targets at the flat positions `used`.
+        """log P(class) + log P(unit | class) + the log of its code's lift, of the targets at the flat positions `used`.
 
         With `grad`, also fills in the gradients of the output matrices and returns those of the states.
         """
@@ -167,8 +194,10 @@ class Network:
         every = np.ones((n_steps, n_lanes, size + 1), states.dtype)
         every[:, :, :size] = states.transpose(0, 2, 1)
         every = every.reshape(-1, size + 1)
-        order = used[np.argsort(self.class_of[targets.ravel()[used]], kind="stable")]
-        rows, wanted = every.take(order, axis=0), targets.ravel()[order].astype(np.intp)
+        targets, coded, numbers = self._split(targets.ravel())
+        lifts, d_coded = self._lifts(every[coded], numbers, grad)
+        order = used[np.argsort(self.class_of[targets[used]], kind="stable")]
+        rows, wanted = every.take(order, axis=0), targets[order].astype(np.intp)
         classes = self.class_of[wanted].astype(np.intp)
 
         log_p, d_rows = _softmax(self.to_class, rows, classes, [(0, len(rows), 0, len(self.to_class))], d_to_class)
@@ -182,12 +211,31 @@ class Network:
 
         log_probabilities = np.zeros(targets.size)
         log_probabilities[order] = log_p
+        log_probabilities[coded] += lifts
         if not grad:
             return log_probabilities, None
         d_rows[rest] += d_within
         every[order] = d_rows
+        every[coded] += d_coded
         return log_probabilities, every.reshape(n_steps, n_lanes, -1)[:, :, :size].transpose(0, 2, 1).copy()
 
+    def _lifts(
+        self, rows: np.ndarray, numbers: np.ndarray, grad: "Network | None"
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The log of how much likelier each state makes its code than the counts do; with `grad`, the rows' gradient.
+
+        The state shifts the log-odds of every branch, so the probabilities of all codes still add up to 1.
+        """
+        signs, shares = self.codes.signs(numbers), self.codes.branch_shares(numbers).astype(rows.dtype)
+        others = (1 - shares) * np.exp((-signs * (rows @ self.to_bits.T)).clip(-_MAX_SCORE, _MAX_SCORE))
+        totals = shares + others
+        lifts = -np.log(totals).sum(axis=1)
+        if not grad:
+            return lifts, None
+        d_scores = -signs * others / totals
+        grad.to_bits[:] = d_scores.T @ rows
+        return lifts, d_scores @ self.to_bits
+
 
 class Learner:
     """Trains a network in place by truncated backpropagation through time, with Adam (Kingma and Ba 2015)."""

@@ -1,8 +1,8 @@
 """Scoring documents with a recurrent language model that is trained on the corpus itself.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end per document. The network predicts
-the commonest words one by one and all others as a pool, within which a word has its share of the smoothed counts. The
-probabilities of all training words, the end and one unknown word thus add up to 1 after any history.
+the commonest words one by one and every other training word by a binary code of its own, so it tells all of them apart.
+The probabilities of all training words, the end and one unknown word add up to 1 after any history.
 """
 
 import math
@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import (
@@ -23,6 +23,7 @@ from cohortlens.llm.batches import (
     over_texts,
     pack,
     per_worker,
+    record,
     slices,
     small_batches,
     split_runs,
@@ -30,7 +31,10 @@ from cohortlens.llm.batches import (
     utf8,
 )
 from cohortlens.llm.gru import END, FIRST_WORD, RARE, Architecture, Learner, Network
+from cohortlens.llm.word_codes import WordCodes
 from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.ranges import descending
+from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
 from cohortlens.sources.parameters import load_parameters, save_parameters
 from cohortlens.sources.records import from_records
@@ -48,18 +52,23 @@ _BYTE_KINDS = bytes(chr(value) not in string.whitespace for value in range(256))
 _LOWER_CASE = bytes(range(256)).lower()
 _SLICE_BYTES = 6 * 2**20
 _COUNTING_BATCH_BYTES = 15 * 2**20
-_NETWORK_SLICE_BYTES = 30 * 2**20
+_NETWORK_BATCH_BYTES = 16 * 2**20
 _WEIGHT_BLOCKS = 64
 _COUNTS = "word binary, count bigint"
+_RARE_COUNTS = f"{_COUNTS}, unit bigint"
 _TOTALS = ("n_units", "n_docs", "n_tokens", "n_distinct")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The totals of the training tokens, ends included, and the commonest `words` by falling `counts`."""
+    """The totals of the training tokens, ends included, and the commonest `words` by falling `counts`.
+
+    The other words follow these, again by falling count. `rare_runs` has a row (count, words) for each of their counts.
+    """
 
     words: pa.Array
     counts: np.ndarray
+    rare_runs: np.ndarray
     n_units: int
     n_docs: int
     n_tokens: int
@@ -70,15 +79,24 @@ class Vocabulary:
         return np.log10((count + SMOOTHING) / self._mass)
 
     def unit_shares(self) -> np.ndarray:
-        """The smoothed unigram probability of each of the network's units."""
+        """The smoothed unigram probability of the first `n_units` units, with all later ones counted as `RARE`."""
         own = np.append(self.n_docs, self.counts[: self.n_units - FIRST_WORD]) + SMOOTHING
         masses = np.append(max(self._mass - own.sum(), SMOOTHING), own)
         return masses / masses.sum()
 
-    def units(self, ranks: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The units, with an end after each text, of words with these places in `words` or -1; and their offsets."""
-        units = np.where((ranks >= 0) & (ranks < self.n_units - FIRST_WORD), ranks + FIRST_WORD, RARE)
-        return np.insert(units.astype(np.uint16), offsets[1:], END), offsets + np.arange(len(offsets))
+    def unit_counts(self, units: np.ndarray) -> np.ndarray:
+        """How often each of these units was seen in training."""
+        listed = np.append([0, self.n_docs], self.counts)
+        counts, unlisted = listed.take(units, mode="clip"), units >= len(listed)
+        runs = np.searchsorted(len(listed) + np.cumsum(self.rare_runs[:, 1]), units[unlisted], side="right")
+        counts[unlisted] = self.rare_runs[runs, 0]
+        return counts
+
+    def codes(self) -> WordCodes:
+        """The codes of all words after the first `n_units` units."""
+        listed_runs = np.column_stack(np.unique(self.counts[self.n_units - FIRST_WORD :], return_counts=True))
+        counts, lengths = np.vstack([listed_runs[::-1], self.rare_runs]).T
+        return WordCodes(counts + SMOOTHING, lengths)
 
     @property
     def _mass(self) -> float:
@@ -87,7 +105,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, its vocabulary, and a table with the `count` of every training `word` that isn't in it."""
+    """A trained network, its vocabulary, and the `count` and `unit` of every training `word` that isn't in it."""
 
     network: Network
     vocabulary: Vocabulary
@@ -108,12 +126,9 @@ class LanguageModel:
             counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
         vocabulary, rare_counts = _split_counts(counts, architecture.max_units)
 
-        shipped = per_worker(spark, lambda: vocabulary)
-        units = over_texts("text", lambda batch: _packed_units(shipped(), batch), "binary").alias("units")
-        with small_batches(spark):
-            encoded = materialize(docs.select(F.xxhash64("doc_id", "text").alias("rank"), units))
+        encoded = materialize(_encoded(docs, F.xxhash64("doc_id", "text").alias("rank"), vocabulary, rare_counts))
         n_learners = min(max(math.ceil(vocabulary.n_tokens / N_AVERAGINGS / TOKENS_PER_LEARNER), 1), MAX_LEARNERS)
-        network = Network.initial(architecture, vocabulary.unit_shares())
+        network = Network.initial(architecture, vocabulary.unit_shares(), vocabulary.codes())
         for phase in range(N_AVERAGINGS):
             share = encoded.where(F.pmod(F.shiftright("rank", 32), F.lit(N_AVERAGINGS)) == phase)
             network = _trained(network, share, n_learners, architecture.learning_rate * (1 - phase / N_AVERAGINGS))
@@ -124,29 +139,18 @@ class LanguageModel:
 
         `score` is the model's log10 probability of the whole text with its end, and `base_score` that under smoothed
         unigram counts. A null or empty text is one end token. Rows with null or repeated ids are each scored by
-        their own text, and other columns are ignored. Of the texts, only the rare words are shuffled.
+        their own text, and other columns are ignored. Of the texts, only units and rare words are shuffled.
         """
         model = per_worker(docs.sparkSession, partial, _score_texts, self.network, self.vocabulary)
-        fields = "n_tokens bigint, n_known bigint, base_score double, rare_words array<binary>, gain double"
-        found = over_texts("text", lambda texts: model()(texts), f"struct<{fields}>", _NETWORK_SLICE_BYTES)
-        scored = docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
-        with small_batches(docs.sparkSession, _NETWORK_SLICE_BYTES):
-            scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-
-        # So far, every word outside the vocabulary has been taken for an unknown one.
-        mentions = scored.select("row", F.explode("rare_words").alias("word"))
-        known = join_lookup(mentions, self.rare_counts, ["word"], spread_by=["row"])
-        credits = known.groupBy("row").agg(
-            F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("credit")
-        )
-        base_score = F.col("base_score") + F.coalesce("credit", F.lit(0.0))
-        return scored.join(credits, "row", "left").select(
-            "doc_id",
-            "n_tokens",
-            (F.col("n_known") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-            base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
-        )
+
+        @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base_score double, score double>")
+        def scores(units: pa.Array, rare_units: pa.Array) -> pa.Array:
+            return model()(*_all_units(units, rare_units))
+
+        encoded = _encoded(docs, F.col("doc_id"), self.vocabulary, self.rare_counts)
+        scored = encoded.select("doc_id", scores("units", "rare_units").alias("found"))
+        with small_batches(docs.sparkSession, _NETWORK_BATCH_BYTES):
+            return materialize(scored.select("doc_id", "found.*"))
 
     def save(self, path: str) -> None:
         """Store the model in the new folder `path`. The weights come last, so a model that loads is complete."""
@@ -165,10 +169,11 @@ class LanguageModel:
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """The model that `save` stored, to score other corpora without training again."""
         stored = load_parameters(spark, f"{path}/network")
-        common, rare = (spark.read.schema(_COUNTS).parquet(f"{path}/{kind}_counts") for kind in ("common", "rare"))
-        vocabulary = Vocabulary(*_by_falling_count(common), **stored["totals"])
-        weights = np.array(stored["weights"], np.float32)
-        return cls(Network(Architecture(**stored["architecture"]), vocabulary.n_units, weights), vocabulary, rare)
+        common = spark.read.schema(_COUNTS).parquet(f"{path}/common_counts")
+        rare = spark.read.schema(_RARE_COUNTS).parquet(f"{path}/rare_counts")
+        vocabulary = Vocabulary(*_by_falling_count(common), _runs(rare), **stored["totals"])
+        architecture, weights = Architecture(**stored["architecture"]), np.array(stored["weights"], np.float32)
+        return cls(Network(architecture, vocabulary.n_units, weights, vocabulary.codes()), vocabulary, rare)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -189,7 +194,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _split_counts(counts: DataFrame, max_units: int) -> tuple[Vocabulary, DataFrame]:
-    """The vocabulary and the remaining counts. A histogram of the counts says where to cut, so nothing is sorted."""
+    """The vocabulary and the remaining counts with their units. A histogram of the counts says where to cut."""
     length = F.length("word")
     level = F.when(length.between(1, BROADCAST_WORD_BYTES), F.floor(8 * F.log2("count"))).otherwise(-1)
     ends = F.when(length == 0, F.col("count")).otherwise(0)
@@ -201,8 +206,18 @@ def _split_counts(counts: DataFrame, max_units: int) -> tuple[Vocabulary, DataFr
     words, common_counts = _by_falling_count(counts.where(is_common))
     n_distinct, n_tokens, n_docs = levels[:, 1:].sum(axis=0).tolist()
     n_units = min(max_units, FIRST_WORD + len(words))
-    vocabulary = Vocabulary(words, common_counts, n_units, n_docs, n_tokens, n_distinct)
-    return vocabulary, counts.where(~is_common)
+    if FIRST_WORD + n_distinct > 2**32:
+        raise ValueError(f"{n_distinct} distinct words are more than units of 32 bits can number")
+    rare = counts.where(~is_common & (length > 0)).withColumn("hash", F.xxhash64("word"))
+    numbered = with_row_index(rare, [descending("count"), "hash"], "unit", start=FIRST_WORD + len(words))
+    rare = materialize(numbered.drop("hash"))
+    return Vocabulary(words, common_counts, _runs(rare), n_units, n_docs, n_tokens, n_distinct), rare
+
+
+def _runs(counts: DataFrame) -> np.ndarray:
+    """Rows (count, words) by falling count. Among n tokens there are fewer than sqrt(2 n) different counts."""
+    runs = counts.groupBy("count").agg(F.count("*")).collect()
+    return np.array(sorted(runs, reverse=True), np.int64).reshape(-1, 2)
 
 
 def _by_falling_count(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
@@ -211,15 +226,48 @@ def _by_falling_count(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
     return ranked["word"].combine_chunks().cast(pa.large_binary()), ranked["count"].to_numpy()
 
 
-def _packed_units(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+def _encoded(docs: DataFrame, key: Column, vocabulary: Vocabulary, rare_counts: DataFrame) -> DataFrame:
+    """Each document's `key`, its packed `units` with `RARE` for words outside the vocabulary, and their `rare_units`.
+
+    A rare unit holds in its upper 32 bits which `RARE` of the document it replaces. Unknown words have none.
+    """
+    look_up = per_worker(docs.sparkSession, partial, _look_up, vocabulary.words)
+    fields = "struct<units binary, rare_words array<binary>>"
+    found = docs.select(over_texts("text", lambda texts: look_up()(texts), fields, _SLICE_BYTES).alias("found"), key)
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        found = materialize(found.select("*", "found.*", F.monotonically_increasing_id().alias("row")).drop("found"))
+    mentions = found.select("row", F.posexplode("rare_words").alias("place", "word"))
+    known = join_lookup(mentions, rare_counts.select("word", "unit"), ["word"], spread_by=["row"])
+    rare_units = known.groupBy("row").agg(F.expr("collect_list(shiftleft(bigint(place), 32) + unit) AS rare_units"))
+    return found.drop("rare_words").join(rare_units, "row", "left").drop("row")
+
+
+def _look_up(known: pa.Array, texts: pa.Array) -> pa.Array:
     words, offsets = _words(texts)
-    units, offsets = vocabulary.units(_ranks(words, vocabulary.words[: vocabulary.n_units - FIRST_WORD]), offsets)
-    return pack(units, offsets * units.itemsize).cast(pa.binary())
+    ranks = _ranks(words, known)
+    units = np.insert(np.where(ranks < 0, RARE, ranks + FIRST_WORD).astype(np.uint32), offsets[1:], END)
+    rare = np.flatnonzero(ranks < 0)
+    return record(
+        units=pack(units, (offsets + np.arange(len(offsets))) * units.itemsize).cast(pa.binary()),
+        rare_words=lists(words.take(rare).cast(pa.binary()), np.searchsorted(rare, offsets)),
+    )
+
+
+def _all_units(packed: pa.Array, rare_units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The units of encoded documents with their rare units put in place, and the offsets of the documents."""
+    data, offsets = unpack(packed)
+    units = data.view(np.uint32).copy()
+    offsets = offsets // units.itemsize
+    gaps, found = np.flatnonzero(units == RARE), rare_units.flatten().to_numpy()
+    first_gaps = np.repeat(np.searchsorted(gaps, offsets[:-1]), rare_units.value_lengths().fill_null(0).to_numpy())
+    units[gaps[first_gaps + (found >> 32)]] = found.astype(np.uint32)
+    return units, offsets
 
 
 def _trained(network: Network, encoded: DataFrame, n_learners: int, learning_rate: float) -> Network:
     """The learners' weights after one phase, averaged block by block in proportion to the tokens that each saw."""
-    start = per_worker(encoded.sparkSession, Network, network.architecture, network.n_units, network.weights)
+    parts = network.architecture, network.n_units, network.weights, network.codes
+    start = per_worker(encoded.sparkSession, Network, *parts)
     learner = F.pmod("rank", F.lit(n_learners)).cast("int")
     shares = encoded.repartitionById(n_learners, learner).sortWithinPartitions("rank")
     learned = shares.mapInArrow(partial(_learn, start, learning_rate), "block int, n_tokens bigint, weights binary")
@@ -227,16 +275,16 @@ def _trained(network: Network, encoded: DataFrame, n_learners: int, learning_rat
     if not blocks:
         return network
     weights = np.concatenate([np.frombuffer(block.weights, np.float32) for block in sorted(blocks)])
-    return Network(network.architecture, network.n_units, weights)
+    return network.with_weights(weights)
 
 
 def _learn(
     start: Callable[[], Network], learning_rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    network = Network(start().architecture, start().n_units, start().weights.copy())
+    network = start().with_weights(start().weights.copy())
     learner, n_tokens = Learner(network, learning_rate), 0
     for batch in batches:
-        units = unpack(batch["units"])[0].view(np.uint16)
+        units, _ = _all_units(batch["units"], batch["rare_units"])
         learner.train(units)
         n_tokens += len(units)
     if n_tokens:
@@ -251,35 +299,14 @@ def _average(results: pa.Table) -> pa.Table:
     return pa.table({"block": results["block"][:1], "weights": [mean.astype(np.float32).tobytes()]})
 
 
-def _score_texts(network: Network, vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """`gain` is by how much the network's log10 probability of the units exceeds their unigram one.
-
-    Texts are looked up slice by slice, but go through the network all together, which then has more lanes to fill.
-    """
-    parts = [_look_up(vocabulary, texts[rows]) for rows in slices(unpack(texts)[1], _SLICE_BYTES)]
-    units, found = np.concatenate([units for units, _ in parts]), pa.concat_batches([found for _, found in parts])
-    recurrent = network.log_likelihoods(units, offsets_of(found["n_tokens"].to_numpy())) / math.log(10)
-    gain = recurrent - found["unit_score"].to_numpy()
-    return found.drop_columns("unit_score").append_column("gain", pa.array(gain)).to_struct_array()
-
-
-def _look_up(vocabulary: Vocabulary, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
-    words, offsets = _words(texts)
-    ranks = _ranks(words, vocabulary.words)
-    units, unit_offsets = vocabulary.units(ranks, offsets)
+def _score_texts(network: Network, vocabulary: Vocabulary, units: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The score exceeds the base by as much as the network's log10 probability of the units does their unigram one."""
 
     def per_text(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, unit_offsets[:-1])
+        return np.add.reduceat(values, offsets[:-1])
 
-    # After the words' own entries come one for the end and one for the rank -1.
-    log_shares = vocabulary.log10_share(np.append(vocabulary.counts, [vocabulary.n_docs, 0]))
-    rare = np.flatnonzero(ranks < 0)
-    rare_offsets = np.searchsorted(rare, offsets)
-    figures = {
-        "n_tokens": np.diff(unit_offsets),
-        "n_known": np.diff(offsets - rare_offsets) + (vocabulary.n_docs > 0),
-        "base_score": per_text(log_shares[np.insert(ranks, offsets[1:], -2)]),
-        "unit_score": per_text(np.log10(vocabulary.unit_shares())[units]),
-        "rare_words": lists(words.take(rare).cast(pa.binary()), rare_offsets),
-    }
-    return units, pa.record_batch(figures)
+    counts = vocabulary.unit_counts(units)
+    n_known, base_score = per_text(counts > 0), per_text(vocabulary.log10_share(counts))
+    unit_score = per_text(np.log10(vocabulary.unit_shares())[np.where(units < vocabulary.n_units, units, RARE)])
+    gain = network.log_likelihoods(units, offsets) / math.log(10) - unit_score
+    return record(n_tokens=np.diff(offsets), n_known=n_known, base_score=base_score, score=base_score + gain)

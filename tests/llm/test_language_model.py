@@ -10,6 +10,7 @@ from cohortlens.llm import language_model
 from cohortlens.llm.batches import offsets_of
 from cohortlens.llm.gru import END, Architecture, Network
 from cohortlens.llm.language_model import LanguageModel
+from cohortlens.llm.word_codes import WordCodes
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import corpus, odd_rows, prose, tuples
@@ -64,6 +65,46 @@ def test_backpropagation_matches_finite_differences():
     assert np.allclose(gradient, [(loss(step) - loss(-step)) / 2e-6 for step in steps], atol=1e-6)
 
 
+def coded_network():
+    """Units 5 to 11 have codes, with the masses 3.5, 3.5 and five times 1.5."""
+    blank = Network(SMALL, 5, codes=WordCodes(np.array([3.5, 1.5]), np.array([2, 5])))
+    return blank.with_weights(np.random.default_rng(0).normal(0, 0.7, len(blank.weights)))
+
+
+def test_the_probabilities_of_all_codes_add_up_to_one():
+    lifts, _ = coded_network()._lifts(np.tile([0.3, -0.8, 0.5, 1], (7, 1)), np.arange(7), None)
+    assert np.average(np.exp(lifts), weights=[3.5] * 2 + [1.5] * 5) == pytest.approx(1)
+    assert len(set(lifts)) == 7
+
+
+def test_backpropagation_through_codes_matches_finite_differences():
+    network, docs = coded_network(), documents(2, 4, 7)
+    targets = np.array([docs[0] + docs[1], docs[2]]).T
+    gradient, _ = network.gradient(np.vstack([[END, END], targets[:-1]]), targets, network.blank_state(2))
+
+    def loss(change):
+        changed = network.with_weights(network.weights + change)
+        return -changed.log_likelihoods(np.concatenate(docs), offsets_of([len(doc) for doc in docs])).sum()
+
+    steps = 1e-6 * np.eye(len(gradient))
+    assert np.allclose(gradient, [(loss(step) - loss(-step)) / 2e-6 for step in steps], atol=1e-6)
+
+
+@pytest.mark.parametrize("broadcast_words", [2**18, 1])
+def test_the_order_of_rare_words_matters(spark, monkeypatch, many_ranges, broadcast_words):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", broadcast_words)
+
+    def text(seed):
+        # A toy grammar in which each key is followed by its own lock. Only the full stop has weights of its own.
+        return " ".join(f"key{n} lock{n} ." for n in random.Random(seed).choices(range(4), k=60))
+
+    model = LanguageModel.fit(corpus(spark, [(seed, text(seed)) for seed in range(300)]), Architecture(max_units=3))
+    swapped = [(0, "key0 lock0 . key1 lock1 ."), (1, "key0 lock1 . key1 lock0 .")]
+    good, bad = model.score(corpus(spark, swapped)).orderBy("doc_id").collect()
+    assert good.base_score == pytest.approx(bad.base_score)
+    assert good.score > bad.score + 1
+
+
 @pytest.mark.parametrize("broadcast_words", [2**18, 20])
 def test_counts_match_brute_force(spark, monkeypatch, nothing_fits, broadcast_words):
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", broadcast_words)
