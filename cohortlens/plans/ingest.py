@@ -42,7 +42,7 @@ def ingest_shoppers(spark: SparkSession, files: Source, output: str) -> dict[str
 
 
 def infer_file_schema(spark: SparkSession, files: Source, output: str) -> dict[str, DataFrame]:
-    """Infer the `columns` of a table of whole CSV files from every record under their commonest header."""
+    """Infer the `columns` of a table of whole CSV files from every record under its own file's header."""
     inferred = csv_texts.infer_file_columns(read_source(spark, files, SCHEMAS["shopper_csv_files"]))
     return publish(spark, output, {"columns": _column_table(spark, inferred)})
 

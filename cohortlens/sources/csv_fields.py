@@ -1,6 +1,6 @@
 """From the text fields of CSV records, held in a list column `fields`, to typed columns."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,21 +36,22 @@ def infer_columns(
     Blanks around numbers are allowed, nothing is taken for a date, and a column without values is a double.
     With `non_finite`, words such as 'inf', '-Infinity' and 'NaN' are doubles too.
     """
+    cells = records.select(F.posexplode("fields").alias("key", "field"))
+    return infer_keyed_columns(cells, dict(enumerate(headings)), missing_marks, non_finite)
+
+
+def infer_keyed_columns(
+    cells: DataFrame, headings: Mapping[int, str], missing_marks: Sequence[str], non_finite: bool
+) -> list[InferredColumn]:
+    """`infer_columns` for a table with one `field` per row, and the `key` that its column has in `headings`."""
     field = F.col("field")
     kind = F.when(parse_integer(F.trim(field)).isNotNull(), 0).when(parse_decimal(F.trim(field)).isNotNull(), 1)
     if non_finite:
         kind = kind.when(F.trim(field).rlike(_NON_FINITE), 1)
-    found = (
-        records.select(F.posexplode("fields").alias("position", "field"))
-        .where(_present(field, missing_marks).isNotNull())
-        .groupBy("position")
-        .agg(F.max(kind.otherwise(2)), F.count("*"))
-    )
-    by_position = {position: (_NARROWEST_FIRST[widest], count) for position, widest, count in found.collect()}
-    return [
-        InferredColumn(heading, *by_position.get(position, (DoubleType(), 0)))
-        for position, heading in enumerate(headings)
-    ]
+    present = cells.where(_present(field, missing_marks).isNotNull())
+    found = present.groupBy("key").agg(F.max(kind.otherwise(2)), F.count("*"))
+    by_key = {key: (_NARROWEST_FIRST[widest], count) for key, widest, count in found.collect()}
+    return [InferredColumn(heading, *by_key.get(key, (DoubleType(), 0))) for key, heading in headings.items()]
 
 
 def inferred_schema(inferred: Sequence[InferredColumn]) -> StructType:

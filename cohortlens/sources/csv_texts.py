@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.functions.predicates import first_match
 from cohortlens.runtime import shuffle_width
-from cohortlens.sources.csv_fields import InferredColumn, infer_columns, with_typed_record
+from cohortlens.sources.csv_fields import InferredColumn, infer_keyed_columns, with_typed_record
 from cohortlens.sources.csv_files import COMMON_MISSING_MARKS, NAME_SEPARATORS, plain_name
 from cohortlens.sources.csv_lines import QUOTED_FIELD, split_fields
 from cohortlens.sources.records import as_struct
@@ -69,17 +69,33 @@ def file_tally(files: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def infer_file_columns(files: DataFrame, na_values: Sequence[str] = COMMON_MISSING_MARKS) -> list[InferredColumn]:
-    """The columns of the commonest header, typed from all records of the right width in the files that have it.
+    """The columns of all files by heading as written, typed from every record that is as wide as its own header.
 
-    Among equally common headers, that of the smallest `file_id` wins. Without a header there are no columns.
+    Those of the commonest header come first, then what each less common one adds. Among equally common headers, that of
+    the smallest `file_id` is earlier. Without a header there are no columns.
     """
-    headers = files.groupBy(_headings().alias("headings")).agg(F.count("*").alias("n"), F.min("file_id").alias("first"))
-    commonest = headers.where("headings IS NOT NULL").orderBy(F.desc("n"), "first", "headings").first()
-    if commonest is None:
-        return []
-    records = _records(files.where(_headings() == F.lit(commonest.headings)).select("file_id", "content"))
-    fields = F.when(F.array_size("cells") == len(commonest.headings), F.col("cells"))
-    return infer_columns(records.select(fields.alias("fields")), commonest.headings, na_values, non_finite=True)
+    headed = files.select("file_id", "content", _headings().alias("headings")).where("headings IS NOT NULL")
+    keys = _column_keys(F.col("headings"))
+    headers = headed.groupBy("headings").agg(F.count("*").alias("n"), F.min("file_id").alias("first"))
+    listed = headers.select("*", F.posexplode(keys).alias("position", "key"))
+    place = F.struct(-F.col("n"), "first", "position", F.get("headings", "position").alias("heading"))
+    in_order = listed.groupBy("key").agg(F.min(place).alias("place")).orderBy("place", "key")
+    headings = dict(in_order.select("key", "place.heading").collect())
+
+    records = _records(headed.select("file_id", "content", keys.alias("keys")))
+    paired = F.when(F.array_size("cells") == F.array_size("keys"), F.arrays_zip("keys", "cells"))
+    cells = records.select(F.inline(paired)).toDF("key", "field")
+    return infer_keyed_columns(cells, headings, na_values, non_finite=True)
+
+
+def _column_keys(headings: Column) -> Column:
+    """A hash of each heading and of how often it came before, so that a repeated heading is a column of its own."""
+
+    def key(heading: Column, position: Column) -> Column:
+        earlier = F.filter(F.slice(headings, 1, position), lambda other: other.eqNullSafe(heading))
+        return F.xxhash64(heading, F.array_size(earlier))
+
+    return F.transform(headings, key)
 
 
 def _headings() -> Column:

@@ -72,9 +72,11 @@ def test_the_same_files_on_disk_differ_only_in_quoted_windows_line_breaks(spark,
 
 
 def test_inferred_columns_are_those_of_pandas(spark, small_dir):
-    usual = [(header, rows) for _, _, header, rows in files_in(small_dir) if is_usual(header)]
-    header, text = usual[0][0], io.StringIO(newline="")
-    csv.writer(text).writerows([header, *(row for _, rows in usual for row in rows if len(row) == len(header))])
+    files = sorted(((header, rows) for _, _, header, rows in files_in(small_dir)), key=lambda f: not is_usual(f[0]))
+    text = io.StringIO(newline="")
+    writer = csv.DictWriter(text, list(dict.fromkeys(heading for header, _ in files for heading in header)))
+    writer.writeheader()
+    writer.writerows(dict(zip(header, row)) for header, rows in files for row in rows if len(row) == len(header))
     table = pd.read_csv(io.StringIO(text.getvalue(), newline=""), dtype_backend="numpy_nullable", low_memory=False)
     kinds = {"Int64": "bigint", "Float64": "double", "string": "string"}
     wanted = [
@@ -84,6 +86,14 @@ def test_inferred_columns_are_those_of_pandas(spark, small_dir):
     assert_same_rows(loading.shopper_csv_columns(spark, small_dir), wanted)
 
 
+def test_files_with_any_header_count_towards_the_columns(spark):
+    # Files made up for this test.
+    contents = ["b,c,a\n0.5,x,1\n", "a,b\n2,3\n", "a,b\n4,5\n6\n", "a,a\n7,y\n", "d\n"]
+    found = csv_texts.infer_file_columns(from_records(spark, enumerate(contents), SCHEMAS["shopper_csv_files"]))
+    wanted = [("a", "bigint", 4), ("b", "double", 3), ("c", "string", 1), ("a", "string", 1), ("d", "double", 0)]
+    assert [(column.heading, column.data_type.simpleString(), column.n_present) for column in found] == wanted
+
+
 def test_each_file_has_its_own_layout_and_a_bad_record_spoils_no_other(spark):
     # Deliberately broken files, made up for this test.
     long_text = 'x,"\r\n' * 20_000
