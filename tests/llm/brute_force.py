@@ -1,5 +1,6 @@
 """The operators' definitions in plain Python."""
 
+import hashlib
 import math
 import re
 import string
@@ -84,3 +85,40 @@ def vector_groups(rows, threshold=0.95):
     np.fill_diagonal(linked, False)
     groups = zip(ids, linked.sum(axis=1).tolist(), smallest_reachable(ids, linked))
     return [(vec_id, n_links, first, vec_id is not None and vec_id == first) for vec_id, n_links, first in groups]
+
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def merkle_leaf(doc):
+    values = [doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(leaves, arity):
+    """The top node, and for each leaf the (left, right) siblings of every level."""
+    nodes, proofs, stride = leaves, [[] for _ in leaves], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for position, proof in enumerate(proofs):
+            run, slot = divmod(position // stride, arity)
+            proof.append(("".join(runs[run][:slot]), "".join(runs[run][slot + 1 :])))
+        nodes, stride = [sha256("".join(run)) for run in runs], stride * arity
+    return nodes[0], proofs
+
+
+def merkle_manifest(docs, arity=3):
+    """(doc_id, source, position, leaf, subroot, root, proof) of every document, given as a dictionary."""
+    sources = sorted({doc["source"] for doc in docs}, key=lambda source: (source is not None, (source or "").encode()))
+    members = [
+        sorted((doc["doc_id"] is None, doc["doc_id"], merkle_leaf(doc)) for doc in docs if doc["source"] == source)
+        for source in sources
+    ]
+    trees = [merkle_tree([leaf for _, _, leaf in own], arity) for own in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (doc_id, source, position, leaf, subroot, root, proofs[position] + upper_proof)
+        for source, own, (subroot, proofs), upper_proof in zip(sources, members, trees, upper_proofs)
+        for position, (_, doc_id, leaf) in enumerate(own)
+    ]
