@@ -9,6 +9,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
+def total_bytes(text: Column | str) -> Column:
+    """The aggregate that counts the UTF-8 bytes of all texts."""
+    return F.coalesce(F.sum(F.octet_length(text)), F.lit(0))
+
+
 def over_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
@@ -86,6 +92,22 @@ def slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(offsets) - 1]))
 
 
+def recut(batches: Iterator[pa.RecordBatch], name: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose binary column `name` reaches `limit` bytes, and exceeds it by less than a row."""
+    held, n_held = [], 0
+    for batch in batches:
+        # Every row counts for a few bytes, so that empty ones can't pile up.
+        ends = n_held + unpack(batch[name])[1][1:] + 8 * np.arange(1, len(batch) + 1)
+        while len(ends) and ends[-1] >= limit:
+            n_rows = np.searchsorted(ends, limit) + 1
+            yield pa.concat_batches([*held, batch[:n_rows]])
+            held, batch, ends, n_held = [], batch[n_rows:], ends[n_rows:] - ends[n_rows - 1], 0
+        if len(ends):
+            held, n_held = [*held, batch], ends[-1]
+    if held:
+        yield pa.concat_batches(held)
+
+
 def unpack(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a binary array, and the offsets at which its values begin and the last one ends."""
     strings = strings.cast(pa.large_binary())
@@ -159,6 +181,11 @@ def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tupl
         yield rest, np.array([0, len(rest)])
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each value of a binary array."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.to_numpy(zero_copy_only=False)), np.uint64, len(strings))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the output function of the SplitMix64 generator."""
     mixed = values.astype(np.uint64)
