@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, sentence_pieces, sharding, simhash, web_archives
 from cohortlens.llm.batches import small_batches, utf8
+from cohortlens.llm.collocations import mine_collocations
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.language_model import LanguageModel
 from cohortlens.llm.quality import QualityClassifier
+from cohortlens.llm.substring_dedup import remove_repeated_spans
 from cohortlens.llm.tables import (
     BYTE_PAIR_TOKENIZER,
     SENTENCE_PIECE_MODEL,
@@ -157,6 +159,73 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.95)
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, among those that occur 30 times."""
+    phrases = mine_collocations(load_documents(spark, data_dir), max_words=4, min_count=30, top=2000)
+    figures = ["count AS a", "left_count AS l", "right_count AS r", "lang_words AS n", "score"]
+    return phrases.selectExpr("lang", "rank", "phrase", *figures)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words FROM documents
+), ahead AS (
+    SELECT lang, unnest(list_transform(range(1, len(words) + 1), lambda i: words[i:i + 3])) AS words FROM pieces
+), counts AS (
+    SELECT lang, array_to_string(words[:width], ' ') AS phrase, width, count(*) AS f
+    FROM ahead JOIN range(1, 5) widths(width) ON width <= len(words) GROUP BY ALL HAVING f >= 30
+), parts AS (
+    SELECT *, array_to_string(string_split(phrase, ' ')[low:high], ' ') AS part
+    FROM counts JOIN range(1, 5) highs(high) ON high <= width JOIN range(1, 5) lows(low) ON low <= high
+    WHERE high - low + 1 < width
+), counted_parts AS (
+    SELECT parts.*, counts.f AS part_f FROM parts JOIN counts ON counts.lang = parts.lang AND counts.phrase = part
+), scored AS (
+    SELECT lang, phrase, head.f AS a, head.part_f AS l, rest.part_f AS r,
+        (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM counted_parts head JOIN counted_parts rest USING (lang, phrase)
+    WHERE head.low = 1 AND rest.low = head.high + 1 AND rest.high = rest.width
+    QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, head.high) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, count(*) AS n FROM ahead GROUP BY lang) USING (lang)
+ANTI JOIN (SELECT lang, part AS phrase FROM counted_parts WHERE 100 * f >= 80 * part_f) USING (lang, phrase)
+QUALIFY rank <= 2000
+"""
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 20 that the corpus has said before, and a digest of the others."""
+    cut = remove_repeated_spans(load_documents(spark, data_dir).select("doc_id", "text"), window_words=20)
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+REPEATED_SUBSTRINGS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - 18)) AS start,
+        unnest(list_transform(range(1, len(words) - 18), lambda i: array_to_string(words[i:i + 19], ' '))) AS spelling
+    FROM split
+), repeats AS (
+    SELECT doc_id, start FROM windows QUALIFY row_number() OVER (PARTITION BY spelling ORDER BY doc_id, start) > 1
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_words
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    ANTI JOIN (SELECT doc_id, unnest(range(start, start + 20)) AS place FROM repeats) USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept_words, '')) AS kept_sha256
+FROM split LEFT JOIN kept USING (doc_id)
+"""
+
+
 def _crc32_of_ids(ids: pa.Array) -> pa.Array:
     values = ids.values.to_numpy().view("<u4")
     return pa.array([zlib.crc32(values[low:high]) for low, high in pairwise(ids.offsets.to_pylist())], pa.int64())

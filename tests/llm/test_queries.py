@@ -38,7 +38,9 @@ def docs(small_dir):
     return read(f"{small_dir}/documents.parquet", "doc_id", "text")
 
 
-@pytest.mark.parametrize("name", ["web_archive_round_trip", "benchmark_contamination"])
+@pytest.mark.parametrize(
+    "name", ["web_archive_round_trip", "benchmark_contamination", "phrase_collocations", "repeated_substrings"]
+)
 def test_query_matches_its_sql(spark, small_dir, name):
     statement = getattr(queries, f"{name.upper()}_SQL")
     assert_same_rows(getattr(queries, name)(spark, small_dir), run_sql(statement, small_dir))
@@ -126,7 +128,8 @@ def test_queries_on_tables_without_rows_or_with_nothing_but_ids(spark, tmp_path,
         rows = [{schema.split()[0]: number} for number in range(n_rows)]
         from_records(spark, rows, schema).coalesce(1).write.parquet(table_path(str(tmp_path), name))
     per_row = """token_files simhash_duplicates balanced_shards web_archive_round_trip benchmark_contamination
-        quality_scores sentence_piece_round_trip language_model_scores embedding_duplicates""".split()
+        quality_scores sentence_piece_round_trip language_model_scores embedding_duplicates
+        repeated_substrings""".split()
 
     def ids(name):
         return sorted(row[0] for row in getattr(queries, name)(spark, str(tmp_path)).collect())
