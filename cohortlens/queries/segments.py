@@ -42,7 +42,7 @@ def _under_every_scheme(labelled_points: DataFrame) -> DataFrame:
     return labelled_points.unpivot(["x", "y"], LABEL_SCHEMES, "labelling", "cluster")
 
 
-def _one_row_per_scheme(figures: DataFrame, counts: list[str]) -> DataFrame:
+def one_row_per_scheme(figures: DataFrame, counts: list[str]) -> DataFrame:
     """Even without any points there is a row for each scheme, in which the `counts` are 0."""
     schemes = from_records(figures.sparkSession, {"scheme": LABEL_SCHEMES}, "scheme string")
     named = figures.withColumnRenamed("labelling", "scheme")
@@ -115,7 +115,7 @@ def noise_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     shoppers, labels = load_table(spark, data_dir, "shoppers"), load_table(spark, data_dir, "shopper_labels")
     labelled = labels.join(shoppers, "shopper_id", "left_semi").unpivot([], LABEL_SCHEMES, "labelling", "cluster")
     counts = scores.noise_summary(labelled.groupBy("labelling", "cluster").agg(F.count("*").alias("size")))
-    return _one_row_per_scheme(counts, ["n_labelled", "n_noise", "n_clusters"])
+    return one_row_per_scheme(counts, ["n_labelled", "n_noise", "n_clusters"])
 
 
 NOISE_SUMMARY_SQL = sql.stacked(
@@ -131,14 +131,14 @@ def cluster_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Noise, inertia, Davies-Bouldin and Calinski-Harabasz of each labelling scheme."""
     labelled = _under_every_scheme(materialize(_labelled_points(spark, data_dir)))
     found = scores.cluster_scores(scores.Labellings.of(labelled))
-    return _one_row_per_scheme(found.drop("noise_pct", "total_ss"), ["n_labelled", "n_noise", "n_clusters"])
+    return one_row_per_scheme(found.drop("noise_pct", "total_ss"), ["n_labelled", "n_noise", "n_clusters"])
 
 
 def silhouette_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean silhouette of each labelling scheme, over all its customers."""
     labelled = _under_every_scheme(_labelled_points(spark, data_dir))
     found = silhouette.mean_silhouettes(scores.Labellings.of_points(labelled))
-    return _one_row_per_scheme(found, ["n_points", "n_clusters"])
+    return one_row_per_scheme(found.drop("silhouette_low", "silhouette_high"), ["n_points", "n_clusters"])
 
 
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:

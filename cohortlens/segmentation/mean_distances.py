@@ -7,6 +7,9 @@ stand in for any number of sites:
 1. each cluster's share of a crowded cell is moved onto the cell's nodes;
 2. every leaf's sites and every crowded cell's nodes add up their distances to the sources they meet;
 3. the sums at the nodes are interpolated at the sites below them, for those clusters that can matter there.
+
+Among many clusters, a search of their centres first leaves each site its few possible rivals. Small clusters are then
+measured directly, and only large ones are sources of the multipole method.
 """
 
 from collections.abc import Iterator
@@ -17,11 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.feature_space.cluster_cells import Resolution
+from cohortlens.feature_space.rivals import with_targets
 from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
 from cohortlens.segmentation.bundles import Bundles, over_all_bundles, own_and_rival
 from cohortlens.segmentation.quadtree import CELL_TYPE, NODES_PER_AXIS, Quadtree, with_ancestors
-from cohortlens.segmentation.tasks import arrays, per_group_pair, row_steps, squared_distances
+from cohortlens.spatial.tasks import arrays, per_group_pair, row_steps, squared_distances
 
 # A leaf that touches a very crowded cell meets its sites in parts of about this many.
 SITES_PER_PART = 8192
@@ -29,41 +34,52 @@ SITES_PER_PART = 8192
 # Up to this many clusters, finding out which of them matter to a leaf costs more than handing it all of them.
 FEW_CLUSTERS = 16
 
+# Among more clusters, one of up to this many sites is quicker to measure directly. The result is the same.
+SMALL_CLUSTER_SITES = 4096
+
+_SITE = ["cluster", "x", "y"]
+
 
 def mean_distances(sites: DataFrame, n_clusters: int) -> DataFrame:
     """Each site's `cluster`, `x` and `y`, and its mean distance to its `own` cluster and to the closest `rival`.
 
     `sites` is a stored table of `cluster` (a bigint), `x`, `y` and the `share` of the cluster's points that lie there.
     """
-    tree, bundles = Quadtree.build(sites.select("cluster", "x", "y", "share")), Bundles(n_clusters)
-    targets, sources = _deliveries(tree, _node_sources(tree), bundles)
-    sums = materialize(_sums_of_distances(tree, targets, sources))
-    wanted = tree.leaves.select("leaf") if n_clusters <= FEW_CLUSTERS else _clusters_that_matter(tree, sites, bundles)
-    return over_all_bundles(_handed_down(tree, sums, wanted, bundles), ["cluster", "x", "y"])
+    if n_clusters <= FEW_CLUSTERS:
+        tree = Quadtree.build(sites.select(*_SITE, "share"))
+        return over_all_bundles(_by_multipoles(tree, tree.leaves.select("leaf"), n_clusters), _SITE)
+
+    members, shapes = _in_feature_space(sites, n_clusters)
+    visits = with_targets(members, shapes, n_clusters, n_dims=2)
+    visits = materialize(visits.select(*_SITE, "id", "features", "target", "n_target_sites"))
+    is_small, to_small = (F.col(name) <= SMALL_CLUSTER_SITES for name in ("n_sites", "n_target_sites"))
+    parts = Resolution.exact(2).mean_distances(visits.where(to_small), members.where(is_small), shapes.where(is_small))
+    means = parts.groupBy(*_SITE, "target").agg(F.sum("low").alias("mean"))
+    found = means.selectExpr(*_SITE, "if(target = cluster, mean, 0D) own", "if(target = cluster, NULL, mean) rival")
+    if n_large := shapes.where(~is_small).count():
+        tree = Quadtree.build(members.select(*_SITE, F.when(is_small, 0.0).otherwise(F.col("weight")).alias("share")))
+        homes = visits.where(~to_small).join(tree.leaves.selectExpr("leaf", "inline(sites)"), _SITE)
+        found = found.union(_by_multipoles(tree, homes.selectExpr("leaf", "target AS cluster").distinct(), n_large))
+    return over_all_bundles(found, _SITE)
+
+
+def _in_feature_space(sites: DataFrame, n_clusters: int) -> tuple[DataFrame, DataFrame]:
+    """The sites and the shapes of their clusters, as the search for rivals takes them. The shares add up to size 1."""
+    figures = ["count(*) AS n_sites", "array(sum(share * x), sum(share * y)) AS centre"]
+    centres = materialize(sites.groupBy("cluster").agg(*map(F.expr, figures)))
+    members = join_lookup(sites, centres, ["cluster"], spread_by=["x", "y"], max_bytes=64 * n_clusters).selectExpr(
+        "*", "0 labelling", "cluster key", "1 size", "share weight", "xxhash64(x, y) id", "array(x, y) features"
+    )
+    inertia = F.expr("sum(weight * (pow(x - centre[0], 2) + pow(y - centre[1], 2))) AS inertia")
+    shapes = members.groupBy("labelling", "key", "size", "n_sites", "centre").agg(inertia)
+    return members.drop("centre", "share"), materialize(shapes)
 
 
-def _clusters_that_matter(tree: Quadtree, sites: DataFrame, bundles: Bundles) -> DataFrame:
-    """Each `leaf` with every `cluster` that one of its sites belongs to or could have as its rival.
-
-    The mean distance to a cluster is at least the distance to its centre, and at most that plus its diameter. Of any
-    two clusters, one is not a site's own, so the second lowest such upper bound rules out all that lie beyond it.
-    """
-    figures = ["sum(share * x) AS x", "sum(share * y) AS y", "hypot(max(x) - min(x), max(y) - min(y)) AS diameter"]
-    clusters = sites.groupBy("cluster").agg(*map(F.expr, figures))
-    by_bundle = clusters.groupBy(bundles.of(F.col("cluster")).alias("bundle"))
-    lists = materialize(by_bundle.agg(F.collect_list(F.struct(*clusters.columns)).alias("clusters")))
-    leaves = tree.leaves.selectExpr(
-        "leaf",
-        "sites[0] AS site",
-        "hypot(array_max(sites.x) - array_min(sites.x), array_max(sites.y) - array_min(sites.y)) AS extent",
-        "array_distinct(sites.cluster) AS own",
-    )
-    gap = "hypot(other.x - site.x, other.y - site.y)"
-    bound = f"get(sort_array(transform(clusters, other -> {gap} + other.diameter)), 1) + 2 * extent"
-    matters = f"other -> bound IS NULL OR {gap} <= bound OR array_contains(own, other.cluster)"
-    met = join_lookup(leaves.withColumn("bundle", bundles.each()), lists, ["bundle"], spread_by=["leaf"])
-    bounded = met.selectExpr("*", f"{bound} AS bound")
-    return bounded.selectExpr("leaf", f"explode(filter(clusters, {matters}).cluster) AS cluster")
+def _by_multipoles(tree: Quadtree, wanted: DataFrame, n_clusters: int) -> DataFrame:
+    """Each site's `own` and `rival` per bundle, among the clusters that have shares and are `wanted` in its leaf."""
+    bundles = Bundles(n_clusters)
+    sums = materialize(_sums_of_distances(tree, *_deliveries(tree, _node_sources(tree), bundles)))
+    return _handed_down(tree, sums, wanted, bundles)
 
 
 def _node_sources(tree: Quadtree) -> DataFrame:
@@ -89,7 +105,7 @@ def _node_sources(tree: Quadtree) -> DataFrame:
                 )
 
     # Cells of the first two levels all touch, so they are never seen from afar.
-    in_crowded_cells = with_ancestors(tree.leaves).where("cell.level >= 2 AND cell != leaf")
+    in_crowded_cells = with_ancestors(_with_shares(tree.leaves)).where("cell.level >= 2 AND cell != leaf")
     schema = f"cell {CELL_TYPE}, cluster bigint, x double, y double, share double"
     return (
         in_crowded_cells.mapInArrow(move_to_nodes, schema)
@@ -109,7 +125,7 @@ def _deliveries(tree: Quadtree, node_sources: DataFrame, bundles: Bundles) -> tu
     # A cell that cannot be represented by its nodes takes part through each of the leaves under it.
     via_leaves = meetings.where("NOT to_nodes").join(under_cells.selectExpr("cell AS target", "leaf"), "target")
     meetings = meetings.where("to_nodes").unionByName(via_leaves.withColumn("target", F.col("leaf")).drop("leaf"))
-    leaf_lists = under_cells.selectExpr("cell AS source", "false AS from_nodes", "hash(leaf) AS lot", "sites")
+    leaf_lists = _with_shares(under_cells).selectExpr("cell AS source", "false from_nodes", "hash(leaf) lot", "sites")
     node_lists = node_sources.selectExpr("cell AS source", "true AS from_nodes", "0 AS lot", "sites")
 
     sources = meetings.join(leaf_lists.unionByName(node_lists), ["source", "from_nodes"]).select(
@@ -175,6 +191,11 @@ def _handed_down(tree: Quadtree, sums: DataFrame, wanted: DataFrame, bundles: Bu
     return per_group_pair(leaves, inherited, ["leaf", "bundle"], add_up, schema, tree.n_cells)
 
 
+def _with_shares(leaves: DataFrame) -> DataFrame:
+    """The leaves with only those `sites` that are sources."""
+    return leaves.withColumn("sites", F.expr("filter(sites, site -> site.share > 0)")).where("size(sites) > 0")
+
+
 def _unpacked(rows: pa.Table | pa.RecordBatch) -> pa.Table:
     """The elements of all the rows' `sites` lists, as a table."""
     sites = pc.list_flatten(rows["sites"])

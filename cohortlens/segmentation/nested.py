@@ -17,8 +17,8 @@ from cohortlens.operators.joins import join_lookup
 from cohortlens.runtime import materialize
 from cohortlens.segmentation.grid_summary import GridSummary
 from cohortlens.segmentation.points import PointSet
-from cohortlens.segmentation.tasks import arrays
 from cohortlens.segmentation.ward import WardTree
+from cohortlens.spatial.tasks import arrays
 
 # The cells may hide this share of the fine segments' inertia.
 HIDDEN_SHARE = 0.02

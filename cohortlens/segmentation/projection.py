@@ -91,6 +91,21 @@ class Projection:
         """The usable rows as points in the plane of the first two components."""
         return self.project(df, id_col).toDF("id", "x", "y")
 
+    def vector(self, n_components: int | None = None) -> Column:
+        """A row's z-scores as one array, or its scores on the first `n_components`; null if it is not usable."""
+        parts = map(F.expr, self._z_scores()) if n_components is None else map(self.score, range(n_components))
+        return F.when(all_finite(self.features), F.array(*parts))
+
+    def vectors(self, df: DataFrame, id_col: str, n_components: int | None = None) -> DataFrame:
+        """The usable rows as an `id` and the `features` that `vector` gives."""
+        usable = df.where(all_finite(self.features))
+        return usable.select(column(id_col).alias("id"), self.vector(n_components).alias("features"))
+
+    def components_for(self, share: float = 0.8) -> int:
+        """How many components it takes to explain this share of the variance."""
+        short = np.cumsum(self.variances[:-1]) < share * sum(self.variances)
+        return 1 + int(short.sum())
+
     def place(self, df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
         """All rows, with their place in that plane as two more columns; null for a row that is not usable."""
         usable = all_finite(self.features)

@@ -27,9 +27,9 @@ from cohortlens.operators.ranges import descending
 from cohortlens.operators.running import rank_within, with_row_index
 from cohortlens.runtime import materialize, shuffle_width
 from cohortlens.segmentation.points import PointSet
-from cohortlens.segmentation.tasks import arrays
 from cohortlens.segmentation.tiling import Tiling
 from cohortlens.segmentation.ward_merging import MERGE_OUTCOME, merge_mutual_partners
+from cohortlens.spatial.tasks import arrays
 
 # Tiles hold between these many clusters. Small tiles keep more cores busy; large ones have less border.
 MIN_TILE_CLUSTERS = 2048

@@ -6,7 +6,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from cohortlens.segmentation.tasks import arrays, row_steps
+from cohortlens.spatial.tasks import arrays, row_steps
 
 MERGE_OUTCOME = """left_id bigint, left_size bigint, size bigint, height double, centre_x double, centre_y double,
                    root bigint, leaf_offset bigint"""

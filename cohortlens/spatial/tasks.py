@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlens.runtime import shuffle_width
@@ -17,6 +18,27 @@ def arrays(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
     return [rows[name].to_numpy(zero_copy_only=False) for name in names]
 
 
+def matrix(rows: pa.Table | pa.RecordBatch, name: str = "features") -> np.ndarray:
+    """A column of equally long lists, with one row for each."""
+    values = pc.list_flatten(rows[name]).to_numpy(zero_copy_only=False)
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
+
+
+def as_lists(values: np.ndarray) -> pa.Array:
+    """The reverse of `matrix`."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
+def with_arrays(rows: pa.Table | pa.RecordBatch, **columns: np.ndarray | pa.Array) -> pa.Table | pa.RecordBatch:
+    """The rows with these columns replaced or appended."""
+    return type(rows).from_pydict(dict(zip(rows.column_names, rows.columns)) | columns)
+
+
+def schema_of(df: DataFrame) -> str:
+    """The columns of `df` as text, for a task that hands them on."""
+    return ", ".join(f"{name} {data_type}" for name, data_type in df.dtypes)
+
+
 def row_steps(n_rows: int, n_columns: int) -> Iterator[slice]:
     """Slices in which to work through the rows of a large matrix."""
     step = max(1, _CELLS_PER_STEP // max(n_columns, 1))

@@ -7,7 +7,7 @@ from cohortlens.sources.tables import SHOPPER_FEATURES
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(a[:, None, 0] - b[:, 0]) + np.square(a[:, None, 1] - b[:, 1]))
+    return np.sqrt(sum(np.square(own[:, None] - other) for own, other in zip(a.T, b.T)))
 
 
 class Plane:
@@ -23,7 +23,7 @@ class Plane:
         _, singular, vectors = np.linalg.svd((features - self.mean) / self.deviation, full_matrices=False)
         self.ratios = singular**2 / (singular**2).sum()
         self.components = np.array([vector * np.sign(vector[np.abs(vector).argmax()]) for vector in vectors[:2]])
-        self.xy = self.place(features)
+        self.xy, self.z_scores = self.place(features), (features - self.mean) / self.deviation
         self.labels = pd.read_parquet(f"{data_dir}/shopper_labels.parquet").set_index("shopper_id").reindex(self.ids)
 
     def place(self, features: np.ndarray) -> np.ndarray:

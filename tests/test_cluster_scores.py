@@ -1,8 +1,10 @@
 import numpy as np
 import pytest
 
+from cohortlens.feature_space import cluster_cells
 from cohortlens.queries.segments import noise_summary
 from cohortlens.segmentation import bundles, mean_distances, quadtree, scores, silhouette
+from cohortlens.spatial import tiles
 from tests import brute_force, shapes
 from tests.awkward_tables import write_tables
 from tests.comparing import assert_same_rows
@@ -31,9 +33,9 @@ def test_scores_of_four_points_on_a_line(spark):
     assert silhouette.silhouette_score(points).first().silhouette == pytest.approx(0.720299, abs=1e-6)
 
 
-def test_scores_with_more_clusters_than_fit_one_list(spark, monkeypatch):
-    monkeypatch.setattr(scores, "CLUSTERS_PER_LIST", 4)
-    monkeypatch.setattr(silhouette, "PATCHES_PER_TASK", 40)
+def test_scores_with_more_clusters_than_fit_one_tile(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 4)
+    monkeypatch.setattr(cluster_cells, "SITES_PER_PART", 10)
     xy = shapes.hot_spot(500)
     labels = rough_labels(xy, k=30)
     found = scored(spark, xy, labels)
@@ -63,11 +65,13 @@ def test_clusters_of_identical_points(spark):
 
 
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES)
-def test_mean_silhouette_from_patches_is_close(spark, shape):
+def test_mean_silhouette_from_cells_is_close_and_within_its_bounds(spark, shape):
     xy = shape(6000)
     labels = rough_labels(xy, k=3)
     found = silhouette.silhouette_score(shapes.points_table(spark, xy, labels)).first()
-    assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=5e-4)
+    exact = brute_force.silhouettes(xy, labels).mean()
+    assert found.silhouette == pytest.approx(exact, abs=5e-4)
+    assert found.silhouette_low <= exact <= found.silhouette_high < found.silhouette_low + 0.005
 
 
 def test_mean_silhouette_of_one_wide_cluster_among_tiny_ones(spark):
@@ -81,19 +85,14 @@ def test_many_small_clusters_are_spread_and_meet_only_their_neighbours(spark, mo
     labels = np.arange(100 * 40) % 100
     xy = np.column_stack(np.divmod(labels, 10)) + np.random.default_rng(0).normal(0, 0.1, (len(labels), 2))
     n_distances, n_groups = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
-    mean_distance, own_and_rival = silhouette._mean_distance, silhouette._own_and_rival
+    total_distances = cluster_cells.total_distances
 
-    def counting_distances(x, y, patches):
-        n_distances.add(len(x) * patches.shape[1])
-        return mean_distance(x, y, patches)
-
-    def counting_groups(probes, patches):
+    def counting(places, points, weights):
         n_groups.add(1)
-        return own_and_rival(probes, patches)
+        n_distances.add(len(places) * len(points))
+        return total_distances(places, points, weights)
 
-    monkeypatch.setattr(silhouette, "_mean_distance", counting_distances)
-    monkeypatch.setattr(silhouette, "_own_and_rival", counting_groups)
-    monkeypatch.setattr(silhouette, "MIN_PATCHES_PER_BLOCK", 1)
+    monkeypatch.setattr(cluster_cells, "total_distances", counting)
     found = silhouette.silhouette_score(shapes.points_table(spark, xy, labels)).first()
     assert found.silhouette == pytest.approx(brute_force.silhouettes(xy, labels).mean(), abs=1e-9)
     assert n_groups.value >= spark.sparkContext.defaultParallelism and n_distances.value < 5 * 40 * len(xy)
@@ -118,7 +117,9 @@ def test_silhouettes_through_a_deep_quadtree_are_exact(spark, monkeypatch, shape
     assert found.silhouette.to_numpy() == pytest.approx(brute_force.silhouettes(xy, labels), abs=1e-11)
 
 
-def test_silhouettes_among_many_clusters_are_exact_although_far_ones_are_left_out(spark, monkeypatch):
+@pytest.mark.parametrize("small_sites", [0, 12, 4096])
+def test_silhouettes_among_many_clusters_are_exact_although_far_ones_are_left_out(spark, monkeypatch, small_sites):
+    monkeypatch.setattr(mean_distances, "SMALL_CLUSTER_SITES", small_sites)
     monkeypatch.setattr(quadtree, "LEAF_SITES", 40)
     monkeypatch.setattr(bundles, "CLUSTERS_PER_BUNDLE", 50)
     xy = shapes.hot_spot(1500)

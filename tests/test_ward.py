@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from cohortlens.segmentation import ward
+from cohortlens.segmentation.grid_summary import GridSummary
 from cohortlens.segmentation.nested import ward_clusters_approx
 from cohortlens.segmentation.points import PointSet
 from tests import brute_force, shapes
@@ -85,3 +86,10 @@ def test_nested_segments_of_fewer_sites_than_clusters(spark, n_sites):
     xy = np.repeat([[site**3, 0.0] for site in range(n_sites)], 3, axis=0)
     found = ward_clusters_approx(shapes.points_table(spark, xy)).toPandas()
     assert found.nunique().tolist() == [len(xy), min(n_sites, 3), n_sites]
+
+
+def test_a_summary_of_many_alike_cells_still_gets_finer(spark):
+    points = spark.range(400_000).selectExpr("id", "rand(1) AS x", "rand(2) AS y").checkpoint()
+    summary = GridSummary.of(points.selectExpr("*", "1 AS weight"))
+    assert len(summary.cells) > 8000 and summary.refined().hidden_squares().sum() < 0.7 * summary.hidden_squares().sum()
+    assert ward_clusters_approx(points, n_fine=100).select("fine_cluster").distinct().count() == 100
