@@ -1,27 +1,29 @@
 """Predicting an occupation from the other answers, so that people who lack one need not be dropped."""
 
-import math
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import constant
 from cohortlens.models.features import answer_value, is_holdout, value_code
+from cohortlens.models.max_score import SLACK, InvertedLists
 from cohortlens.operators.census import UNKNOWN
 from cohortlens.operators.joins import join_lookup
-from cohortlens.runtime import materialize, shuffle_width
+from cohortlens.runtime import materialize
 from cohortlens.sources.tables import CENSUS_ANSWERS
+from cohortlens.spatial.meetings import consult
+from cohortlens.spatial.tasks import arrays, matrix, schema_of, with_arrays
 
 PREDICTORS = [name for name in CENSUS_ANSWERS if name != "occupation"]
 
-# About this many patterns of answers meet this many occupations at a time. They bound memory, and change no result.
-PATTERNS_PER_BATCH = 4096
-OCCUPATIONS_PER_BLOCK = 128
+# A shard of the model holds occupations whose sizes differ by less than this factor, which keeps its bounds tight,
+# with about this many pairs. Neither changes a result.
+SIZE_FACTOR = 4
+PAIRS_PER_SHARD = 2**18
 
-_BEST = pa.schema({"pattern": pa.int64(), "job": pa.int64(), "log_odds": pa.float64()})
+_BYTES_PER_PAIR = 56
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,10 @@ class OccupationModel:
 
         The likeliest of all occupations given all the answers wins. People who answer alike are judged once.
         """
+        if not self.n_jobs:
+            return people.withColumn("predicted_occupation", F.lit(None).cast("string"))
         coded = people.withColumn("_codes", _codes())
-        best = self._best_of_each_block(materialize(coded.select("_codes").distinct()))
+        best = self._best_of_promising_shards(coded.select("_codes").distinct())
         winner = F.min_by("job", F.struct(-F.col("log_odds"), "job")).alias("job")
         winners = materialize(best.groupBy("pattern").agg(winner))
 
@@ -55,24 +59,26 @@ class OccupationModel:
         named = join_lookup(guessed, names, ["job"], spread_by=["row_id"], how="left")
         return named.select(*people.columns, "predicted_occupation")
 
-    def _best_of_each_block(self, patterns: DataFrame) -> DataFrame:
-        """Every batch of patterns meets every block of occupations, with the part of the model that the two need."""
-        n_batches = max(math.ceil(patterns.count() / PATTERNS_PER_BATCH), 1)
-        n_blocks = max(math.ceil(self.n_jobs / OCCUPATIONS_PER_BLOCK), 1)
-        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-        pattern = F.xxhash64("_codes")
-        batch = F.pmod(pattern, F.lit(n_batches)).alias("batch")
-        asked = patterns.select(batch, pattern.alias("pattern"), "_codes").withColumn("block", every_block)
+    def _best_of_promising_shards(self, patterns: DataFrame) -> DataFrame:
+        """A pattern asks the shard with its highest bound, and then only those whose bounds reach what it found."""
+        postings = materialize(join_lookup(self._sharded(), self.values, ["code"], ["job"], at_most=self.n_pairs))
+        asked = _with_bounds(patterns, postings).withColumn("log_odds", F.lit(float("-inf")))
 
-        given = patterns.select(batch, F.explode("_codes").alias("code")).distinct()
-        known = join_lookup(given, self.values, ["code"], ["batch"], at_most=self.n_pairs)
-        needed = known.withColumn("block", every_block)
-        pairs = self.pairs.withColumn("block", F.pmod("job", F.lit(n_blocks)).cast("int"))
-        terms = join_lookup(needed, pairs, ["code", "block"], ["batch"], how="left", at_most=self.n_pairs)
+        def ask(askers: DataFrame) -> DataFrame:
+            schema = f"{schema_of(askers)}, job bigint"
+            return consult(askers, postings, _BYTES_PER_PAIR * self.n_pairs, ["shard"], _likeliest, schema)
 
-        tile, width = ["batch", "block"], shuffle_width(patterns.sparkSession)
-        asked, terms = (side.repartition(width, *tile).groupBy(*tile) for side in (asked, terms))
-        return asked.cogroup(terms).applyInArrow(_likeliest, "pattern bigint, job bigint, log_odds double")
+        first = materialize(ask(asked.withColumn("shard", F.expr("array_max(bounds).shard"))))
+        rivals = f"explode(filter(bounds, other -> other.shard != shard AND other.bound >= log_odds - {SLACK}).shard)"
+        second = ask(first.withColumn("shard", F.expr(rivals)).drop("job", "bounds"))
+        return first.drop("bounds").union(second).selectExpr("id AS pattern", "job", "log_odds")
+
+    def _sharded(self) -> DataFrame:
+        """The pairs with the `shard` of their occupation. There are at most 32 tiers of sizes."""
+        tier = F.floor(F.log(float(SIZE_FACTOR), "job_rows"))
+        sizes = dict(self.pairs.groupBy(tier).agg(F.ceil(F.count("*") / PAIRS_PER_SHARD)).collect())
+        n_shards = F.get(F.lit([sizes.get(number, 1) for number in range(max(sizes, default=0) + 1)]), tier.cast("int"))
+        return self.pairs.withColumn("shard", F.shiftleft(tier, 32) + F.pmod("job", n_shards))
 
 
 def row_role() -> Column:
@@ -110,21 +116,27 @@ def fit_occupation_model(people: DataFrame) -> OccupationModel:
     )
 
 
-def _likeliest(asked: pa.Table, terms: pa.Table) -> pa.Table:
-    """Each pattern's likeliest occupation among those of `terms`; of equally likely ones, the smallest `job`."""
-    pairs = terms.drop_null()
-    if not len(pairs):
-        return _BEST.empty_table()
-    codes, code_firsts = np.unique(terms["code"].to_numpy(), return_index=True)
-    jobs, job_firsts, job_places = np.unique(pairs["job"].to_numpy(), return_index=True, return_inverse=True)
-    job_rows = pairs["job_rows"].to_numpy()[job_firsts]
-    # The last row is for values that nobody gave in training, which say nothing.
-    weights = -np.log1p(np.outer(np.append(terms["rate"].to_numpy()[code_firsts], 0), job_rows))
-    weights[np.searchsorted(codes, pairs["code"].to_numpy()), job_places] += pairs["support"].to_numpy()
-
-    places = pc.index_in(pc.list_flatten(asked["_codes"]), pa.array(codes)).fill_null(-1).to_numpy()
-    log_odds = np.log(job_rows) + sum(weights[answer] for answer in places.reshape(len(asked), -1).T)
-    return pa.table([asked["pattern"], jobs[log_odds.argmax(axis=1)], log_odds.max(axis=1)], schema=_BEST)
+def _with_bounds(patterns: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each pattern's `id`, its `codes` with their `rates`, and `bounds` on the log-odds in every shard."""
+    extremes = postings.groupBy("shard").agg(F.expr("min(job_rows) least"), F.expr("max(job_rows) most")).collect()
+    shards = constant([row.asDict() for row in extremes], "array<struct<shard: bigint, least: double, most: double>>")
+    tops = postings.groupBy("code", "rate", "shard").agg(F.expr("max(support - log1p(rate * job_rows)) AS top"))
+    lists = materialize(tops.groupBy("code", "rate").agg(F.expr("collect_list(struct(shard, top)) AS tops")))
+
+    answers = patterns.select(F.xxhash64("_codes").alias("id"), F.posexplode("_codes").alias("answer", "code"))
+    known = join_lookup(answers, lists, ["code"], spread_by=["id"], how="left").fillna(0.0, "rate")
+    whole = known.groupBy("id").agg(F.expr("sort_array(collect_list(struct(answer, code, rate, tops))) AS given"))
+    ceiling = "greatest(map_from_entries(one.tops)[own.shard], -log1p(one.rate * own.least))"
+    bound = f"struct(aggregate(given, log(own.most), (total, one) -> total + {ceiling}) AS bound, own.shard AS shard)"
+    return whole.withColumn("shards", shards).selectExpr(
+        "id", "given.code AS codes", "given.rate AS rates", f"transform(shards, own -> {bound}) AS bounds"
+    )
+
+
+def _likeliest(asked: pa.Table, postings: pa.Table) -> pa.Table:
+    answers = matrix(asked, "codes"), matrix(asked, "rates")
+    jobs, log_odds = InvertedLists(postings).likeliest(*answers, *arrays(asked, "log_odds"))
+    return with_arrays(asked, log_odds=log_odds, job=jobs)
 
 
 def _codes() -> Column:

@@ -10,6 +10,7 @@ from cohortlens.operators import joins
 from cohortlens.plans.learning import classify_incomes, impute_occupations
 from cohortlens.queries import learning
 from cohortlens.sources.tables import load_table, table_path
+from cohortlens.spatial import meetings
 from tests.comparing import assert_same_rows
 
 
@@ -71,8 +72,8 @@ def test_every_occupation_can_be_predicted(spark, monkeypatch, tmp_path, small_d
 @pytest.mark.parametrize("in_pieces", [False, True])
 def test_an_occupation_that_follows_only_from_two_answers_together(spark, monkeypatch, tiny_dir, in_pieces):
     if in_pieces:
-        monkeypatch.setattr(occupation, "PATTERNS_PER_BATCH", 2)
-        monkeypatch.setattr(occupation, "OCCUPATIONS_PER_BLOCK", 1)
+        monkeypatch.setattr(meetings, "ASKERS_PER_SHIFT", 2)
+        monkeypatch.setattr(occupation, "PAIRS_PER_SHARD", 1)
         monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     # People made up for the test. Pilots are only the third commonest with their education and with their workclass.
     kinds = [
