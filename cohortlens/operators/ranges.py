@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
-from cohortlens.functions.names import column, columns, names_of_type
+from cohortlens.functions.names import column, columns
 from cohortlens.functions.predicates import first_match
+from cohortlens.operators.cut_points import CutPoints
 from cohortlens.runtime import materialize, shuffle_width
 
 RANGE = "_range"
@@ -22,9 +22,6 @@ MIN_RANGE_ROWS = 2048
 _SAMPLED_KEYS_PER_RANGE = 128
 _MAX_SAMPLED_KEYS = 2**19
 
-# A cut point need not be a whole key, so long texts in the sample are shortened. That bounds its size in bytes.
-_CUT_CHARACTERS = 128
-
 
 @dataclass(frozen=True)
 class SortKey:
@@ -55,7 +52,7 @@ def sort_columns(order_by: Order, backwards: bool = False) -> list[Column]:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Fixed cut points that divide a sort order into `2 ** depth` ranges.
+    """Fixed cut points that divide a sort order into a power of two of ranges.
 
     Unlike the partitions of `repartitionByRange`, a row's range is a function of its keys alone. Separate passes
     over a table therefore agree on it without the table being stored in between, and so does a retried task.
@@ -63,37 +60,45 @@ class KeyRanges:
     """
 
     keys: list[SortKey]
-    key_type: StructType
-    depth: int
-    sorted_sample: list[str]
+    cuts: CutPoints
 
     @classmethod
-    def fit(cls, df: DataFrame, order_by: Order, n_rows: int) -> KeyRanges:
-        """Choose about one range per task for `df`, which has `n_rows` rows."""
-        return cls.fit_all(df, [order_by], n_rows)[0]
+    def fit(
+        cls, df: DataFrame, order_by: Order, n_rows: int, n_ranges: int | None = None, size_col: str | None = None
+    ) -> KeyRanges:
+        """Choose `n_ranges` or a few more, by default about one per task, for `df`, which has `n_rows` rows.
+
+        No range gets much more than twice its share of the rows, or of the bytes. These are given in `size_col`, or
+        else are those of the text keys.
+        """
+        return cls.fit_all(df, [order_by], n_rows, n_ranges, size_col)[0]
 
     @classmethod
-    def fit_all(cls, df: DataFrame, orders: Sequence[Order], n_rows: int) -> list[KeyRanges]:
+    def fit_all(
+        cls,
+        df: DataFrame,
+        orders: Sequence[Order],
+        n_rows: int,
+        n_ranges: int | None = None,
+        size_col: str | None = None,
+    ) -> list[KeyRanges]:
         """`fit` for several orders, from one sample."""
-        depth = math.ceil(math.log2(min(MAX_RANGES, shuffle_width(df.sparkSession), 1 + n_rows // MIN_RANGE_ROWS)))
-        sample_size = min(_SAMPLED_KEYS_PER_RANGE << depth, _MAX_SAMPLED_KEYS)
-        key_table = df.select(_key_columns(key for order_by in orders for key in order_by))
-        shortened = {name: column(name).substr(1, _CUT_CHARACTERS) for name in names_of_type(key_table, StringType)}
-        sample = key_table.sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0).withColumns(shortened)
+        n_ranges = n_ranges or min(shuffle_width(df.sparkSession), 1 + n_rows // MIN_RANGE_ROWS)
+        depth, orders = math.ceil(math.log2(min(MAX_RANGES, n_ranges))), [sort_keys(order_by) for order_by in orders]
+        fraction = min(_SAMPLED_KEYS_PER_RANGE << depth, _MAX_SAMPLED_KEYS) / max(n_rows, 1)
+        names = [key.name for keys in orders for key in keys] + ([size_col] if size_col else [])
+        sample = df.select(columns(dict.fromkeys(names))).sample(fraction=min(1.0, fraction), seed=0)
         if len(orders) > 1:
             sample = materialize(sample)
-
-        def fitted(keys: list[SortKey]) -> KeyRanges:
-            own = sample.select(_key_columns(keys))
-            listed = own.orderBy(sort_columns(keys)).limit(2 * sample_size).select(F.to_json(F.struct("*")))
-            return cls(keys, own.schema, depth, [row[0] for row in listed.collect()] or ["{}"])
-
-        return [fitted(sort_keys(order_by)) for order_by in orders]
+        return [
+            cls(keys, CutPoints.of(sample, [key.name for key in keys], sort_columns(keys), depth, size_col))
+            for keys in orders
+        ]
 
     @property
     def count(self) -> int:
         """How many ranges there are; they are numbered from 0."""
-        return 2**self.depth
+        return 2 ** len(self.cuts.steps)
 
     def assign(self, df: DataFrame, name: str = RANGE) -> DataFrame:
         """Add the number of each row's range, which never falls along the sort order.
@@ -102,10 +107,8 @@ class KeyRanges:
         """
         rows = df.withColumn("_half", F.lit(0))
         halved = 2 * F.col("_half") + self._at_or_after(F.col("_cut")).cast("int")
-        for step in range(1, self.depth + 1):
-            cuts = [self.sorted_sample[len(self.sorted_sample) * odd >> step] for odd in range(1, 2**step, 2)]
-            cut = F.get(F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self.key_type)), "_half")
-            rows = rows.withColumn("_cut", cut).withColumn("_half", halved)
+        for step in self.cuts.steps:
+            rows = rows.withColumn("_cut", F.get(step, "_half")).withColumn("_half", halved)
         # Coming out of a generator, the number is computed once instead of being spelled out in every filter on it.
         return rows.withColumn(name, F.explode(F.array("_half"))).drop("_cut", "_half")
 
@@ -117,12 +120,7 @@ class KeyRanges:
     def _at_or_after(self, cut: Column) -> Column:
         """The first key in which the row differs from the cut point decides."""
         branches = []
-        for key in self.keys:
-            own, other = column(key.name), cut[key.name]
+        for key, (own, other) in zip(self.keys, self.cuts.comparable(cut)):
             is_later = own < other if key.descending else own > other
             branches.append((~own.eqNullSafe(other), F.coalesce(is_later, own.isNull())))
         return first_match(branches, default=True)
-
-
-def _key_columns(keys: Iterable[str | SortKey]) -> list[Column]:
-    return columns(dict.fromkeys(key.name for key in sort_keys(list(keys))))

@@ -6,6 +6,7 @@ window runs within each range, and each range adds what its group accumulated in
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.literals import constant
 from cohortlens.functions.missing import any_null, is_finite
 from cohortlens.functions.names import column, columns
-from cohortlens.operators.ranges import RANGE, KeyRanges, Order, sort_columns
+from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.ranges import RANGE, KeyRanges, Order, sort_columns, sort_keys
 from cohortlens.runtime import materialize
 
 # Up to this many rows, cutting the order into ranges costs more than one plain window.
@@ -60,8 +62,8 @@ def with_running_sums(df: DataFrame, *sums: RunningSum) -> DataFrame:
         return result
     all_ranges = KeyRanges.fit_all(df, [[*running.by, *running.order_by] for running in sums], n_rows)
     for running, ranges, parts in zip(sums, all_ranges, _sums_by_range(df, sums, all_ranges)):
-        rows = ranges.assign(result).repartitionById(ranges.count, RANGE)
-        rows = _carry_within_groups(rows, parts, running.by) if running.by else _carry_over_table(rows, parts, ranges)
+        carry = partial(_carry_within_groups, running) if running.by else _carry_over_table
+        rows = carry(ranges.assign(result), parts, ranges)
         result = _accumulate(rows, running, [*running.by, RANGE], F.col("_earlier"), F.col("_total"))
         result = result.drop(RANGE, "_earlier", "_total")
     return result
@@ -109,27 +111,30 @@ def _sums_by_range(df: DataFrame, sums: Sequence[RunningSum], all_ranges: Sequen
 
 
 def _carry_over_table(rows: DataFrame, parts: DataFrame, ranges: KeyRanges) -> DataFrame:
-    """Add `_earlier`, the sum over all ranges before the row's own, and the table's `_total`."""
+    """Partition by range, and add `_earlier`, the sum over all ranges before a row's own, and the table's `_total`."""
     before = constant(ranges.sums_before(parts), f"array<{parts.dtypes[-1][1]}>")
+    rows = rows.repartitionById(ranges.count, RANGE)
     return rows.withColumns({"_earlier": F.get(before, RANGE), "_total": F.get(before, ranges.count)})
 
 
-def _carry_within_groups(rows: DataFrame, parts: DataFrame, by: Sequence[str]) -> DataFrame:
+def _carry_within_groups(running: RunningSum, rows: DataFrame, parts: DataFrame, ranges: KeyRanges) -> DataFrame:
     """The same for each group that spans several ranges; other groups need nothing and get nulls.
 
-    Each cut point splits at most one group, so fewer than `2 * MAX_RANGES` rows are broadcast at any table size.
+    A cut point splits at most one group, whose key it holds, so the cut points bound the size of what is joined.
     """
-    group = Window.partitionBy(*columns(by))
+    group = Window.partitionBy(*columns(running.by))
     # As a struct, the key also matches on a null group.
-    part = F.struct(*columns(by), RANGE)
+    part = F.struct(*columns(running.by), RANGE)
     carried = parts.select(
         part.alias("_part"),
         F.sum("_sum").over(group.orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
         F.sum("_sum").over(group).alias("_total"),
         F.count("*").over(group).alias("_n_parts"),
     )
-    spanning = F.broadcast(carried.where("_n_parts > 1").drop("_n_parts"))
-    return rows.withColumn("_part", part).join(spanning, "_part", "left").drop("_part")
+    spanning, order = carried.where("_n_parts > 1").drop("_n_parts"), [key.name for key in sort_keys(running.order_by)]
+    max_bytes = 2 * (ranges.cuts.n_bytes + 64 * ranges.count)
+    joined = join_lookup(rows.withColumn("_part", part), spanning, ["_part"], order, "left", max_bytes=max_bytes)
+    return joined.drop("_part").repartitionById(ranges.count, RANGE)
 
 
 def _accumulate(rows: DataFrame, running: RunningSum, keys: Sequence[str], earlier: Column, total: Column) -> DataFrame:

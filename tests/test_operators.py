@@ -63,6 +63,35 @@ def test_ranges_stay_even_when_one_key_dominates(table):
     assert len(sizes) == 8 and max(sizes) < 1.5 * N_ROWS / 8
 
 
+@pytest.mark.parametrize("falling", [False, True])
+@pytest.mark.parametrize(
+    "key",
+    [
+        "repeat('é', 1000)",
+        "concat(repeat('😀/', 500), md5(string(id)), repeat('z', 1000))",
+        "if(id % 50 = 0, NULL, concat(repeat('a', 300), id % 3, repeat('b', 700), left(md5(string(id)), id % 3)))",
+    ],
+    ids=["hot", "shared_prefix", "nested_prefixes"],
+)
+def test_long_keys_give_even_ranges_and_right_positions(spark, monkeypatch, key, falling):
+    monkeypatch.setattr(ranges, "shuffle_width", lambda spark: 32)
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 1)
+    rows, order = spark.range(6400).selectExpr("id", f"{key} AS key"), [ranges.SortKey("key", falling), "id"]
+    fitted = KeyRanges.fit(rows, order, 6400)
+    sizes = [size for _, size in fitted.assign(rows).groupBy(RANGE).count().collect()]
+    assert len(sizes) == 32 and max(sizes) < 1.5 * 6400 / 32
+    assert sum(len(str(step)) for step in fitted.cuts.steps) < 0.6 * 31 * 1000
+    found = running.with_row_index(rows, order).select("row_position", "id")
+    assert_same_rows(found, enumerate(row.id for row in rows.orderBy(ranges.sort_columns(order)).collect()))
+
+
+def test_ranges_share_out_the_bytes_as_well_as_the_rows(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id < 100, 10000, 1) AS size")
+    ranged = KeyRanges.fit(rows, ["id"], 1000, n_ranges=8, size_col="size").assign(rows)
+    n_rows, n_bytes = zip(*ranged.groupBy(RANGE).agg(F.count("*"), F.sum("size")).drop(RANGE).collect())
+    assert max(n_rows) <= 2.1 * sum(n_rows) / 8 and max(n_bytes) <= 2.1 * sum(n_bytes) / 8
+
+
 def test_positions_follow_mixed_directions_with_nulls_last(table, frame):
     found = in_id_order(running.with_row_index(table, [descending(KIND), AMOUNT, descending(ID)]))
     ordered = frame.sort_values([KIND, AMOUNT, ID], ascending=[False, True, False])
