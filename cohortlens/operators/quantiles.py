@@ -1,22 +1,22 @@
 """Quantiles and the outlier fences built on them.
 
 Spark's exact `percentile` gathers all values of a group in one buffer, which is safe only for a group known to be
-small. Otherwise equal values are counted first, the counts are accumulated range by range, and only the values at
-the wanted ranks are brought together.
+small. The quantiles of whole columns are found by selection instead. Within large groups, equal values are counted
+first, the counts are accumulated range by range, and only the values at the wanted ranks are brought together.
 """
 
 import math
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
 from cohortlens.functions.names import column, columns
-from cohortlens.functions.numbers import interval_number, sql_number
+from cohortlens.functions.numbers import sql_number
 from cohortlens.operators.groups import mark_large_groups, small_groups
 from cohortlens.operators.joins import join_lookup
+from cohortlens.operators.order_statistics import exact_quantiles
 from cohortlens.operators.reshape import finite_numbers, per_column, stack_numbers
 from cohortlens.operators.running import RunningSum, with_running_sums
 from cohortlens.runtime import materialize
@@ -24,9 +24,6 @@ from cohortlens.sources.records import from_records
 
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
-# Probabilities are read as fractions with at most this denominator, which makes ranks exact integers.
-_MAX_DENOMINATOR = 10**6
-
 _IS_OUTLIER = "value < low_fence OR value > high_fence"
 
 
@@ -39,18 +36,15 @@ def value_frequencies(df: DataFrame, cols: Sequence[str], by: Sequence[str] = ()
 def quantiles_of(frequencies: DataFrame, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """From `value_frequencies`: the `by` columns, `col_name`, `prob`, `n_values` and `quantile_value`.
 
-    The quantile interpolates linearly at position `prob * (n_values - 1)` of the sorted values.
+    The quantile interpolates linearly at position `prob * (n_values - 1)` of the sorted values. Every value is paired
+    with every probability, so this suits a few, such as the quartiles.
     """
     keys = [*by, "col_name"]
     counted = with_running_sums(
         frequencies, RunningSum("_upto", F.col("frequency"), ["value"], keys, total_name="n_values")
     )
-    positions = _with_nearby_probabilities(counted, probs).withColumns(
-        {
-            "_rank": F.expr("(n_values - 1) * _numerator div _denominator"),
-            "_fraction": F.expr("(n_values - 1) * _numerator % _denominator / _denominator"),
-        }
-    )
+    wanted = counted.selectExpr("*", f"explode(array({', '.join(sql_number(float(p)) for p in probs)})) AS prob")
+    positions = wanted.selectExpr("*", "floor((n_values - 1) * prob) _rank", "(n_values - 1) * prob % 1 _fraction")
     # A value covers the ranks from `_upto - frequency` to `_upto - 1`.
     around = positions.where("_upto > _rank AND _upto - frequency <= _rank + ceil(_fraction)")
     between = F.expr("min(value) + max(_fraction) * (max(value) - min(value))")
@@ -68,12 +62,16 @@ def quartiles_of(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
     """Exact quantiles of the finite values: `col_name`, `prob` and `quantile_value`, null for an empty column."""
-    found = quantiles_of(value_frequencies(df, cols), probs).drop("n_values")
-    wanted = [(name, float(prob)) for name in cols for prob in probs]
-    # `found` has at most one row per wanted pair.
-    return from_records(df.sparkSession, wanted, "col_name string, prob double").join(
-        F.broadcast(found), ["col_name", "prob"], "left"
-    )
+    found = zip(cols, exact_quantiles(df, cols, probs))
+    rows = [(name, float(prob), value) for name, (_, values) in found for prob, value in zip(probs, values)]
+    return from_records(df.sparkSession, rows, "col_name string, prob double, quantile_value double")
+
+
+def quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Per column that has finite values: `col_name`, `n_values`, and the exact `q1`, `median_value` and `q3`."""
+    found = zip(cols, exact_quantiles(df, cols, list(QUARTILES.values())))
+    schema = ", ".join(["col_name string, n_values bigint", *(f"{name} double" for name in QUARTILES)])
+    return from_records(df.sparkSession, [(name, n, *values) for name, (n, values) in found if n], schema)
 
 
 def approx_quantiles(
@@ -104,15 +102,18 @@ def iqr_outliers(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequenc
     The fences lie `k` interquartile ranges outside the quartiles, and outliers lie strictly beyond them.
     """
     if not by:
-        return _outliers_by_counting(df, cols, k, by)
+        # `fences` has at most one row per column.
+        fences = _with_fences(quartiles(df, cols), k)
+        judged = stack_numbers(df, cols).join(F.broadcast(fences), "col_name")
+        return judged.groupBy(fences.columns).agg(F.expr(f"count_if({_IS_OUTLIER}) AS n_outliers"))
     marked = mark_large_groups(finite_numbers(df, cols, keep=by), by, spread_by=cols)
     large = _outliers_by_counting(marked.where("_large"), cols, k, by)
     return large.unionByName(_outliers_by_sorting(small_groups(marked, by), cols, k, by))
 
 
-def _with_fences(quartiles: DataFrame, k: float) -> DataFrame:
+def _with_fences(figures: DataFrame, k: float) -> DataFrame:
     margin = k * (F.col("q3") - F.col("q1"))
-    return quartiles.withColumns({"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin})
+    return figures.withColumns({"low_fence": F.col("q1") - margin, "high_fence": F.col("q3") + margin})
 
 
 def _outliers_by_counting(df: DataFrame, cols: Sequence[str], k: float, by: Sequence[str]) -> DataFrame:
@@ -141,20 +142,3 @@ def _outliers_by_sorting(groups: GroupedData, cols: Sequence[str], k: float, by:
     )
     fences = _with_fences(lists.withColumns({name: quantile(prob) for name, prob in QUARTILES.items()}), k)
     return fences.selectExpr("* EXCEPT (_values)", f"bigint(size(filter(_values, value -> {_IS_OUTLIER}))) n_outliers")
-
-
-def _with_nearby_probabilities(counted: DataFrame, probs: Sequence[float]) -> DataFrame:
-    """Repeat each value for at least those probabilities whose position is less than one rank beside it."""
-    if not probs or not all(0 <= prob <= 1 for prob in probs):
-        raise ValueError("Give at least one probability, each from 0 to 1")
-    exact = {float(prob): Fraction(prob).limit_denominator(_MAX_DENOMINATOR) for prob in sorted(probs)}
-    entries = ", ".join(
-        f"named_struct('prob', {sql_number(prob)}, '_numerator', {p.numerator}, '_denominator', {p.denominator})"
-        for prob, p in exact.items()
-    )
-    if len(exact) <= len(QUARTILES):
-        return counted.selectExpr("*", f"inline(array({entries}))")
-    ranks = {"_from": "_upto - frequency - 1.5D", "_to": "_upto + 0.5D"}
-    placed = counted.selectExpr("*", *(f"({rank}) / greatest(n_values - 1, 1) {name}" for name, rank in ranks.items()))
-    numbered = placed.withColumns({name: interval_number(name, list(map(float, exact.values()))) for name in ranks})
-    return numbered.selectExpr("*", f"inline(slice(array({entries}), _from + 1, _to - _from))")

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType, NumericType
 from cohortlens.functions.missing import any_null
 from cohortlens.functions.names import column, columns, names_of_type, quoted
 from cohortlens.functions.numbers import interval_number
-from cohortlens.operators.quantiles import quartiles_of, value_frequencies
+from cohortlens.operators.quantiles import quartiles
 from cohortlens.operators.reshape import finite_numbers, per_column
 from cohortlens.sources.records import from_records
 
@@ -41,9 +41,9 @@ def moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def describe(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column, by default per numeric column: its `moments` and exact quartiles."""
     cols = names_of_type(df, NumericType) if cols is None else cols
-    quartiles = quartiles_of(value_frequencies(df, cols)).drop("n_values")
-    # `quartiles` has at most one row per column.
-    return moments(df, cols).join(F.broadcast(quartiles), "col_name", "left").select("col_name", *DESCRIPTION)
+    # There is at most one row of quartiles per column.
+    middles = F.broadcast(quartiles(df, cols).drop("n_values"))
+    return moments(df, cols).join(middles, "col_name", "left").select("col_name", *DESCRIPTION)
 
 
 def mean_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
