@@ -10,6 +10,7 @@ from cohortlens.functions.missing import any_null
 from cohortlens.functions.names import columns
 from cohortlens.operators import bias, census, frequencies, quality, summary, two_way
 from cohortlens.operators.cleaning import drop_missing, replace_sentinel, strip_strings
+from cohortlens.operators.raking import Raking
 from cohortlens.operators.ranges import descending
 from cohortlens.operators.running import rank_within
 from cohortlens.plans.ingest import ingest_census
@@ -27,6 +28,25 @@ def income_rates(spark: SparkSession, people: Source, output: str) -> dict[str,
     return publish(spark, output, {"rates": census.complete_case_income_rates(read_source(spark, people, _PEOPLE))})
 
 
+def reweight_complete_cases(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
+    """Weight the complete records so that sexes, races, countries and occupations regain their earlier shares.
+
+    Saves the `weighted_records`, the `category_shares` before cleaning, after it and weighted, the `lost_categories`
+    that no weight can bring back, and the category with the `largest_gap` to its target.
+    """
+    answers = census.unknown_as_null(read_source(spark, people, _PEOPLE))
+    is_complete = ~any_null(columns(CENSUS_ANSWERS))
+    raking = Raking.fit(answers, census.SENSITIVE_ANSWERS, is_complete, n_rounds=10)
+    shares = materialize(raking.shares())
+    tables = {
+        "weighted_records": lambda: raking.weigh(answers.where(is_complete), "row_id"),
+        "category_shares": shares,
+        "lost_categories": shares.where("n_after = 0").select("col_name", "category", "n_before", "share_before"),
+        "largest_gap": shares.where("n_after > 0").orderBy(F.abs("gap").desc(), "col_name", "category").limit(1),
+    }
+    return publish(spark, output, tables)
+
+
 def quality_audit(spark: SparkSession, lines: Source, output: str) -> dict[str, DataFrame]:
     """Audit census CSV text: what is missing, how dropping it shifts the population, and income by sex and race.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import strip
 from cohortlens.operators import bias, census
-from cohortlens.plans.census import income_gap_report, quality_audit
+from cohortlens.plans import census as census_jobs
 from cohortlens.plans.two_way import percent_tables
 from cohortlens.queries import sql_parts as sql
 from cohortlens.runtime import new_run_folder
@@ -31,7 +31,7 @@ FROM {sql.KNOWN_PEOPLE} WHERE {sql.COMPLETE} GROUP BY 1, 2
 def census_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of the whole audit of the census CSV text, one figure per row."""
     output = new_run_folder(spark, "census-audit")
-    return quality_audit(spark, table_path(data_dir, "census_csv_lines"), output)["findings"]
+    return census_jobs.quality_audit(spark, table_path(data_dir, "census_csv_lines"), output)["findings"]
 
 
 _SENSITIVE_CELLS = sql.stacked(
@@ -58,7 +58,7 @@ UNION ALL SELECT 'income_pct', col_name, category, found.income, 100 * avg((cell
 def census_income_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the whole income-gap study: each sex, race and education level ranked by its high-income rate."""
     output = new_run_folder(spark, "income-gaps")
-    return income_gap_report(spark, table_path(data_dir, "census_people"), output)["rates"]
+    return census_jobs.income_gap_report(spark, table_path(data_dir, "census_people"), output)["rates"]
 
 
 CENSUS_INCOME_GAP_REPORT_SQL = sql.stacked(
@@ -193,3 +193,30 @@ SELECT sex, age_bin, hours_bin, {sql.each('min({c}_from + {c}_bin * {c}_span / 3
        avg({sql.HIGH_INCOME}::INT) AS high_rate, avg(coalesce(capital_gain, 0)) AS mean_capital_gain
 FROM binned GROUP BY sex, age_bin, hours_bin
 """
+
+
+def reweight_complete_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete census records, with weights that undo how cleaning shifted four of the answers."""
+    output = new_run_folder(spark, "reweighting")
+    saved = census_jobs.reweight_complete_cases(spark, table_path(data_dir, "census_people"), output)
+    return saved["weighted_records"].select("row_id", *census.SENSITIVE_ANSWERS, "weight")
+
+
+_BALANCED = ", ".join(census.SENSITIVE_ANSWERS)
+_TARGETS = """JOIN (SELECT {c}, count(*) * sum(count_if(is_kept)) OVER () / sum(count(*)) OVER () AS {c}_target
+                    FROM people GROUP BY {c} HAVING bool_or(is_kept)) USING ({c})"""
+_RAKING_STEPS = "".join(
+    f""", step_{number + 1} AS (
+        SELECT * REPLACE (weight * {name}_target / sum(weight) OVER (PARTITION BY {name}) AS weight) FROM step_{number}
+    )"""
+    for number, name in enumerate(10 * census.SENSITIVE_ANSWERS)
+)
+REWEIGHT_COMPLETE_CASES_SQL = f"""
+WITH people AS (
+    SELECT *, coalesce({sql.each("{c}::VARCHAR <> ' ?'", CENSUS_ANSWERS, " AND ")}, false) AS is_kept FROM census_people
+), step_0 AS (
+    SELECT * FROM (SELECT row_id, {_BALANCED}, 1::DOUBLE AS weight FROM people WHERE is_kept)
+    {sql.each(_TARGETS, census.SENSITIVE_ANSWERS, " ")}
+){_RAKING_STEPS}
+SELECT row_id, {_BALANCED}, weight FROM step_{10 * len(census.SENSITIVE_ANSWERS)}
+"""
