@@ -1,11 +1,12 @@
 """Saving tables so that they read back cell for cell.
 
-A saved table is an ordinary folder of Parquet or CSV files, which any tool can read. Every save is first written as a
-version of its own under `_versions`, a folder that such tools skip. Once it is complete, its files change places with
-those of the version before. A rerun thus replaces the table, a failed run leaves the previous one in place, files of
-other origin are never touched, and nothing is ever deleted.
+A saved table is an ordinary folder of Parquet or CSV files, which any tool can read. A first save writes it in place.
+A later one writes a new folder under `_versions`, beside the table, and then the two folders change places, which takes
+two moves however many files they hold. A rerun thus replaces the table, a failed run leaves the previous one in place,
+files of other origin stay with the table, and nothing is ever deleted.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -14,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortlens.runtime import concurrently
-from cohortlens.sources.folders import matching_paths, move
+from cohortlens.sources.folders import matching_paths, move, qualified
+
+COMPLETE = "_SUCCESS"
 
 _VERSION = "v" + "[0-9]" * 6
-COMPLETE_VERSION = f"_versions/{_VERSION}/_SUCCESS"
+
+# The names that don't begin with 'part-', as a glob, and the names that a save may have left.
+_NO_PART = "{[!p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+_SAVED_NAME = rf"({_VERSION}-)?part-.*|{COMPLETE}|_temporary|_versions"
 
 _CSV_DIALECT = {
     "header": True,
@@ -44,30 +50,31 @@ def write_table(df: DataFrame, path: str, file_format: str = "parquet") -> DataF
     if file_format not in _WRITE_OPTIONS:
         raise ValueError(f"file_format must be one of {list(_WRITE_OPTIONS)}, not {file_format!r}")
     spark = df.sparkSession
-    earlier = [_name(folder) for folder in matching_paths(spark, f"{path}/_versions/{_VERSION}")]
-    version = f"v{int(earlier[-1][1:]) + 1 if earlier else 1:06d}"
     writer = df.write.format(file_format).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.options(**_WRITE_OPTIONS[file_format]).save(f"{path}/_versions/{version}")
-
-    for file in matching_paths(spark, f"{path}/{_VERSION}-part-*"):
-        its_version, _, own_name = _name(file).partition("-")
-        if its_version in earlier:
-            move(spark, file, f"{path}/_versions/{its_version}/{own_name}")
-    for file in matching_paths(spark, f"{path}/_versions/{version}/part-*"):
-        move(spark, file, f"{path}/{version}-{_name(file)}")
+    writer = writer.options(**_WRITE_OPTIONS[file_format])
+    if matching_paths(spark, path):
+        earlier = matching_paths(spark, f"{_versions(spark, path)}/{_VERSION}*")
+        staged = f"{_versions(spark, path)}/v{int(_name(earlier[-1])[1:7]) + 1 if earlier else 1:06d}"
+        writer.save(staged)
+        move(spark, path, f"{staged}-replaced")
+        move(spark, staged, path)
+        for entry in matching_paths(spark, f"{staged}-replaced/{_NO_PART}"):
+            if not re.fullmatch(_SAVED_NAME, _name(entry)):
+                move(spark, entry, f"{path}/{_name(entry)}")
+    else:
+        writer.save(path)
     return read_table(spark, path, df.schema, file_format)
 
 
 def saved_files(spark: SparkSession, path: str) -> str | None:
     """A pattern for the files of the table saved at `path`; None if none has been saved completely.
 
-    It also finds them if a run stopped while they were changing places.
+    It also finds them if a run stopped while the folders were changing places.
     """
-    markers = matching_paths(spark, f"{path}/{COMPLETE_VERSION}")
-    if not markers:
-        return None
-    version = markers[-1].split("/")[-2]
-    return f"{path}/{{{version}-,_versions/{version}/}}part-*"
+    if matching_paths(spark, path):
+        return f"{path}/part-*" if matching_paths(spark, f"{path}/{COMPLETE}") else None
+    markers = matching_paths(spark, f"{_versions(spark, path)}/{_VERSION}/{COMPLETE}")
+    return markers[-1].removesuffix(COMPLETE) + "part-*" if markers else None
 
 
 def read_table(
@@ -96,5 +103,10 @@ def publish(
     return concurrently(spark, {name: partial(save, name) for name in tables})
 
 
+def _versions(spark: SparkSession, path: str) -> str:
+    parent, _, name = qualified(spark, path).rpartition("/")
+    return f"{parent}/_versions/{name}"
+
+
 def _name(location: str) -> str:
     return location.rpartition("/")[2]

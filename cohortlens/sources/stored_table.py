@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cohortlens.sources.folders import matching_paths
 from cohortlens.sources.records import from_records
-from cohortlens.sources.sinks import COMPLETE_VERSION, saved_files, write_table
+from cohortlens.sources.sinks import COMPLETE, write_table
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ class StoredTable:
     def _live_batches(self) -> dict[int, str]:
         """The folder of each complete batch, from the newest back to the latest snapshot."""
         batches = {}
-        for marker in reversed(matching_paths(self.spark, f"{self.path}/*/{COMPLETE_VERSION}")):
-            name = marker.split("/")[-4]
+        for marker in reversed(matching_paths(self.spark, f"{self.path}/*/{COMPLETE}")):
+            name = marker.split("/")[-2]
             number, kind = name.split("-")
             batches.setdefault(int(number), f"{self.path}/{name}")
             if kind == "snapshot":
@@ -58,5 +58,4 @@ class StoredTable:
     def _rows(self, batches: dict[int, str]) -> DataFrame:
         if not batches:
             return from_records(self.spark, [], self.schema)
-        files = (saved_files(self.spark, folder) for folder in batches.values())
-        return self.spark.read.schema(self.schema).parquet(*files)
+        return self.spark.read.schema(self.schema).parquet(*batches.values())
