@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import census, code_books, gradebooks, ingest, learning, sales, shoppers, two_way
+from cohortlens.plans import census, code_books, feature_space, gradebooks, ingest, learning, sales, shoppers, two_way
 from cohortlens.session import build_session
 from cohortlens.sources.inputs import CsvFiles, Source
 from cohortlens.streaming.census import ingest_census_stream, monitor_bias
@@ -20,11 +20,13 @@ JOBS: dict[str, Job] = {
     "ingest-census": ingest.ingest_census,
     "infer-csv-schema": ingest.infer_csv_schema,
     "ingest-shoppers": ingest.ingest_shoppers,
+    "ingest-sales": ingest.ingest_sales,
     "infer-file-schema": ingest.infer_file_schema,
     "export-census": ingest.export_census,
     "audit-census": census.quality_audit,
     "clean-census": census.clean_census,
     "drop-sparse-answers": census.drop_sparse_answers,
+    "reweight-census": census.reweight_complete_cases,
     "income-gaps": census.income_gap_report,
     "education-by-district": census.education_by_district,
     "percent-tables": two_way.percent_tables,
@@ -34,6 +36,9 @@ JOBS: dict[str, Job] = {
     "profile-shoppers": shoppers.profile_report,
     "segment-shoppers": shoppers.segment_shoppers,
     "explore-dbscan": shoppers.explore_dbscan,
+    "segment-on-all-features": feature_space.segment_shoppers,
+    "find-dense-groups": feature_space.find_dense_groups,
+    "build-hierarchy": feature_space.build_hierarchy,
     "review-sales": sales.sales_review,
     "monthly-sales": sales.monthly_means,
     "close-gradebooks": gradebooks.gradebook_report,
@@ -53,7 +58,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         inputs[name] = getattr(args, name)
         if name in args.csv:
             quarantine = f"{args.output}/rejected_csv_{name}"
-            inputs[name] = CsvFiles(inputs[name], quarantine, args.na_values, args.multi_line)
+            inputs[name] = CsvFiles(inputs[name], quarantine, args.na_values, args.multi_line, args.pad_short_records)
     for name in _inputs(job, Feed):
         inputs[name] = Feed(getattr(args, name), args.files_per_batch, args.interval)
     spark = spark or build_session(f"cohortlens {args.job}", settings=dict(args.conf))
@@ -91,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
         if tables := _inputs(job, Source):
             command.add_argument("--csv", nargs="+", choices=tables, help="tables that are CSV rather than Parquet")
             command.add_argument("--na-values", nargs="+", default=CsvFiles.na_values, help="CSV marks for no value")
+            command.add_argument("--pad-short-records", action="store_true", help="accept CSV records that end early")
             command.add_argument(
                 "--multi-line",
                 action=argparse.BooleanOptionalAction,

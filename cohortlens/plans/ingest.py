@@ -8,7 +8,7 @@ from cohortlens.sources.csv_fields import InferredColumn
 from cohortlens.sources.inputs import Source, read_source
 from cohortlens.sources.records import from_records
 from cohortlens.sources.sinks import publish, write_table
-from cohortlens.sources.tables import CENSUS_RECORD, SCHEMAS, SHOPPER_FILE_RECORD
+from cohortlens.sources.tables import CENSUS_RECORD, SALES_FILE_NAMES, SALES_FILE_RECORD, SCHEMAS, SHOPPER_FILE_RECORD
 
 
 def ingest_census(spark: SparkSession, lines: Source, output: str) -> dict[str, DataFrame]:
@@ -32,19 +32,24 @@ def ingest_shoppers(spark: SparkSession, files: Source, output: str) -> dict[str
     Malformed records, and those of files that lack a column, go to `rejected_records`; `file_tally` counts both.
     """
     delivered = read_source(spark, files, SCHEMAS["shopper_csv_files"])
-    parsed = materialize(csv_texts.parse_files(delivered, SHOPPER_FILE_RECORD))
-    tables = {
-        "records": parsed.where("problem IS NULL").select("file_id", "record_no", "record.*"),
-        "rejected_records": parsed.where("problem IS NOT NULL").drop("record").withColumnRenamed("problem", "reason"),
-        "file_tally": csv_texts.file_tally(delivered, parsed),
-    }
-    return publish(spark, output, tables)
+    return _save_parsed(delivered, csv_texts.parse_files(delivered, SHOPPER_FILE_RECORD), {}, output)
+
+
+def ingest_sales(spark: SparkSession, files: Source, output: str) -> dict[str, DataFrame]:
+    """Load a table of whole CSV files of the sales export, with its blank and repeated headings, into `records`.
+
+    Records that end early are padded, and store 'NA' stays a store. Other malformed records, and those of files that
+    have lost their header, go to `rejected_records`; `file_tally` counts both.
+    """
+    delivered = read_source(spark, files, SCHEMAS["sales_csv_files"])
+    parsed = csv_texts.parse_files(delivered, SALES_FILE_RECORD, verbatim=["tienda"], pad_short_records=True)
+    return _save_parsed(delivered, parsed, SALES_FILE_NAMES, output)
 
 
 def infer_file_schema(spark: SparkSession, files: Source, output: str) -> dict[str, DataFrame]:
     """Infer the `columns` of a table of whole CSV files from every record under its own file's header."""
     inferred = csv_texts.infer_file_columns(read_source(spark, files, SCHEMAS["shopper_csv_files"]))
-    return publish(spark, output, {"columns": _column_table(spark, inferred)})
+    return publish(spark, output, {"columns": inferred})
 
 
 def export_census(spark: SparkSession, people: Source, output: str) -> dict[str, DataFrame]:
@@ -57,6 +62,16 @@ def export_census(spark: SparkSession, people: Source, output: str) -> dict[str,
     return concurrently(spark, copies)
 
 
+def _save_parsed(files: DataFrame, parsed: DataFrame, names: dict[str, str], output: str) -> dict[str, DataFrame]:
+    parsed = materialize(parsed)
+    tables = {
+        "records": parsed.where("problem IS NULL").select("file_id", "record_no", "record.*").withColumnsRenamed(names),
+        "rejected_records": parsed.where("problem IS NOT NULL").drop("record").withColumnRenamed("problem", "reason"),
+        "file_tally": csv_texts.file_tally(files, parsed),
+    }
+    return publish(files.sparkSession, output, tables)
+
+
 def _column_table(spark: SparkSession, inferred: list[InferredColumn]) -> DataFrame:
     rows = [(position, c.heading, c.data_type.simpleString(), c.n_present) for position, c in enumerate(inferred)]
     return from_records(spark, rows, "col_position int, col_name string, data_type string, n_present bigint")

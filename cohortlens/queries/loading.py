@@ -7,7 +7,7 @@ from cohortlens.functions.numbers import integer_power
 from cohortlens.plans import code_books, ingest
 from cohortlens.queries import sql_parts as sql
 from cohortlens.runtime import new_run_folder
-from cohortlens.sources import records
+from cohortlens.sources import csv_texts, records
 from cohortlens.sources.tables import load_table, table_path
 
 
@@ -53,6 +53,17 @@ def shopper_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.infer_file_schema(spark, table_path(data_dir, "shopper_csv_files"), output)["columns"]
 
 
+def sales_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the sales export as a typed table, despite blank and repeated headings and short records."""
+    output = new_run_folder(spark, "sales-ingest")
+    return ingest.ingest_sales(spark, table_path(data_dir, "sales_csv_files"), output)["records"]
+
+
+def sales_csv_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heading, narrowest type, values and files of each column of the sales export, with short records padded."""
+    return csv_texts.infer_file_columns(load_table(spark, data_dir, "sales_csv_files"), pad_short_records=True)
+
+
 def write_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The census after saving it as Parquet and as CSV, read back from the CSV files."""
     output = new_run_folder(spark, "census-export")

@@ -1,11 +1,11 @@
 """From the text fields of CSV records, held in a list column `fields`, to typed columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, StringType, StructField, StructType
 
 from cohortlens.functions.names import distinct_names
 from cohortlens.functions.predicates import first_match
@@ -16,7 +16,8 @@ MISSING_MARKS = ("", "NA", "N/A", "NaN", "null")
 
 _NON_FINITE = r"(?i)\A(?:[+-]?inf(?:inity)?|nan)\z"
 
-_NARROWEST_FIRST = [LongType(), DoubleType(), StringType()]
+# The kinds of field, as bits, so that those of a column can be combined.
+_WHOLE, _FRACTIONAL, _TRUTH, _TEXT = 1, 2, 4, 8
 
 
 @dataclass(frozen=True)
@@ -29,29 +30,37 @@ class InferredColumn:
 
 
 def infer_columns(
-    records: DataFrame, headings: Sequence[str], missing_marks: Sequence[str] = MISSING_MARKS, non_finite: bool = False
+    records: DataFrame,
+    headings: Sequence[str],
+    missing_marks: Sequence[str] = MISSING_MARKS,
+    non_finite: bool = False,
+    booleans: bool = False,
 ) -> list[InferredColumn]:
-    """Choose bigint, double or string for each column from all records, in one scan.
+    """Each column's `type_and_count` from all records, in one scan."""
+    cells = records.select(F.posexplode("fields").alias("position", "field"))
+    found = cells.groupBy("position").agg(*type_and_count(missing_marks, non_finite, booleans)).collect()
+    by_position = {position: (DataType.fromDDL(data_type), count) for position, data_type, count in found}
+    return [InferredColumn(heading, *by_position.get(i, (DoubleType(), 0))) for i, heading in enumerate(headings)]
 
-    Blanks around numbers are allowed, nothing is taken for a date, and a column without values is a double.
-    With `non_finite`, words such as 'inf', '-Infinity' and 'NaN' are doubles too.
-    """
-    cells = records.select(F.posexplode("fields").alias("key", "field"))
-    return infer_keyed_columns(cells, dict(enumerate(headings)), missing_marks, non_finite)
 
+def type_and_count(missing_marks: Sequence[str], non_finite: bool, booleans: bool) -> list[Column]:
+    """The aggregates `data_type`, the narrowest that fits every `field`, and `n_present`.
 
-def infer_keyed_columns(
-    cells: DataFrame, headings: Mapping[int, str], missing_marks: Sequence[str], non_finite: bool
-) -> list[InferredColumn]:
-    """`infer_columns` for a table with one `field` per row, and the `key` that its column has in `headings`."""
-    field = F.col("field")
-    kind = F.when(parse_integer(F.trim(field)).isNotNull(), 0).when(parse_decimal(F.trim(field)).isNotNull(), 1)
-    if non_finite:
-        kind = kind.when(F.trim(field).rlike(_NON_FINITE), 1)
-    present = cells.where(_present(field, missing_marks).isNotNull())
-    found = present.groupBy("key").agg(F.max(kind.otherwise(2)), F.count("*"))
-    by_key = {key: (_NARROWEST_FIRST[widest], count) for key, widest, count in found.collect()}
-    return [InferredColumn(heading, *by_key.get(key, (DoubleType(), 0))) for key, heading in headings.items()]
+    Blanks around numbers are allowed, nothing is taken for a date, and a column without values is a double. With
+    `non_finite`, words such as 'inf', '-Infinity' and 'NaN' are doubles too. With `booleans`, a column of nothing but
+    'true' and 'false', in any case, is boolean.
+    """
+    field = _present(F.col("field"), missing_marks)
+    bare = F.trim("field")
+    kinds = [
+        (field.isNull(), None),
+        (parse_integer(bare).isNotNull(), _WHOLE),
+        (parse_decimal(bare).isNotNull() | (F.lit(non_finite) & bare.rlike(_NON_FINITE)), _FRACTIONAL),
+        (F.lit(booleans) & F.col("field").rlike(r"(?i)\A(?:true|false)\z"), _TRUTH),
+    ]
+    seen = F.coalesce(F.bit_or(first_match(kinds, default=_TEXT)), F.lit(_FRACTIONAL))
+    types = [(seen == _WHOLE, "bigint"), (seen < _TRUTH, "double"), (seen == _TRUTH, "boolean")]
+    return [first_match(types, default="string").alias("data_type"), F.count(field).alias("n_present")]
 
 
 def inferred_schema(inferred: Sequence[InferredColumn]) -> StructType:
@@ -61,10 +70,19 @@ def inferred_schema(inferred: Sequence[InferredColumn]) -> StructType:
 
 
 def with_typed_record(
-    records: DataFrame, schema: StructType, missing_marks: Sequence[str] = MISSING_MARKS
+    records: DataFrame, schema: StructType, missing_marks: Sequence[str] = MISSING_MARKS, verbatim: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the struct `record` with the fields converted to `schema`, and the `problem` that prevents it, if any."""
-    present = records.withColumn("fields", F.transform("fields", lambda field: _present(field, missing_marks)))
+    """Add the struct `record` with the fields converted to `schema`, and the `problem` that prevents it, if any.
+
+    In the `verbatim` columns, such as codes of which one is 'NA', only an empty field is missing.
+    """
+    as_written = [schema.names.index(name) for name in verbatim]
+
+    def value(field: Column, position: Column) -> Column:
+        usual = _present(field, missing_marks)
+        return F.when(position.isin(as_written), _present(field, [""])).otherwise(usual) if as_written else usual
+
+    present = records.withColumn("fields", F.transform("fields", value))
     texts = [F.get("fields", position) for position in range(len(schema))]
     record = F.struct(*[_converted(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)])
     n_fields = F.array_size("fields")
@@ -79,6 +97,11 @@ def with_typed_record(
     return present.withColumn("record", record).withColumn("problem", first_match(problems))
 
 
+def padded(cells: Column, width: Column | int) -> Column:
+    """The fields of a record, with missing ones added to a record that has fewer than `width`."""
+    return F.concat(cells, F.array_repeat(F.lit(None).cast("string"), width - F.array_size(cells)))
+
+
 def _present(field: Column, missing_marks: Sequence[str]) -> Column:
     return F.when(~field.isin(list(missing_marks)), field)
 

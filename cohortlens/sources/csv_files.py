@@ -1,17 +1,20 @@
 """CSV files with a header."""
 
+import itertools
 import logging
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cohortlens.functions.names import columns
+from cohortlens.functions.names import distinct_names
+from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
 from cohortlens.sources.csv_fields import MISSING_MARKS, infer_columns, inferred_schema, with_typed_record
+from cohortlens.sources.csv_lines import LENIENT_FIELD, split_fields
 from cohortlens.sources.records import as_struct
 from cohortlens.sources.sinks import saved_files, write_table
 
@@ -24,14 +27,33 @@ COMMON_MISSING_MARKS = (
 
 NAME_SEPARATORS = "[-. ]"
 
-_DIALECT = {"header": True, "escape": '"', "enforceSchema": False, "columnNameOfCorruptRecord": "_malformed"}
+_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "_malformed"}
+
+_MARKED = r'\A\ufeff(?:"(.*)"\z)?'
 
 _log = logging.getLogger(__name__)
 
 
-def csv_headings(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of the files at `path`."""
-    return spark.read.options(**_DIALECT).csv(saved_files(spark, path) or path).columns
+def csv_headings(spark: SparkSession, path: str, multi_line: bool = False) -> list[str]:
+    """The header of the files at `path`, as written."""
+    rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(saved_files(spark, path) or path)
+    first = rows.select(_as_header(F.array(*rows.columns))).first() if rows.columns else None
+    return first[0] if first else []
+
+
+def column_names(headings: Sequence[str]) -> list[str]:
+    """The names that pandas gives: 'Unnamed: 3' for a blank fourth heading, and 'a.1' for a second 'a'.
+
+    Spark ignores case in names, so a name that differs from an earlier one only in case gets an underscore.
+    """
+    names = []
+    for position, heading in enumerate(headings):
+        stem = name = heading or f"Unnamed: {position}"
+        repeats = itertools.count(1)
+        while name in names or (name != heading and name in headings):
+            name = f"{stem}.{next(repeats)}"
+        names.append(name)
+    return distinct_names(names)
 
 
 def plain_name(heading: str) -> str:
@@ -47,6 +69,8 @@ def read_csv(
     multi_line: bool = False,
     position_col: str | None = None,
     quarantine: str | None = None,
+    pad_short_records: bool = False,
+    infer_booleans: bool = False,
 ) -> DataFrame:
     """Read CSV files that share one header. Text keeps its blanks, and `na_values` become null.
 
@@ -54,16 +78,21 @@ def read_csv(
     `plain_name` and the others are left out. `multi_line` allows line breaks inside quotes, but uses one task per file;
     there, Spark turns a quoted break of the kind that ends the file's lines into LF. `position_col` numbers the records
     in file order. A line with the wrong number of fields or a value of the wrong type fails the job, unless
-    `quarantine` names a folder to set such lines aside in.
+    `quarantine` names a folder to set such lines aside in. A file with another header always fails it.
+
+    Headings may be blank or repeated; see `column_names`. As in pandas, `pad_short_records` takes the fields that a
+    record lacks at its end as missing, and `infer_booleans` makes columns of 'True' and 'False' boolean.
     """
-    headings = csv_headings(spark, path)
-    wanted = headings if schema is None else _matching_headings(as_struct(schema).names, headings)
-    records = _text_records(spark, path, headings, multi_line)
-    picked = F.array([F.get("cells", headings.index(heading)) for heading in wanted])
-    records = records.withColumn("fields", F.when(F.isnull("_malformed"), picked))
+    headings = csv_headings(spark, path, multi_line)
+    names = column_names(headings)
+    places = range(len(names)) if schema is None else _places(as_struct(schema).names, names)
+    records, is_usable = _text_records(spark, path, headings, multi_line), F.isnull("_malformed")
+    if pad_short_records:
+        is_usable |= F.array_size(split_fields(F.rtrim("_malformed", F.lit("\r\n")), LENIENT_FIELD)) < len(names)
+    records = records.withColumn("fields", F.when(is_usable, F.array([F.get("cells", place) for place in places])))
 
     if schema is None:
-        schema = inferred_schema(infer_columns(records, headings, na_values, non_finite=True))
+        schema = inferred_schema(infer_columns(records, names, na_values, non_finite=True, booleans=infer_booleans))
     typed = with_typed_record(records, as_struct(schema), na_values)
     bad_lines = typed.where("problem IS NOT NULL").selectExpr(
         "file_name", "problem AS reason", "coalesce(_malformed, array_join(cells, ',', '')) AS raw_line"
@@ -82,22 +111,37 @@ def read_csv(
 
 
 def _text_records(spark: SparkSession, path: str, headings: Sequence[str], multi_line: bool) -> DataFrame:
-    """Each record's text `cells` and place. Parsing once, with every column, also makes Spark count its fields."""
-    as_text = StructType([StructField(name, StringType()) for name in [*headings, "_malformed"]])
+    """Each record's text `cells` and place. Parsing once, with every column, also makes Spark count its fields.
+
+    Spark's own check of headers refuses blank and repeated headings, so they are read as records and compared here.
+    """
+    cells = [f"_cell_{position}" for position in range(len(headings))]
+    as_text = StructType([StructField(name, StringType()) for name in [*cells, "_malformed"]])
     rows = spark.read.options(**_DIALECT, multiLine=multi_line).csv(saved_files(spark, path) or path, as_text)
     records = rows.select(
-        F.array(columns(headings)).alias("cells"),
+        F.array(cells).alias("cells"),
         "_malformed",
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_sequence"),
     )
-    return materialize(records)
-
-
-def _matching_headings(names: Sequence[str], headings: Sequence[str]) -> list[str]:
-    by_plain_name = {plain_name(heading): heading for heading in headings}
-    absent = [name for name in names if plain_name(name) not in by_plain_name]
-    if absent:
-        raise ValueError(f"The CSV header {list(headings)} lacks the columns {absent}")
-    return [by_plain_name[plain_name(name)] for name in names]
+    records = materialize(records)
+    firsts = materialize(records.where("_block = 0").groupBy("file_name").agg(F.min("_sequence").alias("_first")))
+    placed = join_lookup(records, firsts, ["file_name"], spread_by=["_sequence"], how="left")
+    differs = F.isnotnull("_malformed") | (_as_header(F.col("cells")) != F.lit(list(headings)))
+    if other := placed.where("_sequence = _first").where(differs).first():
+        raise ValueError(f"The header of {other.file_name} is not {list(headings)}")
+    return placed.where("_sequence IS DISTINCT FROM _first")
+
+
+def _as_header(cells: Column) -> Column:
+    """A first record with empty text for null, and without a byte-order mark and the quotes that it hid."""
+    return F.transform(cells, lambda cell: F.coalesce(F.regexp_replace(cell, _MARKED, "$1"), F.lit("")))
+
+
+def _places(wanted: Sequence[str], names: Sequence[str]) -> list[int]:
+    """Where each wanted column stands: under its very name, or else first under its plain name."""
+    plain_names = [plain_name(name) for name in names]
+    if absent := [name for name in wanted if plain_name(name) not in plain_names]:
+        raise ValueError(f"The CSV header {list(names)} lacks the columns {absent}")
+    return [names.index(name) if name in names else plain_names.index(plain_name(name)) for name in wanted]

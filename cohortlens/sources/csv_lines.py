@@ -18,6 +18,9 @@ from cohortlens.sources.records import as_struct
 QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _STRICT_FIELD = rf'{QUOTED_FIELD}|[^",]*+'
 
+# A field as most readers take it: a quote inside an unquoted one is plain text.
+LENIENT_FIELD = rf'{QUOTED_FIELD}|(?!")[^,\r\n]*+'
+
 _STATUSES = ("accepted", "rejected", "skipped")
 
 

@@ -4,36 +4,43 @@ Files may begin with a byte-order mark, end their lines in any way, and hold emp
 inside an unquoted field is plain text. A quote that is not properly closed spoils only the line on which it opens.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.predicates import first_match
-from cohortlens.runtime import shuffle_width
-from cohortlens.sources.csv_fields import InferredColumn, infer_keyed_columns, with_typed_record
+from cohortlens.operators.running import with_row_index
+from cohortlens.runtime import materialize, shuffle_width
+from cohortlens.sources.csv_fields import padded, type_and_count, with_typed_record
 from cohortlens.sources.csv_files import COMMON_MISSING_MARKS, NAME_SEPARATORS, plain_name
-from cohortlens.sources.csv_lines import QUOTED_FIELD, split_fields
+from cohortlens.sources.csv_lines import LENIENT_FIELD, split_fields
 from cohortlens.sources.records import as_struct
 
 RECORDS_PER_BLOCK = 1024
 
-_FIELD = rf'{QUOTED_FIELD}|(?!")[^,\r\n]*+'
-_RECORD = rf"(?!\A\ufeff)(?=[^\r\n])(?:(?:{_FIELD})(?:,(?:{_FIELD}))*+(?![^\r\n])|[^\r\n]++)"
+_RECORD = rf"(?!\A\ufeff)(?=[^\r\n])(?:(?:{LENIENT_FIELD})(?:,(?:{LENIENT_FIELD}))*+(?![^\r\n])|[^\r\n]++)"
 
 
 def parse_files(
-    files: DataFrame, schema: StructType | str, na_values: Sequence[str] = COMMON_MISSING_MARKS
+    files: DataFrame,
+    schema: StructType | str,
+    na_values: Sequence[str] = COMMON_MISSING_MARKS,
+    verbatim: Sequence[str] = (),
+    pad_short_records: bool = False,
 ) -> DataFrame:
     """Every record with its `file_id` and `record_no` from 1, and its typed `record` or else a `problem`.
 
     Each file's own header says where the columns of `schema` stand, by `plain_name`; its other columns are left out.
+    A blank first heading is `unnamed_0`, and a second and third `a` are `a_1` and `a_2`. In the `verbatim` columns,
+    only an empty field is missing. With `pad_short_records`, so are the fields that a record lacks at its end.
     Only a record with a problem keeps its text, `raw_record`. Null, empty and header-only files have no records.
     """
     struct = as_struct(schema)
     wanted = F.lit([plain_name(name) for name in struct.names])
-    named = files.select("file_id", "content", F.transform(_headings(), _plain_name).alias("names"))
+    plain = files.select("file_id", "content", F.transform(_headings(), _plain_name).alias("names"))
+    named = plain.withColumn("names", _with_repeats(F.col("names"), _numbered))
     laid_out = named.select(
         "file_id",
         "content",
@@ -41,7 +48,8 @@ def parse_files(
         F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("places"),
         F.array_join(F.array_except(wanted, "names"), ", ").alias("absent"),
     )
-    records = _records(laid_out).withColumn("fields", F.transform("places", lambda place: F.get("cells", place)))
+    picked = F.transform("places", lambda place: F.get("cells", place))
+    records = _records(laid_out, pad_short_records).withColumn("fields", picked)
     n_cells = F.array_size("cells")
     problems = [
         (F.isnull("width"), "malformed header"),
@@ -49,7 +57,7 @@ def parse_files(
         (F.isnull("cells"), "malformed line"),
         (n_cells != F.col("width"), F.format_string("%d fields instead of %d", n_cells, "width")),
     ]
-    typed = with_typed_record(records, struct, na_values)
+    typed = with_typed_record(records, struct, na_values, verbatim)
     judged = typed.withColumn("problem", first_match(problems, default=F.col("problem")))
     return judged.selectExpr(
         "file_id",
@@ -68,46 +76,60 @@ def file_tally(files: DataFrame, parsed: DataFrame) -> DataFrame:
     return files.select("file_id").distinct().join(counts, "file_id", "left").fillna(0, ["n_accepted", "n_rejected"])
 
 
-def infer_file_columns(files: DataFrame, na_values: Sequence[str] = COMMON_MISSING_MARKS) -> list[InferredColumn]:
+def infer_file_columns(
+    files: DataFrame, na_values: Sequence[str] = COMMON_MISSING_MARKS, pad_short_records: bool = False
+) -> DataFrame:
     """The columns of all files by heading as written, typed from every record that is as wide as its own header.
 
-    Those of the commonest header come first, then what each less common one adds. Among equally common headers, that of
-    the smallest `file_id` is earlier. Without a header there are no columns.
+    Each has its `col_position`, `col_name`, `data_type` and `n_present`, the `n_files` that have it, and how many of
+    their records were of no use, `n_skipped`. A file that lost its header shows as columns that no other file has.
+
+    The columns of the commonest header come first, then what each less common one adds. Among equally common headers,
+    that of the smallest `file_id` is earlier. Without a header there are no columns.
     """
     headed = files.select("file_id", "content", _headings().alias("headings")).where("headings IS NOT NULL")
-    keys = _column_keys(F.col("headings"))
+    # A repeated heading is a column of its own.
+    keys = _with_repeats(F.col("headings"), F.xxhash64)
     headers = headed.groupBy("headings").agg(F.count("*").alias("n"), F.min("file_id").alias("first"))
     listed = headers.select("*", F.posexplode(keys).alias("position", "key"))
-    place = F.struct(-F.col("n"), "first", "position", F.get("headings", "position").alias("heading"))
-    in_order = listed.groupBy("key").agg(F.min(place).alias("place")).orderBy("place", "key")
-    headings = dict(in_order.select("key", "place.heading").collect())
+    place = F.expr("min(struct(-n AS rarity, first, position, headings[position] AS col_name)) AS place")
+    placed = listed.groupBy("key").agg(place, F.sum("n").alias("n_files"))
+
+    laid_out = headed.select("file_id", "content", keys.alias("keys"), F.array_size("headings").alias("width"))
+    records = _records(laid_out, pad_short_records).withColumn("fits", F.expr("array_size(cells) <=> width"))
+    cells = records.selectExpr("fits", "inline(arrays_zip(keys, if(fits, cells, array()))) AS (key, field)")
+    figures = [*type_and_count(na_values, non_finite=True, booleans=True), F.expr("count_if(NOT fits) AS n_skipped")]
+    typed = placed.join(cells.groupBy("key").agg(*figures), "key", "left").select("place.*", "*")
+    found = materialize(typed.fillna({"data_type": "double", "n_present": 0, "n_skipped": 0}))
+    return with_row_index(found, ["rarity", "first", "position", "key"], "number").selectExpr(
+        "int(number) AS col_position", "col_name", "data_type", "n_present", "n_files", "n_skipped"
+    )
+
 
-    records = _records(headed.select("file_id", "content", keys.alias("keys")))
-    paired = F.when(F.array_size("cells") == F.array_size("keys"), F.arrays_zip("keys", "cells"))
-    cells = records.select(F.inline(paired)).toDF("key", "field")
-    return infer_keyed_columns(cells, headings, na_values, non_finite=True)
+def _with_repeats(names: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each name combined with how often it came before."""
 
+    def combined(name: Column, position: Column) -> Column:
+        return combine(name, F.array_size(F.filter(F.slice(names, 1, position), lambda other: other.eqNullSafe(name))))
 
-def _column_keys(headings: Column) -> Column:
-    """A hash of each heading and of how often it came before, so that a repeated heading is a column of its own."""
+    return F.transform(names, combined)
 
-    def key(heading: Column, position: Column) -> Column:
-        earlier = F.filter(F.slice(headings, 1, position), lambda other: other.eqNullSafe(heading))
-        return F.xxhash64(heading, F.array_size(earlier))
 
-    return F.transform(headings, key)
+def _numbered(name: Column, n_before: Column) -> Column:
+    return F.concat_ws("_", name, F.when(n_before > 0, n_before))
 
 
 def _headings() -> Column:
     """The fields of a file's first record; null if there is none or it is malformed."""
-    return split_fields(F.regexp_substr("content", F.lit(_RECORD)), _FIELD)
+    return split_fields(F.regexp_substr("content", F.lit(_RECORD)), LENIENT_FIELD)
 
 
-def _plain_name(heading: Column) -> Column:
-    return F.regexp_replace(F.lower(F.trim(heading)), NAME_SEPARATORS, "_")
+def _plain_name(heading: Column, position: Column) -> Column:
+    plain = F.regexp_replace(F.lower(F.trim(heading)), NAME_SEPARATORS, "_")
+    return F.when(heading == "", F.format_string("unnamed_%d", position)).otherwise(plain)
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(files: DataFrame, pad: bool) -> DataFrame:
     """In place of `content`, each record after the header: its `record_no`, its text `raw_record`, and its `cells`.
 
     A file's task only finds where the records end. They are then dealt out in blocks, so that all tasks share the
@@ -117,4 +139,5 @@ def _records(files: DataFrame) -> DataFrame:
     records = files.select("*", F.posexplode(texts).alias("record_no", "raw_record")).drop("content")
     block = F.floor(F.col("record_no") / RECORDS_PER_BLOCK)
     dealt = records.where("record_no > 0").repartition(shuffle_width(files.sparkSession), "file_id", block)
-    return dealt.withColumn("cells", split_fields(F.col("raw_record"), _FIELD))
+    split = dealt.withColumn("cells", split_fields(F.col("raw_record"), LENIENT_FIELD))
+    return split.withColumn("cells", padded(F.col("cells"), F.col("width"))) if pad else split

@@ -1,7 +1,7 @@
 """The forms in which a job accepts a table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -16,13 +16,15 @@ from cohortlens.sources.sinks import read_table
 class CsvFiles:
     """CSV files with a header. Malformed lines go to the folder `quarantine`; without one they fail the job.
 
-    Turn `multi_line` off if no field holds a line break; a large file is then read by many tasks.
+    Turn `multi_line` off if no field holds a line break; a large file is then read by many tasks. With
+    `pad_short_records`, the fields that a record lacks at its end are missing rather than an error.
     """
 
     path: str
     quarantine: str | None = None
     na_values: Sequence[str] = COMMON_MISSING_MARKS
     multi_line: bool = True
+    pad_short_records: bool = False
 
 
 # A string is the location of Parquet files, or of a table that another job saved.
@@ -42,7 +44,6 @@ def read_source(spark: SparkSession, source: Source, schema: StructType | str) -
     if not isinstance(source, CsvFiles):
         return from_records(spark, source, struct)
     id_field, *other_fields = struct
-    options = {"na_values": source.na_values, "multi_line": source.multi_line, "quarantine": source.quarantine}
-    if id_field.name in map(plain_name, csv_headings(spark, source.path)):
-        return read_csv(spark, source.path, struct, **options)
-    return read_csv(spark, source.path, StructType(other_fields), position_col=id_field.name, **options)
+    if id_field.name in map(plain_name, csv_headings(spark, source.path, source.multi_line)):
+        return read_csv(spark, schema=struct, **asdict(source))
+    return read_csv(spark, schema=StructType(other_fields), position_col=id_field.name, **asdict(source))

@@ -32,6 +32,11 @@ SHOPPER_RECORD = ", ".join(
 SHOPPER_FILE_RECORD = (
     f"shopper_id bigint, {SHOPPER_RECORD}, note string, `mes_de_afiliación` string, card_no string, postal_code string"
 )
+# The sales export begins with the exporter's row index, and has three columns that are all headed 'ventas'.
+SALES_FILE_RECORD = """unnamed_0 bigint, tienda string, mes string, ventas double, unidades double, categoria string,
+    ventas_1 double, ventas_2 bigint, folio string, `en_línea` boolean, revisado boolean, entregado boolean,
+    nota string"""
+SALES_FILE_NAMES = {"unnamed_0": "row_index", "ventas_1": "ventas_with_tax", "ventas_2": "n_receipts"}
 LABEL_SCHEMES = ["crm_segment", "agency_segment", "branch_segment"]
 
 SCHEMAS = {
@@ -39,6 +44,7 @@ SCHEMAS = {
     "census_csv_lines": "line_id bigint, file_name string, line_no bigint, raw_line string",
     "shoppers": f"shopper_id bigint, {SHOPPER_RECORD}",
     "shopper_csv_files": "file_id bigint, content string",
+    "sales_csv_files": "file_id bigint, content string",
     "shopper_labels": "shopper_id bigint, crm_segment int, agency_segment int, branch_segment int",
     "shopper_updates": f"update_id bigint, shopper_id bigint, updated_at timestamp_ntz, {SHOPPER_RECORD}",
     "store_sales": "row_id bigint, tienda string, mes string, ventas double, unidades double, categoria string",

@@ -1,5 +1,6 @@
 """Whole CSV files against Python's `csv` module and pandas."""
 
+import contextlib
 import csv
 import io
 
@@ -12,16 +13,16 @@ from cohortlens.sources import csv_texts
 from cohortlens.sources.csv_files import COMMON_MISSING_MARKS, plain_name, read_csv
 from cohortlens.sources.records import from_records
 from cohortlens.sources.sinks import read_table
-from cohortlens.sources.tables import SCHEMAS, SHOPPER_FILE_RECORD, table_path
+from cohortlens.sources.tables import SALES_FILE_RECORD, SCHEMAS, SHOPPER_FILE_RECORD, table_path
 from tests.comparing import assert_same_rows
 
 NAMES, TYPES = zip(*(column.replace("`", "").split() for column in SHOPPER_FILE_RECORD.split(", ")))
 READERS = {"bigint": int, "double": float, "string": str}
 
 
-def files_in(data_dir):
+def files_in(data_dir, table="shopper_csv_files"):
     """Each file's id, text, header and records."""
-    for file_id, content in pd.read_parquet(table_path(data_dir, "shopper_csv_files")).fillna("").values:
+    for file_id, content in pd.read_parquet(table_path(data_dir, table)).fillna("").values:
         rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row]
         yield file_id, content, rows[0] if rows else [], rows[1:]
 
@@ -83,7 +84,7 @@ def test_inferred_columns_are_those_of_pandas(spark, small_dir):
         (position, name, kinds[str(values.dtype)] if values.count() else "double", int(values.count()))
         for position, (name, values) in enumerate(table.items())
     ]
-    assert_same_rows(loading.shopper_csv_columns(spark, small_dir), wanted)
+    assert_same_rows(loading.shopper_csv_columns(spark, small_dir).drop("n_files", "n_skipped"), wanted)
 
 
 def test_files_with_any_header_count_towards_the_columns(spark):
@@ -91,7 +92,24 @@ def test_files_with_any_header_count_towards_the_columns(spark):
     contents = ["b,c,a\n0.5,x,1\n", "a,b\n2,3\n", "a,b\n4,5\n6\n", "a,a\n7,y\n", "d\n"]
     found = csv_texts.infer_file_columns(from_records(spark, enumerate(contents), SCHEMAS["shopper_csv_files"]))
     wanted = [("a", "bigint", 4), ("b", "double", 3), ("c", "string", 1), ("a", "string", 1), ("d", "double", 0)]
-    assert [(column.heading, column.data_type.simpleString(), column.n_present) for column in found] == wanted
+    files_and_skipped = [(4, 1), (3, 1), (1, 0), (1, 0), (1, 0)]
+    assert_same_rows(found, [(n, *column, *more) for n, (column, more) in enumerate(zip(wanted, files_and_skipped))])
+
+
+def test_the_sales_export_is_read_despite_its_headings_and_short_records(spark, small_dir):
+    readers = READERS | {"boolean": lambda text: {"true": True, "false": False}[text.lower()]}
+    kinds, wanted = [readers[column.split()[1]] for column in SALES_FILE_RECORD.split(",")], []
+    files = [file for file in files_in(small_dir, "sales_csv_files") if "tienda" in file[2]]
+    for file_id, _, header, rows in files:
+        for number, row in enumerate(rows, 1):
+            cells = [None if cell in COMMON_MISSING_MARKS else cell for cell in row + [""] * len(header)]
+            cells[1] = (row + [""])[1] or None
+            with contextlib.suppress(ValueError, KeyError):
+                if len(row) <= len(header):
+                    wanted.append((file_id, number, *(cell and kind(cell) for kind, cell in zip(kinds, cells))))
+    assert_same_rows(loading.sales_csv_ingest(spark, small_dir), wanted)
+    columns = sorted(loading.sales_csv_columns(spark, small_dir).where(f"n_files >= {len(files)}").collect())
+    assert [column.col_name for column in columns] == files[0][2] and "boolean" in {c.data_type for c in columns}
 
 
 def test_each_file_has_its_own_layout_and_a_bad_record_spoils_no_other(spark):
@@ -128,4 +146,5 @@ def test_each_file_has_its_own_layout_and_a_bad_record_spoils_no_other(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "\n")]])
 def test_without_a_header_there_are_no_columns_and_no_records(spark, rows):
     files = from_records(spark, rows, SCHEMAS["shopper_csv_files"])
-    assert csv_texts.infer_file_columns(files) == csv_texts.parse_files(files, SHOPPER_FILE_RECORD).collect() == []
+    assert csv_texts.infer_file_columns(files).collect() == []
+    assert csv_texts.parse_files(files, SHOPPER_FILE_RECORD).collect() == []

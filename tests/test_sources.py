@@ -3,16 +3,18 @@ import math
 from datetime import datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 
+from cohortlens.operators.cleaning import nans_to_nulls
 from cohortlens.sources import csv_lines, sinks
 from cohortlens.sources.csv_files import read_csv
 from cohortlens.sources.inputs import CsvFiles, read_source
 from cohortlens.sources.records import from_records
 from cohortlens.sources.sinks import read_table, write_table
 from cohortlens.sources.stored_table import StoredTable
-from cohortlens.sources.tables import SCHEMAS
+from cohortlens.sources.tables import SCHEMAS, load_table, table_path
 from tests.comparing import assert_same_rows
 
 
@@ -48,9 +50,10 @@ def test_a_failed_save_leaves_the_previous_table_and_other_files_alone(spark, tm
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
-def test_a_save_that_stops_while_files_change_places_loses_nothing(spark, tmp_path, monkeypatch):
-    write_table(spark.range(0, 3, numPartitions=2), str(tmp_path))
-    move, allowed = sinks.move, iter(range(3))
+@pytest.mark.parametrize("n_moves, n_rows", [(0, 3), (1, 8)])
+def test_a_save_that_stops_while_folders_change_places_loses_nothing(spark, tmp_path, monkeypatch, n_moves, n_rows):
+    table, move, allowed = str(tmp_path / "table"), sinks.move, iter(range(n_moves))
+    write_table(spark.range(0, 3, numPartitions=2), table)
 
     def failing_move(*arguments):
         if next(allowed, None) is None:
@@ -59,11 +62,45 @@ def test_a_save_that_stops_while_files_change_places_loses_nothing(spark, tmp_pa
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(sinks, "move", failing_move)
-        write_table(spark.range(0, 8, numPartitions=4), str(tmp_path))
-    assert read_table(spark, str(tmp_path)).count() == 8
-    write_table(spark.range(5), str(tmp_path))
-    folders = (tmp_path, tmp_path / "_versions/v000001", tmp_path / "_versions/v000002")
-    assert [spark.read.parquet(str(folder)).count() for folder in folders] == [5, 3, 8]
+        write_table(spark.range(0, 8, numPartitions=4), table)
+    assert read_table(spark, table).count() == n_rows
+    write_table(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 5
+    assert sorted(spark.read.parquet(str(folder)).count() for folder in tmp_path.glob("_versions/table/*")) == [3, 8]
+
+
+def test_replacing_a_table_takes_two_moves_however_many_files_it_has(spark, tmp_path, monkeypatch):
+    moves, move = [], sinks.move
+    monkeypatch.setattr(sinks, "move", lambda *arguments: moves.append(move(*arguments)))
+    for first in (0, 100):
+        write_table(spark.range(first, first + 40, numPartitions=40), str(tmp_path / "table"))
+    assert len(moves) == 2 and sorted(pd.read_parquet(tmp_path / "table").id) == list(range(100, 140))
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize("header", [",a,b", "a,a,a.1", '\ufeff"a",A,'])
+def test_odd_headings_short_records_and_booleans_are_read_as_by_pandas(spark, tmp_path, header, multi_line):
+    for name in ("one.csv", "two.csv"):
+        (tmp_path / name).write_text(f'{header}\n0,True,x\n\n1,false\n2\n3,TRUE,"y,z"\n')
+    wanted = pd.read_csv(tmp_path / "one.csv", dtype_backend="numpy_nullable")
+    found = read_csv(spark, str(tmp_path), multi_line=multi_line, pad_short_records=True, infer_booleans=True)
+    assert [name.rstrip("_") for name in found.columns] == list(wanted)
+    assert [data_type for _, data_type in found.dtypes] == ["bigint", "boolean", "string"]
+    assert_same_rows(found, 2 * [tuple(row.values()) for row in wanted.to_dict("records")])
+
+
+@pytest.mark.parametrize("other_header", ["a,c", "b,a", "a", "a,b,c"])
+def test_a_file_with_another_header_is_noticed(spark, tmp_path, other_header):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n3,4\n")
+    (tmp_path / "two.csv").write_text(f"{other_header}\n")
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_a_default_pandas_export_is_a_source(spark, tmp_path, tiny_dir):
+    pd.read_parquet(table_path(tiny_dir, "shoppers")).to_csv(tmp_path / "shoppers.csv")
+    found = read_source(spark, CsvFiles(str(tmp_path / "shoppers.csv")), SCHEMAS["shoppers"])
+    assert_same_rows(found, nans_to_nulls(load_table(spark, tiny_dir, "shoppers")))
 
 
 def test_infinities_and_quoted_line_breaks_are_read(spark, tmp_path):
@@ -111,7 +148,7 @@ def test_a_stored_table_counts_each_complete_batch_once(spark, tmp_path):
 
     stored = StoredTable(spark, str(tmp_path), "id bigint", merge=total, snapshot_every=2)
     for number in range(5):
-        unfinished = tmp_path / f"{number:010d}-batch" / "_versions" / "v000001" / "_temporary"
+        unfinished = tmp_path / f"{number:010d}-batch" / "_temporary"
         unfinished.mkdir(parents=True)
         assert stored.commit(spark.range(10**number, 10**number + 1), number)
         assert not stored.commit(spark.range(5), number)
