@@ -8,6 +8,7 @@ passes from each window to the next, and is cleared only at the start of a docum
 
 import heapq
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -29,13 +30,20 @@ _MAX_SCORE = 40
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's size and how it is trained. Gradients flow back through at most `window` steps."""
+    """The network's size and how it is trained. Gradients flow back through at most `window` steps.
+
+    In each phase of training there is a learner for every `tokens_per_learner`; beyond `max_learners` their shares
+    grow instead. A learner lays out `tokens_per_stretch` of its tokens in lanes at a time.
+    """
 
     max_units: int = 4096
     n_classes: int = 32
     hidden: int = 16
     window: int = 16
     learning_rate: float = 0.02
+    tokens_per_learner: int = 1_000_000
+    max_learners: int = 8192
+    tokens_per_stretch: int = 2**22
 
     def __post_init__(self):
         if not FIRST_WORD <= self.max_units <= 2**16 or not 2 <= self.n_classes <= 256:
@@ -245,18 +253,32 @@ class Learner:
         self._mean, self._square = np.zeros((2, len(network.weights)), np.float32)
         self._n_updates = 0
 
-    def train(self, units: np.ndarray) -> None:
-        """Learn once from every token of documents that are laid end to end. Few tokens get few lanes."""
-        window = self.network.architecture.window
-        n_lanes = min(max(len(units) // (window * _MIN_UPDATES), 1), _MAX_LANES)
-        # The last lane is filled up with the first tokens again.
-        stream = np.resize(units, n_lanes * math.ceil(len(units) / n_lanes))
-        inputs, targets = (run.reshape(n_lanes, -1).T.copy() for run in (np.append(units[-1], stream[:-1]), stream))
+    def train(self, stream: Iterable[np.ndarray]) -> int:
+        """Learn once from every token of documents laid end to end, and count them. How they arrive doesn't matter."""
+        stretch, waiting, n_tokens = self.network.architecture.tokens_per_stretch, [np.array([END])], 0
+        for units in stream:
+            waiting.append(units)
+            n_complete, n_tokens = (n_tokens % stretch + len(units)) // stretch, n_tokens + len(units)
+            for _ in range(n_complete):
+                joined = np.concatenate(waiting)
+                self._train_in_lanes(joined[: stretch + 1])
+                waiting = [joined[stretch:]]
+        self._train_in_lanes(np.concatenate(waiting))
+        return n_tokens
+
+    def _train_in_lanes(self, units: np.ndarray) -> None:
+        """Learn to predict all units but the first. Few get few lanes, and any left over get one of their own."""
+        window, n_targets = self.network.architecture.window, len(units) - 1
+        n_lanes = min(max(n_targets // (window * _MIN_UPDATES), 1), _MAX_LANES)
+        n_laid = n_targets - n_targets % n_lanes
+        inputs, targets = (run.reshape(n_lanes, -1).T.copy() for run in (units[:n_laid], units[1 : n_laid + 1]))
         state = self.network.blank_state(n_lanes)
         for start in range(0, len(targets), window):
             steps = slice(start, start + window)
             gradient, state = self.network.gradient(inputs[steps], targets[steps], state)
             self._step(gradient)
+        if n_laid < n_targets:
+            self._train_in_lanes(units[n_laid:])
 
     def _step(self, gradient: np.ndarray) -> None:
         self._n_updates += 1

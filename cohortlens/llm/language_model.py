@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import (
     lists,
-    offsets_of,
     over_texts,
     pack,
     per_worker,
@@ -35,16 +34,13 @@ from cohortlens.llm.word_codes import WordCodes
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.ranges import descending
 from cohortlens.operators.running import with_row_index
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, new_run_folder
 from cohortlens.sources.parameters import load_parameters, save_parameters
-from cohortlens.sources.records import from_records
 
 SMOOTHING = 0.5
 N_AVERAGINGS = 4
-TOKENS_PER_LEARNER = 1_000_000
-MAX_LEARNERS = 8192
 
-# The counts of at most this many common, short words are broadcast. All other counts are joined.
+# The units of at most this many common, short words are broadcast, and all others joined. That changes no result.
 BROADCAST_WORDS = 2**18
 BROADCAST_WORD_BYTES = 48
 
@@ -52,27 +48,33 @@ _BYTE_KINDS = bytes(chr(value) not in string.whitespace for value in range(256))
 _LOWER_CASE = bytes(range(256)).lower()
 _SLICE_BYTES = 6 * 2**20
 _COUNTING_BATCH_BYTES = 15 * 2**20
-_NETWORK_BATCH_BYTES = 16 * 2**20
+_NETWORK_BATCH_BYTES = 12 * 2**20
 _WEIGHT_BLOCKS = 64
+_TABLED_UNITS = 2**18
+_UNITS = ("units", "rare_places", "rare_units")
 _COUNTS = "word binary, count bigint"
-_RARE_COUNTS = f"{_COUNTS}, unit bigint"
-_TOTALS = ("n_units", "n_docs", "n_tokens", "n_distinct")
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The totals of the training tokens, ends included, and the commonest `words` by falling `counts`.
+    """The training tokens in numbers: `n_docs` ends, and a row (count, words) in `runs` for each count, highest first.
 
-    The other words follow these, again by falling count. `rare_runs` has a row (count, words) for each of their counts.
+    Words get their units in that order. Among n tokens there are fewer than sqrt(2 n) different counts.
     """
 
-    words: pa.Array
-    counts: np.ndarray
-    rare_runs: np.ndarray
-    n_units: int
+    runs: np.ndarray
     n_docs: int
-    n_tokens: int
-    n_distinct: int
+    max_units: int
+
+    @property
+    def n_tokens(self) -> int:
+        """All training tokens, ends included."""
+        return int(self.runs[:, 0] @ self.runs[:, 1]) + self.n_docs
+
+    @property
+    def n_units(self) -> int:
+        """How many units have weights of their own."""
+        return min(self.max_units, FIRST_WORD + int(self.runs[:, 1].sum()))
 
     def log10_share(self, count: np.ndarray | int) -> np.ndarray:
         """The smoothed unigram log-probability of a token that was seen this often."""
@@ -80,108 +82,115 @@ class Vocabulary:
 
     def unit_shares(self) -> np.ndarray:
         """The smoothed unigram probability of the first `n_units` units, with all later ones counted as `RARE`."""
-        own = np.append(self.n_docs, self.counts[: self.n_units - FIRST_WORD]) + SMOOTHING
+        own = self.unit_counts(np.arange(END, self.n_units)) + SMOOTHING
         masses = np.append(max(self._mass - own.sum(), SMOOTHING), own)
         return masses / masses.sum()
 
     def unit_counts(self, units: np.ndarray) -> np.ndarray:
         """How often each of these units was seen in training."""
-        listed = np.append([0, self.n_docs], self.counts)
-        counts, unlisted = listed.take(units, mode="clip"), units >= len(listed)
-        runs = np.searchsorted(len(listed) + np.cumsum(self.rare_runs[:, 1]), units[unlisted], side="right")
-        counts[unlisted] = self.rare_runs[runs, 0]
-        return counts
+        counts, ends = np.append([0, self.n_docs], self.runs[:, 0]), np.cumsum(np.append([1, 1], self.runs[:, 1]))
+        tabled = counts[np.searchsorted(ends, np.arange(min(ends[-1], _TABLED_UNITS)), side="right")]
+        found, is_later = tabled.take(units, mode="clip"), units >= len(tabled)
+        found[is_later] = counts[np.searchsorted(ends, units[is_later], side="right")]
+        return found
 
     def codes(self) -> WordCodes:
         """The codes of all words after the first `n_units` units."""
-        listed_runs = np.column_stack(np.unique(self.counts[self.n_units - FIRST_WORD :], return_counts=True))
-        counts, lengths = np.vstack([listed_runs[::-1], self.rare_runs]).T
-        return WordCodes(counts + SMOOTHING, lengths)
+        lengths = np.diff((FIRST_WORD + np.cumsum(self.runs[:, 1]) - self.n_units).clip(min=0), prepend=0)
+        return WordCodes(self.runs[lengths > 0, 0] + SMOOTHING, lengths[lengths > 0])
 
     @property
     def _mass(self) -> float:
-        return self.n_tokens + SMOOTHING * (self.n_distinct + 1)
+        return self.n_tokens + SMOOTHING * (self.runs[:, 1].sum() + (self.n_docs > 0) + 1)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network, its vocabulary, and the `count` and `unit` of every training `word` that isn't in it."""
+    """A trained network, its vocabulary, and the table of `words`: every training `word`, its `count` and `unit`."""
 
     network: Network
     vocabulary: Vocabulary
-    rare_counts: DataFrame
+    words: DataFrame
 
     @classmethod
     def fit(cls, docs: DataFrame, architecture: Architecture = Architecture()) -> "LanguageModel":
         """Count all tokens of `docs`, and train the network once on every one of them.
 
-        Documents are dealt by hash to phases and to learners, so the model doesn't depend on how the table is
-        partitioned. In each phase all learners start from the same weights, and their results are averaged.
-        A null or empty text is one end token, and repeated rows all count. No rows give an untrained model.
+        Documents are dealt by hash to phases and to learners, so the model depends neither on how the table is
+        partitioned nor on any size limit. In each phase all learners start from the same weights, and their results are
+        averaged. A null or empty text is one end token, and repeated rows all count. No rows give an untrained model.
         """
-        spark = docs.sparkSession
-        texts = docs.select(utf8("text").alias("text"))
-        partial_counts = texts.mapInArrow(_count_words, _COUNTS)
-        with small_batches(spark, _COUNTING_BATCH_BYTES):
-            counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-        vocabulary, rare_counts = _split_counts(counts, architecture.max_units)
+        return cls._fit(docs, F.lit(True), architecture)[0]
 
-        encoded = materialize(_encoded(docs, F.xxhash64("doc_id", "text").alias("rank"), vocabulary, rare_counts))
-        n_learners = min(max(math.ceil(vocabulary.n_tokens / N_AVERAGINGS / TOKENS_PER_LEARNER), 1), MAX_LEARNERS)
-        network = Network.initial(architecture, vocabulary.unit_shares(), vocabulary.codes())
-        for phase in range(N_AVERAGINGS):
-            share = encoded.where(F.pmod(F.shiftright("rank", 32), F.lit(N_AVERAGINGS)) == phase)
-            network = _trained(network, share, n_learners, architecture.learning_rate * (1 - phase / N_AVERAGINGS))
-        return cls(network, vocabulary, rare_counts)
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, is_training: Column, architecture: Architecture = Architecture()
+    ) -> tuple["LanguageModel", DataFrame]:
+        """`fit` on some of the documents and `score` all of them, encoding each only once."""
+        model, encoded = cls._fit(docs, is_training, architecture)
+        return model, model._scored(encoded)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known` (seen in training), `base_score` and `score`.
 
         `score` is the model's log10 probability of the whole text with its end, and `base_score` that under smoothed
-        unigram counts. A null or empty text is one end token. Rows with null or repeated ids are each scored by
-        their own text, and other columns are ignored. Of the texts, only units and rare words are shuffled.
+        unigram counts. A null or empty text is one end token, and a very long one is read token by token by one core.
+        Rows with null or repeated ids are each scored by their own text, other columns are ignored, and an empty table
+        gives no rows. Of the texts, only units and rare words are shuffled.
         """
-        model = per_worker(docs.sparkSession, partial, _score_texts, self.network, self.vocabulary)
-
-        @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base_score double, score double>")
-        def scores(units: pa.Array, rare_units: pa.Array) -> pa.Array:
-            return model()(*_all_units(units, rare_units))
-
-        encoded = _encoded(docs, F.col("doc_id"), self.vocabulary, self.rare_counts)
-        scored = encoded.select("doc_id", scores("units", "rare_units").alias("found"))
-        with small_batches(docs.sparkSession, _NETWORK_BATCH_BYTES):
-            return materialize(scored.select("doc_id", "found.*"))
+        return self._scored(_encoded(docs, F.lit(False), self.words))
 
     def save(self, path: str) -> None:
         """Store the model in the new folder `path`. The weights come last, so a model that loads is complete."""
-        spark, vocabulary = self.rare_counts.sparkSession, self.vocabulary
-        common = from_records(spark, {"word": vocabulary.words.to_pylist(), "count": vocabulary.counts}, _COUNTS)
-        common.write.parquet(f"{path}/common_counts")
-        self.rare_counts.write.parquet(f"{path}/rare_counts")
+        self.words.write.parquet(f"{path}/words")
         stored = {
             "architecture": asdict(self.network.architecture),
-            "totals": {name: getattr(vocabulary, name) for name in _TOTALS},
+            "n_docs": self.vocabulary.n_docs,
             "weights": self.network.weights.tolist(),
         }
-        save_parameters(spark, stored, f"{path}/network")
+        save_parameters(self.words.sparkSession, stored, f"{path}/network")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
         """The model that `save` stored, to score other corpora without training again."""
-        stored = load_parameters(spark, f"{path}/network")
-        common = spark.read.schema(_COUNTS).parquet(f"{path}/common_counts")
-        rare = spark.read.schema(_RARE_COUNTS).parquet(f"{path}/rare_counts")
-        vocabulary = Vocabulary(*_by_falling_count(common), _runs(rare), **stored["totals"])
+        stored, words = load_parameters(spark, f"{path}/network"), spark.read.parquet(f"{path}/words")
         architecture, weights = Architecture(**stored["architecture"]), np.array(stored["weights"], np.float32)
-        return cls(Network(architecture, vocabulary.n_units, weights, vocabulary.codes()), vocabulary, rare)
+        vocabulary = Vocabulary(_runs(words), stored["n_docs"], architecture.max_units)
+        return cls(Network(architecture, vocabulary.n_units, weights, vocabulary.codes()), vocabulary, words)
+
+    @classmethod
+    def _fit(cls, docs: DataFrame, is_training: Column, shape: Architecture) -> tuple["LanguageModel", DataFrame]:
+        spark = docs.sparkSession
+        partial_counts = docs.where(is_training).select(utf8("text").alias("text")).mapInArrow(_count_words, _COUNTS)
+        with small_batches(spark, _COUNTING_BATCH_BYTES):
+            counts = materialize(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
+        hashed = counts.where(F.length("word") > 0).withColumn("hash", F.xxhash64("word"))
+        numbered = with_row_index(hashed, [descending("count"), "hash"], "unit", start=FIRST_WORD)
+        words = materialize(numbered.drop("hash"))
+        n_docs = counts.where(F.length("word") == 0).agg(F.sum("count")).first()[0] or 0
+        vocabulary, encoded = Vocabulary(_runs(words), n_docs, shape.max_units), _encoded(docs, is_training, words)
+
+        n_shares = math.ceil(vocabulary.n_tokens / N_AVERAGINGS / shape.tokens_per_learner)
+        network = Network.initial(shape, vocabulary.unit_shares(), vocabulary.codes())
+        with small_batches(spark, _NETWORK_BATCH_BYTES):
+            for phase in range(N_AVERAGINGS):
+                share, rate = encoded.where(F.col("phase") == phase), shape.learning_rate * (1 - phase / N_AVERAGINGS)
+                network = _trained(network, share, min(max(n_shares, 1), shape.max_learners), rate)
+        return cls(network, vocabulary, words), encoded
+
+    def _scored(self, encoded: DataFrame) -> DataFrame:
+        model = per_worker(encoded.sparkSession, partial, _score_texts, self.network, self.vocabulary)
 
+        @F.arrow_udf("struct<n_tokens bigint, n_known bigint, base_score double, score double>")
+        def scores(units: pa.Array, rare_places: pa.Array, rare_units: pa.Array) -> pa.Array:
+            return model()(*_all_units(units, rare_places, rare_units))
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    return split_runs(texts, _BYTE_KINDS, _LOWER_CASE)
+        with small_batches(encoded.sparkSession, _NETWORK_BATCH_BYTES):
+            return materialize(encoded.select("doc_id", scores(*_UNITS).alias("found")).select("doc_id", "found.*"))
 
 
-def _ranks(words: pa.Array, known: pa.Array) -> np.ndarray:
-    return pc.index_in(words, known).fill_null(-1).to_numpy()
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return split_runs(texts, _BYTE_KINDS, _LOWER_CASE)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,74 +202,55 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": [b""], "count": [len(batch)]})
 
 
-def _split_counts(counts: DataFrame, max_units: int) -> tuple[Vocabulary, DataFrame]:
-    """The vocabulary and the remaining counts with their units. A histogram of the counts says where to cut."""
-    length = F.length("word")
-    level = F.when(length.between(1, BROADCAST_WORD_BYTES), F.floor(8 * F.log2("count"))).otherwise(-1)
-    ends = F.when(length == 0, F.col("count")).otherwise(0)
-    levels = counts.groupBy(level).agg(F.count("*"), F.sum("count"), F.sum(ends)).collect()
-    levels = np.array(sorted(levels, reverse=True), np.int64).reshape(-1, 4)
-    too_common = levels[np.cumsum(levels[:, 1]) > BROADCAST_WORDS, 0]
-    is_common = level > int(too_common.max(initial=-1))
+def _runs(words: DataFrame) -> np.ndarray:
+    return np.array(sorted(words.groupBy("count").agg(F.count("*")).collect(), reverse=True), np.int64).reshape(-1, 2)
 
-    words, common_counts = _by_falling_count(counts.where(is_common))
-    n_distinct, n_tokens, n_docs = levels[:, 1:].sum(axis=0).tolist()
-    n_units = min(max_units, FIRST_WORD + len(words))
-    if FIRST_WORD + n_distinct > 2**32:
-        raise ValueError(f"{n_distinct} distinct words are more than units of 32 bits can number")
-    rare = counts.where(~is_common & (length > 0)).withColumn("hash", F.xxhash64("word"))
-    numbered = with_row_index(rare, [descending("count"), "hash"], "unit", start=FIRST_WORD + len(words))
-    rare = materialize(numbered.drop("hash"))
-    return Vocabulary(words, common_counts, _runs(rare), n_units, n_docs, n_tokens, n_distinct), rare
 
+def _encoded(docs: DataFrame, is_training: Column, words: DataFrame) -> DataFrame:
+    """The documents, stored by the `phase` that learns from them, if any does, each with a random `rank`.
 
-def _runs(counts: DataFrame) -> np.ndarray:
-    """Rows (count, words) by falling count. Among n tokens there are fewer than sqrt(2 n) different counts."""
-    runs = counts.groupBy("count").agg(F.count("*")).collect()
-    return np.array(sorted(runs, reverse=True), np.int64).reshape(-1, 2)
-
-
-def _by_falling_count(common: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The words and counts of a table of at most `BROADCAST_WORDS` rows."""
-    ranked = common.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    return ranked["word"].combine_chunks().cast(pa.large_binary()), ranked["count"].to_numpy()
-
-
-def _encoded(docs: DataFrame, key: Column, vocabulary: Vocabulary, rare_counts: DataFrame) -> DataFrame:
-    """Each document's `key`, its packed `units` with `RARE` for words outside the vocabulary, and their `rare_units`.
-
-    A rare unit holds in its upper 32 bits which `RARE` of the document it replaces. Unknown words have none.
+    `units` has 32 bits per token, with `RARE` for every word that isn't broadcast. `rare_places` says which of these
+    stand for a known word, and `rare_units` has the 64-bit units of those words.
     """
-    look_up = per_worker(docs.sparkSession, partial, _look_up, vocabulary.words)
-    fields = "struct<units binary, rare_words array<binary>>"
-    found = docs.select(over_texts("text", lambda texts: look_up()(texts), fields, _SLICE_BYTES).alias("found"), key)
-    with small_batches(docs.sparkSession, _SLICE_BYTES):
+    spark, path = docs.sparkSession, new_run_folder(docs.sparkSession, "encoded")
+    is_common = (F.col("unit") < FIRST_WORD + BROADCAST_WORDS) & (F.length("word") <= BROADCAST_WORD_BYTES)
+    common = words.where(is_common).toArrow()
+    known, units = common["word"].combine_chunks().cast(pa.large_binary()), common["unit"].to_numpy()
+    look_up = per_worker(spark, partial, _look_up, known, np.append(units, RARE).astype(np.uint32))
+    fields, rank = "struct<units binary, rare_words array<binary>>", F.xxhash64("doc_id", "text")
+    found = docs.select(
+        "doc_id",
+        rank.alias("rank"),
+        F.when(is_training, F.pmod(F.shiftright(rank, 32), F.lit(N_AVERAGINGS))).alias("phase"),
+        over_texts("text", lambda texts: look_up()(texts), fields, _SLICE_BYTES).alias("found"),
+    )
+    with small_batches(spark, _SLICE_BYTES):
         found = materialize(found.select("*", "found.*", F.monotonically_increasing_id().alias("row")).drop("found"))
     mentions = found.select("row", F.posexplode("rare_words").alias("place", "word"))
-    known = join_lookup(mentions, rare_counts.select("word", "unit"), ["word"], spread_by=["row"])
-    rare_units = known.groupBy("row").agg(F.expr("collect_list(shiftleft(bigint(place), 32) + unit) AS rare_units"))
-    return found.drop("rare_words").join(rare_units, "row", "left").drop("row")
+    rare = join_lookup(mentions, words.where(~is_common).select("word", "unit"), ["word"], spread_by=["row"])
+    listed = rare.groupBy("row").agg(F.expr("collect_list(place) rare_places"), F.expr("collect_list(unit) rare_units"))
+    encoded = found.drop("rare_words").join(listed, "row", "left").drop("row")
+    encoded.write.partitionBy("phase").parquet(path, compression="zstd")
+    return spark.read.schema(encoded.schema).parquet(path)
 
 
-def _look_up(known: pa.Array, texts: pa.Array) -> pa.Array:
+def _look_up(known: pa.Array, their_units: np.ndarray, texts: pa.Array) -> pa.Array:
     words, offsets = _words(texts)
-    ranks = _ranks(words, known)
-    units = np.insert(np.where(ranks < 0, RARE, ranks + FIRST_WORD).astype(np.uint32), offsets[1:], END)
-    rare = np.flatnonzero(ranks < 0)
+    units = their_units[pc.index_in(words, known).fill_null(-1).to_numpy()]
+    rare, ended = np.flatnonzero(units == RARE), np.insert(units, offsets[1:], END)
     return record(
-        units=pack(units, (offsets + np.arange(len(offsets))) * units.itemsize).cast(pa.binary()),
+        units=pack(ended, (offsets + np.arange(len(offsets))) * units.itemsize).cast(pa.binary()),
         rare_words=lists(words.take(rare).cast(pa.binary()), np.searchsorted(rare, offsets)),
     )
 
 
-def _all_units(packed: pa.Array, rare_units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _all_units(packed: pa.Array, rare_places: pa.Array, rare_units: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The units of encoded documents with their rare units put in place, and the offsets of the documents."""
     data, offsets = unpack(packed)
-    units = data.view(np.uint32).copy()
-    offsets = offsets // units.itemsize
-    gaps, found = np.flatnonzero(units == RARE), rare_units.flatten().to_numpy()
-    first_gaps = np.repeat(np.searchsorted(gaps, offsets[:-1]), rare_units.value_lengths().fill_null(0).to_numpy())
-    units[gaps[first_gaps + (found >> 32)]] = found.astype(np.uint32)
+    units, offsets = data.view(np.uint32).astype(np.int64), offsets // 4
+    gaps = np.flatnonzero(units == RARE)
+    first_gaps = np.repeat(np.searchsorted(gaps, offsets[:-1]), rare_places.value_lengths().fill_null(0).to_numpy())
+    units[gaps[first_gaps + rare_places.flatten().to_numpy()]] = rare_units.flatten().to_numpy()
     return units, offsets
 
 
@@ -282,11 +272,7 @@ def _learn(
     start: Callable[[], Network], learning_rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     network = start().with_weights(start().weights.copy())
-    learner, n_tokens = Learner(network, learning_rate), 0
-    for batch in batches:
-        units, _ = _all_units(batch["units"], batch["rare_units"])
-        learner.train(units)
-        n_tokens += len(units)
+    n_tokens = Learner(network, learning_rate).train(_all_units(*batch.select(_UNITS).columns)[0] for batch in batches)
     if n_tokens:
         blocks = [block.tobytes() for block in np.array_split(network.weights, _WEIGHT_BLOCKS)]
         numbers = np.arange(len(blocks), dtype=np.int32)

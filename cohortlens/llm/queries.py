@@ -148,10 +148,10 @@ def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under unigram counts and a recurrent model, both from four fifths of them."""
     docs, held_out = load_documents(spark, data_dir), in_fold(LANGUAGE_MODEL_TEST_FOLD)
-    model = LanguageModel.fit(docs.where(~held_out))
+    model, scored = LanguageModel.fit_and_score(docs, ~held_out)
     train_tokens = F.lit(model.vocabulary.n_tokens).cast("bigint").alias("train_tokens")
-    scored = model.score(docs).withColumn("held_out", held_out)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+    figures = ["n_tokens", "n_known", train_tokens, "base_score", "score"]
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

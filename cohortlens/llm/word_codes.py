@@ -18,8 +18,8 @@ class WordCodes:
 
     def signs(self, numbers: np.ndarray) -> np.ndarray:
         """The bits of each word as -1 or 1, lowest first."""
-        octets = numbers.astype("<u4").view(np.uint8).reshape(-1, 4)
-        return np.unpackbits(octets, axis=1, bitorder="little")[:, : self.n_bits] * np.float32(2) - 1
+        octets = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)
+        return np.unpackbits(octets, axis=1, count=self.n_bits, bitorder="little") * np.float32(2) - 1
 
     def branch_shares(self, numbers: np.ndarray) -> np.ndarray:
         """For each bit of each word, how much of the mass that agrees on all higher bits agrees on this one too."""

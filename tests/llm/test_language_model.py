@@ -2,13 +2,14 @@
 
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from cohortlens.llm import language_model
-from cohortlens.llm.batches import offsets_of
-from cohortlens.llm.gru import END, Architecture, Network
+from cohortlens.llm.batches import offsets_of, small_batches
+from cohortlens.llm.gru import END, RARE, Architecture, Learner, Network
 from cohortlens.llm.language_model import LanguageModel
 from cohortlens.llm.word_codes import WordCodes
 from tests.comparing import assert_same_rows
@@ -23,18 +24,34 @@ def random_network():
     return Network(SMALL, 12, np.random.default_rng(0).normal(0, 0.7, size))
 
 
-def log_likelihood(network, units):
-    """One document, one token at a time."""
+def log_likelihood(network, units, masses=()):
+    """One document, one token at a time. `masses` are those of the words that have codes."""
+
+    def signs(unit):
+        return np.array([(unit - network.n_units >> bit & 1) * 2 - 1 for bit in range(len(network.to_bits))])
+
+    def log_lift(unit, state):
+        """Walk down the tree of codes; at each fork the state shifts the log-odds of the two branches' masses."""
+        number, probability = unit - network.n_units, 1.0
+        for bit, shift in enumerate(signs(unit) * (network.to_bits @ [*state, 1])):
+            own, other = (sum(m for n, m in enumerate(masses) if n >> bit == number >> bit ^ flip) for flip in (0, 1))
+            probability *= own * math.exp(shift) / (own * math.exp(shift) + other)
+        return math.log(probability * sum(masses) / masses[number])
 
     def log_softmax(scores):
         return scores - np.log(np.exp(scores).sum())
 
     state, total = np.zeros(3), 0.0
     for previous, unit in zip([END, *units], units):
-        read = (network.from_input @ network.embedding[previous] + network.gate_bias[:, 0]).reshape(3, 3)
+        embedded = network.embedding[previous if previous < network.n_units else RARE]
+        if previous >= network.n_units:
+            embedded = embedded + signs(previous) @ network.from_bits / math.sqrt(len(network.from_bits))
+        read = (network.from_input @ embedded + network.gate_bias[:, 0]).reshape(3, 3)
         recalled = (network.from_state @ state).reshape(3, 3)
         update, reset = 1 / (1 + np.exp(-2 * (read[:2] + recalled[:2])))
         state = update * state + (1 - update) * np.tanh(read[2] + reset * recalled[2])
+        if unit >= network.n_units:
+            total, unit = total + log_lift(unit, state), RARE
         kind = int(network.class_of[unit])
         low, high = network.class_bounds[kind : kind + 2]
         total += log_softmax(network.to_class @ [*state, 1])[kind]
@@ -77,6 +94,38 @@ def test_the_probabilities_of_all_codes_add_up_to_one():
     assert len(set(lifts)) == 7
 
 
+def test_words_with_codes_are_read_and_predicted_as_defined():
+    network, docs = coded_network(), documents(0, 40, 300)
+    found = network.log_likelihoods(np.concatenate(docs), offsets_of([len(doc) for doc in docs]))
+    assert np.allclose(found, [log_likelihood(network, doc, [3.5] * 2 + [1.5] * 5) for doc in docs], rtol=1e-6)
+
+
+def test_codes_may_have_more_than_32_bits():
+    signs = WordCodes(np.array([1.5]), np.array([2**35])).signs(np.array([2**34 + 1]))
+    assert signs.shape == (1, 35) and np.flatnonzero(signs > 0).tolist() == [0, 34]
+
+
+def test_a_learner_sees_every_token_once_however_they_arrive(monkeypatch):
+    units, seen, gradient = np.concatenate(documents(9000, 3, 7001)), [], Network.gradient
+    monkeypatch.setattr(Network, "gradient", lambda *args: seen.append(args[2].ravel()) or gradient(*args))
+    networks = [Network.initial(replace(SMALL, tokens_per_stretch=7001), np.full(12, 1 / 12)) for _ in range(2)]
+    for network, n_pieces in zip(networks, (1, 37)):
+        assert Learner(network, 0.02).train(np.array_split(units, n_pieces)) == len(units)
+    assert (np.bincount(np.concatenate(seen)) == 2 * np.bincount(units)).all()
+    assert (networks[0].weights == networks[1].weights).all()
+
+
+def test_scores_depend_on_no_size_limit(spark, monkeypatch):
+    long_word, shape = "w" * 60, replace(SMALL, max_units=40, tokens_per_learner=3000)
+    docs = corpus(spark, [(n, f"{prose(n, 50)} {long_word} {long_word}") for n in range(500)])
+    model, scores = LanguageModel.fit_and_score(docs, docs.doc_id < 400, shape)
+    assert model.words.where(model.words.word == long_word.encode()).first().unit < 40
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 20)
+    with small_batches(spark, 2000):
+        again = LanguageModel.fit(docs.where("doc_id < 400"), shape).score(docs)
+    assert dict(tuples(again, "doc_id", "score")) == pytest.approx(dict(tuples(scores, "doc_id", "score")), abs=1e-3)
+
+
 def test_backpropagation_through_codes_matches_finite_differences():
     network, docs = coded_network(), documents(2, 4, 7)
     targets = np.array([docs[0] + docs[1], docs[2]]).T
@@ -116,8 +165,8 @@ def test_counts_match_brute_force(spark, monkeypatch, nothing_fits, broadcast_wo
     assert all(-math.inf < score < 0 for *_, score in found)
 
 
-def test_averaged_learners_pick_up_word_order(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "TOKENS_PER_LEARNER", 6000)
+def test_averaged_learners_pick_up_word_order(spark):
+    shape = Architecture(tokens_per_learner=6000)
 
     def text(seed):
         # A toy grammar in which a sentence's last word repeats its first.
@@ -125,8 +174,8 @@ def test_averaged_learners_pick_up_word_order(spark, monkeypatch):
         return " ".join(f"{name} sees {prose(seed * 99 + n, 1)} near {name} ." for n, name in enumerate(names))
 
     docs = corpus(spark, [(seed, text(seed)) for seed in range(400)])
-    model = LanguageModel.fit(docs)
-    assert np.allclose(LanguageModel.fit(docs.repartition(7)).network.weights, model.network.weights, atol=1e-4)
+    model = LanguageModel.fit(docs, shape)
+    assert np.allclose(LanguageModel.fit(docs.repartition(7), shape).network.weights, model.network.weights, atol=1e-4)
     unseen = text(1000).split()
     jumbled = random.Random(0).sample(unseen, len(unseen))
     good, bad = model.score(corpus(spark, [(0, " ".join(unseen)), (1, " ".join(jumbled))])).orderBy("doc_id").collect()
