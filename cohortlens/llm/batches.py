@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code on bounded slices of a column."""
 
 import pickle
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -19,6 +20,11 @@ T = TypeVar("T")
 SLICE_BYTES = 2**21
 
 _DOCUMENTS_PER_READ = 128
+_BATCH_SETTINGS = ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxBytesPerBatch")
+
+# For each session that has small batches now: its earlier settings, and the limit that each of its users asked for.
+_sessions_in_use: dict[SparkSession, tuple[list[str], list[int]]] = {}
+_sessions_lock = threading.Lock()
 
 
 @contextmanager
@@ -26,20 +32,26 @@ def small_batches(spark: SparkSession, batch_bytes: int = SLICE_BYTES) -> Iterat
     """While it lasts, the session's actions read few documents at a time and hand Python about `batch_bytes`.
 
     Spark's default batches of thousands of rows suit short rows. With whole documents, each takes hundreds of
-    megabytes on the heap, beside it, and again in Python. The earlier settings are restored afterwards.
+    megabytes on the heap, beside it, and again in Python. Where uses overlap, the lowest limit holds, and the last one
+    to end restores the earlier settings. No result depends on the size of batches.
     """
-    settings = {
-        "spark.sql.parquet.columnarReaderBatchSize": _DOCUMENTS_PER_READ,
-        "spark.sql.execution.arrow.maxBytesPerBatch": batch_bytes,
-    }
-    earlier = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
+
+    def update() -> None:
+        for name, value in zip(_BATCH_SETTINGS, (_DOCUMENTS_PER_READ, min(limits)) if limits else earlier):
             spark.conf.set(name, value)
+
+    with _sessions_lock:
+        earlier, limits = _sessions_in_use.setdefault(spark, ([spark.conf.get(name) for name in _BATCH_SETTINGS], []))
+        limits.append(batch_bytes)
+        update()
+    try:
         yield
     finally:
-        for name, value in earlier.items():
-            spark.conf.set(name, value)
+        with _sessions_lock:
+            limits.remove(batch_bytes)
+            update()
+            if not limits:
+                del _sessions_in_use[spark]
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *args) -> Callable[[], T]:

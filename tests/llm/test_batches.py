@@ -1,9 +1,11 @@
 """The size of the batches in which documents reach Python."""
 
+from contextlib import ExitStack
+
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm.batches import small_batches
+from cohortlens.llm.batches import recut, small_batches
 
 
 def test_batches_are_small_within_the_block_and_as_before_after_it_fails(spark):
@@ -19,3 +21,23 @@ def test_batches_are_small_within_the_block_and_as_before_after_it_fails(spark):
         assert largest_batch() < 60_000
         raise KeyError
     assert largest_batch() >= 1_000_000
+
+
+def test_overlapping_uses_keep_their_limits_and_leave_the_session_as_it_was(spark):
+    def limit():
+        return spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    before, first, second = limit(), ExitStack(), ExitStack()
+    first.enter_context(small_batches(spark, 1000))
+    second.enter_context(small_batches(spark, 2000))
+    assert limit() == "1000"
+    first.close()
+    assert limit() == "2000"
+    second.close()
+    assert limit() == before
+
+
+@pytest.mark.parametrize("rows_per_batch", [1, 3, 100])
+def test_recut_batches_do_not_depend_on_the_given_ones(rows_per_batch):
+    rows = pa.table({"text": [b"x" * length for length in (2, 2, 2, 2, 500, 0, 22, 0)]})
+    assert [len(batch) for batch in recut(rows.to_batches(rows_per_batch), "text", 30)] == [3, 2, 2, 1]
