@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import lists, offsets_of, over_texts, per_worker, record, spans, utf8
 from cohortlens.llm.wu_manber import PatternSet
+from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.running import RunningSum, with_running_sums
 from cohortlens.runtime import materialize
 
@@ -30,26 +32,34 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     `stop`), the sorted `item_ids` whose windows occur, and `contaminated`. They replace any of their names.
 
     Null and empty texts have no words, and such items match nothing. Items with the same id are one item; one with a
-    null id hits words but is not listed. Repeated documents each get their row. With no items, all are clean.
+    null id hits words but is not listed. Repeated documents each get their row, and no documents give no rows. With no
+    items, all are clean. A very long text is searched whole, in about ten times its size of memory.
 
-    The corpus is never shuffled. A benchmark above `BENCHMARK_BYTES_PER_PASS` is searched for in several passes.
+    A benchmark above `BENCHMARK_BYTES_PER_PASS` is searched for in several scans, of which only the hits are stored.
+    The texts are never copied, and are shuffled only if those hits are too many to broadcast.
     """
-    for number, found in enumerate(_searches(benchmark, window_words)):
-        if number:
-            docs = materialize(docs)
-        hit_spans = _merged(F.concat("hit_spans", found["hit_spans"])) if number else found["hit_spans"]
-        item_ids = F.concat("item_ids", found["item_ids"]) if number else found["item_ids"]
-        listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
-        docs = docs.withColumns({"n_words": found["n_words"], "hit_spans": hit_spans, "item_ids": listed})
+    searches = _searches(benchmark, window_words)
+    found, original = next(searches), docs.columns
+    hit_spans, item_ids = found["hit_spans"], found["item_ids"]
+    # Longer than any column's name, so that it clashes with none.
+    key, more = (name + "_" * max(map(len, original)) for name in ("digest", "hits"))
+    if other_hits := [_hits(docs, search) for search in searches]:
+        lists_of = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
+        by_text = reduce(DataFrame.union, other_hits).groupBy(F.col("digest").alias(key))
+        docs = docs.withColumn(key, _digest())
+        docs = join_lookup(docs, materialize(by_text.agg(F.struct(*lists_of).alias(more))), [key], original, "left")
+        hit_spans = F.coalesce(_merged(F.concat(hit_spans, f"{more}.hit_spans")), hit_spans)
+        item_ids = F.coalesce(F.concat(item_ids, f"{more}.item_ids"), item_ids)
+    listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))
+    docs = docs.withColumns({"n_words": found["n_words"], "hit_spans": hit_spans, "item_ids": listed}).drop(key, more)
     n_hit = F.aggregate("hit_spans", F.lit(0).cast("bigint"), lambda total, run: total + run["stop"] - run["start"])
     return docs.withColumns({"n_hit": n_hit, "contaminated": F.size("hit_spans") > 0})
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows, with all their columns unchanged, in which `find_contamination` hits no word."""
-    for number, found in enumerate(_searches(benchmark, window_words)):
-        docs = (materialize(docs) if number else docs).where(F.size(found["hit_spans"]) == 0)
-    return docs
+    marked = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, window_words)
+    return marked.where("NOT contaminated").select("row.*")
 
 
 class _Words:
@@ -131,6 +141,16 @@ def _searches(benchmark: DataFrame, window_words: int) -> Iterator[Column]:
         yield over_texts("text", lambda docs, search=search: search()(docs), f"struct<{fields}>")
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(utf8("text"), 256))
+
+
+def _hits(docs: DataFrame, search: Column) -> DataFrame:
+    """What one scan finds in each distinct text in which it finds anything."""
+    hit = docs.select("text", search.alias("found")).where("size(found.hit_spans) > 0")
+    return materialize(hit.select(_digest().alias("digest"), "found.hit_spans", "found.item_ids").distinct())
+
+
 def _distinct_pairs(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return np.stack(np.divmod(np.unique(major << 32 | minor), 2**32))
 

@@ -2,13 +2,15 @@
 
 A window as long as the shortest pattern moves over the text. The block of bytes at its end is looked up in a shift
 table, which says how far the window can jump without passing an occurrence. Where it can't jump, the block selects a
-bucket of patterns; those that also begin like the window are compared with the text. Many windows advance through
-their own stretches of the text together, so that each step is one NumPy operation.
+bucket of patterns. Benchmarks are full of templates, so a bucket lists only the lengths of those that also begin like
+the window. For each length, a hash of the text picks the one pattern that is then compared with it. Many windows
+advance through their own stretches of the text together, so that each step is one NumPy operation.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
+import xxhash
 
 from cohortlens.llm.batches import offsets_of, slices, spans
 
@@ -26,24 +28,29 @@ class PatternSet:
     def __init__(self, source: bytes, starts: np.ndarray, lengths: np.ndarray):
         self._source, self._starts, self._stops = source, starts, starts + lengths
         group = np.searchsorted(_LENGTH_GROUPS, lengths, "right")
-        numbers = (np.flatnonzero(group == value) for value in np.unique(group))
-        self._tables = [_Tables(_words_at(source), chosen, starts[chosen], lengths[chosen].min()) for chosen in numbers]
+        chosen = (group == value for value in np.unique(group))
+        self._tables = [_Tables(_words_at(source), starts[own], lengths[own]) for own in chosen]
+        hashes = _span_hashes(source, starts, lengths)
+        self._by_hash = np.argsort(hashes)
+        self._hashes = hashes[self._by_hash]
 
     def find(self, text: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """In steps, the position and the pattern's number of every occurrence, overlapping ones included."""
         words, source = _words_at(text), self._source
         for tables in self._tables:
-            for positions, patterns in tables.candidates(words):
-                trials = zip(positions.tolist(), self._starts[patterns].tolist(), self._stops[patterns].tolist())
-                equal = np.array([text.startswith(source[start:stop], at) for at, start, stop in trials], bool)
+            for positions, lengths in tables.candidates(words):
+                trials, entries = _equal_ranges(self._hashes, _span_hashes(text, positions, lengths))
+                positions, patterns = positions[trials], self._by_hash[entries]
+                bounds = [positions, positions + lengths[trials], self._starts[patterns], self._stops[patterns]]
+                equal = np.array([text[a:b] == source[c:d] for a, b, c, d in np.column_stack(bounds).tolist()], bool)
                 yield positions[equal], patterns[equal]
 
 
 class _Tables:
     """The shift table, suffix buckets and prefixes for the first `window` bytes of some patterns."""
 
-    def __init__(self, source: np.ndarray, numbers: np.ndarray, starts: np.ndarray, shortest: int):
-        self.window = min(int(shortest), _MAX_WINDOW)
+    def __init__(self, source: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        self.window = min(int(lengths.min()), _MAX_WINDOW)
         block = min(8, (self.window + 1) // 2)
         self.block_mask = np.uint64(2 ** (8 * block) - 1)
         self.last_block = self.window - block
@@ -53,21 +60,22 @@ class _Tables:
         for offset in range(self.last_block + 1):
             self.shift[self._hash(source[starts + offset])] = self.last_block - offset
 
-        suffixes = self._hash(source[starts + self.last_block])
-        order = np.argsort(suffixes)
-        self.suffixes, self.numbers = suffixes[order], numbers[order]
-        self.prefixes = source[starts[order]] & self.block_mask
+        prefixes = (source[starts] & self.block_mask).view(np.int64)
+        entries = np.array([self._hash(source[starts + self.last_block]), prefixes, lengths])
+        entries = entries[:, np.lexsort(entries[::-1])]
+        self.suffixes, self.prefixes, self.lengths = entries.compress(np.diff(entries, prepend=-1).any(axis=0), axis=1)
 
     def candidates(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In steps, positions paired with the patterns that may begin there."""
+        """In steps, positions paired with the lengths of the patterns that may begin there."""
         positions = self._stops(text)
         suffixes = self._hash(text[positions + self.last_block])
         firsts = np.searchsorted(self.suffixes, suffixes)
         sizes = np.searchsorted(self.suffixes, suffixes, "right") - firsts
         for step in slices(offsets_of(sizes), _CANDIDATES_PER_STEP):
             at, entries = np.repeat(positions[step], sizes[step]), spans(firsts[step], sizes[step])
-            alike = text[at] & self.block_mask == self.prefixes[entries]
-            yield at[alike], self.numbers[entries[alike]]
+            alike = (text[at] & self.block_mask).view(np.int64) == self.prefixes[entries]
+            alike &= at + self.lengths[entries] <= len(text)
+            yield at[alike], self.lengths[entries[alike]]
 
     def _stops(self, text: np.ndarray) -> np.ndarray:
         """The positions of the window at which the shift is zero."""
@@ -87,6 +95,18 @@ class _Tables:
         return ((words & self.block_mask) * _HASH_MULTIPLIER >> np.uint64(64 - self.hash_bits)).view(np.int64)
 
 
+def _span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    pieces = (data[start:stop] for start, stop in zip(starts.tolist(), (starts + lengths).tolist()))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(starts))
+
+
+def _equal_ranges(rising: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a position in `wanted` and one in `rising` that hold the same value."""
+    firsts = np.searchsorted(rising, wanted)
+    sizes = np.searchsorted(rising, wanted, "right") - firsts
+    return np.repeat(np.arange(len(wanted)), sizes), spans(firsts, sizes)
+
+
 def _words_at(data: bytes) -> np.ndarray:
     """For every position, the eight bytes from there on as one number."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=1)

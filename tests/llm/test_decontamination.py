@@ -5,9 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlens.llm import decontamination
+from cohortlens.llm import decontamination, wu_manber
 from cohortlens.llm.batches import offsets_of
 from cohortlens.llm.wu_manber import PatternSet
+from cohortlens.operators.joins import measured_bytes
 from cohortlens.sources.records import from_records
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -70,6 +71,25 @@ def test_hits_match_brute_force(spark, monkeypatch, bytes_per_pass):
     assert_same_rows(tuples(clean, "doc_id", "text"), [row for row, (*_, hit, _) in zip(ROWS, wanted) if not hit])
 
 
+def test_a_benchmark_in_several_parts_stores_no_copy_of_the_texts(spark, monkeypatch):
+    stored, materialize = [], decontamination.materialize
+    monkeypatch.setattr(decontamination, "BENCHMARK_BYTES_PER_PASS", 1000)
+    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    decontamination.find_contamination(corpus(spark, ROWS), from_records(spark, ITEMS, "item_id bigint, text string"))
+    assert sum(map(measured_bytes, stored)) < sum(len(text or "") for _, text in ROWS) / 50
+
+
+def test_patterns_that_begin_alike_are_tried_once_for_each_length(monkeypatch):
+    template = b"which of the following best describes the main idea "
+    patterns = [template + b"%d " % number for number in range(10_000)]
+    offsets = offsets_of([len(pattern) for pattern in patterns])
+    search = PatternSet(b"".join(patterns), offsets[:-1], np.diff(offsets))
+    n_tried, span_hashes = [], wu_manber._span_hashes
+    monkeypatch.setattr(wu_manber, "_span_hashes", lambda *args: n_tried.append(len(args[1])) or span_hashes(*args))
+    found = [number for _, numbers in search.find(template * 500 + patterns[77] + template) for number in numbers]
+    assert found == [77] and sum(n_tried) <= 4 * 502
+
+
 def test_empty_tables(spark):
     no_items, items = (from_records(spark, rows, "item_id bigint, text string") for rows in ([], ITEMS))
     assert decontamination.drop_contaminated(corpus(spark, ROWS), no_items).count() == len(ROWS)
