@@ -1,5 +1,6 @@
 """A tokenized corpus as Parquet files from which tokens and metadata can be read selectively."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,9 @@ from cohortlens.functions.literals import constant
 from cohortlens.llm.batches import lists, slices, small_batches, unpack, utf8
 from cohortlens.llm.byte_pairs import TEXT_BYTES_PER_SLICE, BytePairEncoder, shipped_encoder
 from cohortlens.operators.ranges import RANGE, KeyRanges
+from cohortlens.runtime import materialize, shuffle_width
+
+LEAST_BYTES_PER_TASK = 2**20
 
 _FILE_SCHEMA = "doc_id bigint, shard int, shard_start bigint, shard_stop bigint, ids array<int>"
 
@@ -23,9 +27,11 @@ class Layout:
     """How the files are laid out. `encoding` is that of the ids, 'dictionary' or 'delta'; metadata is always delta.
 
     Every page is listed in the column and offset indexes, so a reader can skip to at most `page_documents` rows.
+    A file holds the ids of up to about `text_bytes_per_file`; of less, if tasks would otherwise be idle.
     """
 
     encoding: str = "dictionary"
+    text_bytes_per_file: int = 512 * 2**20
     row_group_bytes: int = 16 * 2**20
     page_bytes: int = 2**19
     page_documents: int = 256
@@ -69,11 +75,12 @@ class TokenFiles:
 
         A null or empty text is the end id alone. Rows with a null id come last, and rows with the same id follow
         each other in the order of their texts. Other columns are not stored. An empty table gives a stream of no
-        tokens. The manifest is written last, so a corpus that can be opened is complete.
+        tokens. A very long text is encoded whole and stored as one row. The manifest is written last, so a corpus that
+        can be opened is complete.
         """
         spark = docs.sparkSession
         texts = docs.select(F.col("doc_id").cast("bigint"), utf8("text").alias("text"))
-        ranges = KeyRanges.fit(texts, ["doc_id"], texts.count())
+        ranges = _ranges_by_bytes(texts, layout)
         ordered = ranges.assign(texts).repartitionById(ranges.count, RANGE).sortWithinPartitions(
             F.asc_nulls_last("doc_id"), "text"
         )
@@ -130,6 +137,16 @@ class TokenFiles:
         return rows.select("doc_id", start.alias("start"), n_tokens.alias("n_tokens"), "ids")
 
 
+def _ranges_by_bytes(texts: DataFrame, layout: Layout) -> KeyRanges:
+    """One range of ids per file. Only beyond `MAX_RANGES` files do they outgrow their target."""
+    with small_batches(texts.sparkSession):
+        sizes = materialize(texts.select("doc_id", F.length("text").alias("size")))
+    n_docs, n_bytes = sizes.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    n_tasks = min(shuffle_width(texts.sparkSession), n_bytes // LEAST_BYTES_PER_TASK)
+    n_files = max(math.ceil(n_bytes / layout.text_bytes_per_file), n_tasks, 1)
+    return KeyRanges.fit(sizes, ["doc_id"], n_docs, n_files, size_col="size")
+
+
 def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FILE_SCHEMA).parquet(f"{path}/tokens")
 

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cohortlens.llm import fragments
+from cohortlens.llm import fragments, token_files
 from cohortlens.llm.byte_pairs import BytePairEncoder
 from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, tokenizer_path
 from cohortlens.llm.token_counts import LengthHistogram
@@ -54,7 +54,8 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts():
     assert encoded(BytePairEncoder(other.to_str()), texts) == wanted
 
 
-def test_files_hold_the_stream_in_id_order(spark, tmp_path, many_ranges):
+def test_files_hold_the_stream_in_id_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "LEAST_BYTES_PER_TASK", 1)
     rows = sorted(odd_rows(), key=lambda row: (row[0] is None, row[0], (row[1] or "").encode()))
     wanted = [ids_of(text) + [0] for _, text in rows]
     starts, stream = list(accumulate(map(len, wanted), initial=0)), sum(wanted, [])
@@ -69,6 +70,12 @@ def test_files_hold_the_stream_in_id_order(spark, tmp_path, many_ranges):
         assert [token for (ids,) in pieces for token in ids] == stream[start:stop]
 
 
+def test_few_long_documents_fill_files_of_the_wanted_size(spark, tmp_path):
+    docs = spark.range(160).selectExpr("id AS doc_id", "repeat(' word', 2000) AS text")
+    stored = TokenFiles.write(docs, str(tmp_path), FILE, end_id=0, layout=Layout(text_bytes_per_file=100_000))
+    assert len(list((tmp_path / "tokens").glob("*.parquet"))) == 16 and np.diff(stored.shard_offsets).max() <= 11 * 2001
+
+
 @pytest.mark.parametrize("encoding, name", [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
 def test_layout_of_the_files(spark, tmp_path, encoding, name):
     docs = corpus(spark, [(number, prose(number, 300)) for number in range(300)])
