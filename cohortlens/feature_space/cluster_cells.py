@@ -1,9 +1,9 @@
 """Clusters in the form that distances are measured to: cells with their moments, or the sites of a small cluster."""
 
+import heapq
 import math
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from cohortlens.feature_space.distance_bounds import moments_of, n_products, total_distance_bounds, total_distances
 from cohortlens.feature_space.vectors import row_bytes
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, shuffle_width
 from cohortlens.spatial.meetings import consult
-from cohortlens.spatial.tasks import arrays, as_lists, matrix, schema_of, with_arrays
-from cohortlens.spatial.tiles import KdPartition, bounding_box
+from cohortlens.spatial.tasks import arrays, as_lists, matrix, nearest_centres, schema_of, with_arrays
+from cohortlens.spatial.tiles import bounding_box
 
 # A cluster is measured in parts of about this many sites, or of as many cells as take as long.
 SITES_PER_PART = 16_384
 
-# Measuring to a cell takes about as long as measuring to this many sites, and one more for every 16 of its moments.
-SITES_PER_CELL = 32
+# In few dimensions, measuring to a cell takes about as long as measuring to this many sites.
+SITES_PER_CELL = 100
 
-# Clusters are first halved up to this often. One that would need more than `MAX_DEPTH` is measured site by site.
-MAX_FIRST_DEPTH = 8
+# The first resolution is at most this deep. A cluster that would need more than `MAX_DEPTH` is measured site by site.
+MAX_FIRST_DEPTH = 7
 MAX_DEPTH = 14
 
 _SAMPLED_PER_CELL = 16
@@ -39,7 +39,7 @@ _CELL_ARRAYS = ("features", "low", "high", "moments")
 
 @dataclass(frozen=True)
 class Resolution:
-    """Clusters halved `depth` times, unless their sites themselves are as quick to measure to."""
+    """Clusters in `2 ** depth` cells, unless their sites themselves are as quick to measure to."""
 
     n_dims: int
     depth: int
@@ -59,15 +59,15 @@ class Resolution:
         return Resolution(self.n_dims, self.depth + 2)
 
     def mean_distances(self, visits: DataFrame, sites: DataFrame, shapes: DataFrame) -> DataFrame:
-        """In place of each visit's `features`, rows whose `low` and `high` add up to bounds for its `target`."""
+        """For each visit, rows whose `low`, `high` and `estimate` add up to its mean distance to the `target`."""
         parts = F.explode(F.sequence(F.lit(0), self._n_parts(F.col("n_target_sites")) - 1))
         askers = visits.withColumn("part", parts).drop("n_target_sites")
-        schema = f"{schema_of(askers.drop('features', 'part'))}, low double, high double"
+        schema = f"{schema_of(askers.drop('features', 'part'))}, low double, high double, estimate double"
         return consult(askers, *self._parts(sites, shapes), ["target", "part"], _measure, schema)
 
     @property
     def _most_plain_sites(self) -> float:
-        per_cell = SITES_PER_CELL * (1 + n_products(self.n_dims) ** 2 / 512)
+        per_cell = SITES_PER_CELL * (1 + n_products(self.n_dims) ** 2 / 4096)
         return per_cell * 2**self.depth if self.depth <= MAX_DEPTH else math.inf
 
     def _n_parts(self, n_sites: Column) -> Column:
@@ -89,49 +89,59 @@ class Resolution:
 
     def _cells(self, members: DataFrame, n_clusters: int) -> DataFrame:
         """A sample shapes each cluster's cells, which affects only how tight the bounds are. All sites fill them."""
-        n_sampled = _SAMPLED_PER_CELL << self.depth
-        sample = members.where(F.pmod("id", "n_sites") < n_sampled).select("target", "id", "features")
-        sample_bytes = 2 * n_clusters * n_sampled * row_bytes(self.n_dims)
-        schema = ", ".join(["target bigint, cell bigint", *(f"{name} array<double>" for name in _CELL_ARRAYS)])
-        filled = consult(members, sample, sample_bytes, ["target"], partial(_fill, self.depth), schema)
+        n_cells = 2**self.depth
+        sample = members.where(F.pmod("id", "n_sites") < _SAMPLED_PER_CELL * n_cells).select("target", "id", "features")
+        by_cluster = sample.repartition(min(n_clusters, shuffle_width(sample.sparkSession)), "target").groupBy("target")
+        origins = by_cluster.applyInArrow(lambda own: _origins(own, n_cells), f"{schema_of(sample)}, radius double")
+        schema = ", ".join(["target bigint, ring bigint", *(f"{name} array<double>" for name in _CELL_ARRAYS)])
+        filled = consult(members, origins, n_clusters * n_cells * row_bytes(self.n_dims), ["target"], _fill, schema)
         moments = vector_to_array(Summarizer.sum(array_to_vector(F.col("moments")))).alias("moments")
         box = bounding_box(self.n_dims, "low", "high")
-        cells = filled.groupBy("target", "cell").agg(F.first("features").alias("features"), *box, moments)
-        return cells.withColumn("part", F.col("cell") % self._n_parts(F.lit(math.inf))).drop("cell")
+        cells = filled.groupBy("target", "features", "ring").agg(*box, moments)
+        return cells.withColumn("part", F.pmod(F.xxhash64("features"), self._n_parts(F.lit(math.inf)))).drop("ring")
 
 
-def _fill(depth: int, members: pa.Table, sample: pa.Table) -> pa.Table:
-    """The cells of some members of a cluster. Every task derives the same origins from the cluster's sample."""
-    sample, n_cells = sample.sort_by("id"), 2**depth
-    drawn, (drawn_ids,) = matrix(sample), arrays(sample, "id")
-    partition = KdPartition.of_sample(drawn, drawn_ids, depth)
-    home = partition.tile_of(drawn, drawn_ids)
-    origins = np.column_stack([_medians(values, home, n_cells) for values in drawn.T])
-    reach = _STRAY_RADII * _medians(np.linalg.norm(drawn - origins[home], axis=1), home, n_cells)
-
-    points, (ids, shares) = matrix(members), arrays(members, "id", "share")
-    home = partition.tile_of(points, ids)
+def _fill(members: pa.Table, layout: pa.Table) -> pa.Table:
+    """The cells of some members of a cluster. Each member goes to the nearest origin."""
+    origins, radius = matrix(layout), layout["radius"][0].as_py()
+    points, (shares,) = matrix(members), arrays(members, "share")
+    home = nearest_centres(points, origins)
     offsets = points - origins[home]
-    _, ring = np.frexp(np.linalg.norm(offsets, axis=1) / np.where(reach > 0, reach, np.inf)[home])
-    cell = home + n_cells * ring.clip(min=0).astype(np.int64)
+    _, ring = np.frexp(np.linalg.norm(offsets, axis=1) / (_STRAY_RADII * radius or np.inf))
+    cell = home + len(origins) * ring.clip(min=0).astype(np.int64)
     order = np.argsort(cell)
     cells, firsts = np.unique(cell[order], return_index=True)
-    groups = [order[low:high] for low, high in pairwise([*firsts, len(order)])]
-    figures = [origins[cells % n_cells], *(end.reduceat(points[order], firsts) for end in (np.minimum, np.maximum))]
-    figures.append(np.array([moments_of(offsets[rows], shares[rows]).ravel() for rows in groups]))
-    columns = [pa.repeat(members["target"][0], len(cells)), cells, *map(as_lists, figures)]
-    return pa.table(columns, ["target", "cell", *_CELL_ARRAYS])
-
-
-def _medians(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The median of each group; any value for an empty one."""
-    counts = np.bincount(groups, minlength=n_groups)
-    return values[np.lexsort((values, groups))][np.cumsum(counts) - counts // 2 - 1]
+    rings, homes = divmod(cells, len(origins))
+    moments = np.array([moments_of(offsets[rows], shares[rows]).ravel() for rows in np.split(order, firsts[1:])])
+    box = [end.reduceat(points[order], firsts) for end in (np.minimum, np.maximum)]
+    columns = [pa.repeat(members["target"][0], len(cells)), rings, *map(as_lists, [origins[homes], *box, moments])]
+    return pa.table(columns, ["target", "ring", *_CELL_ARRAYS])
+
+
+def _origins(sample: pa.Table, n_cells: int) -> pa.Table:
+    """Keep halving the piece of the sample with the largest sum of radii. Gives their means and typical radius."""
+    numbers = count()
+
+    def piece(points: np.ndarray) -> tuple[float, int, float, np.ndarray]:
+        squared = np.square(points - points.mean(axis=0)).sum(axis=1)
+        return -np.sqrt(squared).sum(), next(numbers), squared.sum(), points
+
+    pieces = [piece(matrix(sample.sort_by("id")))]
+    while len(pieces) < n_cells:
+        points = pieces[0][-1]
+        values = points[:, points.var(axis=0).argmax()]
+        is_high = values > values.mean()
+        if is_high.all() or not is_high.any():
+            break
+        heapq.heapreplace(pieces, piece(points[is_high]))
+        heapq.heappush(pieces, piece(points[~is_high]))
+    means, variance = np.array([own[-1].mean(axis=0) for own in pieces]), sum(own[2] for own in pieces) / len(sample)
+    return with_arrays(sample[: len(means)], features=as_lists(means), radius=np.full(len(means), variance**0.5))
 
 
 def _measure(visits: pa.Table, part: pa.Table) -> pa.Table:
     if part["share"].null_count:
-        low, high = total_distance_bounds(matrix(visits), *(matrix(part, name) for name in _CELL_ARRAYS))
+        low, high, estimate = total_distance_bounds(matrix(visits), *(matrix(part, name) for name in _CELL_ARRAYS))
     else:
-        low = high = total_distances(matrix(visits), matrix(part), *arrays(part, "share"))
-    return with_arrays(visits.drop_columns(["features", "part"]), low=low, high=high)
+        low = high = estimate = total_distances(matrix(visits), matrix(part), *arrays(part, "share"))
+    return with_arrays(visits.drop_columns(["features", "part"]), low=low, high=high, estimate=estimate)

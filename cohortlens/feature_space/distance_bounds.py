@@ -9,7 +9,7 @@ Let H be the cubic that touches the square root at u = p^2 and u = q^2. Then, id
     g(s) = ((s + p + q)^2 + p q) / ((s + p) (s + q))^2.
 
 The means of both polynomials are known, and g falls, so the nearest and the farthest corner of the cell's bounding box
-bound the mean distance from both sides. That holds for any p and q; the nodes of Gauss's rule make it tightest. The
+bound the mean distance from both sides. That holds for any p and q; the nodes of quadrature rules make it tight. The
 gap shrinks with the fifth power of the cell's width, which is what makes a few hundred cells enough in six dimensions.
 """
 
@@ -20,7 +20,7 @@ from cohortlens.spatial.tasks import row_steps
 # Allows for rounding error in the moments, relative to the largest terms that cancel in them.
 _ROUNDING = 1e-10
 
-_PLACES_PER_STEP = 1024
+_PRODUCTS_PER_STEP = 2**16
 
 
 def n_products(n_dims: int) -> int:
@@ -37,13 +37,16 @@ def moments_of(offsets: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def total_distance_bounds(
     places: np.ndarray, origins: np.ndarray, lows: np.ndarray, highs: np.ndarray, moments: np.ndarray
 ) -> np.ndarray:
-    """A lower and an upper bound on each place's weighted sum of distances to the points of all these cells."""
-    bounds, moments = np.zeros((2, len(places))), moments.reshape(len(moments), n_products(places.shape[1]), -1)
-    for start in range(0, len(places), _PLACES_PER_STEP):
-        some = np.ascontiguousarray(places[start : start + _PLACES_PER_STEP].T)
-        for origin, low, high, sums in zip(origins[:, :, None], lows[:, :, None], highs[:, :, None], moments):
-            means = _mean_bounds(some - origin, low - origin, high - origin, sums / sums[0, 0])
-            bounds[:, start : start + _PLACES_PER_STEP] += sums[0, 0] * np.array(means)
+    """Each place's weighted sum of distances to the points of these cells: a lower bound, an upper one, an estimate."""
+    bounds, moments = np.zeros((3, len(places))), moments.reshape(len(moments), n_products(places.shape[1]), -1)
+    n_pairs, weights = max(_PRODUCTS_PER_STEP // moments.shape[1], 256), moments[:, 0, 0]
+    step = max(n_pairs // len(places), 1)
+    for cells in (slice(first, first + step) for first in range(0, len(moments), step)):
+        origin, low, high = (corners[cells].T[:, :, None] for corners in (origins, lows, highs))
+        means = moments[cells] / weights[cells, None, None]
+        for rows in (slice(start, start + n_pairs) for start in range(0, len(places), n_pairs)):
+            offsets = np.subtract(places[rows].T[:, None], origin, order="C")
+            bounds[:, rows] += weights[cells] @ np.array(_mean_bounds(offsets, low - origin, high - origin, means))
     return bounds
 
 
@@ -66,48 +69,65 @@ def total_distances(places: np.ndarray, points: np.ndarray, weights: np.ndarray)
 
 def _products(z: np.ndarray, off_diagonal: float = 1) -> np.ndarray:
     """The products z[i] * z[j] for i <= j, in the order of i and then j."""
-    first, second = np.triu_indices(len(z))
-    return z[first] * np.vstack([z, off_diagonal * z])[second + len(z) * (first != second)]
+    products, scaled, row = np.empty((len(z) * (len(z) + 1) // 2, *z.shape[1:])), off_diagonal * z, 0
+    for i, own in enumerate(z):
+        np.square(own, out=products[row])
+        np.multiply(own, scaled[i + 1 :], out=products[row + 1 : row + len(z) - i])
+        row += len(z) - i
+    return products
 
 
 def _mean_bounds(places: np.ndarray, low: np.ndarray, high: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For places by (axis, place). They and the corners of the box are offsets from the cell's origin."""
+    """For places by (axis, cell, place). They and the corners of the boxes are offsets from the cells' origins."""
     n_terms, lengths = len(places) + 2, _dots(places, places)
     nearest = _lengths(np.minimum(np.maximum(places, low), high) - places)
     farthest = _lengths(np.maximum(places - low, high - places))
-    centre, excess = moments[0, 1 : n_terms - 1], moments[0, n_terms - 1]
-    excess = excess - 2 * centre @ places
+    centre = moments[:, 0, 1 : n_terms - 1].T[:, :, None]
+    excess = moments[:, 0, n_terms - 1, None] - 2 * _dots(centre, places)
     largest_term = np.square(np.sqrt(lengths) + _lengths(np.maximum(-low, high)))
     mean_square = lengths + excess
 
     # Jensen's inequality gives coarse bounds that also hold where rounding spoils the higher moments.
-    at_least = np.maximum(nearest, _lengths(places - centre[:, None]) - _ROUNDING * np.sqrt(largest_term))
+    at_least = np.maximum(nearest, _lengths(places - centre) - _ROUNDING * np.sqrt(largest_term))
     at_most = np.minimum(farthest, np.sqrt(mean_square + _ROUNDING * largest_term))
 
     with np.errstate(all="ignore"):
         # From here on u is measured in units of its mean, and t = u - 1 is the product of `form` with z.
-        form = np.vstack([-excess, -2 * places, np.ones(len(excess))]) / mean_square
+        form = np.stack([-excess, *(-2 * places), np.ones(excess.shape)]) / mean_square
         squared_form = _products(form, off_diagonal=2)
-        weighted = moments @ squared_form
+        weighted = (moments @ squared_form.swapaxes(0, 1)).swapaxes(0, 1)
         t2, t3, t4 = weighted[0], _dots(form, weighted[:n_terms]), _dots(squared_form, weighted)
-        lean = t3 / (2 * t2)
-        half_gap = np.sqrt(lean * lean + t2)
-        a, b = (lean - half_gap).clip(-0.99, 0), (lean + half_gap).clip(0, 100)
-        p, q = np.sqrt(1 + a), np.sqrt(1 + b)
-        pq, both = p * q, p + q
-        cubic = 1 / (2 * pq * both * both * both)
-        touching = p - (a + (t2 + a * a) / (both * both)) / (2 * p) + cubic * (t3 - (2 * a + b) * t2 - a * a * b)
-        rest = cubic * (t4 - 2 * (a + b) * t3 + (np.square(a + b) + 2 * a * b) * t2 + np.square(a * b))
         unit, margin = np.sqrt(mean_square), _ROUNDING * np.square(np.square(1 + largest_term / mean_square))
-        lower, upper = (
-            touching - rest * (np.square(s + both) + pq) / np.square((s + p) * (s + q))
-            for s in (nearest / unit, farthest / unit)
-        )
-        return np.fmax(at_least, unit * (lower - margin)), np.fmin(at_most, unit * (upper + margin))
+        # The best nodes for the lower bound are those of Radau's rule: Gauss's, with u weighted by its excess.
+        room = 1 - np.square(nearest / unit)
+        mean, second, third = t2 / room, t2 + t3 / room, t3 + t4 / room
+        variance = second - mean * mean
+        radau = _gauss_nodes(mean, variance, third - mean * (3 * variance + mean * mean))
+        (lower,) = _expansion(*radau, t2, t3, t4, [nearest / unit])
+        upper, likely = _expansion(*_gauss_nodes(0, t2, t3), t2, t3, t4, [farthest / unit, 1])
+        at_least, at_most = np.fmax(at_least, unit * (lower - margin)), np.fmin(at_most, unit * (upper + margin))
+        return at_least, at_most, np.fmin(np.fmax(unit * likely, at_least), at_most)
+
+
+def _gauss_nodes(mean: np.ndarray | float, variance: np.ndarray, third: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two values of t that have these central moments, kept where the expansion is well conditioned."""
+    lean = third / (2 * variance)
+    half_gap = np.sqrt(lean * lean + variance)
+    return (mean + lean - half_gap).clip(-0.99, 100), (mean + lean + half_gap).clip(0, 100)
+
+
+def _expansion(a: np.ndarray, b: np.ndarray, t2: np.ndarray, t3: np.ndarray, t4: np.ndarray, roots: list) -> list:
+    """The mean of the identity with nodes at t = a and t = b, with g held at its value for each of the `roots`."""
+    p, q = np.sqrt(1 + a), np.sqrt(1 + b)
+    pq, both, ab, a_and_b = p * q, p + q, a * b, a + b
+    cubic = 1 / (2 * pq * both * both * both)
+    touching = p - (a + (t2 + a * a) / (both * both)) / (2 * p) + cubic * (t3 - (a + a_and_b) * t2 - a * ab)
+    rest = cubic * (t4 - 2 * a_and_b * t3 + (a_and_b * a_and_b + 2 * ab) * t2 + ab * ab)
+    return [touching - rest * (np.square(s + both) + pq) / np.square((s + p) * (s + q)) for s in roots]
 
 
 def _dots(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->j", a, b)
+    return np.einsum("i...,i...->...", a, b)
 
 
 def _lengths(offsets: np.ndarray) -> np.ndarray:

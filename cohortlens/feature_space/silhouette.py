@@ -22,30 +22,30 @@ from cohortlens.runtime import materialize
 from cohortlens.sources.records import from_records
 from cohortlens.spatial.tasks import schema_of
 
-_ENDS = ("low", "high")
+_VALUES = ("low", "high", "estimate")
 _FIGURES = "n_points bigint, n_clusters int, silhouette_low double, silhouette_high double, silhouette double"
 
 
 def silhouette_bounds(clusters: Clusters, tolerance: float = 0.005) -> DataFrame:
     """Per `labelling`: `n_points`, `n_clusters`, and `silhouette_low` and `silhouette_high`, which enclose the mean.
 
-    They do so with certainty, and are less than `tolerance` apart, or equal. `silhouette` lies midway between them.
+    They do so with certainty, and are less than `tolerance` apart, or equal. `silhouette` is an estimate in between.
     All three are null unless there are several clusters and more points than clusters.
     """
     search, resolution = _Search.of(clusters), Resolution.first(clusters.n_dims)
     waiting = {row.labelling: row.n_points for row in search.labellings if row.is_scorable}
-    sites, narrow_sums, means = search.sites, {labelling: np.zeros(2) for labelling in waiting}, {}
+    sites, narrow_sums, means = search.sites, {labelling: np.zeros(3) for labelling in waiting}, {}
     is_narrow = F.expr("high - low") <= tolerance / 2
     while waiting:
         found = materialize(search.intervals(sites, resolution))
-        totals = found.groupBy("labelling", is_narrow).agg(*(F.expr(f"sum(weight * {end})") for end in _ENDS))
-        wide_sums = {labelling: np.zeros(2) for labelling in waiting}
+        totals = found.groupBy("labelling", is_narrow).agg(*(F.expr(f"sum(weight * {name})") for name in _VALUES))
+        wide_sums = {labelling: np.zeros(3) for labelling in waiting}
         for labelling, narrow, *sums in totals.collect():
             (narrow_sums if narrow else wide_sums)[labelling] += sums
         for labelling, sums in wide_sums.items():
-            low, high = (narrow_sums[labelling] + sums) / waiting[labelling]
+            low, high, estimate = (narrow_sums[labelling] + sums) / waiting[labelling]
             if high - low < tolerance or not np.ptp(sums):
-                means[labelling] = low, high, (low + high) / 2
+                means[labelling] = low, high, min(max(estimate, low), high)
                 del waiting[labelling]
         sites = search.among(found.where(~is_narrow & F.col("labelling").isin(list(waiting))))
         resolution = resolution.finer()
@@ -56,8 +56,8 @@ def silhouette_bounds(clusters: Clusters, tolerance: float = 0.005) -> DataFrame
 def silhouette_samples(labelled_points: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Each scored point of one labelling with `silhouette_low` and `silhouette_high`, at most `tolerance` apart.
 
-    A tolerance of 0 gives exact values. That takes time in proportion to the points times the size of a cluster, and
-    so suits many small clusters.
+    Its `silhouette` is an estimate in between. A tolerance of 0 gives exact values. That takes time in proportion to
+    the points times the size of a cluster, and so suits many small clusters.
     """
     clusters = Clusters.of(labelled_points.select("cluster", "features"))
     resolution = Resolution.first(clusters.n_dims) if tolerance else Resolution.exact(clusters.n_dims)
@@ -67,7 +67,7 @@ def silhouette_samples(labelled_points: DataFrame, tolerance: float = 0.005) ->
         resolution = resolution.finer()
         refined = materialize(search.intervals(search.among(found.where(is_wide)), resolution))
         found = found.where(~is_wide).union(refined)
-    bounds = found.selectExpr("id", *(f"{end} AS silhouette_{end}" for end in _ENDS))
+    bounds = found.selectExpr("id", "low AS silhouette_low", "high AS silhouette_high", "estimate AS silhouette")
     per_site = materialize(clusters.sites.select("id", "cluster", "features").join(bounds, "id").drop("id"))
     return join_lookup(labelled_points, per_site, ["cluster", "features"], spread_by=["id"])
 
@@ -99,11 +99,11 @@ class _Search:
         visits = visits.select(*site, "features", "target", "n_target_sites")
         # One shuffle serves both of the following steps.
         parts = resolution.mean_distances(visits, self.sites, self.shapes).repartition("id")
-        means = parts.groupBy(*site, "target").agg(*(F.sum(end).alias(end) for end in _ENDS))
+        means = parts.groupBy(*site, "target").agg(*(F.sum(name).alias(name) for name in _VALUES))
         # The mean over the site's own cluster includes the point itself, at distance 0.
-        own = [f"max(if(target = key, {end}, 0)) * size / greatest(size - 1, 1) AS a_{end}" for end in _ENDS]
-        rival = [f"min(if(target = key, NULL, {end})) AS b_{end}" for end in _ENDS]
-        bounds = [_silhouette("a_high", "b_low").alias("low"), _silhouette("a_low", "b_high").alias("high")]
+        own = [f"max(if(target = key, {name}, 0)) * size / greatest(size - 1, 1) AS a_{name}" for name in _VALUES]
+        rival = [f"min(if(target = key, NULL, {name})) AS b_{name}" for name in _VALUES]
+        bounds = [_silhouette(f"a_{a}", f"b_{b}").alias(b) for a, b in zip(("high", "low", "estimate"), _VALUES)]
         return means.groupBy(site).agg(*map(F.expr, own + rival)).select("id", "labelling", "weight", *bounds)
 
 

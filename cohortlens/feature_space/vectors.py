@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import join_lookup
-from cohortlens.runtime import materialize, on_all_cores
+from cohortlens.runtime import materialize, spread_over_cores
+
+# Keeps all squared distances within the reach of searches.
+MAX_MAGNITUDE = 1e90
 
 _WORTH_SPREADING = 5000
 
@@ -40,13 +43,11 @@ class VectorSet:
 def stored_sites(sites: DataFrame, figure: Column) -> tuple[DataFrame, int, int, int | None]:
     """The sites, stored for all cores to read; their number; their dimensions, or 1 without any; and `figure`."""
     sites = materialize(sites)
-    length = F.expr("if(forall(features, value -> abs(value) < double('inf')), size(features), 0)")
+    length = F.expr(f"if(forall(features, value -> abs(value) < {MAX_MAGNITUDE}D), size(features), 0)")
     n_sites, shortest, longest, found = sites.agg(F.count("*"), F.min(length), F.max(length), figure).first()
     if shortest != longest or shortest == 0:
-        raise ValueError("All points must have the same number of features, and only finite ones")
-    if n_sites >= _WORTH_SPREADING and (spread := on_all_cores(sites)) is not sites:
-        sites = materialize(spread)
-    return sites, n_sites, longest or 1, found
+        raise ValueError(f"All points must have equally many features, each finite and below {MAX_MAGNITUDE} in size")
+    return spread_over_cores(sites) if n_sites >= _WORTH_SPREADING else sites, n_sites, longest or 1, found
 
 
 def row_bytes(n_dims: int) -> int:

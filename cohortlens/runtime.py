@@ -55,6 +55,12 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     return df if 2 * df.rdd.getNumPartitions() > n_cores else df.repartition(n_cores)
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """`on_all_cores`, stored again if that moved any rows. For a table that is read many times."""
+    spread = on_all_cores(df)
+    return df if spread is df else materialize(spread)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Run independent actions side by side, so that the small stages of one don't leave the cluster idle."""
     in_session = inheritable_thread_target(spark)

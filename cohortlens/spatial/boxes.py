@@ -17,6 +17,7 @@ Admits = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
 
 _PAIRS_PER_STEP = 4096
+_PROBES = 64
 
 # Gaps are understated by far more than any rounding error, so that no box is ever ruled out by one.
 _CAUTION = 1 - 1e-10
@@ -124,8 +125,13 @@ def evenly_filled(n_points: int, depth: int) -> np.ndarray:
 
 
 def along_widest_axes(points: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of positions, the axis along which those points vary most, and their values on it."""
-    axes = np.argmax([(values[groups] - values[groups[:, :1]]).var(axis=1) for values in points.T], axis=0)
+    """For each row of positions, the axis along which the bulk of those points is widest, and their values on it.
+
+    Far outliers hardly count, as halving at the median would never set them apart but only cut the rest into slivers.
+    """
+    probes = np.sort(points[groups[:, :: 1 + groups.shape[1] // _PROBES]].transpose(0, 2, 1))
+    n_outer = probes.shape[2] // 10
+    axes = (probes[..., -1 - n_outer] - probes[..., n_outer] + 1e-9 * (probes[..., -1] - probes[..., 0])).argmax(axis=1)
     return axes, points[groups, axes[:, None]]
 
 

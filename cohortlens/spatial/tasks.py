@@ -51,6 +51,16 @@ def squared_distances(x: np.ndarray, y: np.ndarray, other_x: np.ndarray, other_y
     return np.add(np.square(dx, out=dx), np.square(dy, out=dy), out=dx)
 
 
+def nearest_centres(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The position of each point's nearest centre, but for rounding error."""
+    middle = np.median(centres, axis=0)
+    points, centres, nearest = points - middle, centres - middle, np.empty(len(points), np.intp)
+    half_lengths = np.square(centres).sum(axis=1) / 2
+    for step in row_steps(len(points), len(centres) // 4):
+        nearest[step] = (points[step] @ centres.T - half_lengths).argmax(axis=1)
+    return nearest
+
+
 def per_group_pair(
     left: DataFrame,
     right: DataFrame,

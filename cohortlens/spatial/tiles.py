@@ -53,7 +53,7 @@ class KdPartition:
 
     @classmethod
     def of_sample(cls, points: np.ndarray, ids: np.ndarray, depth: int) -> KdPartition:
-        """Halve these points, each time at the median of the axis along which they vary most."""
+        """Halve these points, each time at the median of their widest axis."""
         axes, cuts, cut_ids = (np.zeros(2**depth, kind) for kind in (np.intp, float, np.int64))
         groups = evenly_filled(len(points), depth)
         for level in range(depth):

@@ -40,7 +40,7 @@ def test_the_moments_of_any_cell_enclose_the_distances_to_it(n_dims, n_points, p
     weights, origin = chance.integers(1, 1000, n_points) ** 2.0, points[0] + origin_error * 10.0**power
     places = np.vstack([points, chance.normal(size=(40, n_dims)) * 10.0 ** chance.integers(-9, 12, (40, 1))])
     cell = [origin, points.min(axis=0), points.max(axis=0), distance_bounds.moments_of(points - origin, weights)]
-    low, high = distance_bounds.total_distance_bounds(places, *(part[None] for part in cell))
+    low, high, _ = distance_bounds.total_distance_bounds(places, *(part[None] for part in cell))
     exact, slack = brute_force.distances(places, points) @ weights, 1e-11 * 10.0**power * weights.sum()
     assert (low <= exact * (1 + 1e-11) + slack).all() and (exact <= high * (1 + 1e-11) + slack).all()
     assert distance_bounds.total_distances(places, points, weights) == pytest.approx(exact, rel=1e-10, abs=0)
