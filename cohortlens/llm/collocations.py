@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.ngram_counts import frequent_ngrams
+from cohortlens.operators.joins import join_lookup, salted_join
 from cohortlens.operators.ranges import descending
 from cohortlens.operators.running import rank_within
 from cohortlens.runtime import materialize
@@ -31,27 +32,37 @@ def mine_collocations(
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("A phrase has at least two words and one occurrence")
-    ngrams = frequent_ngrams(docs, max_words, min_count).withColumn("count", F.get("suffix_counts", 0))
-    phrases = ngrams.where("n_words > 1")
-    # Whatever absorbs a phrase is, or holds, an extension by one word that absorbs it too.
-    parts = phrases.where("n_words > 2").selectExpr(
-        "n_words - 1 AS n_words", "count", "stack(2, suffix, true, prefix, false) AS (id, is_left)"
-    )
-    figures = ["count_if(is_left) AS n_left", "count_if(NOT is_left) AS n_right", "max(count) AS strongest"]
-    extensions = parts.groupBy("n_words", "id").agg(*map(F.expr, figures))
-    extended = phrases.join(extensions.hint("merge"), ["n_words", "id"], "left").fillna(0, extensions.columns)
-    whole = extended.where(f"100 * CAST(strongest AS DECIMAL(19)) < {absorbed_pct:d} * CAST(count AS DECIMAL(19))")
-
-    dice = f"{2 * SCORE_SCALE} * CAST(count AS DECIMAL(19)) div (prefix_counts[k - 1] + suffix_counts[k])"
-    cut = f"struct({dice} AS score, k AS k, prefix_counts[k - 1] AS left_count, suffix_counts[k] AS right_count)"
-    scored = whole.selectExpr(
-        "lang",
-        "array_join(words, ' ') AS phrase",
-        "count",
-        f"inline(array(array_min(transform(sequence(1, n_words - 1), k -> {cut}))))",
-        "lang_words",
-        "n_left",
-        "n_right",
-    )
-    ranked = rank_within(materialize(scored), ["lang"], [descending("score"), descending("count"), "phrase"], top)
-    return ranked.withColumn("rank", F.col("place").cast("bigint")).drop("place", "k")
+    ngrams, totals = frequent_ngrams(docs, max_words, min_count)
+    scored = _with_weakest_cut(materialize(_unabsorbed(ngrams, absorbed_pct)), ngrams)
+    scored = materialize(join_lookup(scored, totals, ["lang"], spread_by=["phrase"]))
+    ranked = rank_within(scored, ["lang"], [descending("score"), descending("count"), "phrase"], top)
+    return ranked.withColumn("rank", F.col("place").cast("bigint")).drop("place")
+
+
+def _unabsorbed(ngrams: DataFrame, absorbed_pct: int) -> DataFrame:
+    """Whatever absorbs a phrase is, or holds, an extension by one word that absorbs it too."""
+    parts = ngrams.where("n_words > 2").selectExpr("lang", "count", _ends("n_words - 1", "n_words - 1", "phrase"))
+    figures = ["count_if(NOT is_head) AS n_left", "count_if(is_head) AS n_right", "max(count) AS strongest"]
+    extensions = parts.groupBy("lang", "phrase").agg(*map(F.expr, figures))
+    extended = ngrams.where("n_words > 1").join(extensions.hint("merge"), ["lang", "phrase"], "left").fillna(0)
+    is_whole = f"100 * CAST(strongest AS DECIMAL(19)) < {absorbed_pct:d} * CAST(count AS DECIMAL(19))"
+    return extended.where(is_whole).drop("strongest")
+
+
+def _with_weakest_cut(phrases: DataFrame, ngrams: DataFrame) -> DataFrame:
+    """Look up both parts of every cut. One word may be a part of most phrases, hence the salt."""
+    cuts = phrases.selectExpr("*", "explode(sequence(1, n_words - 1)) AS k")
+    parts = cuts.selectExpr("*", _ends("k", "n_words - k", "part"))
+    counts = ngrams.selectExpr("lang", "phrase AS part", "count AS part_count")
+    counted = salted_join(parts, counts, ["lang", "part"], ["phrase"], "inner").repartition("lang", "phrase")
+    sides = ["sum(if(is_head, part_count, 0)) AS left_count", "sum(if(is_head, 0, part_count)) AS right_count"]
+    dice = f"{2 * SCORE_SCALE} * CAST(count AS DECIMAL(19)) div (left_count + right_count) AS score"
+    weakest = F.expr(f"min(struct({dice}, k, left_count, right_count)) AS cut")
+    per_cut = counted.groupBy(cuts.columns).agg(*map(F.expr, sides))
+    return per_cut.groupBy(phrases.columns).agg(weakest).select(*phrases.columns, "cut.*").drop("k")
+
+
+def _ends(n_first: str, n_last: str, name: str) -> str:
+    """A row with the first words of a phrase, which `is_head`, and one with its last."""
+    head, tail = (f"substring_index(phrase, ' ', {n_words})" for n_words in (n_first, f"-({n_last})"))
+    return f"stack(2, {head}, true, {tail}, false) AS ({name}, is_head)"

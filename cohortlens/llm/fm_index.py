@@ -27,6 +27,14 @@ class Intervals(NamedTuple):
         return Intervals(self.mirror_low, self.low, self.size)
 
 
+class Extensions(NamedTuple):
+    """The `longer` patterns, each with the position of the `pattern` that it extends and the `symbol` that it adds."""
+
+    pattern: np.ndarray
+    symbol: np.ndarray
+    longer: Intervals
+
+
 @dataclass(frozen=True)
 class BidirectionalIndex:
     """The Burrows-Wheeler transforms of a sequence and of its mirror image."""
@@ -45,14 +53,14 @@ class BidirectionalIndex:
         low = offsets_of(counts)[1:-1]
         return Intervals(low, low, counts[1:])
 
-    def extend_left(self, patterns: Intervals) -> tuple[np.ndarray, Intervals]:
-        """Every symbol that comes before one of the patterns: the position of that pattern, and the longer one."""
+    def extend_left(self, patterns: Intervals) -> Extensions:
+        """The patterns with each symbol that occurs before them."""
         return _extend(self.forward, patterns)
 
-    def extend_right(self, patterns: Intervals) -> tuple[np.ndarray, Intervals]:
-        """Every symbol that comes after one of the patterns: the position of that pattern, and the longer one."""
-        extended, longer = _extend(self.backward, patterns.mirrored())
-        return extended, longer.mirrored()
+    def extend_right(self, patterns: Intervals) -> Extensions:
+        """The patterns with each symbol that occurs after them."""
+        found = _extend(self.backward, patterns.mirrored())
+        return found._replace(longer=found.longer.mirrored())
 
 
 def _transform(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -66,7 +74,7 @@ def _transform(symbols: np.ndarray, depth: int) -> np.ndarray:
         rank[order] = np.cumsum(np.diff(keys[order], prepend=0) != 0)
 
 
-def _extend(last_column: np.ndarray, patterns: Intervals) -> tuple[np.ndarray, Intervals]:
+def _extend(last_column: np.ndarray, patterns: Intervals) -> Extensions:
     """One backward-search step for all symbols at once.
 
     The last-to-first mapping sends the rows of a pattern that have the same symbol before them to consecutive rows.
@@ -85,4 +93,4 @@ def _extend(last_column: np.ndarray, patterns: Intervals) -> tuple[np.ndarray, I
     is_word = extension[heads] & _LOW_HALF != BREAK
     heads, extended = heads[is_word], extension[heads[is_word]] >> 32
     mirror_low = heads + (patterns.mirror_low - offsets_of(patterns.size)[:-1])[extended]
-    return extended, Intervals(rows[heads], mirror_low, size[is_word])
+    return Extensions(extended, extension[heads] & _LOW_HALF, Intervals(rows[heads], mirror_low, size[is_word]))

@@ -1,15 +1,16 @@
 """Exact counts of all frequent n-grams, from an FM-index of each shard of the corpus.
 
-The n-grams grow by one word at a time. Each shard extends its intervals to the left and to the right, the counts of
-the longer n-grams are summed across shards, and those that are frequent in the whole corpus return to the shards
-that hold them. An n-gram is named by the ids of its two overlapping parts, so nothing depends on a hash.
+Nearly all n-grams are rare, but no shard can tell which. The indexes are therefore walked twice. The first walk adds
+each n-gram's count to a counter chosen by hash, which costs three bytes and bounds its total from above. The second
+extends only what may be frequent, to the left and to the right, and spells out the n-grams that it reaches from both
+sides. Their counts are summed across shards under their own text, so no result depends on a hash.
 """
 
 import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,65 +18,62 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortlens.llm.batches import hashes_of, recut, scrambled, split_runs, total_bytes, unpack, utf8
-from cohortlens.llm.fm_index import BidirectionalIndex, Intervals
-from cohortlens.llm.packets import PACKET, Columns, RecordType, Route
-from cohortlens.operators.joins import join_lookup, salted_join
+from cohortlens.llm.fm_index import BidirectionalIndex, Extensions, Intervals
+from cohortlens.llm.packets import PACKET, RecordType, Route
 from cohortlens.runtime import materialize, new_run_folder
 
 SHARD_BYTES = 2**23
 UNKNOWN_LANGUAGE = "und"
 
+# There are 2 ** COUNTER_BITS counters for every shard's worth of text, so each gets about two occurrences by chance.
+COUNTER_BITS = 21
+
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = bytes(0 if value in b" \t" else 1 + (value in _BREAKS) for value in range(256))
 _SPELLING = bytes(_BREAKS[0] if value in _BREAKS else value for value in range(256)).lower()
 
 _INDEX = RecordType("index", ("forward", "backward"))
-_VOCABULARY = RecordType("vocabulary", ("low", "size"), gradual=("low",), text="word")
-_WORD = RecordType("word", ("address", "shard", "low", "size"), gradual=("low",), text="word")
-_NGRAM = RecordType("ngram", ("address", "shard", "prefix", "suffix", *Intervals._fields), gradual=("low",))
-_FREQUENT = RecordType("frequent", ("address", "shard", "id", *Intervals._fields), gradual=("low",))
-
-_SHARD = "address int, shard bigint, transforms binary, vocabulary binary, totals map<binary, bigint>"
-_SUMMED = pa.schema(
-    dict.fromkeys(["id", "count", "prefix", "suffix"], pa.int64())
-    | {"word": pa.binary(), "address": pa.int32(), "kind": pa.string(), "payload": pa.binary()}
-)
+_VOCABULARY = RecordType("vocabulary", ("language",), text="word")
+_TALLY = RecordType("tally", ("address", "shard", "counter", "count"))
+_FULL = RecordType("full", ("address", "shard", "counter"))
+_NGRAM = RecordType("ngram", ("address", "count"), text="text")
+
+_SHARD = "address int, shard bigint, transforms binary, vocabulary binary, langs array<binary>, totals array<bigint>"
 _MAX_TABLE_BUCKETS = 100_000
 
 
-def frequent_ngrams(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
+def frequent_ngrams(docs: DataFrame, max_words: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Every n-gram of up to `max_words` words that occurs at least `min_count` times in one language.
 
-    A row has its `lang`, `words` and `n_words`; the counts of its first 1, 2, ... words in `prefix_counts`, of what is
-    left without its first 0, 1, ... words in `suffix_counts`, and of all words of its language in `lang_words`; an `id`
-    that is unique for its length; and the ids `prefix` and `suffix` of the n-grams without its last or first word.
+    The first table has its `lang`, `phrase`, `n_words` and `count`. The second has all words of each `lang` counted as
+    `lang_words`.
     """
     language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).cast("binary")
     texts = docs.select(language.alias("lang"), utf8("text").alias("text"))
     n_shards = math.ceil(texts.agg(total_bytes("text")).first()[0] / SHARD_BYTES)
     route = Route(max(n_shards, docs.sparkSession.sparkContext.defaultParallelism))
 
-    def summed(candidates: DataFrame, kind: RecordType, n_words: int) -> DataFrame:
-        total = partial(_sum_across_shards, route, kind, min_count, n_words < max_words)
-        delivered = route.deliver(candidates, kind)
-        return materialize(delivered.applyInArrow(lambda packets: total(packets), from_arrow_schema(_SUMMED)))
+    def full_counters(tallies: pa.Table) -> pa.Table:
+        return _full_counters(route, min_count, tallies)
+
+    def candidates(shards: pa.Table, full: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_send_candidates(route, max_words, shards, full))
 
-    def extend(own: pa.Table, packets: pa.Table) -> pa.Table:
-        return _extend_shards(route, own, packets)
+    def frequent(candidates: pa.Table) -> pa.Table:
+        return _sum(min_count, candidates)
 
     with _bucketed(texts.mapInArrow(partial(_index_shards, route, max_words), _SHARD), route.n_addresses) as shards:
-        per_shard = shards.select(F.explode("totals")).selectExpr("string(key) AS lang", "value")
-        totals = materialize(per_shard.groupBy("lang").agg(F.sum("value").alias("lang_words")))
-        words = shards.select("shard", "vocabulary").mapInArrow(partial(_send_words, route), PACKET)
-        levels = [summed(words, _WORD, 1)]
-        for n_words in range(2, max_words + 1):
-            frequent = route.relay(levels[-1].where("id IS NULL").select("address", "kind", "payload"), _FREQUENT)
-            met = shards.drop("vocabulary").groupBy("address").cogroup(frequent.groupBy("address"))
-            levels.append(summed(met.applyInArrow(extend, PACKET), _NGRAM, n_words))
-    return _spelled([level.where("id IS NOT NULL") for level in levels], totals)
+        tallies = shards.mapInArrow(partial(_send_tallies, route, max_words), PACKET)
+        full = route.relay(route.deliver(tallies, _TALLY).applyInArrow(full_counters, PACKET), _FULL)
+        spelled = shards.groupBy("address").cogroup(full.groupBy("address")).applyInArrow(candidates, PACKET)
+        summed = route.deliver(spelled, _NGRAM).applyInArrow(frequent, "text binary, count bigint")
+        phrases = summed.selectExpr("count", "string(text) AS entry", r"substring_index(entry, '\n', -1) AS phrase")
+        lang = "left(entry, length(entry) - length(phrase) - 1) AS lang"
+        ngrams = phrases.selectExpr(lang, "phrase", "size(split(phrase, ' ')) AS n_words", "count")
+        per_shard = shards.selectExpr("inline(arrays_zip(langs, totals))").selectExpr("string(langs) AS lang", "totals")
+        return materialize(ngrams), materialize(per_shard.groupBy("lang").agg(F.sum("totals").alias("lang_words")))
 
 
 @contextmanager
@@ -93,115 +91,101 @@ def _bucketed(shards: DataFrame, n_addresses: int) -> Iterator[DataFrame]:
 def _index_shards(route: Route, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A shard is a stretch of one input partition, so the texts aren't shuffled either."""
     for number, docs in enumerate(recut(batches, "text", SHARD_BYTES)):
-        symbols, languages, words = _symbols(docs)
+        languages = docs["lang"].dictionary_encode()
+        symbols, language, words = _symbols(docs["text"], languages.indices.to_numpy())
         if len(words):
-            index = BidirectionalIndex.build(symbols, depth)
-            entries = pc.binary_join_element_wise(languages, words, pa.scalar(b" ", words.type))
-            vocabulary = {**index.symbols()._asdict(), "word": entries}
-            totals = pa.table({"lang": languages, "n": vocabulary["size"]}).group_by("lang", use_threads=False)
-            totals = totals.aggregate([("n", "sum")]).to_pydict()
-            shard = np.array([TaskContext.get().partitionId() << 32 | number])
+            index, shard = BidirectionalIndex.build(symbols, depth), TaskContext.get().partitionId() << 32 | number
+            totals = np.bincount(language, index.symbols().size, len(languages.dictionary)).astype(np.int64)
             yield pa.record_batch(
                 {
-                    "address": route.address_of(shard).astype(np.int32),
-                    "shard": shard,
+                    "address": route.address_of(np.array([shard])).astype(np.int32),
+                    "shard": [shard],
                     "transforms": _INDEX.encode(vars(index), np.array([0, len(symbols)])),
-                    "vocabulary": _VOCABULARY.encode(vocabulary, np.array([0, len(words)])),
-                    "totals": pa.array([list(zip(totals["lang"], totals["n_sum"]))], pa.map_(pa.binary(), pa.int64())),
+                    "vocabulary": _VOCABULARY.encode({"language": language, "word": words}, np.array([0, len(words)])),
+                    "langs": [languages.dictionary.to_pylist()],
+                    "totals": [totals.tolist()],
                 }
             )
 
 
-def _symbols(docs: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, pa.Array]:
+def _symbols(texts: pa.Array, languages: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The texts as word ids from 1, with a break before every piece, and each id's language and word."""
-    runs, offsets = split_runs(docs["text"], _KINDS, _SPELLING)
-    words, languages = runs.dictionary_encode(), docs["lang"].cast(pa.large_binary()).dictionary_encode()
+    runs, offsets = split_runs(texts, _KINDS, _SPELLING)
+    words = runs.dictionary_encode()
     data, starts = unpack(words.dictionary)
     codes = np.where(data[starts[:-1]] == _BREAKS[0], -1, np.arange(len(starts) - 1))[words.indices.to_numpy()]
-    codes |= np.repeat(languages.indices.to_numpy().astype(np.int64) << 32, np.diff(offsets))
+    codes |= np.repeat(languages.astype(np.int64) << 32, np.diff(offsets))
     symbols = pa.array(np.insert(codes, offsets[:-1], -1)).dictionary_encode()
     language, word = divmod(symbols.dictionary.to_numpy()[1:], 2**32)
-    return symbols.indices.to_numpy(), languages.dictionary.take(language), words.dictionary.take(word)
-
-
-def _send_words(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for shard, vocabulary in zip(batch["shard"], batch["vocabulary"]):
-            words = _VOCABULARY.decode([vocabulary.as_py()])
-            address = route.address_of(hashes_of(words["word"]))
-            yield route.send(_WORD, {"address": address, "shard": np.full(len(address), shard.as_py()), **words})
-
-
-def _extend_shards(route: Route, shards: pa.Table, packets: pa.Table) -> pa.Table:
-    """An n-gram can be frequent only if it is both a left and a right extension of frequent ones."""
-    frequent, sent = _FREQUENT.among(packets), []
-    for shard, transforms in zip(shards["shard"].to_pylist(), shards["transforms"]):
-        index, own = BidirectionalIndex(**_INDEX.decode([transforms.as_py()])), frequent["shard"] == shard
-        ids, patterns = frequent["id"][own], Intervals(*(frequent[name][own] for name in Intervals._fields))
-        suffix_at = np.full(len(index.forward), -1)
-        extended, longer = index.extend_left(patterns)
-        suffix_at[longer.low] = ids[extended]
-        extended, longer = index.extend_right(patterns)
-        both = np.flatnonzero(suffix_at[longer.low] >= 0)
-        both = both[np.argsort(longer.low[both])]
-        found = {name: values[both] for name, values in longer._asdict().items()}
-        found |= {"prefix": ids[extended[both]], "suffix": suffix_at[found["low"]], "shard": np.full(len(both), shard)}
-        address = route.address_of(scrambled(found["prefix"]).view(np.int64) ^ found["suffix"])
-        sent.append(route.send(_NGRAM, {"address": address, **found}))
-    return pa.Table.from_batches(sent)
-
-
-def _sum_across_shards(route: Route, kind: RecordType, min_count: int, reply: bool, packets: pa.Table) -> pa.Table:
-    """A row with an `id` for each frequent n-gram of one address, then the packets that tell its shards that id."""
-    found: Columns = kind.among(packets)
-    keys = ["word"] if kind.text else ["prefix", "suffix"]
-    codes = [pc.dictionary_encode(pa.array(found[name])).indices.to_numpy().astype(np.int64) for name in keys]
-    ngram = codes[0] if kind.text else np.unique(codes[0] << 32 | codes[1], return_inverse=True)[1]
-    counts, example = np.zeros((2, ngram.max() + 1), np.int64)
-    np.add.at(counts, ngram, found["size"])
-    example[ngram] = np.arange(len(ngram))
-
-    # Ids follow the order of the keys, so a repeated task gives the same ones whichever packet reaches it first.
-    frequent = np.flatnonzero(counts >= min_count)
-    rows = pa.table({name: found[name].take(example[frequent]) for name in keys} | {"ngram": frequent})
-    rows = rows.sort_by([(name, "ascending") for name in keys])
-    ids, frequent = np.full(len(counts), -1), rows["ngram"].to_numpy()
-    ids[frequent] = np.arange(len(frequent)) * route.n_addresses + packets["address"][0].as_py()
-    totals = pa.table({"id": ids[frequent], "count": counts[frequent]} | {name: rows[name] for name in keys})
-
-    told = np.flatnonzero((ids[ngram] >= 0) & reply)
-    answers = {name: found.get(name, found["low"])[told] for name in ("shard", *Intervals._fields)}
-    answers |= {"id": ids[ngram[told]], "address": route.address_of(answers["shard"])}
-    parts = [_SUMMED.empty_table(), totals, pa.table(route.send(_FREQUENT, answers))]
-    return pa.concat_tables(parts, promote_options="permissive").cast(_SUMMED)
-
-
-def _spelled(levels: list[DataFrame], totals: DataFrame) -> DataFrame:
-    """Put each n-gram together from its prefix and its suffix. One word may begin most of them, hence the salt."""
-    entries = levels[0].selectExpr("id", "count", "string(word) AS entry", "substring_index(entry, ' ', -1) AS last")
-    words = entries.selectExpr(
-        "id",
-        "left(entry, length(entry) - length(last) - 1) AS lang",
-        "array(last) AS words",
-        "array(count) AS prefix_counts",
-        "array(count) AS suffix_counts",
-        "bigint(NULL) AS prefix",
-        "bigint(NULL) AS suffix",
-    )
-    spelled = [join_lookup(words, totals, ["lang"], spread_by=["id"])]
-    for level in levels[1:]:
-        prefixes = spelled[-1].selectExpr("id AS prefix", "lang", "lang_words", "words", "prefix_counts")
-        suffixes = spelled[-1].selectExpr("id AS suffix", "element_at(words, -1) AS last", "suffix_counts")
-        begun = salted_join(level.select("id", "count", "prefix", "suffix"), prefixes, ["prefix"], ["id"], "inner")
-        whole = salted_join(materialize(begun), suffixes, ["suffix"], ["id"], "inner").selectExpr(
-            "id",
-            "lang",
-            "array_append(words, last) AS words",
-            "array_append(prefix_counts, count) AS prefix_counts",
-            "array_prepend(suffix_counts, count) AS suffix_counts",
-            "prefix",
-            "suffix",
-            "lang_words",
-        )
-        spelled.append(materialize(whole))
-    return reduce(DataFrame.unionByName, spelled).withColumn("n_words", F.size("words"))
+    return symbols.indices.to_numpy(), language, words.dictionary.take(word)
+
+
+class _Shard:
+    """A stored shard, opened. Its words are numbered from 0, one less than their symbols."""
+
+    def __init__(self, row: dict):
+        vocabulary, langs = _VOCABULARY.decode([row["vocabulary"]]), pa.array(row["langs"], pa.large_binary())
+        self.name, self.index = row["shard"], BidirectionalIndex(**_INDEX.decode([row["transforms"]]))
+        self.words, self.langs = vocabulary["word"], langs.take(vocabulary["language"])
+        self.word_hashes = hashes_of(self.words) ^ scrambled(hashes_of(langs))[vocabulary["language"]]
+
+    def extend_left(self, patterns: Intervals, hashes: np.ndarray) -> tuple[Extensions, np.ndarray]:
+        """The left extensions of patterns, and their hashes, which are the same in every shard."""
+        found = self.index.extend_left(patterns)
+        return found, scrambled(hashes)[found.pattern] + self.word_hashes[found.symbol - 1]
+
+    def spelled(self, words: np.ndarray) -> pa.Array:
+        """Each row of word numbers as its language, a line feed, and its words with blanks between."""
+        blank, line_feed = pa.array([b" ", b"\n"], pa.large_binary())
+        phrases = pc.binary_join_element_wise(*map(self.words.take, words.T), blank)
+        return pc.binary_join_element_wise(self.langs.take(words[:, 0]), phrases, line_feed)
+
+
+def _counters(route: Route, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The address of each n-gram's counter, and its number there."""
+    return route.address_of(hashes), (hashes >> 64 - COUNTER_BITS).view(np.int64)
+
+
+def _send_tallies(route: Route, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in (_Shard(row) for batch in batches for row in batch.to_pylist()):
+        patterns, hashes = shard.index.symbols(), shard.word_hashes
+        for n_words in range(1, depth + 1):
+            if n_words > 1:
+                (_, _, patterns), hashes = shard.extend_left(patterns, hashes)
+            fields = [*_counters(route, hashes), np.full(len(hashes), shard.name), patterns.size]
+            yield route.send(_TALLY, dict(zip(("address", "counter", "shard", "count"), fields)))
+
+
+def _full_counters(route: Route, min_count: int, packets: pa.Table) -> pa.Table:
+    """Tell each shard which of the counters that it added to have reached `min_count`."""
+    tallies = _TALLY.among(packets)
+    is_full = (np.bincount(tallies["counter"], tallies["count"]) >= min_count)[tallies["counter"]]
+    address, shard, counter = (tallies[name][is_full] for name in ("address", "shard", "counter"))
+    full = {"address": route.address_of(shard), "shard": shard, "counter": address << 32 | counter}
+    return pa.table(route.send(_FULL, full))
+
+
+def _send_candidates(route: Route, depth: int, rows: pa.Table, packets: pa.Table) -> Iterator[pa.RecordBatch]:
+    """An n-gram can be frequent only if its counter is full and it extends such n-grams to both sides."""
+    told = _FULL.among(packets)
+    for shard in map(_Shard, rows.to_pylist()):
+        patterns, hashes = shard.index.symbols(), shard.word_hashes
+        words, reached = np.arange(len(hashes))[:, None], np.arange(len(hashes))
+        full = pa.array(told["counter"][told["shard"] == shard.name])
+        for n_words in range(1, depth + 1):
+            if n_words > 1:
+                from_right = shard.index.extend_right(patterns).longer.low
+                (extended, symbol, patterns), hashes = shard.extend_left(patterns, hashes)
+                words = np.column_stack([symbol - 1, words[extended]])
+                reached = np.flatnonzero(np.isin(patterns.low, from_right, kind="table"))
+            address, counter = _counters(route, hashes[reached])
+            is_full = pc.is_in(pa.array(address << 32 | counter), full).to_numpy(zero_copy_only=False)
+            hashes, words, *kept = (values[reached[is_full]] for values in (hashes, words, *patterns))
+            patterns, texts = Intervals(*kept), shard.spelled(words)
+            yield route.send(_NGRAM, {"address": address[is_full], "count": patterns.size, "text": texts})
+
+
+def _sum(min_count: int, packets: pa.Table) -> pa.Table:
+    sums = pa.table(_NGRAM.among(packets)).group_by("text", use_threads=False).aggregate([("count", "sum")])
+    frequent = sums.filter(pc.field("count_sum") >= min_count)
+    return pa.table({"text": frequent["text"].cast(pa.binary()), "count": frequent["count_sum"]})

@@ -55,9 +55,10 @@ def test_extending_to_either_side_gives_every_pattern_with_its_count(drawn, dept
     spelled = [(symbol,) for symbol in first_column[patterns.low]]
     for n in range(2, depth + 1):
         wanted = Counter(window for window in zip(*(symbols[skip:] for skip in range(n))) if 0 not in window)
-        (of_left, left), (of_right, right) = index.extend_left(patterns), index.extend_right(patterns)
-        lefts = [(symbol, *spelled[i]) for i, symbol in zip(of_left, first_column[left.low])]
-        rights = [(*spelled[i], symbol) for i, symbol in zip(of_right, first_column[right.mirror_low])]
+        (of_left, before, left), (of_right, after, right) = index.extend_left(patterns), index.extend_right(patterns)
+        assert (before == first_column[left.low]).all() and (after == first_column[right.mirror_low]).all()
+        lefts = [(symbol, *spelled[i]) for i, symbol in zip(of_left, before)]
+        rights = [(*spelled[i], symbol) for i, symbol in zip(of_right, after)]
         assert dict(zip(lefts, left.size)) == wanted
         assert dict(zip(lefts, zip(*left))) == dict(zip(rights, zip(*right)))
         spelled, patterns = (lefts, left) if n % 2 else (rights, right)
@@ -71,6 +72,7 @@ def test_odd_rows(spark):
 
 def test_phrases_that_are_frequent_in_no_single_shard(spark, monkeypatch, nothing_fits, many_ranges):
     monkeypatch.setattr(ngram_counts, "SHARD_BYTES", 3000)
+    monkeypatch.setattr(ngram_counts, "COUNTER_BITS", 8)
     monkeypatch.setattr(packets, "FAN_OUT_BITS", 3)
     rows = [("aab"[n % 3], f"{prose(n, 60, 'a b c')}, New {n % 2} York City {prose(-n, 60)}") for n in range(90)]
     wanted = by_definition(rows, 5, 12, top=1500)
