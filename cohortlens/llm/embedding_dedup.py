@@ -1,35 +1,38 @@
 """Near-duplicate embeddings: candidates from lattice cells, verified by their cosine.
 
-Three things keep large groups from costing their square. Equal vectors become one weighted node. The vectors within
-half the threshold angle of a crowded spot form a crowd, whose members all link by the triangle inequality and are
-never compared. What is left of a large cell is cut into tiles of bounded size. Tasks report counts and spanning
-edges, never pairs.
+Large groups get special care. Equal vectors become one weighted node. The vectors of full cells gather in crowds, of
+which there may be any number, and the pairs within a crowd are compared once instead of in every cell that they share.
+The core of a crowd, within half the threshold angle of its mean, links by the triangle inequality and is not compared
+at all. All comparing is done in tiles of bounded size, and tasks report counts and spanning edges, never pairs.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import replace
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import lists, per_worker, record, whole_groups
+from cohortlens.llm.batches import lists, offsets_of, whole_groups
 from cohortlens.llm.components import local_roots, smallest_reachable
 from cohortlens.llm.lattice import LatticeHash
 from cohortlens.operators.joins import join_lookup
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, shuffle_width
 
 THRESHOLD = 0.95
 RECALL = 0.97
 
-# Crowds are sought in the fullest cells of one table. Tiles do the same work for all other vectors.
+# A cell that is home to this many vectors is full.
 MIN_CROWD = 16
-MAX_CROWDS = 1024
-TILE_ROWS = 512
+TILE_ROWS = 1024
+
+# The lattice is tuned on about this many vectors. All of them are indexed.
+TUNING_SAMPLE = 1024
 
 _NO_CROWD = -1
 _PAIRS_PER_STEP = 2**18
@@ -55,19 +58,17 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, rec
         F.first("embedding").alias("embedding"), F.count("*").alias("weight"), F.min("vec_id").alias("first_id")
     )
     nodes = materialize(merged.withColumn("node", F.monotonically_increasing_id()))
-    hashing = LatticeHash.tuned(nodes.count(), threshold, recall)
-    leaders = per_worker(vectors.sparkSession, dict, _crowd_leaders(nodes, hashing, threshold))
-    places = nodes.withColumn("place", _place(hashing, leaders, threshold))
-    placed = materialize(places.select("node", "content", "weight", "first_id", "place.*"))
-
-    tiles = _tiles(placed, hashing).join(nodes.select("node", "weight", "embedding"), "node")
-    by_tile = tiles.repartition("tile").sortWithinPartitions("tile")
-    compare = partial(_compare_tiles, hashing, threshold)
-    found = by_tile.mapInArrow(compare, "node bigint, n_links bigint, root bigint")
-    members = placed.where(F.col("crowd") != _NO_CROWD)
-    # There are at most `MAX_CROWDS` crowds.
-    crowd_sizes = F.broadcast(members.groupBy("crowd").agg(F.sum("weight").alias("n_members")))
-    implied = members.join(crowd_sizes, "crowd").selectExpr("node", "n_members - weight AS n_links", "crowd AS root")
+    n_nodes = nodes.count()
+    hashing = LatticeHash.tuned(n_nodes, threshold, recall, _typical_cosines(nodes, n_nodes))
+    placed = materialize(nodes.select("node", "content", "weight", "first_id", _cells(hashing).alias("cells")))
+    members = materialize(_crowd_members(nodes, placed, hashing, threshold))
+
+    tiles = _tiles(placed, members, hashing).join(nodes.select("node", "weight", "embedding"), "node")
+    by_tile = tiles.repartition(shuffle_width(vectors.sparkSession), "tile").sortWithinPartitions("tile")
+    found = by_tile.mapInArrow(partial(_compare_tiles, hashing, threshold), "node bigint, n_links bigint, root bigint")
+    cores = members.where("is_core")
+    core_sizes = cores.groupBy("crowd").agg(F.sum("weight").alias("n_members"), F.min("node").alias("root"))
+    implied = join_lookup(cores, core_sizes, ["crowd"], ["node"]).selectExpr("node", "n_members - weight", "root")
     links = materialize(found.union(implied))
 
     components = smallest_reachable(placed, links.selectExpr("node AS a", "root AS b"))
@@ -104,65 +105,83 @@ def _directions(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
         yield rows, values / np.sqrt(np.square(values).sum(axis=1, keepdims=True))
 
 
-def _crowd_cosine(threshold: float) -> float:
-    return math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+def _typical_cosines(nodes: DataFrame, n_nodes: int) -> np.ndarray:
+    """The cosines of some random pairs. Real embeddings often share a direction, and then need finer cells."""
+    drawn = nodes.where(F.pmod("content.high", F.lit(max(n_nodes, 1))) < TUNING_SAMPLE)
+    sample = drawn.select("content.low", "embedding").toArrow().sort_by("low")["embedding"].combine_chunks()
+    return np.concatenate([[], *((units[1:] * units[:-1]).sum(axis=1) for _, units in _directions(sample))])
 
 
-def _place(hashing: LatticeHash, leaders: Callable[[], dict], threshold: float) -> Column:
-    """A vector's `cells` in all tables, and as `crowd` the node of the nearest leader if that is close enough."""
+def _cells(hashing: LatticeHash) -> Column:
+    """A vector's cells in all tables."""
 
-    @F.arrow_udf("struct<cells array<bigint>, crowd bigint>")
-    def place(embeddings: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<bigint>")
+    def decode(embeddings: pa.Array) -> pa.Array:
         cells = np.empty((len(embeddings), hashing.n_tables * (1 + hashing.n_probes)), np.int64)
-        crowd = np.full(len(embeddings), _NO_CROWD)
         for rows, directions in _directions(embeddings):
             cells[rows] = hashing.cells(directions).reshape(len(rows), -1)
-            if directions.shape[1] in leaders():
-                names, centres = leaders()[directions.shape[1]]
-                for start in range(0, len(rows), TILE_ROWS):
-                    cosines = directions[start : start + TILE_ROWS] @ centres.T
-                    inside = np.flatnonzero(cosines.max(axis=1) >= _crowd_cosine(threshold))
-                    crowd[rows[start + inside]] = names[cosines[inside].argmax(axis=1)]
-        return record(cells=lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1]), crowd=crowd)
-
-    return place("embedding")
-
-
-def _crowd_leaders(nodes: DataFrame, hashing: LatticeHash, threshold: float) -> dict[int, tuple]:
-    """By vector length, the nodes and directions of at most `MAX_CROWDS` vectors from full cells, well apart."""
-    home = _place(replace(hashing, n_tables=1, n_probes=0), dict, threshold)["cells"][0]
-    cells = nodes.select(home.alias("cell"), "node", "content.low").groupBy("cell")
-    sizes = cells.agg(F.count("*").alias("n_nodes"), F.min_by("node", "low").alias("node"))
-    fullest = sizes.where(F.col("n_nodes") >= MIN_CROWD).orderBy(F.desc("n_nodes"), "cell").limit(MAX_CROWDS)
-    examples = nodes.select("node", "embedding").join(F.broadcast(fullest), "node").toArrow()
-    examples = examples.sort_by([("n_nodes", "descending"), ("cell", "ascending")])
-    leaders = {}
-    for rows, directions in _directions(examples["embedding"].combine_chunks()):
-        covers, chosen = directions @ directions.T >= _crowd_cosine(threshold), []
-        for candidate in range(len(rows)):
-            if not covers[candidate, chosen].any():
-                chosen.append(candidate)
-        leaders[directions.shape[1]] = examples["node"].to_numpy()[rows[chosen]], directions[chosen]
-    return leaders
-
-
-def _tiles(placed: DataFrame, hashing: LatticeHash) -> DataFrame:
+        return lists(cells.ravel(), np.arange(len(cells) + 1) * cells.shape[1])
+
+    return decode("embedding")
+
+
+def _crowd_members(nodes: DataFrame, placed: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
+    """Each `node` that has a full cell, with its `weight`, its `crowd`, and whether it `is_core` there.
+
+    A full cell is led by its vector with the lowest hash. A vector follows the lowest leader among its cells, and joins
+    whomever that one follows, so a dense group gathers in one crowd or a few.
+    """
+    entries = placed.select("node", "content.low", F.posexplode("cells").alias("probe", "cell"))
+    homes = entries.where(F.col("probe") % (1 + hashing.n_probes) == 0)
+    sizes = homes.groupBy("cell").agg(F.count("*").alias("n_nodes"), F.min("low").alias("leader"))
+    full = materialize(sizes.where(F.col("n_nodes") >= MIN_CROWD))
+    led = join_lookup(entries, full, ["cell"], ["node"]).groupBy("node", "low").agg(F.min("leader").alias("leader"))
+    led = materialize(led)
+    followed = led.groupBy("low").agg(F.min("leader")).toDF("leader", "crowd")
+    joined = nodes.join(join_lookup(led, followed, ["leader"], ["node"]), "node")
+    members = materialize(joined.select("node", "weight", "crowd", _unit("embedding").alias("unit")))
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("unit"))))
+    means = materialize(members.groupBy("crowd").agg(total.alias("mean")).withColumn("mean", _unit("mean")))
+    cosine = F.expr("nanvl(aggregate(zip_with(unit, mean, (a, b) -> a * b), 0D, (total, term) -> total + term), 0D)")
+    is_core = cosine >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    return join_lookup(members, means, ["crowd"], ["node"]).select("node", "weight", "crowd", is_core.alias("is_core"))
+
+
+def _unit(name: str) -> Column:
+    """A vector scaled to length 1."""
+
+    @F.arrow_udf("array<double>")
+    def scale(vectors: pa.Array) -> pa.Array:
+        offsets = offsets_of(vectors.value_lengths().to_numpy())
+        values = np.empty(offsets[-1])
+        for rows, directions in _directions(vectors):
+            values[offsets[rows, None] + np.arange(directions.shape[1])] = directions
+        return lists(values, offsets)
+
+    return scale(name)
+
+
+def _tiles(placed: DataFrame, members: DataFrame, hashing: LatticeHash) -> DataFrame:
     """Each `node` with every `tile` in which it has something to be compared with, its `cell` and its `block` there.
 
     A cell's nodes fall into blocks by crowd and hash. A tile is two blocks that aren't of the same crowd, or one block
     of no crowd. Cells that are nobody's home or hold a single node have none, so most vectors are sent nowhere.
+    Each crowd is one more cell, marked `is_crowd`, in which only its core counts as a crowd.
     """
-    entries = placed.select("node", "crowd", F.posexplode("cells").alias("probe", "cell"))
+    in_lattice = placed.join(members.select("node", "crowd"), "node", "left").fillna(_NO_CROWD, "crowd")
+    entries = in_lattice.selectExpr("node", "crowd", "posexplode(cells) AS (probe, cell)", "false AS is_crowd")
+    entries = entries.union(members.selectExpr("node", f"if(is_core, crowd, {_NO_CROWD})", "0", "crowd", "true"))
     busy = materialize(_busy_cells(entries, hashing))
     own_block = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), F.col("blocks")[F.col("crowd")]))
     visits = join_lookup(entries.drop("probe"), busy, ["cell"], spread_by=["node"]).select(
-        "node", "cell", "crowd", own_block.alias("block"), F.explode("blocks").alias("other_crowd", "n_blocks")
+        "*", own_block.alias("block"), F.explode("blocks").alias("other_crowd", "n_blocks")
     )
     strangers = visits.where((F.col("crowd") == _NO_CROWD) | (F.col("crowd") != F.col("other_crowd")))
     paired = strangers.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     sides = F.col("block"), F.xxhash64("other_crowd", "number")
     tile = F.xxhash64("cell", F.least(*sides), F.greatest(*sides))
-    return paired.select("node", "cell", "block", tile.alias("tile"), (sides[0] == sides[1]).alias("is_single"))
+    is_single = (sides[0] == sides[1]).alias("is_single")
+    return paired.select("node", "cell", "block", tile.alias("tile"), is_single, "is_crowd")
 
 
 def _busy_cells(entries: DataFrame, hashing: LatticeHash) -> DataFrame:
@@ -187,7 +206,11 @@ def _compare_tiles(
     hashing: LatticeHash, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per node, the rows that it links with in these tiles, and a node that it is connected to."""
-    for batch, _ in whole_groups(batches, "tile"):
+    for batch, offsets in whole_groups(batches, "tile"):
+        is_crowd = batch["is_crowd"].to_numpy(zero_copy_only=False)
+        for tile in np.flatnonzero(is_crowd[offsets[:-1]]):
+            yield _compare_in_crowd(batch[offsets[tile] : offsets[tile + 1]], threshold)
+        batch = batch.filter(~is_crowd)
         for rows, directions in _directions(batch["embedding"]):
             names = ("node", "weight", "cell", "tile", "block", "is_single")
             node, weight, cell, *layout = (batch[name].to_numpy(zero_copy_only=False)[rows] for name in names)
@@ -201,6 +224,26 @@ def _compare_tiles(
                 yield pa.record_batch(linked).filter(n_links > 0)
 
 
+def _compare_in_crowd(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """These pairs meet nowhere else, so their links are counted in the matrix. Most are never listed."""
+    ((_, directions),) = _directions(tile["embedding"])
+    node, weight, block = (tile[name].to_numpy() for name in ("node", "weight", "block"))
+    left = np.flatnonzero(block == block[0])
+    right = left if tile["is_single"][0].as_py() else np.flatnonzero(block != block[0])
+    close = (directions[left] @ directions[right].T >= threshold) & (left[:, None] != right)
+    n_links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    if close.any():
+        n_links[left], n_links[right] = close @ weight[right].astype(float), weight[left].astype(float) @ close
+        # One link of each vector joins up nearly everything, and only pairs that are still apart need a look.
+        linked_left, linked_right = n_links[left] > 0, n_links[right] > 0
+        a = np.concatenate([left[linked_left], left[close.argmax(axis=0)[linked_right]]])
+        b = np.concatenate([right[close.argmax(axis=1)[linked_left]], right[linked_right]])
+        root = local_roots(len(tile), a, b)
+        a, b = np.nonzero(close & (root[left, None] != root[right]))
+        root = local_roots(len(tile), root[left[a]], root[right[b]])[root]
+    return pa.record_batch({"node": node, "n_links": n_links, "root": node[root]}).filter(n_links > 0)
+
+
 def _verified_pairs(
     directions: np.ndarray, tile: np.ndarray, block: np.ndarray, is_single: np.ndarray, threshold: float
 ) -> Iterator[np.ndarray]:

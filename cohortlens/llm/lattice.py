@@ -1,6 +1,7 @@
 """Locality-sensitive hashing of directions with the E8 lattice (Conway and Sloane 1982; Jégou et al. 2008)."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import combinations, product
 
@@ -11,8 +12,11 @@ from cohortlens.llm.batches import scrambled
 # How far apart, per coordinate and in lattice units, two vectors are projected whose cosine is just at the threshold.
 _THRESHOLD_SPREAD = 0.19
 _MAX_SCALE = 4.0
-_MAX_BLOCKS = 4
 _TRIAL_PAIRS = 2000
+_LEAST_MEETINGS = 200
+
+# Entering a vector in one table costs about as much as comparing it with this many others.
+_COMPARISONS_PER_TABLE = 4
 
 # Vectors and projections are rounded to these grids. Their products are then exact, so a vector gets the same cells
 # in every task, whatever the order of summation.
@@ -53,24 +57,41 @@ class LatticeHash:
     seed: int = 0
 
     @classmethod
-    def tuned(cls, n_vectors: int, threshold: float, recall: float) -> "LatticeHash":
-        """Enough blocks that unrelated vectors seldom share a cell, and enough tables for the recall.
+    def tuned(cls, n_vectors: int, threshold: float, recall: float, cosines: Sequence[float] = ()) -> "LatticeHash":
+        """The number of blocks at which tables and needless comparisons cost least, and enough tables for the recall.
 
-        `recall` is the chance to meet for a pair just at the threshold; closer pairs have a better one. As projections
-        are random, it depends only on the angle, and is measured on projections of such a pair.
+        `recall` is the chance to meet for a pair just at the threshold; closer pairs have a better one. `cosines` are
+        those of some random pairs of the data, by default 0. As projections are random, a pair's chance depends only
+        on its angle, and is measured on projections of such pairs.
         """
         scale = min(_THRESHOLD_SPREAD / max(math.sqrt(2 - 2 * threshold), 1e-9), _MAX_SCALE)
         random = np.random.default_rng(0)
-        unrelated = nearest_points(random.normal(0, scale, (_TRIAL_PAIRS, 8)))
-        _, cell_sizes = np.unique(unrelated, axis=0, return_counts=True)
-        cells_per_block = _TRIAL_PAIRS**2 / max((cell_sizes * (cell_sizes - 1)).sum(), 1)
-        n_blocks = min(max(math.ceil(math.log(n_vectors + 1, max(cells_per_block, 2))), 2), _MAX_BLOCKS)
-
-        single = cls(scale, n_blocks, n_tables=1)
-        first, aside = random.normal(0, scale, (2, _TRIAL_PAIRS, 8 * n_blocks))
-        ours, theirs = map(single._decode, (first, threshold * first + math.sqrt(1 - threshold**2) * aside))
-        meet = ((ours[:, :, :1] == theirs) | (theirs[:, :, :1] == ours)).any(axis=(1, 2)).mean()
-        return replace(single, n_tables=math.ceil(math.log(1 - recall) / math.log(1 - min(meet, 0.99))))
+
+        def trial_pairs(cosine: np.ndarray | float, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+            first, aside = random.normal(0, scale, (2, *shape))
+            return first, cosine * first + np.sqrt(1 - cosine**2) * aside
+
+        # Pairs within twice the threshold's squared distance are of one group, which no finer cells could tell apart.
+        unrelated = [max(cosine, -1) for cosine in cosines if cosine < 2 * threshold - 1] or [0]
+        n_trials = 50 * _TRIAL_PAIRS
+        ours, theirs = map(nearest_points, trial_pairs(np.resize(unrelated, (n_trials, 1)), (n_trials, 8)))
+        same_point = max((ours == theirs).all(axis=1).mean(), 1 / n_trials)
+
+        def with_blocks(n_blocks: int) -> tuple[float, "LatticeHash"]:
+            single = cls(scale, n_blocks, n_tables=1)
+            n_met = n_tried = 0
+            while n_met < _LEAST_MEETINGS:
+                ours, theirs = map(single._decode, trial_pairs(threshold, (_TRIAL_PAIRS, 8 * n_blocks)))
+                n_met += ((ours[:, :, :1] == theirs) | (theirs[:, :, :1] == ours)).any(axis=(1, 2)).sum()
+                n_tried += _TRIAL_PAIRS
+            n_tables = math.ceil(math.log(1 - recall) / math.log(1 - min(n_met / n_tried, 0.99)))
+            strangers = n_vectors * same_point**n_blocks * (1 + 2 * single.n_probes)
+            return n_tables * (_COMPARISONS_PER_TABLE + strangers), replace(single, n_tables=n_tables)
+
+        cost, best = with_blocks(2)
+        while (finer := with_blocks(best.n_blocks + 1))[0] < cost:
+            cost, best = finer
+        return best
 
     def cells(self, directions: np.ndarray) -> np.ndarray:
         """The bigint names of the cells of unit vectors, by (vector, table, probe). Probe 0 is the home cell."""

@@ -59,11 +59,37 @@ def test_recall_just_above_the_threshold_and_nothing_below_it(spark):
     assert sum(row[1] for row in found) >= 0.93 * sum(row[1] for row in wanted)
 
 
-@pytest.mark.parametrize("max_crowds", [1024, 1])
-def test_crowds_tiles_chains_and_odd_vectors(spark, monkeypatch, request, max_crowds):
-    if max_crowds == 1:
+def test_vectors_with_a_common_direction_get_finer_cells_and_few_candidates():
+    random = np.random.default_rng(4)
+    vectors = turned(random, directions(random, 1)[[0] * 1000], math.sqrt(0.7))
+    hashing = LatticeHash.tuned(100_000, 0.95, 0.97, (vectors[1:] * vectors[:-1]).sum(axis=1))
+    ours, theirs = hashing.cells(vectors), hashing.cells(turned(random, vectors, 0.95))
+    assert ((ours[:, :, :1] == theirs) | (theirs[:, :, :1] == ours)).any(axis=(1, 2)).mean() > 0.93
+    sizes = np.unique(ours[:, :, 0], return_counts=True)[1]
+    assert (sizes * (sizes - 1)).sum() / 1000**2 * 100_000 < hashing.n_tables
+
+
+def test_any_number_of_dense_groups_become_crowds_whose_pairs_meet_once(spark, monkeypatch):
+    n_listed, is_first_meeting = spark.sparkContext.accumulator(0), embedding_dedup._is_first_meeting
+
+    def counting(cells, a, b, here):
+        n_listed.add(len(a))
+        return is_first_meeting(cells, a, b, here)
+
+    monkeypatch.setattr(embedding_dedup, "_is_first_meeting", counting)
+    random, sizes = np.random.default_rng(5), [3000] + [24] * 1200
+    centres = directions(random, len(sizes)).repeat(sizes, axis=0)
+    vectors = np.vstack([turned(random, centres[:3000], 0.987), turned(random, centres[3000:], 0.9995)])
+    found = sorted(tuples(near_duplicate_vectors(table(spark, list(enumerate(vectors.tolist()))))))
+    assert [row[2] for row in found] == np.cumsum([0, *sizes[:-1]]).repeat(sizes).tolist()
+    assert sum(row[1] for row in found) >= 0.999 * sum(size * (size - 1) for size in sizes) > 20 * n_listed.value
+
+
+@pytest.mark.parametrize("min_crowd", [16, 150])
+def test_crowds_tiles_chains_and_odd_vectors(spark, monkeypatch, request, min_crowd):
+    if min_crowd == 150:
         request.getfixturevalue("nothing_fits")
-    monkeypatch.setattr(embedding_dedup, "MAX_CROWDS", max_crowds)
+    monkeypatch.setattr(embedding_dedup, "MIN_CROWD", min_crowd)
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 25)
     random = np.random.default_rng(3)
     lone = directions(random, 200)
