@@ -24,6 +24,9 @@ _Key = list[str | None]
 
 _ROW_OVERHEAD_BYTES = 32
 
+# A shorter beginning is quicker to compare again than to cut off.
+_WORTH_SKIPPING = 32
+
 
 @dataclass(frozen=True)
 class CutPoints:
@@ -114,6 +117,7 @@ def _compressed(key: _Key, low: _Key | None, high: _Key | None, fields: list[Str
         start = ""
         if _is_text(field) and is_pinned and None not in (low[place], value, high[place]):
             start = commonprefix([low[place], high[place]])
+        start = start if len(start) >= _WORTH_SKIPPING else ""
         rest = value and value[len(start) :]
         meant.append(start + rest if start else rest)
         written = json.dumps(rest, ensure_ascii=False) if _is_text(field) else rest

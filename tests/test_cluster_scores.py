@@ -65,7 +65,8 @@ def test_clusters_of_identical_points(spark):
 
 
 @pytest.mark.parametrize("shape", shapes.ALL_SHAPES)
-def test_mean_silhouette_from_cells_is_close_and_within_its_bounds(spark, shape):
+def test_mean_silhouette_from_cells_is_close_and_within_its_bounds(spark, monkeypatch, shape):
+    monkeypatch.setattr(cluster_cells, "SITES_PER_CELL", 10)
     xy = shape(6000)
     labels = rough_labels(xy, k=3)
     found = silhouette.silhouette_score(shapes.points_table(spark, xy, labels)).first()

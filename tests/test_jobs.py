@@ -28,7 +28,7 @@ def test_the_audit_accounts_for_every_line_also_when_run_again(spark, tmp_path,
     assert n_records + saved["rejected_lines"].count() == not_skipped.count()
     assert saved["cleaned"].count() == saved["table_info"].first().n_rows == n_records
     assert_same_rows(saved["complete_records"], saved["cleaned"].dropna())
-    assert {folder.name for folder in tmp_path.iterdir()} == set(saved)
+    assert {folder.name for folder in tmp_path.iterdir()} == {*saved, "_versions"}
 
 
 def test_both_copies_of_an_export_equal_the_source_also_when_run_again(spark, tmp_path, awkward_dir):
@@ -68,7 +68,7 @@ def test_every_command_asks_for_an_input(capsys, job):
 
 def test_the_customer_profile_is_the_same_from_csv_files(spark, tmp_path, tiny_dir):
     customers = pd.read_parquet(table_path(tiny_dir, "shoppers"))
-    customers.to_csv(tmp_path / "shoppers.csv", index=False)
+    customers.to_csv(tmp_path / "shoppers.csv")
     saved = shoppers.profile_report(spark, CsvFiles(str(tmp_path / "shoppers.csv")), str(tmp_path / "out"))
     assert_same_rows(saved["profile"], run_sql(statistics.SHOPPER_PROFILE_REPORT_SQL, tiny_dir))
     assert_same_rows(saved["overview"], [(*customers.shape, int(customers.isna().sum().sum()))])

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortlens.queries import clustering, segments, statistics
+from cohortlens.queries import clustering, feature_space, segments, statistics
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -14,7 +14,15 @@ def forget_what_executors_hold(spark):
         environment.blockManager().master().removeRdd(rdd_id, True)
 
 
-@pytest.mark.parametrize("query", [statistics.iqr_outliers, clustering.ward_clusters, segments.cluster_scores])
+@pytest.mark.parametrize(
+    "query",
+    [
+        statistics.iqr_outliers_by_district,
+        clustering.ward_clusters,
+        segments.cluster_scores,
+        feature_space.feature_space_dbscan,
+    ],
+)
 def test_losing_executors_after_every_step_changes_nothing(spark, monkeypatch, awkward_dir, query):
     undisturbed = rows_of(query(spark, awkward_dir))
     table_class = type(spark.range(0))
