@@ -1,4 +1,4 @@
-"""Preparing text corpora for training language models: filtering, deduplication, scoring, tokenizing and storage.
+"""Preparing text corpora for training language models: filtering, deduplication, mining, tokenizing and storage.
 
 A corpus is a DataFrame with a bigint `doc_id` and a string `text`. Unless an operator says otherwise:
 

@@ -142,7 +142,7 @@ class QualityClassifier:
         """Add `score`, the probability of label 1, and `predicted`, which is 1 from `threshold` on and else 0.
 
         They replace any columns of these names. Null and empty texts are scored by the bias alone, long ones on all
-        their words, and equal texts alike. Nothing is shuffled.
+        their words, and equal texts alike. An empty table stays empty. Nothing is shuffled.
         """
         scored = docs.withColumn("score", self._score(docs.sparkSession))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -25,7 +25,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     Piece i stands for the UTF-8 bytes of the original text from `byte_offsets[i]` up to `byte_offsets[i + 1]`, however
     normalisation changed them. Where one character gives several pieces, the last has its bytes and the others none.
     A null or empty text has no ids and the one offset 0. Rows are encoded one by one, repeated or not, and without a
-    shuffle. The new columns replace any of their names. Executors don't need the model file.
+    shuffle. The new columns replace any of their names. An empty table stays empty.
+    Executors don't need the model file.
     """
     encoder = per_worker(docs.sparkSession, PieceEncoder, _read_model(model_file))
     return with_fields(docs, over_texts("text", lambda texts: encoder()(texts), f"struct<{_ENCODED}>"))

@@ -26,6 +26,7 @@ def assign_shards(docs: DataFrame, n_shards: int, overhead: int = RECORD_OVERHEA
 
     A null text has no bytes. Null ids come last, rows with the same id are ordered by size, and repeated rows get a
     slot each. An empty table stays empty. The new columns replace any of their names; all others are kept.
+    A very long text is only measured, and is never split between shards.
     """
     if not 1 <= n_shards <= MAX_SHARDS or overhead < 1:
         raise ValueError(f"n_shards must lie between 1 and {MAX_SHARDS}, and overhead must be positive")

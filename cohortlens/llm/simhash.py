@@ -36,7 +36,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Documents link if their fingerprints differ in at most `max_distance` bits; no link is missed. Null, empty and
     blank texts have fingerprint 0 and link like any other. Every row is judged by its own text, whether or not its id
-    is repeated. A null id never names a component, so one that has no other ids is null. Other columns are ignored.
+    is repeated. A null id never names a component, so one that has no other ids is null. Other columns are ignored,
+    and an empty table gives no rows. A very long text is hashed whole, in about ten times its size of memory.
     """
     rows = materialize(docs.select("doc_id", fingerprint("text", shingle_words).alias("node")))
     return _with_components(rows, max_distance).selectExpr("doc_id", "node AS fingerprint", "component_id")
@@ -46,7 +47,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """Keep exactly one row, with all its columns unchanged, of each group that `near_duplicates` finds.
 
     It is the one with the smallest id, null counting as the largest. Texts are shuffled only if the list of rows to
-    drop is too long to broadcast.
+    drop is too long to broadcast. An empty table stays empty.
     """
     # Tells rows apart even if ids are null or repeated, and sorts as the choice requires.
     identity = F.struct(

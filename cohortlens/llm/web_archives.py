@@ -54,7 +54,8 @@ def write_archives(
     Of the pages with the same payload of at least `min_revisit_bytes`, the one with the smallest id is a response
     and the others revisit it. Rows that repeat that smallest id are responses too, and so are copies that all lack an
     id. Null html is an empty payload, a null id or URL reads back as null, and characters that a URL can't hold are
-    percent-encoded. Other columns are ignored, and an empty table gives no packages.
+    percent-encoded. Other columns are ignored, and an empty table gives no packages. A very long page is held whole in
+    memory and stored as one record, even if its package then exceeds `package_bytes`.
 
     Every attempt of a task writes under new names. Only the packages of attempts that succeeded enter the manifest,
     so a lost executor neither loses nor doubles a record.

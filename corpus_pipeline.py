@@ -19,7 +19,10 @@ from cohortlens.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from their labels, rejects. Without labels all are kept."""
+    """Drop the documents that a classifier, learned from their labels, rejects. Without labels all are kept.
+
+    Repeated rows are judged alike, and all stay or all go.
+    """
     return fit_quality_classifier(docs, sf_dir).keep_accepted(docs)
 
 
@@ -29,7 +32,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter one.
+
+    Repeated rows are judged alike, and all stay or all go.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 

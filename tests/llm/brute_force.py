@@ -122,3 +122,19 @@ def merkle_manifest(docs, arity=3):
         for source, own, (subroot, proofs), upper_proof in zip(sources, members, trees, upper_proofs)
         for position, (_, doc_id, leaf) in enumerate(own)
     ]
+
+
+def quality_score(text, weights):
+    """The logistic function of the bias and the weighted roots of the shares of hashed words and word pairs."""
+    marks, bits = re.escape(string.punctuation), (len(weights) - 1).bit_length() - 1
+    runs = re.findall(rf"[{marks}]+|[^{marks}\x20\x09-\x0D]+", text or "")
+    singles, multiplier = [xxhash.xxh64_intdigest(run.encode()) for run in runs], 0x9E3779B97F4A7C15
+    pairs = [(a * multiplier ^ b) * multiplier % 2**64 for a, b in zip(singles, singles[1:])]
+    columns = Counter(
+        width - 1 if place >= width and gram == grams[place - width] else gram >> 64 - bits
+        for width, grams in ((1, singles), (2, pairs))
+        for place, gram in enumerate(grams)
+    )
+    n_grams = columns.total()
+    margin = weights[-1] + sum(weights[column] * math.sqrt(n / n_grams) for column, n in columns.items())
+    return 1 / (1 + math.exp(-margin))

@@ -1,6 +1,5 @@
 """The ready-made corpus queries and the pipeline on a data folder."""
 
-import hashlib
 import zlib
 from functools import partial
 from itertools import accumulate
@@ -8,17 +7,26 @@ from itertools import accumulate
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from cohortlens.llm import queries
-from cohortlens.llm.tables import BYTE_PAIR_TOKENIZER, SCHEMAS, SENTENCE_PIECE_MODEL, tokenizer_path
+from cohortlens.llm.tables import (
+    BYTE_PAIR_TOKENIZER,
+    SCHEMAS,
+    SENTENCE_PIECE_MODEL,
+    in_fold,
+    load_table,
+    tokenizer_path,
+)
 from cohortlens.runtime import concurrently
 from cohortlens.sources.records import from_records
 from cohortlens.sources.tables import table_path
 from tests.comparing import assert_same_rows, run_sql
 from tests.llm import brute_force
+from tests.llm.brute_force import sha256
 from tests.llm.corpora import corpus, odd_rows, tuples
 from tests.test_lost_executors import forget_what_executors_hold
 
@@ -29,10 +37,6 @@ def read(path, *names):
     return sorted(zip(*(values.to_pylist() for values in pq.read_table(path, columns=list(names)).columns)))
 
 
-def sha256(text):
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 @pytest.fixture(scope="module")
 def docs(small_dir):
     return read(f"{small_dir}/documents.parquet", "doc_id", "text")
@@ -86,6 +90,14 @@ def test_quality_scores_on_held_out_labels(spark, small_dir, docs):
     assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.93
 
 
+def test_held_out_labels_change_no_quality_score(spark, tiny_dir, tmp_path):
+    docs, labels = (load_table(spark, tiny_dir, name) for name in ("documents", "labels"))
+    flipped = F.when(in_fold(0), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels.withColumn("quality", flipped).write.parquet(table_path(str(tmp_path), "labels"))
+    honest, misled = (queries.fit_quality_classifier(docs, folder).weights for folder in (tiny_dir, str(tmp_path)))
+    assert honest.any() and (honest == misled).all()
+
+
 def test_sentence_piece_round_trip(spark, small_dir, docs):
     encoded = zip(docs, PIECES.encode([text for _, text in docs]))
     wanted = [
@@ -105,9 +117,14 @@ def test_language_model_beats_unigrams_on_held_out_documents(spark, small_dir, d
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9
 
 
-def test_embedding_duplicates(spark, small_dir):
-    wanted = brute_force.vector_groups(read(f"{small_dir}/embeddings.parquet", "vec_id", "embedding"))
-    assert sorted(tuples(queries.embedding_duplicates(spark, small_dir))) == wanted
+def test_embedding_duplicates(spark, small_dir, tmp_path):
+    rows = read(f"{small_dir}/embeddings.parquet", "vec_id", "embedding")
+    # Near copies of every tenth vector, made up for the test, as the table has no links of its own.
+    rows += [(-1 - vec_id, [value * (1 + i % 3 / 50) for i, value in enumerate(own)]) for vec_id, own in rows[::10]]
+    from_records(spark, rows, "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    wanted = sorted(brute_force.vector_groups(rows))
+    assert sorted(tuples(queries.embedding_duplicates(spark, str(tmp_path)))) == wanted
+    assert sum(n_links for _, n_links, _, _ in wanted) >= len(rows) // 6
 
 
 def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, tmp_path, small_dir, docs):
@@ -145,6 +162,48 @@ def test_stages_take_odd_and_empty_input(spark, tiny_dir, rows, name, stage):
     odd_docs = corpus(spark, rows, "score node hit_spans ids n_tokens")
     result = stage(spark, odd_docs, tiny_dir)
     if stage is corpus_pipeline.encode:
-        assert len(result.collect()) == len(rows)
+        assert_same_rows(tuples(result, "doc_id", "ids"), [(n, PIECES.encode(text or "")) for n, text in rows])
     else:
         assert result.dtypes == odd_docs.dtypes and set(tuples(result)) <= set(tuples(odd_docs))
+        assert_same_rows(tuples(result, "doc_id", "text"), kept_by_definition(name, odd_docs, rows, tiny_dir))
+
+
+def kept_by_definition(stage_name, docs, rows, data_dir):
+    if stage_name == "quality_classifier":
+        model = queries.fit_quality_classifier(docs, data_dir)
+        return [row for row in rows if brute_force.quality_score(row[1], model.weights) >= 0.3]
+    if stage_name == "benchmark_decontamination":
+        items = read(f"{data_dir}/benchmark.parquet", "item_id", "text")
+        return [row for row in rows if not brute_force.contamination(row[1], items)[1]]
+    in_order = sorted(rows, key=lambda row: (row[0] is None, row[0]))
+    groups = brute_force.simhash_groups([(number, text) for number, (_, text) in enumerate(in_order)])
+    return [in_order[number] for number, _, first in groups if number == first]
+
+
+def test_every_text_query_takes_a_text_of_over_eight_megabytes(spark, tmp_path):
+    sentence, n = "supercalifragilistic expialidocious antidisestablishmentarianism ", 130_000
+    text = sentence * n + "the leak"
+    tables = {"documents": [{"doc_id": 1, "text": text}], "benchmark": [(1, "The leak")], "pages": [(1, None, text)]}
+    for name, schema in SCHEMAS.items():
+        from_records(spark, tables.get(name, []), schema).coalesce(1).write.parquet(table_path(str(tmp_path), name))
+
+    def n_ids(encode):
+        once, twice = (len(encode(sentence * times + "the leak")) for times in (1, 2))
+        return once + (n - 1) * (twice - once)
+
+    byte_pairs = partial(Tokenizer.from_file(tokenizer_path(BYTE_PAIR_TOKENIZER)).encode, add_special_tokens=False)
+    wanted = {
+        "token_files": ("n_tokens", n_ids(byte_pairs) + 1),
+        "token_counts": ("n_tokens", n_ids(byte_pairs)),
+        "simhash_duplicates": ("fingerprint", f"{brute_force.simhash_groups([(1, sentence * 9)])[0][1]:016x}"),
+        "balanced_shards": ("size", len(text) + 16),
+        "web_archive_round_trip": ("payload_digest", sha256(text)),
+        "benchmark_contamination": ("n_hit", 2),
+        "quality_scores": ("score", 0.5),
+        "sentence_piece_round_trip": ("n_tokens", n_ids(PIECES.encode)),
+    }
+
+    def figure(name):
+        return wanted[name][0], getattr(queries, name)(spark, str(tmp_path)).first()[wanted[name][0]]
+
+    assert concurrently(spark, {name: partial(figure, name) for name in wanted}) == wanted
