@@ -1,17 +1,21 @@
 """Predicting an occupation from the other answers, so that people who lack one need not be dropped."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
 from cohortlens.models.features import answer_value, is_holdout, value_code
 from cohortlens.models.max_score import SLACK, InvertedLists
+from cohortlens.operators import joins
 from cohortlens.operators.census import UNKNOWN
 from cohortlens.operators.joins import join_lookup
-from cohortlens.runtime import materialize
+from cohortlens.runtime import materialize, on_all_cores
 from cohortlens.sources.tables import CENSUS_ANSWERS
 from cohortlens.spatial.meetings import consult
 from cohortlens.spatial.tasks import arrays, matrix, schema_of, with_arrays
@@ -49,9 +53,10 @@ class OccupationModel:
         if not self.n_jobs:
             return people.withColumn("predicted_occupation", F.lit(None).cast("string"))
         coded = people.withColumn("_codes", _codes())
-        best = self._best_of_promising_shards(coded.select("_codes").distinct())
-        winner = F.min_by("job", F.struct(-F.col("log_odds"), "job")).alias("job")
-        winners = materialize(best.groupBy("pattern").agg(winner))
+        patterns = coded.select("_codes").distinct().select(F.xxhash64("_codes").alias("id"), F.expr("_codes AS codes"))
+        postings = join_lookup(self._sharded(), self.values, ["code"], ["job"], at_most=self.n_pairs)
+        fits = _BYTES_PER_PAIR * self.n_pairs <= joins.BROADCAST_BYTES
+        winners = materialize((_search_in_place if fits else self._search_promising_shards)(patterns, postings))
 
         keyed = coded.withColumn("pattern", F.xxhash64("_codes"))
         guessed = join_lookup(keyed, winners, ["pattern"], spread_by=["row_id"], how="left")
@@ -59,9 +64,9 @@ class OccupationModel:
         named = join_lookup(guessed, names, ["job"], spread_by=["row_id"], how="left")
         return named.select(*people.columns, "predicted_occupation")
 
-    def _best_of_promising_shards(self, patterns: DataFrame) -> DataFrame:
+    def _search_promising_shards(self, patterns: DataFrame, postings: DataFrame) -> DataFrame:
         """A pattern asks the shard with its highest bound, and then only those whose bounds reach what it found."""
-        postings = materialize(join_lookup(self._sharded(), self.values, ["code"], ["job"], at_most=self.n_pairs))
+        postings = materialize(postings)
         asked = _with_bounds(patterns, postings).withColumn("log_odds", F.lit(float("-inf")))
 
         def ask(askers: DataFrame) -> DataFrame:
@@ -71,7 +76,8 @@ class OccupationModel:
         first = materialize(ask(asked.withColumn("shard", F.expr("array_max(bounds).shard"))))
         rivals = f"explode(filter(bounds, other -> other.shard != shard AND other.bound >= log_odds - {SLACK}).shard)"
         second = ask(first.withColumn("shard", F.expr(rivals)).drop("job", "bounds"))
-        return first.drop("bounds").union(second).selectExpr("id AS pattern", "job", "log_odds")
+        winner = F.min_by("job", F.struct(-F.col("log_odds"), "job"))
+        return first.drop("bounds").union(second).groupBy("id").agg(winner).toDF("pattern", "job")
 
     def _sharded(self) -> DataFrame:
         """The pairs with the `shard` of their occupation. There are at most 32 tiers of sizes."""
@@ -116,6 +122,27 @@ def fit_occupation_model(people: DataFrame) -> OccupationModel:
     )
 
 
+def _search_in_place(patterns: DataFrame, postings: DataFrame) -> DataFrame:
+    """Each `pattern` with its `job`, for a model that is broadcast. The shards of large occupations go first."""
+    model = postings.toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, rate = arrays(model, "shard", "rate")
+        shards = [InvertedLists(model.filter(shard == number)) for number in np.unique(shard)[::-1]]
+        for batch in batches:
+            codes = matrix(batch, "codes")
+            known = pc.index_in(codes.ravel(), model["code"].combine_chunks()).fill_null(-1).to_numpy()
+            rates = np.append(rate, 0)[known].reshape(codes.shape)
+            best, to_beat = np.zeros(len(batch), np.int64), np.full(len(batch), -np.inf)
+            for lists in shards:
+                jobs, log_odds = lists.likeliest(codes, rates, to_beat)
+                wins = (log_odds > to_beat) | ((log_odds == to_beat) & (jobs < best))
+                best[wins], to_beat[wins] = jobs[wins], log_odds[wins]
+            yield pa.record_batch({"pattern": batch["id"], "job": best})
+
+    return on_all_cores(materialize(patterns)).mapInArrow(search, "pattern bigint, job bigint")
+
+
 def _with_bounds(patterns: DataFrame, postings: DataFrame) -> DataFrame:
     """Each pattern's `id`, its `codes` with their `rates`, and `bounds` on the log-odds in every shard."""
     extremes = postings.groupBy("shard").agg(F.expr("min(job_rows) least"), F.expr("max(job_rows) most")).collect()
@@ -123,7 +150,7 @@ def _with_bounds(patterns: DataFrame, postings: DataFrame) -> DataFrame:
     tops = postings.groupBy("code", "rate", "shard").agg(F.expr("max(support - log1p(rate * job_rows)) AS top"))
     lists = materialize(tops.groupBy("code", "rate").agg(F.expr("collect_list(struct(shard, top)) AS tops")))
 
-    answers = patterns.select(F.xxhash64("_codes").alias("id"), F.posexplode("_codes").alias("answer", "code"))
+    answers = patterns.select("id", F.posexplode("codes").alias("answer", "code"))
     known = join_lookup(answers, lists, ["code"], spread_by=["id"], how="left").fillna(0.0, "rate")
     whole = known.groupBy("id").agg(F.expr("sort_array(collect_list(struct(answer, code, rate, tops))) AS given"))
     ceiling = "greatest(map_from_entries(one.tops)[own.shard], -log1p(one.rate * own.least))"
