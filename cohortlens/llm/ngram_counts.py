@@ -19,16 +19,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.batches import hashes_of, recut, scrambled, split_runs, total_bytes, unpack, utf8
+from cohortlens.llm.batches import hashes_of, recut, scrambled, small_batches, split_runs, total_bytes, unpack, utf8
 from cohortlens.llm.fm_index import BidirectionalIndex, Extensions, Intervals
 from cohortlens.llm.packets import PACKET, RecordType, Route
 from cohortlens.runtime import materialize, new_run_folder
 
-SHARD_BYTES = 2**23
+SHARD_BYTES = 2**22
 UNKNOWN_LANGUAGE = "und"
 
 # There are 2 ** COUNTER_BITS counters for every shard's worth of text, so each gets about two occurrences by chance.
-COUNTER_BITS = 21
+COUNTER_BITS = 20
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _KINDS = bytes(0 if value in b" \t" else 1 + (value in _BREAKS) for value in range(256))
@@ -81,11 +81,12 @@ def _bucketed(shards: DataFrame, n_addresses: int) -> Iterator[DataFrame]:
     """The shards, stored in the shared folder as a bucketed table, so that meeting them never shuffles an index."""
     spark, name = shards.sparkSession, f"fm_index_{uuid.uuid4().hex}"
     options = {"path": new_run_folder(spark, "fm-index"), "compression": "none", "maxRecordsPerFile": 1}
-    shards.write.bucketBy(min(n_addresses, _MAX_TABLE_BUCKETS), "address").saveAsTable(name, "parquet", **options)
-    try:
-        yield spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
+    with small_batches(spark):
+        shards.write.bucketBy(min(n_addresses, _MAX_TABLE_BUCKETS), "address").saveAsTable(name, "parquet", **options)
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")
 
 
 def _index_shards(route: Route, depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
