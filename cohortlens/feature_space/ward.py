@@ -4,7 +4,7 @@ Two clusters that are each other's cheapest partner are joined in the final tree
 (Murtagh 1983). In many dimensions most clusters lie near the border of their tile, so each pass has two halves. First
 every tile makes the merges that are lower than anything beyond its walls could be. Then the survivors ask those tiles
 whose bounding boxes could hold a cheaper partner, and all mutual pairs merge. The lowest pair of all is always mutual,
-so every pass makes progress; typically it takes away a quarter of the clusters.
+so every pass makes progress; in six dimensions it takes away about a sixth of the clusters.
 
 A cluster is named by its smallest id. Equal heights go to the smallest left name, then the smallest right name.
 """
