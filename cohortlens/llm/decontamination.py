@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.batches import lists, offsets_of, over_texts, per_worker, record, spans, utf8
+from cohortlens.llm.tables import hashable_columns
 from cohortlens.llm.wu_manber import PatternSet
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.running import RunningSum, with_running_sums
@@ -39,15 +40,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     The texts are never copied, and are shuffled only if those hits are too many to broadcast.
     """
     searches = _searches(benchmark, window_words)
-    found, original = next(searches), docs.columns
+    found, varying = next(searches), hashable_columns(docs)
     hit_spans, item_ids = found["hit_spans"], found["item_ids"]
     # Longer than any column's name, so that it clashes with none.
-    key, more = (name + "_" * max(map(len, original)) for name in ("digest", "hits"))
+    key, more = (name + "_" * max(map(len, docs.columns)) for name in ("digest", "hits"))
     if other_hits := [_hits(docs, search) for search in searches]:
         lists_of = (F.flatten(F.collect_list(name)).alias(name) for name in ("hit_spans", "item_ids"))
         by_text = reduce(DataFrame.union, other_hits).groupBy(F.col("digest").alias(key))
         docs = docs.withColumn(key, _digest())
-        docs = join_lookup(docs, materialize(by_text.agg(F.struct(*lists_of).alias(more))), [key], original, "left")
+        docs = join_lookup(docs, materialize(by_text.agg(F.struct(*lists_of).alias(more))), [key], varying, "left")
         hit_spans = F.coalesce(_merged(F.concat(hit_spans, f"{more}.hit_spans")), hit_spans)
         item_ids = F.coalesce(F.concat(item_ids, f"{more}.item_ids"), item_ids)
     listed = F.sort_array(F.array_distinct(F.array_compact(item_ids)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.names import column
 from cohortlens.llm.batches import SLICE_BYTES, lists, offsets_of, record, recut, slices, total_bytes, unpack, utf8
 from cohortlens.llm.de_bruijn import repeated_paths
+from cohortlens.llm.tables import hashable_columns
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
@@ -50,7 +51,7 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = 20) -> DataFrame:
 
     occurrences = repeated_paths(texts, window_words, n_bytes).occurrences
     repeats = _without(occurrences.where(_IS_LATER), _false_edges(texts, occurrences, window_words))
-    marked = join_lookup(rows, materialize(repeats), ["doc"], spread_by=list(carried), how="left")
+    marked = join_lookup(rows, materialize(repeats), ["doc"], spread_by=hashable_columns(rows), how="left")
     result_type = ", ".join(f"{name} {data_type}" for name, data_type in ADDED_COLUMNS.items())
     cut = marked.withColumn("cut", F.arrow_udf(_cutter(window_words), result_type)(utf8("text"), "bounds"))
     result = cut.select(*(F.col(alias).alias(name) for alias, name in carried.items()), "cut.*")
@@ -66,7 +67,7 @@ def _numbered(rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     rows = rows.withColumn("identity", F.struct("doc_id", F.sha2(utf8("text"), 256).alias("digest")))
     numbers = with_row_index(materialize(rows.select("identity.*").distinct()), ["doc_id", "digest"], "doc")
     lookup = materialize(numbers.select(F.struct("doc_id", "digest").alias("identity"), "doc"))
-    rows = join_lookup(rows, lookup, ["identity"], spread_by=rows.columns).drop("identity")
+    rows = join_lookup(rows, lookup, ["identity"], spread_by=hashable_columns(rows)).drop("identity")
     return rows, rows.select("doc", utf8("text").alias("text")).dropDuplicates(["doc"]), n_bytes
 
 

@@ -44,3 +44,8 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 def in_fold(fold: int) -> Column:
     """Whether the CRC-32 of `doc_id`, as text, puts a row into this one of five folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % N_FOLDS).eqNullSafe(fold)
+
+
+def hashable_columns(docs: DataFrame) -> list[str]:
+    """The columns by which equal texts can be dealt to several tasks. Spark has no hash for maps."""
+    return [name for name, data_type in docs.dtypes if "map<" not in data_type]

@@ -30,7 +30,8 @@ def by_definition(rows, k):
 
 
 def found(spark, rows, k):
-    result = tuples(remove_repeated_spans(corpus(spark, rows), k), "doc_id", "n_words", "n_removed", "kept_text")
+    docs = corpus(spark, rows).withColumn("metadata", F.create_map(F.lit("kind"), F.lit("test")))
+    result = tuples(remove_repeated_spans(docs, k), "doc_id", "n_words", "n_removed", "kept_text")
     return sorted(((*row[:3], row[3].encode().split()) for row in result), key=repr)
 
 
