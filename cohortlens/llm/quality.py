@@ -19,10 +19,6 @@ from cohortlens.sources.parameters import load_parameters, save_parameters
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
 
-# A learner holds its share of the examples in memory. There are enough learners for both limits.
-ROWS_PER_LEARNER = 2_000
-BYTES_PER_LEARNER = 32 * 2**20
-
 # Runs of ASCII punctuation are words of their own, and case is kept: both tell prose from junk.
 _BYTE_KINDS = bytes(
     0 if chr(value) in string.whitespace else 2 if chr(value) in string.punctuation else 1 for value in range(256)
@@ -78,7 +74,7 @@ class Ftrl:
     """Settings of FTRL-Proximal. Its state is two rows: `z`, and `n`, the sum of squared gradients, per column.
 
     Learners pass over their shares of the examples for at least `updates` steps, then average their states, and do so
-    `averagings` times.
+    `averagings` times. A learner holds its share in memory, so there are enough learners for both limits on it.
     """
 
     alpha: float = 8.0
@@ -87,6 +83,8 @@ class Ftrl:
     l2: float = 0.02
     updates: int = 4000
     averagings: int = 2
+    rows_per_learner: int = 2_000
+    bytes_per_learner: int = 32 * 2**20
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         """The regularised leader: the weights that do best on all gradients so far. Most are exactly zero."""
@@ -132,7 +130,7 @@ class QualityClassifier:
         examples = materialize(texts.groupBy("rank", "label").agg(F.min("text").alias("text")))
 
         n_rows, n_bytes = measured_size(examples)
-        n_learners = math.ceil(max(n_rows / ROWS_PER_LEARNER, n_bytes / BYTES_PER_LEARNER))
+        n_learners = math.ceil(max(n_rows / ftrl.rows_per_learner, n_bytes / ftrl.bytes_per_learner))
         state = np.zeros((2, features.size))
         for _ in range(ftrl.averagings if n_learners else 0):
             state = state + _mean_change(examples, n_learners, features, ftrl, state)

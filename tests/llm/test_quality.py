@@ -42,14 +42,13 @@ def test_updates_follow_the_published_rule():
     assert np.allclose(state, [z, n])
 
 
-def test_word_order_alone_can_be_learned_by_several_learners(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(quality, "ROWS_PER_LEARNER", 100)
+def test_word_order_alone_can_be_learned_by_several_learners(spark, tmp_path):
     # Made-up junk that has the same words as the good texts, in another order.
     rows = [(n, prose(n, 20) + (" up on down" if n % 2 else " down on up") * 4) for n in range(1000, 1600)]
     unusable = [(1500, None), (2, 1), (1501, 7), (None, 0)]
     labels = from_records(spark, [(n, n % 2) for n in range(1000, 1400)] * 2 + unusable, LABELS)
     docs = corpus(spark, [*rows, *odd_rows()], "score predicted label rank quality")
-    QualityClassifier.fit(docs, labels, max_rows=300).save(spark, str(tmp_path))
+    QualityClassifier.fit(docs, labels, max_rows=300, ftrl=Ftrl(rows_per_learner=100)).save(spark, str(tmp_path))
 
     model = QualityClassifier.load(spark, str(tmp_path))
     scored = tuples(model.classify(docs), "doc_id", "text", "score", "predicted")
@@ -62,7 +61,6 @@ def test_word_order_alone_can_be_learned_by_several_learners(spark, tmp_path, mo
 
 
 def test_few_long_texts_are_shared_among_learners_by_their_bytes(spark, monkeypatch):
-    monkeypatch.setattr(quality, "BYTES_PER_LEARNER", 50_000)
     learn = quality._learn
 
     def learn_within_memory(features, ftrl, start, examples):
@@ -73,7 +71,8 @@ def test_few_long_texts_are_shared_among_learners_by_their_bytes(spark, monkeypa
     monkeypatch.setattr(quality, "_learn", learn_within_memory)
     # Made-up junk: long texts of nonsense words.
     docs = corpus(spark, [(n, prose(n, 1000) if n % 2 else prose(n, 1000, "bax dul fep gor")) for n in range(80)])
-    model = QualityClassifier.fit(docs, from_records(spark, [(n, n % 2) for n in range(60)], LABELS))
+    labels = from_records(spark, [(n, n % 2) for n in range(60)], LABELS)
+    model = QualityClassifier.fit(docs, labels, ftrl=Ftrl(bytes_per_learner=50_000))
     assert sorted(tuples(model.keep_accepted(docs), "doc_id")) == [(n,) for n in range(1, 80, 2)]
 
 
