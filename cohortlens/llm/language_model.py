@@ -231,7 +231,8 @@ def _encoded(docs: DataFrame, is_training: Column, words: DataFrame) -> DataFram
     listed = rare.groupBy("row").agg(F.expr("collect_list(place) rare_places"), F.expr("collect_list(unit) rare_units"))
     encoded = found.drop("rare_words").join(listed, "row", "left").drop("row")
     encoded.write.partitionBy("phase").parquet(path, compression="zstd")
-    return spark.read.schema(encoded.schema).parquet(path)
+    # The files are small, and few tokens at a time would leave the network too few lanes.
+    return spark.read.schema(encoded.schema).parquet(path).coalesce(max(found.rdd.getNumPartitions(), 1))
 
 
 def _look_up(known: pa.Array, their_units: np.ndarray, texts: pa.Array) -> pa.Array:

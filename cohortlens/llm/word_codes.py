@@ -1,9 +1,14 @@
 """Binary codes that let a network of bounded size read and predict any number of words (after Oda et al. 2017)."""
 
+from functools import cached_property
+
 import numpy as np
 
 from cohortlens.llm.batches import offsets_of
 
+# The shares of this many of the highest bits are worked out once and looked up.
+TABLED_BITS = 14
+
 
 class WordCodes:
     """Words numbered from 0, as leaves of the tree in which the bits of a number choose the branches.
@@ -15,6 +20,7 @@ class WordCodes:
         self._bounds = offsets_of(run_lengths).astype(float)
         self._mass_before = np.append(0, np.cumsum(run_masses * run_lengths))
         self.n_bits = max(int(self._bounds[-1]) - 1, 0).bit_length()
+        self._n_low_bits = max(self.n_bits - TABLED_BITS, 0)
 
     def signs(self, numbers: np.ndarray) -> np.ndarray:
         """The bits of each word as -1 or 1, lowest first."""
@@ -23,12 +29,32 @@ class WordCodes:
 
     def branch_shares(self, numbers: np.ndarray) -> np.ndarray:
         """For each bit of each word, how much of the mass that agrees on all higher bits agrees on this one too."""
-        sizes = 1 << np.arange(self.n_bits + 1)[:, None]
-        distinct, places = np.unique(numbers, return_inverse=True)
-        firsts = distinct.astype(np.int64) & -sizes
+        n_low, shares = self._n_low_bits, np.full((len(numbers), self.n_bits), 0.5, np.float32)
+        shares[:, n_low:] = self._upper_shares[numbers >> n_low]
+        # Below the table, the branches are even wherever all words have the same mass.
+        uneven = np.flatnonzero(self._holds_several_runs[numbers >> n_low])
+        shares[uneven, :n_low] = self._shares(numbers[uneven], range(n_low + 1))
+        return shares
+
+    @cached_property
+    def _upper_shares(self) -> np.ndarray:
+        return self._shares(self._block_starts, range(self._n_low_bits, self.n_bits + 1)).astype(np.float32, order="C")
+
+    @cached_property
+    def _holds_several_runs(self) -> np.ndarray:
+        first, last = self._block_starts, self._block_starts + 2**self._n_low_bits - 1
+        return np.searchsorted(self._bounds, first, "right") != np.searchsorted(self._bounds, last, "right")
+
+    @property
+    def _block_starts(self) -> np.ndarray:
+        return np.arange(0, int(self._bounds[-1]), 2**self._n_low_bits)
+
+    def _shares(self, numbers: np.ndarray, levels: range) -> np.ndarray:
+        sizes = 1 << np.array(levels)[:, None]
+        firsts = numbers & -sizes
         before, through = (np.interp(ends, self._bounds, self._mass_before) for ends in (firsts, firsts + sizes))
         masses = through - before
-        return (masses[:-1] / masses[1:]).T[places]
+        return (masses[:-1] / masses[1:]).T
 
 
 NO_CODES = WordCodes(np.zeros(0), np.zeros(0, np.int64))

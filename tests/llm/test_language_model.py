@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from cohortlens.llm import language_model
+from cohortlens.llm import language_model, word_codes
 from cohortlens.llm.batches import offsets_of, small_batches
 from cohortlens.llm.gru import END, RARE, Architecture, Learner, Network
 from cohortlens.llm.language_model import LanguageModel
@@ -94,7 +94,9 @@ def test_the_probabilities_of_all_codes_add_up_to_one():
     assert len(set(lifts)) == 7
 
 
-def test_words_with_codes_are_read_and_predicted_as_defined():
+@pytest.mark.parametrize("tabled_bits", [0, 2, 14])
+def test_words_with_codes_are_read_and_predicted_as_defined(monkeypatch, tabled_bits):
+    monkeypatch.setattr(word_codes, "TABLED_BITS", tabled_bits)
     network, docs = coded_network(), documents(0, 40, 300)
     found = network.log_likelihoods(np.concatenate(docs), offsets_of([len(doc) for doc in docs]))
     assert np.allclose(found, [log_likelihood(network, doc, [3.5] * 2 + [1.5] * 5) for doc in docs], rtol=1e-6)
