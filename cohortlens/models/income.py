@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import constant
 from cohortlens.models.features import answer_value, is_holdout, value_code
+from cohortlens.operators import joins
 from cohortlens.operators.census import UNKNOWN, income_label
-from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.reshape import stack_categories
 from cohortlens.operators.running import RunningSum, with_running_sums
 from cohortlens.runtime import materialize
@@ -29,6 +29,7 @@ PREDICTORS = [name for name in CENSUS_ANSWERS if name != "income"]
 _PRIOR_PEOPLE = 20
 
 _SCORECARD = "answer string, value string, points double"
+_BYTES_PER_VALUE = 24
 _POINTS = [f"_{name}_points" for name in PREDICTORS]
 
 
@@ -90,11 +91,14 @@ class IncomeModel:
         return scored.withColumn("predicted", F.expr("int(probability >= 0.5)"))
 
     def _with_points(self, rows: DataFrame, value: Callable[[str], Column], spread_by: Sequence[str]) -> DataFrame:
-        lookup = self.scorecard.select(value_code(F.col("answer"), F.col("value")), "points")
+        """One broadcast of a small scorecard serves all answers. A large one is sized and joined answer by answer."""
+        max_bytes = self.n_values * _BYTES_PER_VALUE
         rows = rows.withColumns({f"_{name}_code": value_code(F.lit(name), value(name)) for name in PREDICTORS})
         for name, points in zip(PREDICTORS, _POINTS):
             code = f"_{name}_code"
-            rows = join_lookup(rows, lookup.toDF(code, points), [code], spread_by, how="left", at_most=self.n_values)
+            own = F.lit(True) if max_bytes <= joins.BROADCAST_BYTES else F.col("answer") == name
+            lookup = self.scorecard.where(own).select(value_code(F.col("answer"), F.col("value")), "points")
+            rows = joins.join_lookup(rows, lookup.toDF(code, points), [code], spread_by, "left", max_bytes=max_bytes)
         return rows.fillna(0.0, _POINTS)
 
 

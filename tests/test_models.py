@@ -138,3 +138,15 @@ def test_models_without_anything_to_learn_from(spark, awkward_dir):
     probabilities = income.IncomeModel.fit(holdout).score(holdout).select("probability").distinct()
     assert_same_rows(probabilities, [(0.5,)])
     assert occupation.fit_occupation_model(holdout).predict(holdout).where("predicted_occupation IS NOT NULL").isEmpty()
+
+
+def test_only_answers_with_many_values_are_shuffled_for(spark, tiny_dir, monkeypatch, capsys):
+    people = with_many_educations(spark, tiny_dir, 2000)
+    model = income.IncomeModel.fit(people)
+    expected = model.score(people)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 12_000)
+    scored = model.score(people)
+    scored.explain()
+    # Of the twelve answers, education and occupation have many values.
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
+    assert_same_rows(scored, expected)
