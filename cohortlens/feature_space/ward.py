@@ -11,18 +11,21 @@ A cluster is named by its smallest id. Equal heights go to the smallest left nam
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.feature_space.vectors import VectorSet
+from cohortlens.functions.literals import constant
 from cohortlens.operators.joins import join_lookup
 from cohortlens.operators.running import with_row_index
 from cohortlens.runtime import materialize
+from cohortlens.segmentation.points import stack_labellings
 from cohortlens.spatial.partners import PARTNER_COLUMNS, Marked, Pricing, across_tiles
 from cohortlens.spatial.tasks import arrays, as_lists, matrix, with_arrays
 from cohortlens.spatial.tiles import KdPartition
@@ -39,7 +42,7 @@ def _squared_height(squared_distance: np.ndarray, mark: np.ndarray, other_mark:
     return (bits + 2 ** (_NOISY_BITS - 1) & -(2**_NOISY_BITS)).view(float)
 
 
-_WARD = Pricing(_squared_height)
+WARD_COST = Pricing(_squared_height)
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ class WardTree:
             if partition.n_tiles == 1:
                 break
             survivors = tiles.where("left_size = 0").drop("left_size").withColumn("mark", 1 / F.col("weight"))
-            joined = materialize(_merge_mutual(across_tiles(survivors, partition.n_tiles, points.n_dims, _WARD)))
+            joined = materialize(_merge_mutual(across_tiles(survivors, partition.n_tiles, points.n_dims, WARD_COST)))
             merges.append(joined.where("merge IS NOT NULL").select("merge.*"))
             clusters, n_clusters = joined.drop("merge"), joined.count()
         unordered = reduce(DataFrame.unionByName, merges).withColumn("height", F.sqrt("cost")).drop("cost")
@@ -97,6 +100,24 @@ class WardTree:
         labels = join_lookup(links, numbers, ["name"], ["id"], at_most=k).selectExpr("id", "int(cluster) AS cluster")
         return self.points.points.join(labels, "id")
 
+    def cuts(self, ks: Sequence[int]) -> DataFrame:
+        """`clusters` for each k, which is its `labelling`. Only the finest is traced; the others join its clusters."""
+        if min(ks) < 1:
+            raise ValueError("A cut has at least one cluster")
+        finest, top = materialize(self.clusters(max(ks))), self.dendrogram(max(ks)).collect()
+        ends = [name for merge in top for name in (merge.left_id, merge.right_id)]
+        part_of = dict(finest.where(F.col("id").isin(ends)).select("id", "cluster").collect())
+
+        def cluster(k: int) -> Column:
+            first_part = np.arange(len(top) + 1)
+            for merge in top:
+                if merge.n_clusters >= k:
+                    joined = first_part[[part_of[merge.left_id], part_of[merge.right_id]]]
+                    first_part[first_part == joined.max()] = joined.min()
+            return F.get(constant(np.unique(first_part, return_inverse=True)[1].tolist(), "array<int>"), "part")
+
+        return stack_labellings(finest.withColumnRenamed("cluster", "part"), {k: cluster(k) for k in ks}).drop("part")
+
 
 def _copy_merges(points: VectorSet) -> DataFrame:
     """The points of a site join its first point one by one, at height 0."""
@@ -135,7 +156,7 @@ def _merge_within_tile(partition: KdPartition, clusters: pa.Table) -> pa.Table:
         return cost[rows] < _squared_height(np.square(partition.clearance(tile, centres[rows])), 1 / size[rows], 1)
 
     while len(searching):
-        best, cost[searching] = _WARD.cheapest(marked(searching), marked(live))
+        best, cost[searching] = WARD_COST.cheapest(marked(searching), marked(live))
         partner[searching] = live[best]
         left = live[(partner[partner[live]] == live) & (live < partner[live])]
         left = left[is_safe(left) & is_safe(partner[left])]

@@ -4,6 +4,7 @@ Joining clusters of sizes a and b costs the height sqrt(2ab / (a + b)) times the
 criterion is reducible: two clusters that are each other's cheapest partner are joined in the final tree, whatever
 happens elsewhere (Murtagh 1983). So each pass cuts the plane into tiles, and each tile makes the merges that no
 cluster beyond its border could undercut. The survivors, a small fraction, go into the next pass with other borders.
+If no tile can prove any merge, the pass instead looks for partners across all borders, so the tree is always finished.
 
 A cluster is named by its smallest id. Equal heights go to the smallest left name, then the smallest right name.
 """
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.feature_space.ward import WARD_COST
 from cohortlens.functions.literals import constant
 from cohortlens.functions.numbers import interval_number
 from cohortlens.functions.predicates import first_match
@@ -29,6 +31,7 @@ from cohortlens.runtime import materialize, shuffle_width
 from cohortlens.segmentation.points import PointSet
 from cohortlens.segmentation.tiling import Tiling
 from cohortlens.segmentation.ward_merging import MERGE_OUTCOME, merge_mutual_partners
+from cohortlens.spatial.partners import cheapest_partners
 from cohortlens.spatial.tasks import arrays
 
 # Tiles hold between these many clusters. Small tiles keep more cores busy; large ones have less border.
@@ -37,7 +40,6 @@ MAX_TILE_CLUSTERS = 32768
 
 # A pass sees across borders up to this multiple of the typical merge height in the densest tile.
 _HORIZON_FACTOR = 16
-_MAX_IDLE_PASSES = 32
 
 _MERGE_ORDER = ["height", "left_id", "right_id"]
 
@@ -61,7 +63,7 @@ class WardTree:
     def fit(cls, points: PointSet) -> WardTree:
         """Merge until one cluster is left."""
         clusters, n_clusters, horizon = points.sites, points.n_sites, 0.0
-        passes, n_idle = [], 0
+        passes = []
         while True:
             tiling = Tiling.fit(clusters, n_clusters, _tile_count(clusters, n_clusters), variant=len(passes))
             passes.append(materialize(_merge_in_tiles(clusters, tiling, horizon)))
@@ -70,9 +72,12 @@ class WardTree:
             survivors = passes[-1].where("left_id IS NULL")
             tiles = survivors.groupBy("tile").agg(F.count("*").alias("n"), F.expr("approx_percentile(height, 0.5) h"))
             n_left, typical_height = tiles.agg(F.sum("n"), F.min("h")).collect()[0]
-            n_idle = n_idle + 1 if n_left == n_clusters else 0
-            if n_idle == _MAX_IDLE_PASSES:
-                raise RuntimeError(f"Ward merging is stuck at {n_clusters} clusters that differ only by rounding error")
+            if n_left == n_clusters:
+                passes[-1] = materialize(_merge_across_borders(clusters, n_clusters))
+                survivors = passes[-1].where("left_id IS NULL")
+                n_left = survivors.count()
+                if n_left == n_clusters:
+                    raise ValueError("The points lie too far apart for their distances to be computed")
             clusters = survivors.selectExpr("id", "centre_x AS x", "centre_y AS y", "size AS weight")
             n_clusters, horizon = n_left, _HORIZON_FACTOR * typical_height
 
@@ -146,6 +151,31 @@ def _tile_count(clusters: DataFrame, n_clusters: int) -> int:
     return max(to_use_all_cores, math.ceil(n_clusters / MAX_TILE_CLUSTERS))
 
 
+def _merge_across_borders(clusters: DataFrame, n_clusters: int) -> DataFrame:
+    """A pass that merges all clusters that are each other's cheapest partner. The lowest pair of all always is."""
+    marked = clusters.selectExpr("id", "array(x, y) AS features", "weight", "1D / weight AS mark")
+    member = F.expr("struct(id, features[0] AS x, features[1] AS y, weight, sqrt(cost) AS height)")
+    partnered = cheapest_partners(marked, n_clusters, 2, WARD_COST)
+    partner = F.when(F.col("cost") < math.inf, F.col("partner"))
+    pairs = partnered.groupBy(F.least("id", partner), F.greatest("id", partner))
+    ends = pairs.agg(F.min(member).alias("a"), F.max(member).alias("b"), F.sum("weight").alias("total"))
+    return ends.selectExpr("a", "b", "total", "inline(array_distinct(array(a, b)))").selectExpr(
+        "id",
+        "x",
+        "y",
+        "weight",
+        "0 AS tile",
+        "nullif(a.id, id) AS left_id",
+        "if(id = a.id, 0, a.weight) AS left_size",
+        "if(id = a.id, total, weight) AS size",
+        "height",
+        "a.x + (b.x - a.x) * (b.weight / total) AS centre_x",
+        "a.y + (b.y - a.y) * (b.weight / total) AS centre_y",
+        "a.id AS root",
+        "if(id = a.id, 0, a.weight) AS leaf_offset",
+    )
+
+
 def _merge_in_tiles(clusters: DataFrame, tiling: Tiling, horizon: float) -> DataFrame:
     def merge_tile(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")

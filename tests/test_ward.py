@@ -5,6 +5,7 @@ from cohortlens.segmentation import ward
 from cohortlens.segmentation.grid_summary import GridSummary
 from cohortlens.segmentation.nested import ward_clusters_approx
 from cohortlens.segmentation.points import PointSet
+from cohortlens.segmentation.tiling import Tiling
 from tests import brute_force, shapes
 from tests.comparing import assert_same_rows
 
@@ -56,6 +57,27 @@ def test_a_cut_splits_identical_points_only_when_it_must(spark, xy):
     assert_same_rows(tree.dendrogram(), top)
 
 
+def test_passes_across_borders_give_the_same_tree(spark, small_tiles, monkeypatch):
+    class NoClearance(Tiling):
+        def clearance(self, tile, x, y):
+            return np.full(x.shape, np.inf if self.n_tiles == 1 else 0.0)
+
+    monkeypatch.setattr(ward, "Tiling", NoClearance)
+    xy = shapes.lattice(150)
+    ids, merges, tree = shapes.ids_of(xy).tolist(), brute_force.ward_merges(xy), fit(spark, xy)
+    assert len(tree.passes) > 2
+    expected = [(n, ids[left], ids[right], height, a + b) for n, (left, right, a, b, height) in enumerate(merges)]
+    assert_same_rows(tree.linkage(), expected)
+    assert tree.clusters(7).toPandas().sort_values("id").cluster.tolist() == brute_force.ward_labels(merges, 7).tolist()
+
+
+def test_points_that_differ_only_in_their_last_bits_get_a_whole_tree(spark, small_tiles):
+    xy = np.column_stack([np.full(80, 2.0**60), np.random.default_rng(0).random(80)])
+    ids, merges = shapes.ids_of(xy).tolist(), brute_force.ward_merges(xy)
+    expected = [(n, ids[left], ids[right], height, a + b) for n, (left, right, a, b, height) in enumerate(merges)]
+    assert_same_rows(fit(spark, xy).linkage(), expected)
+
+
 def test_points_must_be_finite(spark):
     with pytest.raises(ValueError, match="finite"):
         fit(spark, [[0, 0], [np.inf, 1]])
