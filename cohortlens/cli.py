@@ -39,6 +39,8 @@ JOBS: dict[str, Job] = {
     "segment-on-all-features": feature_space.segment_shoppers,
     "find-dense-groups": feature_space.find_dense_groups,
     "build-hierarchy": feature_space.build_hierarchy,
+    "compare-on-all-features": feature_space.compare_models,
+    "find-look-alikes": feature_space.find_look_alikes,
     "review-sales": sales.sales_review,
     "monthly-sales": sales.monthly_means,
     "close-gradebooks": gradebooks.gradebook_report,

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.feature_space.neighbours import NeighbourIndex
+from cohortlens.feature_space.vectors import MAX_MAGNITUDE, VectorSet
 from cohortlens.functions.names import columns
-from cohortlens.operators.joins import join_lookup
+from cohortlens.functions.predicates import holds
 from cohortlens.runtime import materialize
 from cohortlens.segmentation.profiles import segment_centroids
 from cohortlens.segmentation.projection import Projection
 from cohortlens.sources.sinks import read_table, saved_files, write_table
 
-# Rows meet the centres in lists of about this many, so no row grows with the number of segments.
-CENTRES_PER_LIST = 1024
-
 _CENTRES = "cluster int, n_points bigint, centre_x double, centre_y double"
-_BYTES_PER_CENTRE = 64
 
 
 @dataclass(frozen=True)
@@ -53,26 +50,25 @@ class SegmentModel:
     def assign(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """For each row's unique `keys`, the `cluster` with the nearest centre, the lowest on a tie, and its `distance`.
 
-        Both are null for a row with unusable features, and if there are no segments.
+        Both are null for a row with unusable features, and if there are no segments. A row is compared only with the
+        centres around it, so there may be any number of them.
         """
-        lists, n_lists, n_segments = self._lists
-        placed = self.projection.place(df, "_x", "_y").select(*columns(keys), "_x", "_y")
-        repeated = placed.withColumn("_list", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))))
-        met = join_lookup(repeated, lists, ["_list"], keys, how="left", max_bytes=n_segments * _BYTES_PER_CENTRE)
-
-        def measured(centre: Column) -> Column:
-            squared = (F.col("_x") - centre["centre_x"]) ** 2 + (F.col("_y") - centre["centre_y"]) ** 2
-            return F.struct(F.sqrt(squared).alias("distance"), centre["cluster"].alias("cluster"))
+        plain_keys = [f"key_{number}" for number in range(len(keys))]
+        placed = self.projection.place(df, "_x", "_y").select(*columns(keys), "_x", "_y").toDF(*plain_keys, "x", "y")
+        size, has_segments = F.greatest(F.abs("x"), F.abs("y")), F.lit(self._index.points.n_sites > 0)
+        in_reach = holds(size < MAX_MAGNITUDE) & has_segments
+        asker = [F.xxhash64(*plain_keys).alias("id"), F.array("x", "y").alias("features")]
+        found = self._index.nearest(placed.where(in_reach).select(*plain_keys, *asker))
+        # From beyond the reach of searches, all centres are equally far to the last digit.
+        is_remote = size.isNotNull() & has_segments
+        remote = [F.when(is_remote, self._lowest_cluster).cast("int"), F.when(is_remote, F.hypot("x", "y"))]
+        assigned = found.select(*plain_keys, F.col("neighbour").cast("int"), "distance")
+        return assigned.union(placed.where(~in_reach).select(*plain_keys, *remote)).toDF(*keys, "cluster", "distance")
 
-        in_list = F.when(F.isnotnull("_x"), F.array_min(F.transform("_centres", measured)))
-        nearest = met.select(*columns(keys), in_list.alias("_nearest")).groupBy(columns(keys))
-        found = nearest.agg(F.min("_nearest").alias("_nearest"))
-        return found.select(*columns(keys), "_nearest.cluster", "_nearest.distance")
+    @cached_property
+    def _index(self) -> NeighbourIndex:
+        return NeighbourIndex(VectorSet.of(self.centres.selectExpr("cluster id", "array(centre_x, centre_y) features")))
 
     @cached_property
-    def _lists(self) -> tuple[DataFrame, int, int]:
-        n_segments = self.centres.count()
-        n_lists = max(1, math.ceil(n_segments / CENTRES_PER_LIST))
-        by_list = self.centres.groupBy(F.pmod(F.hash("cluster"), F.lit(n_lists)).alias("_list"))
-        lists = by_list.agg(F.collect_list(F.struct("cluster", "centre_x", "centre_y")).alias("_centres"))
-        return materialize(lists), n_lists, n_segments
+    def _lowest_cluster(self) -> int | None:
+        return self.centres.agg(F.min("cluster")).first()[0]

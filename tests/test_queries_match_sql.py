@@ -14,7 +14,7 @@ def stated_queries():
     for module_info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         module = importlib.import_module(module_info.name)
         for name, statement in vars(module).items():
-            # The statements of exact silhouettes are compared with their queries' bounds elsewhere.
+            # Statements that give only a part of a result, or what its bounds enclose, are compared elsewhere.
             if name.endswith("_SQL") and not name.startswith("EXACT_"):
                 query = getattr(module, name.removesuffix("_SQL").lower())
                 yield pytest.param(query, statement, id=query.__name__)
