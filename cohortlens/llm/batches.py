@@ -4,7 +4,7 @@ import pickle
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, wraps
 from itertools import pairwise
 from typing import TypeVar
 
@@ -15,6 +15,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.runtime import materialize
+
 T = TypeVar("T")
 
 SLICE_BYTES = 2**21
@@ -54,6 +56,21 @@ def small_batches(spark: SparkSession, batch_bytes: int = SLICE_BYTES) -> Iterat
                 del _sessions_in_use[spark]
 
 
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job, whose first argument is the session, under `small_batches`.
+
+    Its result is stored before the limit ends, as a lazy one would read its texts later, in batches of the usual size.
+    This suits results that are much smaller than the texts.
+    """
+
+    @wraps(job)
+    def bounded(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with small_batches(spark):
+            return materialize(job(spark, *args, **kwargs))
+
+    return bounded
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *args) -> Callable[[], T]:
     """Broadcast `args`, which must be of bounded size, and give tasks a way to get `build(*args)`.
 

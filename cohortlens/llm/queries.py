@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm import decontamination, sentence_pieces, sharding, simhash, web_archives
-from cohortlens.llm.batches import small_batches, utf8
+from cohortlens.llm.batches import in_small_batches, small_batches, utf8
 from cohortlens.llm.collocations import mine_collocations
 from cohortlens.llm.embedding_dedup import near_duplicate_vectors
 from cohortlens.llm.language_model import LanguageModel
@@ -41,11 +41,13 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(stored.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")))
 
 
+@in_small_batches
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents of every encoded length, with totals, quantiles, and what that length keeps as a context limit."""
     return LengthHistogram.of_texts(load_documents(spark, data_dir), tokenizer_path(BYTE_PAIR_TOKENIZER)).report()
 
 
+@in_small_batches
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash of three-word shingles, and its group under links of at most two differing bits."""
     groups = simhash.near_duplicates(load_documents(spark, data_dir), shingle_words=3, max_distance=2)
@@ -79,6 +81,7 @@ FROM referring
 """
 
 
+@in_small_batches
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and which items those are."""
     docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -121,6 +124,7 @@ FROM split LEFT JOIN found USING (id) WHERE NOT is_item
 """
 
 
+@in_small_batches
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score from a classifier that never saw the labels of the held-out fifth."""
     docs = load_documents(spark, data_dir)
@@ -134,6 +138,7 @@ def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
     return QualityClassifier.fit(docs, labels.where(~in_fold(QUALITY_TEST_FOLD)))
 
 
+@in_small_batches
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
     return sentence_pieces.round_trip(load_documents(spark, data_dir), tokenizer_path(SENTENCE_PIECE_MODEL)).select(

@@ -9,6 +9,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.llm.batches import small_batches
 from cohortlens.llm.decontamination import drop_contaminated
 from cohortlens.llm.queries import fit_quality_classifier
 from cohortlens.llm.sentence_pieces import encode_pieces
@@ -57,13 +58,14 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the data folder's documents, and return the last one's table.
 
     Each result is stored as Parquet at `<output>/<stage name>` and read from there by the next stage. `output` is a
-    new folder, by default in the shared one.
+    new folder, by default in the shared one. All stages read their texts in small batches.
     """
     output = output or new_run_folder(spark, "corpus")
     docs = load_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+    with small_batches(spark):
+        for name, stage in STAGES:
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
+            docs = spark.read.parquet(f"{output}/{name}")
     return docs
 
 

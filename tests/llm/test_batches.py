@@ -5,7 +5,7 @@ from contextlib import ExitStack
 import pyarrow as pa
 import pytest
 
-from cohortlens.llm.batches import recut, small_batches
+from cohortlens.llm.batches import in_small_batches, recut, small_batches
 
 
 def test_batches_are_small_within_the_block_and_as_before_after_it_fails(spark):
@@ -41,3 +41,16 @@ def test_overlapping_uses_keep_their_limits_and_leave_the_session_as_it_was(spar
 def test_recut_batches_do_not_depend_on_the_given_ones(rows_per_batch):
     rows = pa.table({"text": [b"x" * length for length in (2, 2, 2, 2, 500, 0, 22, 0)]})
     assert [len(batch) for batch in recut(rows.to_batches(rows_per_batch), "text", 30)] == [3, 2, 2, 1]
+
+
+def test_a_job_in_small_batches_has_read_its_texts_when_it_returns(spark):
+    def batch_sizes(spark):
+        def measure(batches):
+            return (pa.record_batch({"n_rows": [len(batch)]}) for batch in batches)
+
+        texts = spark.range(0, 100, numPartitions=1).selectExpr("repeat(string(id % 10), 100000) AS text")
+        return texts.mapInArrow(measure, "n_rows bigint")
+
+    sizes = [row.n_rows for row in in_small_batches(batch_sizes)(spark).collect()]
+    assert sum(sizes) == 100 and max(sizes) <= 22
+    assert batch_sizes(spark).collect() == [(100,)]
