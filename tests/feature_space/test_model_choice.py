@@ -62,7 +62,8 @@ def test_the_whole_comparison(spark, tiny_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "query", [queries.feature_space_ward_sweep, queries.feature_space_dbscan_grid, queries.feature_space_model_comparison]
+    "query",
+    [queries.feature_space_ward_sweep, queries.feature_space_dbscan_grid, queries.feature_space_model_comparison],
 )
 def test_without_customers(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
