@@ -29,3 +29,9 @@ def assert_is_cut(labelled, k):
 
 def test_a_coarse_cut_has_a_short_size_estimate(tree):
     assert_is_cut(tree.clusters(3), 3)
+
+
+def test_the_linkage_has_a_short_size_estimate(tree):
+    heights = [row.height for row in sorted(tree.linkage().collect())]
+    assert heights == pytest.approx([merge[-1] for merge in brute_force.ward_merges(POINTS)])
+    assert digits_of_size_estimate(tree.linkage()) < 60
