@@ -35,3 +35,7 @@ def test_the_linkage_has_a_short_size_estimate(tree):
     heights = [row.height for row in sorted(tree.linkage().collect())]
     assert heights == pytest.approx([merge[-1] for merge in brute_force.ward_merges(POINTS)])
     assert digits_of_size_estimate(tree.linkage()) < 60
+
+
+def test_several_cuts_have_a_short_size_estimate(tree):
+    assert_is_cut(tree.cuts([2, 5, 12]).where("labelling = 5"), 5)
