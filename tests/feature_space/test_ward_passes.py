@@ -39,3 +39,7 @@ def test_the_linkage_has_a_short_size_estimate(tree):
 
 def test_several_cuts_have_a_short_size_estimate(tree):
     assert_is_cut(tree.cuts([2, 5, 12]).where("labelling = 5"), 5)
+
+
+def test_a_cut_into_many_small_clusters_has_a_short_size_estimate(tree):
+    assert_is_cut(tree.clusters(24), 24)
