@@ -50,3 +50,13 @@ def test_batches_are_labelled_exactly_as_single_rows_are(spark):
     models = {2: kmeans.KMeansModel(centres[:2], [0, 1], 0.0), 3: kmeans.KMeansModel(centres, [2, 1, 0], 0.0)}
     by_row = kmeans.label_with_each(sites, models).collect()
     assert sorted(kmeans.label_sites(sites, models).collect()) == sorted(by_row)
+
+
+def test_tiny_clusters_around_a_large_one_are_measured_together(spark, small_tiles, nothing_fits, monkeypatch):
+    monkeypatch.setattr(cluster_cells, "SITES_PER_CELL", 4)
+    n_apart = count_places(spark, monkeypatch, "total_distances")
+    points, labels = clouds.blobs(3000, n_dims=4), np.minimum(np.arange(3000) // 4, 150)
+    found = silhouette_bounds(Clusters.of(clouds.vector_table(spark, points, labels))).first()
+    exact = brute_force.silhouettes(points, labels).mean()
+    assert found.silhouette_low < exact < found.silhouette_high < found.silhouette_low + 0.005
+    assert found.silhouette == pytest.approx(exact, abs=5e-4) and n_apart.value == 0
