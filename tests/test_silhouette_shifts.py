@@ -28,3 +28,18 @@ def test_no_step_chains_python_workers(spark, monkeypatch):
     found = mean_silhouettes(shapes.points_table(spark, XY, ONE_LARGE_AMONG_TINY))
     assert found == pytest.approx([brute_force.silhouettes(XY, ONE_LARGE_AMONG_TINY).mean()], abs=1e-9)
     assert max(plan.count("InArrow") for plan in plans) == 1
+
+
+def test_a_large_cluster_is_measured_in_bounded_shifts(spark, monkeypatch):
+    monkeypatch.setattr(site_bounds, "SITES_PER_SHIFT", 100)
+    monkeypatch.setattr(site_bounds, "SITES_PER_MIXED_SHIFT", 50)
+    n_in_small_shifts, rival_pairs = spark.sparkContext.accumulator(0), site_bounds.rival_pairs
+
+    def counting(places, *rest):
+        n_in_small_shifts.add(len(places) if len(places) <= 150 else 0)
+        return rival_pairs(places, *rest)
+
+    monkeypatch.setattr(site_bounds, "rival_pairs", counting)
+    found = mean_silhouettes(shapes.points_table(spark, XY, ONE_LARGE_AMONG_TINY))
+    assert found == pytest.approx([brute_force.silhouettes(XY, ONE_LARGE_AMONG_TINY).mean()], abs=1e-9)
+    assert n_in_small_shifts.value == len(XY)
