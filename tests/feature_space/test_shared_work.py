@@ -60,3 +60,16 @@ def test_tiny_clusters_around_a_large_one_are_measured_together(spark, small_til
     exact = brute_force.silhouettes(points, labels).mean()
     assert found.silhouette_low < exact < found.silhouette_high < found.silhouette_low + 0.005
     assert found.silhouette == pytest.approx(exact, abs=5e-4) and n_apart.value == 0
+
+
+def test_overlapping_clusters_get_narrow_bounds_however_the_table_is_split(spark, monkeypatch):
+    monkeypatch.setattr(cluster_cells, "SITES_PER_CELL", 4)
+    n_single = count_places(spark, monkeypatch, "total_distance_bounds")
+    points, labels = clouds.blobs(4500, n_dims=4), np.arange(4500) % 3
+    table = clouds.vector_table(spark, points, labels)
+    found, again = (silhouette_bounds(Clusters.of(table.repartition(n), are_sites=True)).first() for n in (2, 5))
+    assert found.silhouette_low < brute_force.silhouettes(points, labels).mean() < found.silhouette_high
+    assert found.silhouette_high - found.silhouette_low < 0.005
+    assert tuple(again) == pytest.approx(tuple(found), abs=1e-9)
+    # Without blocks, every site measures to all three clusters in both runs.
+    assert n_single.value < 3 * len(points)
