@@ -1,5 +1,6 @@
 """What a table holds and lacks: shape, types, duplicates and missing cells. NaN counts as missing."""
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,8 +11,15 @@ from cohortlens.functions.missing import any_null, count_true
 from cohortlens.functions.names import column, columns
 from cohortlens.operators.cleaning import comparable_columns, nans_to_nulls
 from cohortlens.operators.reshape import per_column
+from cohortlens.runtime import materialize
 from cohortlens.sources.records import from_records
 
+# Duplicates are counted in tasks of about this many rows, however large the table's files are.
+ROWS_PER_COUNT = 500_000
+
+# A sample sizes those tasks and finds very common records, which never affects a result.
+_SAMPLED_PER_COUNT = 200
+
 # A sketch of 2**14 hashes is exact up to that many values; beyond, its standard error is 0.8%.
 _SKETCH_BITS = 14
 _SKETCH_MERGE_GROUPS = 256
@@ -67,12 +75,32 @@ def duplicate_count(df: DataFrame, cols: Sequence[str] | None = None) -> DataFra
 
     Rows are compared on `cols`, by default on all columns, and missing cells equal each other.
     """
-    records = nans_to_nulls(df).groupBy(columns(df.columns if cols is None else cols)).agg(F.count("*").alias("_n"))
-    return records.selectExpr(
-        "coalesce(sum(_n), 0) AS n_rows",
-        "count(*) AS n_distinct",
-        "coalesce(sum(_n - 1), 0) AS n_duplicates",
-        "count_if(_n > 1) AS n_repeated",
+    compared = columns(df.columns if cols is None else cols)
+    names = [f"cell_{position}" for position in range(len(compared))]
+    rows, record = nans_to_nulls(df).select(compared).toDF(*names), F.struct(*names)
+    sample = rows.sample(fraction=min(_SAMPLED_PER_COUNT / ROWS_PER_COUNT, 1.0), seed=0)
+    seen = materialize(sample.groupBy(record.alias("common")).count())
+    is_common = F.col("count") > _SAMPLED_PER_COUNT / 2
+    n_sampled, n_common = seen.agg(F.sum("count"), F.count_if(is_common)).first()
+
+    # The copies of a very common record are counted apart for each partition they come from, and added up afterwards.
+    if n_common:
+        rows = rows.join(F.broadcast(seen.where(is_common)), record == F.col("common"), "left")
+    source = F.when(F.isnotnull("common"), F.spark_partition_id()) if n_common else F.lit(None).cast("int")
+    rows, keys = rows.select(*names, source.alias("source")), [*names, "source"] if n_common else names
+    if (n_sampled or 0) > _SAMPLED_PER_COUNT:
+        # Shuffling first keeps Spark from holding all records of a file in one task's hash table.
+        n_tasks = max(math.ceil(n_sampled / _SAMPLED_PER_COUNT), df.sparkSession.sparkContext.defaultParallelism)
+        rows = rows.repartition(n_tasks, *keys)
+    counted = rows.groupBy(keys).agg(F.count("*").alias("n"), F.count("source").alias("n_apart"))
+    sums = counted.groupBy(F.when(F.col("n_apart") > 0, record).alias("common")).agg(
+        F.expr("sum(n) AS n"), F.expr("count(*) AS n_groups"), F.expr("count_if(n > 1) AS n_large")
+    )
+    return sums.selectExpr(
+        "coalesce(sum(n), 0) AS n_rows",
+        "coalesce(sum(if(common IS NULL, n_groups, 1)), 0) AS n_distinct",
+        "coalesce(sum(n - if(common IS NULL, n_groups, 1)), 0) AS n_duplicates",
+        "coalesce(sum(if(common IS NULL, n_large, int(n > 1))), 0) AS n_repeated",
     )
 
 
