@@ -43,3 +43,14 @@ def test_a_large_cluster_is_measured_in_bounded_shifts(spark, monkeypatch):
     found = mean_silhouettes(shapes.points_table(spark, XY, ONE_LARGE_AMONG_TINY))
     assert found == pytest.approx([brute_force.silhouettes(XY, ONE_LARGE_AMONG_TINY).mean()], abs=1e-9)
     assert n_in_small_shifts.value == len(XY)
+
+
+def test_a_labelling_of_too_many_clusters_for_one_task_is_scored_beside_the_others(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.spatial.tiles.TILE_ROWS", 20)
+    labellings = [np.arange(len(XY)) % 3, ONE_LARGE_AMONG_TINY]
+    in_shifts, rival_pairs = spark.sparkContext.accumulator(0), site_bounds.rival_pairs
+    monkeypatch.setattr(site_bounds, "rival_pairs", lambda xy, *rest: in_shifts.add(len(xy)) or rival_pairs(xy, *rest))
+    few, many = (shapes.points_table(spark, XY, labels) for labels in labellings)
+    found = mean_silhouettes(few.selectExpr("*", "0 AS labelling").union(many.selectExpr("*", "1 AS labelling")))
+    assert found == pytest.approx([brute_force.silhouettes(XY, labels).mean() for labels in labellings], abs=1e-9)
+    assert in_shifts.value == len(XY)
