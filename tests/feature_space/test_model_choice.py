@@ -19,6 +19,18 @@ def test_many_cuts_at_once(spark):
     assert found == {k: brute_force.ward_labels(merges, k).tolist() for k in ks}
 
 
+def test_ward_cuts_repeat_each_site_rather_than_each_point(spark, monkeypatch):
+    n_rows, score = [], model_choice.all_scores
+    monkeypatch.setattr(model_choice, "all_scores", lambda df, **rest: n_rows.append(df.count()) or score(df, **rest))
+    points, ks = clouds.blobs(30).repeat(np.arange(30) % 4 + 1, axis=0), [2, 3, 5]
+    choice, merges = model_choice.choose_ward(clouds.vector_set(spark, points), ks), brute_force.ward_merges(points)
+    cuts = {k: brute_force.ward_labels(merges, k) for k in ks}
+    found = dict(choice.trials.select("k", "silhouette").collect())
+    assert found == pytest.approx({k: brute_force.silhouettes(points, labels).mean() for k, labels in cuts.items()})
+    assert choice.labels.toPandas().sort_values("id").cluster.tolist() == cuts[choice.best["k"]].tolist()
+    assert n_rows == [30 * len(ks)]
+
+
 def test_the_noise_limit_comes_before_the_silhouette(spark):
     tight, loose = np.arange(5) / 100, 0.5 + np.arange(5) / 2
     along = np.concatenate([tight, loose, 50 + tight, 50 + loose])
