@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cohortlens.feature_space.rivals import rival_pairs
 from cohortlens.feature_space.ward import WARD_COST
-from cohortlens.spatial.boxes import LEAF_POINTS, Leaves
+from cohortlens.spatial.boxes import LEAF_POINTS, OUT_OF_REACH, Leaves
 from cohortlens.spatial.partners import Marked
 from tests.feature_space import clouds
 
@@ -17,6 +18,13 @@ def all_squared(places, points):
     return sum(np.square(own[:, None] - others) for own, others in zip(places.T, points.T))
 
 
+@pytest.fixture
+def leaf_visits(monkeypatch):
+    visits, measure = [], Leaves.squared_distances
+    monkeypatch.setattr(Leaves, "squared_distances", lambda *given: visits.append(len(given[1])) or measure(*given))
+    return visits
+
+
 @pytest.mark.parametrize("cloud", CLOUDS)
 @pytest.mark.parametrize("unit, offset", [(1, 0), (1, 1e12), (1e-160, 0), (1e80, 0)])
 def test_no_pair_within_reach_is_lost_to_rounding(cloud, unit, offset):
@@ -40,3 +48,14 @@ def test_ward_partners_are_exact_although_few_are_priced(cloud):
     np.fill_diagonal(offers, np.inf)
     assert (best == offers.argmin(axis=1)).all() and (costs == offers.min(axis=1)).all()
     assert sum(n_priced) < 1.5 * LEAF_POINTS * len(points)
+
+
+def test_rivals_among_many_small_clusters_are_found_with_one_leaf_per_site(leaf_visits):
+    points, centres, own = clouds.blobs(3000), clouds.blobs(1000), np.arange(3000) % 1000
+    variances = np.random.default_rng(0).uniform(0, 0.3, len(centres))
+    _, rows, rivals = rival_pairs(points, own, OUT_OF_REACH / 2, Marked(np.arange(1000), centres, -variances))
+    squared = all_squared(points, centres)
+    squared[np.arange(len(points)), own] = np.inf
+    wanted = np.nonzero(squared <= (squared + variances).min(axis=1)[:, None])
+    assert sorted(zip(rows, rivals)) == list(zip(*wanted))
+    assert sum(leaf_visits) == len(points)
