@@ -43,6 +43,17 @@ def test_the_noise_limit_comes_before_the_silhouette(spark):
     assert choice.labels.toPandas().sort_values("id").cluster.tolist() == [0] * 10 + [1] * 10
 
 
+def test_dbscan_settings_are_scored_on_weighted_sites(spark, monkeypatch):
+    n_rows, score = [], model_choice.all_scores
+    monkeypatch.setattr(model_choice, "all_scores", lambda df, **rest: n_rows.append(df.count()) or score(df, **rest))
+    points = clouds.blobs(30).repeat(np.arange(30) % 4 + 1, axis=0)
+    choice = model_choice.choose_dbscan(clouds.vector_set(spark, points), [(1.0, 4)])
+    labels, _ = brute_force.dbscan_labels(points, 1.0, 4)
+    assert choice.labels.toPandas().sort_values("id").cluster.tolist() == labels.tolist()
+    assert choice.best["silhouette"] == pytest.approx(brute_force.silhouettes(points, labels).mean())
+    assert choice.best["n_noise"] == (labels == -1).sum() and n_rows == [30]
+
+
 def test_the_whole_comparison(spark, tiny_dir, tmp_path):
     tables = compare_models(spark, table_path(tiny_dir, "shoppers"), str(tmp_path))
     saved, z_scores = {name: table.toPandas() for name, table in tables.items()}, brute_force.Plane(tiny_dir).z_scores

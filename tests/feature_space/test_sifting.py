@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cohortlens.feature_space.neighbourhoods import Neighbourhoods
 from cohortlens.feature_space.rivals import rival_pairs
 from cohortlens.feature_space.ward import WARD_COST
 from cohortlens.spatial.boxes import LEAF_POINTS, OUT_OF_REACH, Leaves
@@ -59,3 +60,11 @@ def test_rivals_among_many_small_clusters_are_found_with_one_leaf_per_site(leaf_
     wanted = np.nonzero(squared <= (squared + variances).min(axis=1)[:, None])
     assert sorted(zip(rows, rivals)) == list(zip(*wanted))
     assert sum(leaf_visits) == len(points)
+
+
+def test_neighbours_at_exactly_eps_are_found_with_one_leaf_per_site(leaf_visits):
+    points, values = clouds.lattice(2000), np.arange(2000) % 7 + 1
+    near, balls = all_squared(points, points) <= 4, Neighbourhoods(points, 2)
+    assert (balls.weigh(points, values, enough=200).clip(max=200) == (near @ values).clip(max=200)).all()
+    assert (balls.lowest(points, values) == np.where(near, values, 8).min(axis=1)).all()
+    assert sum(leaf_visits) == len(points)
