@@ -1,10 +1,14 @@
 """Mean silhouettes need one Python worker per task, and give it a bounded number of sites."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortlens.feature_space import site_bounds
 from cohortlens.segmentation import scores, silhouette
+from cohortlens.spatial.tasks import as_lists
 from tests import brute_force, shapes
 
 XY = shapes.blobs(1500)
@@ -54,3 +58,19 @@ def test_a_labelling_of_too_many_clusters_for_one_task_is_scored_beside_the_othe
     found = mean_silhouettes(few.selectExpr("*", "0 AS labelling").union(many.selectExpr("*", "1 AS labelling")))
     assert found == pytest.approx([brute_force.silhouettes(XY, labels).mean() for labels in labellings], abs=1e-9)
     assert in_shifts.value == len(XY)
+
+
+def test_the_memory_of_a_shift_does_not_follow_its_number_of_rivals(monkeypatch):
+    monkeypatch.setattr(site_bounds, "RIVALS_PER_STEP", 20_000, raising=False)
+    # Each cluster is two opposite points, so all have one centre and every cluster is every site's rival.
+    ends, labels = XY[:750] + 100, np.arange(1500) % 750
+    xy = np.vstack([ends, -ends])
+    sites = pa.table({"features": as_lists(xy), "key": labels, "size": np.full(1500, 2), "weight": np.ones(1500, int)})
+    centres = pa.table({"target": labels[:750], "features": as_lists(0 * ends), "mark": -np.square(ends).sum(axis=1)})
+    members = pa.table({"target": labels, "features": as_lists(xy), "share": np.full(1500, 0.5)})
+    tracemalloc.start()
+    found = site_bounds._bounds(1, 0.0, sites, pa.concat_tables([centres, members], promote_options="default"))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[2] == pytest.approx(brute_force.silhouettes(xy, labels), abs=1e-9)
+    assert peak_bytes < 20e6
