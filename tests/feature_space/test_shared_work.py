@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortlens.feature_space import cluster_cells, distance_bounds, kmeans
+from cohortlens.feature_space import cluster_cells, distance_bounds, kmeans, site_bounds
 from cohortlens.feature_space.block_bounds import block_distance_bounds
 from cohortlens.feature_space.scores import Clusters
 from cohortlens.feature_space.silhouette import silhouette_bounds
@@ -73,3 +73,21 @@ def test_overlapping_clusters_get_narrow_bounds_however_the_table_is_split(spark
     assert tuple(again) == pytest.approx(tuple(found), abs=1e-9)
     # Without blocks, every site measures to all three clusters in both runs.
     assert n_single.value < 3 * len(points)
+
+
+def test_blocks_get_fuller_as_clusters_outgrow_their_shifts(spark, monkeypatch):
+    monkeypatch.setattr(cluster_cells, "SITES_PER_CELL", 4)
+    monkeypatch.setattr(site_bounds, "SITES_PER_SHIFT", 300)
+    monkeypatch.setattr(site_bounds, "SITES_PER_MIXED_SHIFT", 100)
+    n_in_full_blocks = spark.sparkContext.accumulator(0)
+
+    def counting(places, block_size, *cells):
+        n_in_full_blocks.add(len(places) if block_size >= 12 and len(places) <= 400 else 0)
+        return block_distance_bounds(places, block_size, *cells)
+
+    monkeypatch.setattr(cluster_cells, "block_distance_bounds", counting)
+    points, labels = np.random.default_rng(0).normal(size=(4800, 4)), np.arange(4800) % 2
+    labels[:20] = 2
+    found = silhouette_bounds(Clusters.of(clouds.vector_table(spark, points, labels))).first()
+    assert found.silhouette_low < brute_force.silhouettes(points, labels).mean() < found.silhouette_high
+    assert found.silhouette_high - found.silhouette_low < 0.005 and n_in_full_blocks.value == 2 * (len(points) - 20)
