@@ -74,3 +74,8 @@ def test_the_memory_of_a_shift_does_not_follow_its_number_of_rivals(monkeypatch)
     tracemalloc.stop()
     assert found[2] == pytest.approx(brute_force.silhouettes(xy, labels), abs=1e-9)
     assert peak_bytes < 20e6
+
+
+def test_no_step_chains_python_workers_for_too_many_clusters_either(spark, monkeypatch):
+    monkeypatch.setattr("cohortlens.spatial.tiles.TILE_ROWS", 20)
+    test_no_step_chains_python_workers(spark, monkeypatch)
